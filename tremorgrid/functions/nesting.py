@@ -1,0 +1,58 @@
+"""Loose rings put together as polygons. Runs in Python workers, on one outline at a time."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+Polygon = list[np.ndarray]
+
+
+def ring_area(ring: np.ndarray) -> float:
+    """The area of an (n, 2) array of vertices, positive if they run counter-clockwise."""
+    x, y = (ring - ring[0]).T
+    return float((x[:-1] * y[1:] - x[1:] * y[:-1]).sum()) / 2
+
+
+def nest_rings(shells: Sequence[np.ndarray], holes: Sequence[np.ndarray]) -> list[Polygon]:
+    """Give each hole to the smallest shell around it. A hole in no shell becomes a shell."""
+    polygons = [[shell] for shell in shells]
+    by_size = sorted(polygons, key=lambda polygon: abs(ring_area(polygon[0]))) if holes else []
+    for hole in holes:
+        for polygon in by_size:
+            if _encloses(polygon[0], hole):
+                polygon.append(hole)
+                break
+        else:
+            polygons.append([hole])
+    return polygons
+
+
+def outline_array(outlines: Sequence[Sequence[Polygon] | None]) -> pa.Array:
+    """The outlines as an Arrow array of the outline type."""
+    polygons = [polygon for outline in outlines for polygon in outline or ()]
+    rings = [ring for polygon in polygons for ring in polygon]
+    x, y = np.concatenate([np.empty((0, 2)), *rings]).T
+    vertices = pa.StructArray.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
+    return nested(
+        nested(nested(vertices, [len(ring) for ring in rings]), [len(p) for p in polygons]),
+        [len(outline or ()) for outline in outlines],
+        pa.array([outline is None for outline in outlines], pa.bool_()),
+    )
+
+
+def nested(items: pa.Array, sizes: Sequence[int], is_null: pa.Array | None = None) -> pa.Array:
+    """Cut `items` into consecutive lists of the given sizes."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), items, mask=is_null)
+
+
+def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
+    """Judged by the hole's first vertex or edge midpoint that is not on the shell."""
+    (x1, y1), (x2, y2) = shell.T, np.roll(shell, -1, axis=0).T
+    for x, y in np.concatenate([hole, (hole[:-1] + hole[1:]) / 2]):
+        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+        if not np.any((side == 0) & ((x - x1) * (x - x2) + (y - y1) * (y - y2) <= 0)):
+            crossed = ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))
+            return bool(crossed.sum() % 2)
+    return True

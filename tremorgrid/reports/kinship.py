@@ -1,0 +1,195 @@
+"""Events that belong together: one earthquake under several ids, and aftershock families."""
+
+import math
+from collections.abc import Iterator
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tremorgrid.functions.sphere import chord_km, chord_sql, is_on_globe, position
+from tremorgrid.functions.times import WEEK, micros
+from tremorgrid.operators.graphs import tree_roots, with_component
+from tremorgrid.operators.proximity import cells_around_sql
+from tremorgrid.scratch import materialize
+
+_AXES = "txyz"
+
+_WINDOW_GROWTH = 16
+_SHORTEST_WINDOW_MICROS = 1000
+_MAX_EVENTS_PER_BUCKET = 1000
+
+
+def duplicate_groups(
+    quakes: DataFrame, max_gap: timedelta = timedelta(seconds=2), max_km: float = 10.0
+) -> DataFrame:
+    """The events that another network reported too, each with its group's `preferred_id`.
+
+    Events of different sources are linked if they are close in both time and space, and a group
+    is everything that chains of links connect. The member ingested first is preferred.
+    """
+    events = quakes.where(is_on_globe() & F.expr("source_name IS NOT NULL")).select(
+        "quake_id", "source_name", "ingested_at", F.expr("unix_micros(time_utc) AS t"), *position()
+    )
+    members, links = _duplicate_links(events, micros(max_gap), chord_km(max_km))
+    grouped = with_component(members, "quake_id", links)
+    groups = grouped.groupBy("component").agg(
+        F.expr("min_by(quake_id, struct(ingested_at, quake_id)) AS preferred_id"),
+        F.expr("count(*) AS group_size"),
+        F.expr("count(DISTINCT source_name) AS source_count"),
+    )
+    return grouped.join(groups.where("group_size > 1"), "component").select(
+        "quake_id", "preferred_id", "group_size", "source_count"
+    )
+
+
+def families(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0) -> DataFrame:
+    """Trace each event back to its main shock.
+
+    An event's parent is the latest one before it that is at least as strong, near enough and at
+    most `max_age` older. Following parents leads to the family's root.
+    """
+    events = materialize(
+        quakes.where(is_on_globe() & F.expr("mag IS NOT NULL")).select(
+            "quake_id", "mag", F.expr("unix_micros(time_utc) AS t"), *position()
+        )
+    )
+    parents = _parents(events, micros(max_age), chord_km(max_km))
+    forest = events.join(parents, "quake_id", "left").selectExpr("quake_id AS node", "parent")
+    rooted = materialize(tree_roots(forest))
+    return rooted.join(rooted.groupBy("root").count(), "root").selectExpr(
+        "node AS quake_id",
+        "parent AS parent_id",
+        "root AS root_id",
+        "depth AS generation",
+        "count AS family_size",
+    )
+
+
+def _duplicate_links(events: DataFrame, max_gap: int, reach: float) -> tuple[DataFrame, DataFrame]:
+    """The events that may have a link, and enough links to connect every group.
+
+    Listing all links would be quadratic for an event reported very many times. Instead, events
+    are put in cells so small that all members are close to each other, and are compared with the
+    boxes around the cells. Once some event is close to a whole box and differs in source from a
+    member, that cell is connected throughout, and one link to its `hub` stands for all links to it.
+    """
+    side = reach / math.sqrt(3) * (1 - 1e-6)
+    numbers = [_time_bucket_sql("t", max_gap + 1), *(f"floor({v} / {side!r}d)" for v in "xyz")]
+    events = events.selectExpr("*", f"struct({', '.join(numbers)}) AS cell")
+    boxes = events.groupBy("cell").agg(
+        F.expr("min(quake_id) AS hub"),
+        F.expr("if(min(source_name) = max(source_name), min(source_name), NULL) AS only_source"),
+        *(F.expr(f"{end}({v}) AS {end}_{v}") for v in _AXES for end in ("min", "max")),
+    )
+
+    def is_close(offset: str) -> str:
+        time, *space = (offset.format(v=v) for v in _AXES)
+        distance = f"sqrt({' + '.join(f'{step} * {step}' for step in space)})"
+        return f"({time} <= {max_gap} AND {distance} <= {reach!r}d)"
+
+    period, size = 8 * (max_gap + 1), 8 * reach
+    near = materialize(
+        _in_own_bucket(events.drop("cell"), period, size)
+        .join(
+            _in_buckets_around(boxes, "min_", "max_", max_gap, max_gap, period, reach, size),
+            "bucket",
+        )
+        .where("source_name IS DISTINCT FROM only_source")
+        .where(is_close("greatest(min_{v} - {v}, {v} - max_{v}, 0)"))
+        .selectExpr(
+            "quake_id AS one",
+            *(f"{name} AS one_{name}" for name in ("source_name", *_AXES)),
+            "cell",
+            "hub",
+            is_close("greatest({v} - min_{v}, max_{v} - {v})") + " AS whole",
+        )
+    )
+    cells = near.groupBy("cell").agg(F.expr("min(hub) FILTER (WHERE whole) AS connected_to"))
+    members = materialize(events.join(cells, "cell"))
+    connected = members.where("connected_to IS NOT NULL")
+    unconnected = members.where("connected_to IS NULL")
+
+    in_part = near.where("NOT whole").withColumnRenamed("cell", "near_cell")
+    linked = F.expr(f"""near_cell = cell AND source_name != one_source_name
+        AND {is_close("abs({v} - one_{v})")}""")
+    links = [
+        connected.select("quake_id", "connected_to"),
+        near.where("whole").select("one", "hub"),
+        in_part.join(connected, linked, "semi").select("one", "hub"),
+        in_part.join(unconnected, linked).select("one", "quake_id"),
+    ]
+    return members, reduce(DataFrame.union, links).toDF("one", "other").where("one != other")
+
+
+def _parents(events: DataFrame, max_age: int, reach: float) -> DataFrame:
+    """The `parent` of each event that has one.
+
+    Where events are dense, nearly all find their parent a moment earlier. So the search begins
+    with a window short enough to hold few events, and widens only for those still without one.
+    """
+    size = 2 * reach
+    candidates = events.groupBy("mag", *_AXES).agg(F.expr("min(quake_id) AS quake_id"))
+    orphans, found = events, []
+    for window in reversed(list(_shrinking_windows(candidates, max_age, size))):
+        earlier = _in_own_bucket(candidates, window, size).selectExpr(
+            "bucket", *(f"{name} AS parent_{name}" for name in events.columns)
+        )
+        parents = (
+            _in_buckets_around(orphans, "", "", window, -1, window, reach, size)
+            .join(earlier, "bucket")
+            .where(f"""parent_mag >= mag AND t - parent_t BETWEEN 1 AND {window}
+                AND {chord_sql("", "parent_")} <= {reach!r}d""")
+            .groupBy("quake_id")
+            .agg(F.expr("min(struct(-parent_t, parent_quake_id)).parent_quake_id AS parent"))
+        )
+        if window < max_age:
+            parents = materialize(parents)
+            orphans = materialize(orphans.join(parents, "quake_id", "anti"))
+        found.append(parents)
+    return reduce(DataFrame.union, found)
+
+
+def _shrinking_windows(events: DataFrame, window: int, size: float) -> Iterator[int]:
+    """Ever shorter windows, down to one that leaves no bucket crowded."""
+    yield window
+    while window >= _WINDOW_GROWTH * _SHORTEST_WINDOW_MICROS:
+        crowded = (
+            _in_own_bucket(events, window, size)
+            .groupBy("bucket")
+            .agg(F.expr(f"count(*) > {_MAX_EVENTS_PER_BUCKET} AND min(t) < max(t) AS crowded"))
+        )
+        if not crowded.selectExpr("any(crowded)").first()[0]:
+            return
+        window //= _WINDOW_GROWTH
+        yield window
+
+
+def _in_own_bucket(events: DataFrame, period: int, size: float) -> DataFrame:
+    """Add the `bucket` of space and time that holds each event."""
+    numbers = [_time_bucket_sql("t", period), *(f"floor({v} / {size!r}d)" for v in "xyz")]
+    return events.selectExpr("*", f"xxhash64({', '.join(numbers)}) AS bucket")
+
+
+def _in_buckets_around(
+    boxes: DataFrame,
+    low: str,
+    high: str,
+    before: int,
+    after: int,
+    period: int,
+    reach: float,
+    size: float,
+) -> DataFrame:
+    """One row per `bucket` near each box, whose corners have the column prefixes low and high."""
+    first = _time_bucket_sql(f"({low}t - {before})", period)
+    last = _time_bucket_sql(f"({high}t + {after})", period)
+    spread = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS no_t")
+    for v in "xyz":
+        spread = spread.selectExpr("*", f"{cells_around_sql(low + v, high + v, reach, size)} AS no_{v}")
+    return spread.selectExpr(*boxes.columns, "xxhash64(no_t, no_x, no_y, no_z) AS bucket")
+
+
+def _time_bucket_sql(time: str, period: int) -> str:
+    return f"({time} - pmod({time}, {period})) div {period}"
