@@ -6,11 +6,10 @@ vertex at a time. Working on all vertices of an Arrow batch at once is many time
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorgrid.functions.nesting import nested
+from tremorgrid.functions.arrow_outlines import flattened, nested, run_ends, structs
 from tremorgrid.functions.outlines import OUTLINE_TYPE
 
 
@@ -23,25 +22,21 @@ def cleaned(outline: Column | str = "geom") -> Column:
 
 
 def _clean_outlines(outlines: pa.Array) -> pa.Array:
-    polygons = outlines.flatten()
-    rings = polygons.flatten()
-    vertices = rings.flatten()
-    outline_of, polygon_of, ring_of = (_parents(level) for level in (outlines, polygons, rings))
-    x, y = (axis.to_numpy() for axis in vertices.flatten())
-
+    x, y, ring_of, polygon_of, outline_of = flattened(outlines)
+    rings, polygons = len(polygon_of), len(outline_of)
     kept = _without_repeats_and_spikes(x + 1j * y, ring_of)
-    has_area = np.zeros(len(rings), dtype=bool)
+    has_area = np.zeros(rings, dtype=bool)
     has_area[ring_of[kept][_leaves_first_edge(x[kept], y[kept], ring_of[kept])]] = True
-    polygon_stays = has_area[np.searchsorted(polygon_of, np.arange(len(polygons)))]
+    polygon_stays = has_area[np.searchsorted(polygon_of, np.arange(polygons))]
     ring_stays = has_area & polygon_stays[polygon_of]
 
     kept = kept[ring_stays[ring_of[kept]]]
-    first, last = _ring_ends(ring_of[kept])
+    first, last = run_ends(ring_of[kept])
     closed = np.insert(kept, last + 1, kept[first])
-    ring_sizes = np.bincount(ring_of[closed], minlength=len(rings))[ring_stays]
-    polygon_sizes = np.bincount(polygon_of[ring_stays], minlength=len(polygons))[polygon_stays]
+    ring_sizes = np.bincount(ring_of[closed], minlength=rings)[ring_stays]
+    polygon_sizes = np.bincount(polygon_of[ring_stays], minlength=polygons)[polygon_stays]
     outline_sizes = np.bincount(outline_of[polygon_stays], minlength=len(outlines))
-    new_polygons = nested(nested(vertices.take(closed), ring_sizes), polygon_sizes)
+    new_polygons = nested(nested(structs(x=x[closed], y=y[closed]), ring_sizes), polygon_sizes)
     return nested(new_polygons, outline_sizes, outlines.is_null())
 
 
@@ -51,7 +46,7 @@ def _without_repeats_and_spikes(points: np.ndarray, ring_of: np.ndarray) -> np.n
     pending = np.arange(len(points))
     while len(pending):
         here, ring = points[pending], ring_of[pending]
-        first, last = _ring_ends(ring)
+        first, last = run_ends(ring)
         before, after = np.roll(here, 1), np.roll(here, -1)
         before[first], after[last] = here[last], here[first]
         goes = (here == after) | (before == after)
@@ -64,11 +59,3 @@ def _leaves_first_edge(x: np.ndarray, y: np.ndarray, ring_of: np.ndarray) -> np.
     """Whether each vertex is off the line through the first two vertices of its ring."""
     a = np.searchsorted(ring_of, ring_of)
     return (x[a + 1] - x[a]) * (y - y[a]) != (y[a + 1] - y[a]) * (x - x[a])
-
-
-def _ring_ends(ring_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.flatnonzero(np.diff(ring_of, prepend=-1)), np.flatnonzero(np.diff(ring_of, append=-1))
-
-
-def _parents(lists: pa.Array) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())

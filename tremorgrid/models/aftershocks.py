@@ -55,15 +55,14 @@ def forecast_counts(
         _county_days(warehouse, in_utc(as_of) - days * DAY, days, rule),
         **{
             name: F.expr(f"coalesce(sum(if({is_fitted}, {name}, 0)), 0)")
-            for name in ("quakes", "productivity", *_TERMS)
+            for name in ("quakes", *_TERMS)
         },
     )
-    weights = _fit(county_days.where(f"{is_fitted} AND quakes > 0"), totals)
+    weights, productivity = _fit(county_days.where(f"{is_fitted} AND quakes > 0"), totals)
     store_figures(warehouse, "aftershock_model", weights)
     logger.info("aftershock_model: %s", weights)
 
-    mean_productivity = totals["productivity"] / max(totals["quakes"], 1)
-    cascade = _cascade_sizes(weights, mean_productivity, rule.lookback_days)
+    cascade = _cascade_sizes(weights, productivity, rule.lookback_days)
     with_descendants = f"array({', '.join(f'{size!r}d' for size in cascade)})[day - {days}]"
     return (
         county_days.where(f"day >= {days}")
@@ -125,24 +124,31 @@ def _county_days(warehouse: Warehouse, start: datetime, days: int, rule: ScoreRu
     )
 
 
-def _fit(active_days: DataFrame, totals: Mapping[str, float]) -> dict[str, float]:
-    """Each step credits the events to the terms that explain them. Quiet days need no visit."""
+def _fit(active_days: DataFrame, totals: Mapping[str, float]) -> tuple[dict[str, float], float]:
+    """The weights, and the mean productivity of a triggered event.
+
+    Each step credits the events to the terms that explain them. Quiet days need no visit.
+    """
 
     def per_exposure(credits: Mapping[str, float]) -> dict[str, float]:
         return {name: credits[name] / totals[name] if totals[name] else 0.0 for name in _TERMS}
 
     weights = per_exposure(dict.fromkeys(_TERMS, totals["quakes"] / len(_TERMS)))
-    likelihood = -np.inf
+    likelihood, productivity = -np.inf, 0.0
     for _ in range(_MAX_STEPS if totals["quakes"] else 0):
         step = (
-            active_days.selectExpr("*", f"{_rate(weights, _TERMS)} AS rate")
+            active_days.selectExpr(
+                "*", f"{_rate(weights, _TERMS)} AS rate", f"{_rate(weights, _OWN)} / rate AS own"
+            )
             .selectExpr(
                 "sum(quakes * ln(rate)) AS likelihood",
+                "try_divide(sum(own * productivity), sum(own * quakes)) AS productivity",
                 *(f"sum(quakes * {name} / rate) AS {name}" for name in _TERMS),
             )
             .first()
         )
         weights = per_exposure({name: weights[name] * step[name] for name in _TERMS})
+        productivity = step.productivity or 0.0
         if step.likelihood - likelihood < _MIN_GAIN_PER_EVENT * totals["quakes"]:
             break
         likelihood = step.likelihood

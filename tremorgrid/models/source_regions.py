@@ -65,15 +65,17 @@ def _k_means(events: DataFrame, count: int) -> list[Centre]:
             .agg(F.expr("count(*) AS weight"), F.expr("array(avg(x), avg(y), avg(z)) AS mean"))
             .select("weight", "mean")
         )
-        if not found:
-            return []
         if found >= _CUBES_PER_REGION * count:
             break
-    k_means = KMeans(k=count, weightCol="weight", initSteps=4, maxIter=12, tol=5.0, seed=1)
-    model = k_means.fit(cubes.withColumn("features", array_to_vector(F.col("mean"))))
+    if found <= count:
+        means = [row.mean for row in cubes.collect()]
+    else:
+        k_means = KMeans(k=count, weightCol="weight", initSteps=4, maxIter=12, tol=5.0, seed=1)
+        vectors = cubes.withColumn("features", array_to_vector(F.col("mean")))
+        means = k_means.fit(vectors).clusterCenters()
     return [
         (math.degrees(math.atan2(y, x)), math.degrees(math.atan2(z, math.hypot(x, y))))
-        for x, y, z in model.clusterCenters()
+        for x, y, z in means
     ]
 
 

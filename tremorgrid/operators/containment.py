@@ -1,9 +1,9 @@
 """The point-in-polygon join.
 
-Each outline is cut along a square grid, and points meet outlines in an equi-join on the cell.
-A point is inside a polygon when a ray going east from it crosses an odd number of edges. The
-crossings beyond the point's own cell are counted once, when the index is built, so a point is
-only ever compared with the few edges of its cell, and with none in a cell of the interior.
+Points find the outlines whose bounding box holds them in an equi-join on map tiles, and are then
+tested against each such outline's raster. Both lookups are broadcast while they are measured to
+be small, so that the points are not shuffled at all. Beyond that they are ordinary shuffled
+joins, whose hot tiles and outlines Spark's adaptive execution splits over several tasks.
 """
 
 from collections.abc import Sequence
@@ -12,52 +12,69 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.functions.outlines import upward_ray_crossing_sql
-from tremorgrid.operators.edges import TYPICAL_LENGTH, edge_rows, in_cells, pointing_up
+from tremorgrid.functions.outlines import bounds
+from tremorgrid.functions.planning import computed_once
+from tremorgrid.functions.raster import cell_parts, parts_contain, rasterized
 from tremorgrid.scratch import materialize
 
-# An index grows linearly with its vertices, by roughly 100 bytes each. Above this many it is
-# shuffled with the points instead of being broadcast.
-MAX_BROADCAST_VERTICES = 1_500_000
+# Each limit keeps a broadcast near 200 MB. An outline has at most nine tiles and usually two,
+# and its raster takes about 200 bytes per vertex.
+MAX_BROADCAST_OUTLINES = 500_000
+MAX_BROADCAST_VERTICES = 1_200_000
 
-_CELL = ["cell_size", "cell_x", "cell_y"]
-_MIN_VERTICES_PER_TASK = 20_000
-_MAX_VERTICES_PER_TASK = 1_000_000
+_VERTICES_PER_TASK = 25_000
+
+# Tiles are at least half as wide as their outline. A point is looked up once for each size in
+# use, so sizes come from a coarse ladder.
+_TILE_SIZE = """pow(16, ceil(log(16,
+    least(greatest(max_x - min_x, max_y - min_y, 0.01d), 1e300d) / 2)))"""
 
 
 @dataclass(frozen=True)
 class OutlineIndex:
     """A table of outlines, prepared for finding those that contain given points."""
 
-    cells: DataFrame
-    cell_sizes: Sequence[float]
-    fits_broadcast: bool
+    key: str
+    tile_sizes: Sequence[float]
+    tiles: DataFrame
+    rasters: DataFrame
+    tile_join: str
+    raster_join: str
 
     @classmethod
-    def build(
-        cls,
-        outlines: DataFrame,
-        key: str,
-        max_broadcast_vertices: int = MAX_BROADCAST_VERTICES,
-    ) -> "OutlineIndex":
+    def build(cls, outlines: DataFrame, key: str) -> "OutlineIndex":
         """Index the `geom` column of a table that has one row per `key`."""
-        shapes = outlines.select(key, "geom")
-        cell_sizes, vertices = (
-            _cell_sizes(shapes, key)
-            .selectExpr("collect_set(cell_size)", "coalesce(sum(vertices), 0)")
-            .first()
+        shapes = outlines.select(key, "geom").where("array_size(geom) > 0")
+        boxes = (
+            shapes.selectExpr(key, "flatten(flatten(geom)) AS vertices")
+            .select(key, F.expr("size(vertices) AS vertex_count"), *bounds("vertices"))
+            .withColumn("tile_size", computed_once(F.expr(_TILE_SIZE)))
         )
+        tile_sizes, count, vertices = boxes.selectExpr(
+            "collect_set(tile_size)", "count(*)", "coalesce(sum(vertex_count), 0)"
+        ).first()
+
+        tiles = boxes
+        for v in "xy":
+            numbers = f"sequence(floor(min_{v} / tile_size), floor(max_{v} / tile_size))"
+            tiles = tiles.selectExpr("*", f"explode({numbers}) AS tile_{v}")
+        tile = "xxhash64(tile_size, tile_x, tile_y) AS tile"
+        rasters_fit = vertices <= MAX_BROADCAST_VERTICES
         cores = outlines.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, vertices // _MIN_VERTICES_PER_TASK), vertices // _MAX_VERTICES_PER_TASK, 1
+        if rasters_fit and (tasks := min(cores, vertices // _VERTICES_PER_TASK)) > 1:
+            shapes = shapes.repartition(tasks, key)
+        return cls(
+            key,
+            sorted(tile_sizes) or [1.0],
+            tiles.selectExpr(key, tile, "min_x", "min_y", "max_x", "max_y"),
+            shapes.select(key, rasterized().alias("raster")),
+            tile_join="broadcast" if count <= MAX_BROADCAST_OUTLINES else "merge",
+            raster_join="broadcast" if rasters_fit else "merge",
         )
-        shapes = shapes.repartition(tasks, key)
-        sized = shapes.join(_cell_sizes(shapes, key).hint("shuffle_hash"), key)
-        return cls(_cells(sized, key), sorted(cell_sizes), vertices <= max_broadcast_vertices)
 
     def stored(self) -> "OutlineIndex":
         """The same index, computed once for use in many joins."""
-        return replace(self, cells=materialize(self.cells))
+        return replace(self, tiles=materialize(self.tiles), rasters=materialize(self.rasters))
 
     def containing(self, points: DataFrame) -> DataFrame:
         """One row per point (lon, lat) and outline that strictly contains it, with its key.
@@ -65,85 +82,26 @@ class OutlineIndex:
         An outline contains a point if one of its polygons does by the even-odd rule, and the
         point is on none of that polygon's rings.
         """
-        return self._tested(points, "inner").where("inside").drop("inside")
+        return self.candidates(points).where("inside").drop("inside")
 
-    def related(self, points: DataFrame) -> DataFrame:
-        """Every point at least once, with the keys of outlines near it and a column `inside`.
+    def candidates(self, points: DataFrame) -> DataFrame:
+        """One row per point and outline whose box holds it, with its key and a column `inside`.
 
-        `inside` is true if that outline contains the point, null if the point is on its border
-        and otherwise false. The key may be null where `inside` is false.
+        `inside` is true if the outline contains the point, null if the point is on its border and
+        otherwise false.
         """
-        return self._tested(points, "left")
-
-    def _tested(self, points: DataFrame, how: str) -> DataFrame:
-        sizes = ", ".join(f"{size!r}d" for size in self.cell_sizes or [1.0])
-        probes = points.selectExpr("*", f"explode(array({sizes})) AS cell_size").selectExpr(
-            "*", "floor(lon / cell_size) AS cell_x", "floor(lat / cell_size) AS cell_y"
-        )
-        cells = self.cells.hint("broadcast" if self.fits_broadcast else "merge")
-        return probes.join(cells, _CELL, how).withColumn("inside", _inside()).drop(*_CELL, "parts")
-
-
-def _cell_sizes(outlines: DataFrame, key: str) -> DataFrame:
-    """For each outline, a cell size that gives it about as many cells as it has vertices.
-
-    Sizes are snapped to a ladder of powers of eight. Dividing by them is exact, and a point has
-    to be looked up once for each size in use, so there should be few.
-    """
-    box_area = "(max(x1) - min(x1)) * (max(y1) - min(y1))"
-    largest_enclosed = "pow(sum(abs(x2 - x1) + abs(y2 - y1)) / 4, 2)"
-    by_area = f"sqrt(least({box_area}, {largest_enclosed}) / count(*))"
-    wanted = f"least(greatest({by_area}, {TYPICAL_LENGTH}, 1e-4d), 1e300d)"
-    return (
-        edge_rows(outlines, key)
-        .groupBy(key)
-        .agg(F.expr(f"pow(8, rint(log(8, {wanted}))) AS cell_size"), F.expr("count(*) AS vertices"))
-    )
-
-
-def _cells(outlines: DataFrame, key: str) -> DataFrame:
-    """One row per outline and cell that it reaches, with one entry of `parts` per polygon.
-
-    Edges wholly east of a cell form chains. A ray crosses a chain an odd number of times exactly
-    when the chain's two ends lie on opposite sides of the ray. `parity` counts those crossings
-    for a ray along the top of the cell. A lower ray differs only where a chain ends within the
-    cell's row, and there the chain joins one of the cell's own edges, whose `exit_y` records the
-    height of that end.
-    """
-    edges = pointing_up(edge_rows(outlines, key, "cell_size"))
-    exit_y = """CASE
-        WHEN floor(x1 / cell_size) > cell_x AND floor(y1 / cell_size) = cell_y THEN y1
-        WHEN floor(x2 / cell_size) > cell_x AND floor(y2 / cell_size) = cell_y THEN y2 END"""
-    crosses_top = "cell_x = floor(least(x1, x2) / cell_size) AND cell_y < floor(y2 / cell_size)"
-    on_border = (
-        in_cells(edges, "cell_size")
-        .groupBy(key, "polygon_no", *_CELL)
-        .agg(
-            F.expr(f"collect_list(struct(x1, y1, x2, y2, {exit_y} AS exit_y)) AS edges"),
-            F.expr(f"count_if({crosses_top}) AS top_crossings"),
+        numbers = "{0!r}d, floor(lon / {0!r}d), floor(lat / {0!r}d)".format
+        tiles = ", ".join(f"xxhash64({numbers(size)})" for size in self.tile_sizes)
+        # The edge test is interpreted. Kept out of the joins, it leaves them in generated code.
+        return (
+            points.selectExpr("*", f"explode(array({tiles})) AS tile")
+            .join(self.tiles.hint(self.tile_join), "tile")
+            .where("lon >= min_x AND lon <= max_x AND lat >= min_y AND lat <= max_y")
+            .join(self.rasters.hint(self.raster_join), self.key)
+            .select(
+                F.expr("* EXCEPT (tile, min_x, min_y, max_x, max_y, raster)"),
+                computed_once(cell_parts("raster", "lon", "lat")).alias("parts"),
+            )
+            .withColumn("inside", parts_contain("parts", "lon", "lat"))
+            .drop("parts")
         )
-    )
-    # Rings cross the top of a row an even number of times, so the count west of a point has the
-    # same parity as the count east of it.
-    along_row = f"OVER (PARTITION BY {key}, polygon_no, cell_y ORDER BY cell_x"
-    swept = on_border.selectExpr(
-        "*",
-        f"int(sum(top_crossings) {along_row} ROWS UNBOUNDED PRECEDING) % 2) AS parity",
-        f"lead(cell_x) {along_row}) AS next_x",
-    )
-    filled = swept.selectExpr(
-        "*", "explode(sequence(cell_x, if(parity = 1, next_x - 1, cell_x))) AS filled_x"
-    ).selectExpr(
-        key,
-        "cell_size",
-        "filled_x AS cell_x",
-        "cell_y",
-        "struct(parity, if(filled_x = cell_x, edges, array()) AS edges) AS part",
-    )
-    return filled.groupBy(key, *_CELL).agg(F.expr("collect_list(part) AS parts"))
-
-
-def _inside() -> Column:
-    crossing = upward_ray_crossing_sql("lon", "lat", "e.x1", "e.y1", "e.x2", "e.y2")
-    return F.expr(f"""parts IS NOT NULL AND exists(parts, part -> aggregate(
-        part.edges, part.parity, (n, e) -> n + if(e.exit_y > lat, 1, 0) + {crossing}) % 2 = 1)""")

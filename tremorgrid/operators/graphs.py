@@ -26,9 +26,7 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(
-    links: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` of the links (one, other), its `component`: some member, the same for all.
 
     Every pass merges each node into the neighbour that hashes lowest, which removes a constant
@@ -36,7 +34,7 @@ def connected_components(
     """
     edges, remaining = materialize_counted(links.select("one", "other"))
     merges = []
-    while remaining > max_edges_in_one_task:
+    while remaining > MAX_EDGES_IN_ONE_TASK:
         merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         for end in ("one", "other"):
@@ -55,7 +53,7 @@ def connected_components(
     return components
 
 
-def tree_roots(nodes: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def tree_roots(nodes: DataFrame) -> DataFrame:
     """Add the `root` and the `depth` below it to a forest of (node, parent).
 
     A root has a null parent. Every pass makes each node point to its ancestor's ancestor, which
@@ -72,7 +70,7 @@ def tree_roots(nodes: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_T
         "climbing",
     )
     arrived = state.where("NOT climbing")
-    while remaining > max_edges_in_one_task:
+    while remaining > MAX_EDGES_IN_ONE_TASK:
         climbed = _jump(state.where("climbing"), state)
         state, remaining = materialize_counted(climbed.unionByName(arrived), "climbing")
         arrived = state.where("NOT climbing")

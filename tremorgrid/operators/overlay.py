@@ -4,16 +4,12 @@ The surface of an outline is the union of its polygons, each filled by the even-
 border is a set of directed edges with the surface on their left.
 """
 
-import math
-from collections import defaultdict
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.functions.nesting import Polygon, nest_rings, outline_array, ring_area
-from tremorgrid.functions.outlines import OUTLINE_TYPE, oriented, side_sql
+from tremorgrid.functions.assembly import traced
+from tremorgrid.functions.outlines import oriented, side_sql
+from tremorgrid.functions.planning import computed_once
 from tremorgrid.operators.crossings import (
     EDGE_ID,
     EDGES_CROSS,
@@ -34,7 +30,7 @@ from tremorgrid.operators.edges import (
 from tremorgrid.scratch import materialize
 
 # Crossing points keep this many leading bits, so that edges through one point agree on it.
-_CROSSING_BITS = 42
+_POINT_BITS = 42
 
 
 def valid_border(outlines: DataFrame, key: str) -> DataFrame:
@@ -60,8 +56,7 @@ def rebuilt_outlines(outlines: DataFrame, key: str) -> DataFrame:
         .groupBy(key)
         .agg(F.expr("flatten(collect_list(array(x1, y1, x2, y2))) AS edges"))
     )
-    traced = F.arrow_udf(_trace_all, OUTLINE_TYPE)(F.expr("coalesce(edges, array())"))
-    rebuilt = intricate.join(borders, key, "left").withColumn("geom", traced)
+    rebuilt = intricate.join(borders, key, "left").withColumn("geom", traced("edges"))
     return plain.select(outlines.columns).union(rebuilt.select(outlines.columns))
 
 
@@ -179,46 +174,14 @@ def _meeting_boxes(
 
 
 def _pieces(edges: DataFrame, key: str) -> DataFrame:
-    """Cut each edge where another crosses it or ends on it."""
-
-    def ends_inside(edge: str, end: int, host: str) -> str:
-        x, y = f"{edge}.x{end}", f"{edge}.y{end}"
-        between = f"({x} - {host}.x1) * ({x} - {host}.x2) + ({y} - {host}.y1) * ({y} - {host}.y2)"
-        return f"({end_side_sql(edge, end, host)} = 0 AND {between} < 0)"
-
-    def cut(condition: str, host: str, x: str, y: str) -> str:
-        names = ", ".join(f"{host}.{name} AS {name}" for name in EDGE_ID)
-        return f"if({condition}, struct({names}, {x} AS x, {y} AS y), NULL)"
-
-    def crossing(axis: str) -> str:
-        first, second = (end_side_sql("a", end, "b") for end in (1, 2))
-        exact = f"(a.{axis}1 + (a.{axis}2 - a.{axis}1) * {first} / ({first} - {second}))"
-        grain = f"pow(2, ceil(log2(abs({exact}) + 1)) - {_CROSSING_BITS})"
-        return f"""CASE WHEN a.{axis}1 = a.{axis}2 THEN a.{axis}1
-            WHEN b.{axis}1 = b.{axis}2 THEN b.{axis}1 ELSE rint({exact} / {grain}) * {grain} END"""
-
-    ends = [(edge, end, host) for edge, host in ("ab", "ba") for end in (1, 2)]
-    cuts = [cut(ends_inside(e, n, host), host, f"{e}.x{n}", f"{e}.y{n}") for e, n, host in ends]
-    cuts += [cut("crosses", host, "crossing_x", "crossing_y") for host in "ab"]
-    needs_cut = " OR ".join([f"({EDGES_CROSS})", *(ends_inside(*end) for end in ends)])
-    cut_points = (
-        meeting_edges(edges, key, f"({needs_cut})")
-        .selectExpr(
-            "*",
-            f"{EDGES_CROSS} AS crosses",
-            *(f"if(crosses, {crossing(axis)}, NULL) AS crossing_{axis}" for axis in "xy"),
-        )
-        .selectExpr(key, f"inline(array_compact(array({', '.join(cuts)})))")
-        .groupBy(key, *EDGE_ID)
-        .agg(F.expr("collect_set(struct(x, y)) AS cuts"))
-    )
+    """Each edge cut at its `_cut_points`, pointing up."""
     along = """array_sort(transform(cuts,
         c -> struct((c.x - x1) * (x2 - x1) + (c.y - y1) * (y2 - y1) AS along, c AS point))).point"""
     stops = f"""concat(array(struct(x1 AS x, y1 AS y)), coalesce({along}, array()),
         array(struct(x2 AS x, y2 AS y)))"""
     kept = (key, "cell_size", *EDGE_ID)
     pieces = (
-        edges.join(cut_points, [key, *EDGE_ID], "left")
+        edges.join(_cut_points(edges, key), [key, *EDGE_ID], "left")
         .selectExpr(*kept, f"{stops} AS stops")
         .selectExpr("*", "explode(sequence(1, size(stops) - 1)) AS no")
         .selectExpr(*kept, "stops[no - 1] AS a", "stops[no] AS b")
@@ -227,42 +190,43 @@ def _pieces(edges: DataFrame, key: str) -> DataFrame:
     return pointing_up(pieces.where(HAS_LENGTH))
 
 
-def _trace_all(borders: pa.Array) -> pa.Array:
-    return outline_array([_trace(border.values.to_numpy().reshape(-1, 4)) for border in borders])
+def _cut_points(edges: DataFrame, key: str) -> DataFrame:
+    """For each edge, as `cuts`, the points where another crosses it or ends on it.
 
+    An end within rounding error of an edge counts as on it, and the two edges as not crossing.
+    """
+    ends = [(edge, end, host) for edge, host in ("ab", "ba") for end in (1, 2)]
+    error = f"(abs(a.x1) + abs(a.y1) + 1) * {2.0**-_POINT_BITS!r}d"
+    pairs = meeting_edges(edges, key, "true").select(
+        "*",
+        computed_once(
+            F.expr(f"array({', '.join(end_side_sql(*end) for end in ends)})")
+        ).alias("sides"),
+    )
 
-def _trace(edges: np.ndarray) -> list[Polygon]:
-    """Follow directed edges into simple rings.
+    def is_on_line(no: int) -> str:
+        host = ends[no][2]
+        return f"abs(sides[{no}]) <= {error} * (abs({host}.x2 - {host}.x1) + {host}.y2 - {host}.y1)"
 
-    Where several edges leave a vertex, the sharpest left turn stays on the same piece of surface.
-    A ring is closed off as soon as the path comes back to a vertex that it has visited.
-    """
-    exits = defaultdict(list)
-    for x1, y1, x2, y2 in sorted(edges.tolist()):
-        exits[x1, y1].append((x2, y2))
-    shells, holes = [], []
-    for start in list(exits):
-        path = {start: None}
-        previous = here = start
-        while exits.get(here):
-            following = max(exits[here], key=_left_turn(previous, here))
-            exits[here].remove(following)
-            previous, here = here, following
-            if here in path:
-                loop = [here]
-                while (vertex := path.popitem()[0]) != here:
-                    loop.append(vertex)
-                ring = np.array([here, *reversed(loop)])
-                (shells if ring_area(ring) > 0 else holes).append(ring)
-            path[here] = None
-    return nest_rings(shells, holes)
-
-
-def _left_turn(previous: tuple, here: tuple):
-    dx, dy = here[0] - previous[0], here[1] - previous[1]
-
-    def angle(following: tuple) -> float:
-        ex, ey = following[0] - here[0], following[1] - here[1]
-        return math.atan2(dx * ey - dy * ex, dx * ex + dy * ey)
-
-    return angle
+    def cut(condition: str, host: str, x: str, y: str) -> str:
+        names = ", ".join(f"{host}.{name} AS {name}" for name in EDGE_ID)
+        return f"if({condition}, struct({names}, {x} AS x, {y} AS y), NULL)"
+
+    def crossing(v: str) -> str:
+        exact = f"(a.{v}1 + (a.{v}2 - a.{v}1) * sides[0] / (sides[0] - sides[1]))"
+        grain = f"pow(2, ceil(log2(abs({exact}) + 1.5)) - {_POINT_BITS})"
+        return f"rint({exact} / {grain}) * {grain}"
+
+    crosses = f"""sides[0] * sides[1] < 0 AND sides[2] * sides[3] < 0
+        AND NOT ({" OR ".join(map(is_on_line, range(4)))})"""
+    cuts = [cut(crosses, host, crossing("x"), crossing("y")) for host in "ab"]
+    for no, (edge, end, host) in enumerate(ends):
+        x, y = f"{edge}.x{end}", f"{edge}.y{end}"
+        between = f"({x} - {host}.x1) * ({x} - {host}.x2) + ({y} - {host}.y1) * ({y} - {host}.y2)"
+        cuts.append(cut(f"{between} < 0 AND {is_on_line(no)}", host, x, y))
+    return (
+        pairs.selectExpr(key, f"explode(array({', '.join(cuts)})) AS cut")
+        .where("cut IS NOT NULL")
+        .groupBy(key, *(f"cut.{name}" for name in EDGE_ID))
+        .agg(F.expr("collect_set(struct(cut.x, cut.y)) AS cuts"))
+    )

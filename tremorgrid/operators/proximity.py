@@ -21,10 +21,13 @@ from tremorgrid.scratch import materialize, materialize_counted
 # Allowance for rounding in the bounds, in the units of the search.
 SLACK = 1e-9
 
+# A cell with fewer pairs than the first is never split, and one with more than the second always.
+AFFORDABLE_PAIRS = 1_000_000
+MAX_PAIRS_PER_CELL = 20_000_000
+
 _SPLIT_FACTOR = 8
 _MAX_SPLITS = 6
 _PAIRS_PER_ROW = 64
-_MAX_PAIRS_PER_CELL = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -32,15 +35,13 @@ class Search:
     """The geometry of a distance join. Probes have a column `probe_<axis>` for each axis.
 
     `distance` gives SQL for a target's distance from the point whose columns have a given prefix,
-    and `extent` for a target's lowest and highest value on a given axis. A cell with up to
-    `affordable_pairs` pairs is never split.
+    and `extent` for a target's lowest and highest value on a given axis.
     """
 
     axes: str
     reach: float
     distance: Callable[[str], str]
     extent: Callable[[str], tuple[str, str]]
-    affordable_pairs: int = 1_000_000
 
     @classmethod
     def on_globe(cls, reach_km: float) -> "Search":
@@ -102,7 +103,7 @@ def pairs_within_reach(
     targets = _in_cells_within_reach(targets, search, size)
     joins = []
     for _ in range(_MAX_SPLITS):
-        crowded, count = materialize_counted(_crowded_cells(probes, targets, search))
+        crowded, count = materialize_counted(_crowded_cells(probes, targets))
         if not count:
             break
         joins.append(probes.join(crowded, "cell", "anti").join(targets, "cell"))
@@ -177,15 +178,15 @@ def _in_cells_within_reach(targets: DataFrame, search: Search, size: float) -> D
     return spread.selectExpr(*targets.columns, f"xxhash64({numbers}) AS cell")
 
 
-def _crowded_cells(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
+def _crowded_cells(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Cells whose pairs far outnumber their rows, or are too many for one task."""
-    linear = f"least({_PAIRS_PER_ROW} * (probes + targets), {_MAX_PAIRS_PER_CELL})"
+    linear = f"least({_PAIRS_PER_ROW} * (probes + targets), {MAX_PAIRS_PER_CELL})"
     return (
         probes.selectExpr("cell", "true AS is_probe")
         .unionByName(targets.selectExpr("cell", "false AS is_probe"))
         .groupBy("cell")
         .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS targets"))
-        .where(f"double(probes) * targets > greatest({linear}, {search.affordable_pairs})")
+        .where(f"double(probes) * targets > greatest({linear}, {AFFORDABLE_PAIRS})")
         .select("cell")
     )
 

@@ -31,11 +31,9 @@ class Sequences:
     cut_keys: DataFrame | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: str, order: Sequence[str], max_uncut_rows: int = MAX_UNCUT_ROWS
-    ) -> "Sequences":
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
         longest, total = rows.groupBy(key).count().selectExpr("max(count)", "sum(count)").first()
-        if (longest or 0) <= max_uncut_rows:
+        if (longest or 0) <= MAX_UNCUT_ROWS:
             return cls(rows, key, order, None)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         spans = min(max(4 * cores, total // _ROWS_PER_SPAN), _MAX_SPANS)

@@ -106,16 +106,23 @@ def _require_nothing_left_out(feed: Feed, responses: DataFrame, min_magnitude: f
 
 
 def _split(full: DataFrame) -> DataFrame:
-    """Cut each slice into pieces expected to be half full, judging by how far its response got."""
-    first, last = "unix_micros(start_time)", "unix_micros(end_time)"
-    reached = f"least({last} - coalesce(unix_micros(oldest), {first}), {last} - {first}) + 1"
-    step = f"greatest(({reached}) div 2, ({last} - {first}) div {_MAX_PIECES} + 1) AS step"
+    """Cut each slice into pieces expected to be half full, judging by how far its response got.
+
+    The instant at which it broke off gets a piece of its own, in case many events share it.
+    """
+    step = f"greatest((last - reached) div 2, (last - first) div {_MAX_PIECES} + 1)"
+    bounds = f"array_union(sequence(first, last, {step}), array(reached, reached + 1, last + 1))"
     return (
-        full.selectExpr(f"{first} AS first", f"{last} AS last", step)
-        .selectExpr("*", "explode(sequence(first, last, step)) AS piece")
+        full.selectExpr(
+            "unix_micros(start_time) AS first",
+            "unix_micros(end_time) AS last",
+            "least(greatest(unix_micros(oldest), first), last) AS reached",
+            f"sort_array({bounds}) AS bounds",
+        )
+        .selectExpr("bounds", "explode(sequence(1, size(bounds) - 1)) AS no")
         .selectExpr(
-            "timestamp_micros(piece) AS start_time",
-            "timestamp_micros(least(piece + step - 1, last)) AS end_time",
+            "timestamp_micros(bounds[no - 1]) AS start_time",
+            "timestamp_micros(bounds[no] - 1) AS end_time",
             "0 AS skip",
         )
     )

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.operators.events import PAYLOAD, no_arrival, payload_differs_sql, update_reports
-from tremorgrid.operators.sequences import MAX_UNCUT_ROWS, Sequences
+from tremorgrid.operators.sequences import Sequences
 from tremorgrid.reports.trends import daily_scores
 from tremorgrid.sources.warehouse import Warehouse
 
 
-def event_versions(
-    quakes: DataFrame, updates: DataFrame, max_uncut_rows: int = MAX_UNCUT_ROWS
-) -> DataFrame:
+def event_versions(quakes: DataFrame, updates: DataFrame) -> DataFrame:
     """Each distinct version of each event, numbered, with the period in which it was current.
 
     The stored row comes first, then the updates in order of arrival. A report that repeats the
@@ -29,7 +27,7 @@ def event_versions(
         .select("quake_id", "arrival", F.expr("arrival.at AS valid_from"), payload)
     )
     return (
-        Sequences.of(stored.union(reported), "quake_id", ["arrival"], max_uncut_rows)
+        Sequences.of(stored.union(reported), "quake_id", ["arrival"])
         .scan(previous={"before": "payload"})
         .where(f"before IS NULL OR {payload_differs_sql('before', 'payload')}")
         .scan(following={"valid_to": "valid_from"}, running_sums={"version_no": "1"})

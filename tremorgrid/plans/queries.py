@@ -172,7 +172,8 @@ def export_score_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events as read back from the configured database, after publishing them twice."""
-    database, quakes = Database.from_settings(spark), read_input(spark, data_dir, "quakes")
+    database = Database.from_settings(spark, or_embedded=True)
+    quakes = read_input(spark, data_dir, "quakes")
     publish.publish_events(quakes, database)
     publish.publish_events(quakes, database)
     return publish.read_published_events(database)

@@ -28,9 +28,12 @@ def assignment_exceptions(quakes: DataFrame, counties: DataFrame) -> DataFrame:
         .when(~is_on_globe(), "out_of_range")
         .otherwise(F.expr("if(on_border, 'on_border', 'outside')"))
     )
+    events = quakes.select("quake_id", "lon", "lat")
     return (
         county_index(counties)
-        .related(quakes.select("quake_id", "lon", "lat"))
+        .candidates(events)
+        .drop("county_fips")
+        .union(events.selectExpr("*", "false AS inside"))
         .groupBy("quake_id", "lon", "lat")
         .agg(
             F.expr("int(count_if(inside)) AS county_count"),

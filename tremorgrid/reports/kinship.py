@@ -18,7 +18,7 @@ _AXES = "txyz"
 
 _WINDOW_GROWTH = 16
 _SHORTEST_WINDOW_MICROS = 1000
-_MAX_EVENTS_PER_BUCKET = 1000
+MAX_EVENTS_PER_BUCKET = 1000
 
 
 def duplicate_groups(
@@ -158,7 +158,7 @@ def _shrinking_windows(events: DataFrame, window: int, size: float) -> Iterator[
         crowded = (
             _in_own_bucket(events, window, size)
             .groupBy("bucket")
-            .agg(F.expr(f"count(*) > {_MAX_EVENTS_PER_BUCKET} AND min(t) < max(t) AS crowded"))
+            .agg(F.expr(f"count(*) > {MAX_EVENTS_PER_BUCKET} AND min(t) < max(t) AS crowded"))
         )
         if not crowded.selectExpr("any(crowded)").first()[0]:
             return

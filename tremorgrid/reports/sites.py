@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
@@ -60,7 +60,7 @@ def distinct_places(rows: DataFrame) -> DataFrame:
 
 
 def nearest_quakes(
-    sites: DataFrame, quakes: DataFrame, count: int = 3, search: Search = Search.on_globe(50)
+    sites: DataFrame, quakes: DataFrame, count: int = 3, max_km: float = 50.0
 ) -> DataFrame:
     """The `count` events nearest to each site, by whole metres and then by id."""
     placed = sites.where(is_on_globe()).select("site_id", *PLACE).distinct()
@@ -72,10 +72,9 @@ def nearest_quakes(
         .select("quake_id", "mag", *position())
     )
     by_distance = "ORDER BY floor(distance_km * 1000 + 0.5d), quake_id"
+    narrowing = keep_nearest(count, _TIE_KM, "quake_id")
     ranked = (
-        pairs_within_reach(
-            distinct_places(placed), targets, search, keep_nearest(count, _TIE_KM, "quake_id")
-        )
+        pairs_within_reach(distinct_places(placed), targets, Search.on_globe(max_km), narrowing)
         .select(*PLACE, "quake_id", arc_km("distance").alias("distance_km"), "mag")
         .selectExpr("*", f"row_number() OVER (PARTITION BY lon, lat {by_distance}) AS rank_no")
         .where(f"rank_no <= {count}")
@@ -83,9 +82,7 @@ def nearest_quakes(
     return placed.join(ranked, PLACE).select("site_id", "rank_no", "quake_id", "distance_km", "mag")
 
 
-def exposure_to_quakes(
-    quakes: DataFrame, sites: DataFrame, search: Search = Search.on_globe(10)
-) -> DataFrame:
+def exposure_to_quakes(quakes: DataFrame, sites: DataFrame, max_km: float = 10.0) -> DataFrame:
     """For each event, the sites within reach: how many, of how many portfolios, worth how much."""
     events = quakes.where(is_on_globe())
     holdings = (
@@ -97,7 +94,7 @@ def exposure_to_quakes(
     )
     shared = _SharedExposure()
     individual = (
-        pairs_within_reach(distinct_places(events), holdings, search, shared)
+        pairs_within_reach(distinct_places(events), holdings, Search.on_globe(max_km), shared)
         .groupBy(PLACE)
         .agg(
             *_sums("sites", "usd"),
@@ -159,5 +156,5 @@ class _SharedExposure:
         return open_holdings.unionByName(positions, allowMissingColumns=True)
 
 
-def _sums(*columns: str) -> list:
+def _sums(*columns: str) -> list[Column]:
     return [F.expr(f"sum({column}) AS {column}") for column in columns]

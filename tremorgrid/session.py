@@ -24,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By default Spark makes no file split smaller than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,9 +62,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of a few splits before costly parsing. A large scan is left alone."""
+    """Spread a scan that is too small to keep the cores busy. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan.repartition(cores) if 2 * size < cores * _MIN_SPLIT_BYTES else scan
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -34,18 +34,22 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
         """The database named by `spark.tremorgrid.jdbc.url`, `.user`, `.password`, `.connections`.
 
-        Without a URL this is a new embedded Derby database. Only the process that opened it can
-        see it, so that works in local mode and not on a cluster.
+        With `or_embedded`, a missing URL gives a temporary Derby database. Only the process that
+        opened it can see it, so that works in local mode and not on a cluster.
         """
 
         def setting(name: str) -> str | None:
             return spark.conf.get(SETTINGS_PREFIX + name, None)
 
         login = {name: setting(name) for name in ("user", "password") if setting(name)}
-        url = setting("url") or _embedded_url(spark)
+        url = setting("url")
+        if not url and or_embedded and runs_in_one_process(spark):
+            url = _embedded_url(spark)
+        if not url:
+            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls(spark, url, login, int(setting("connections") or cls.connections))
 
     @contextmanager
@@ -166,8 +170,6 @@ def _first_value(statement, query: str) -> int:
 
 
 def _embedded_url(spark: SparkSession) -> str:
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
     folder = f"{tempfile.gettempdir()}/tremorgrid-database-{uuid.uuid4().hex}"
     Storage(spark, f"file:{folder}").make_temporary_folder(f"file:{folder}")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorgrid.functions.arrow_outlines import Polygon, outline_array
+from tremorgrid.functions.assembly import nest_rings, ring_area
 from tremorgrid.functions.crs import SRID_BY_PRJ_NAME
-from tremorgrid.functions.nesting import Polygon, nest_rings, outline_array, ring_area
 from tremorgrid.functions.outlines import OUTLINE_TYPE
 from tremorgrid.sources.files import has_ending
 

@@ -92,8 +92,7 @@ def track_window_counts(stream: Stream, rule: ScoreRule = STANDARD_RULE) -> Stre
         .groupBy("county_fips", "window_start", "window_end")
         .agg(F.expr("count(quake_id) AS quake_count"), F.expr("max(mag) AS max_mag"))
     )
-    table = window_counts(stream.warehouse)
-    return stream.start("window_counts", counts, lambda rows, no: table.upsert(rows, batch_id=no))
+    return stream.start_upserts("window_counts", counts, window_counts(stream.warehouse))
 
 
 def bursts(warehouse: Warehouse) -> Table:

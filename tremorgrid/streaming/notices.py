@@ -23,15 +23,13 @@ def site_alerts(warehouse: Warehouse) -> Table:
 
 
 def alert_sites(
-    stream: Stream,
-    sites: DataFrame,
-    min_magnitude: float = 4.0,
-    search: Search = Search.on_globe(25),
+    stream: Stream, sites: DataFrame, min_magnitude: float = 4.0, max_km: float = 25.0
 ) -> StreamingQuery:
     """Append to `site_alerts` when the first report of a sizeable event near a site arrives."""
     table = site_alerts(stream.warehouse)
     table.create_if_absent(_ALERT_SCHEMA)
     placed = materialize(sites.where(is_on_globe()).select("site_id", *PLACE).distinct())
+    search = Search.on_globe(max_km)
 
     def handle(reports: DataFrame, batch_id: int) -> None:
         waiting = placed.join(table.read(), "site_id", "anti")

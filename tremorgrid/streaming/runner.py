@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorgrid.scratch import scratch_path
 from tremorgrid.session import prepare
 from tremorgrid.sources.inputs import SCHEMAS
+from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import Warehouse
 
 
@@ -45,6 +46,14 @@ class Stream:
             .start()
         )
 
+    def start_upserts(self, name: str, aggregates: DataFrame, table: Table) -> StreamingQuery:
+        """Keep a keyed table current with a streaming aggregation.
+
+        A replayed batch is written again and not skipped: Spark saves the aggregation's state
+        only while it computes the rows.
+        """
+        return self.start(name, aggregates, lambda changed, _: table.upsert(changed))
+
 
 def replay(
     archive: DataFrame,
