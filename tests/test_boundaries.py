@@ -127,12 +127,17 @@ def test_a_faulty_release_leaves_the_old_table(warehouse, folder):
     first = folder(loose("one", shapefile_parts([(named(1, 1), SQUARE)])) | {"other.zip": b"x"})
     boundaries.load_counties(warehouse, f"{first}/one.shp")
     twice = geojson_file([(named(2, 2), SQUARE)])
+    garbled = geojson_file([(named(2, 2), [[box(0, 0, "east", 1)]])])
     nameless = geojson_file([({"STATEFP": 2, "TITLE": "A"}, SQUARE)])
 
     with pytest.raises(FileNotFoundError):
         boundaries.load_counties(warehouse, f"{first}/absent.zip")
     with pytest.raises(boundaries.BoundaryError, match="Found columns: STATEFP, TITLE"):
         boundaries.load_counties(warehouse, folder({"a.geojson": nameless}))
+    with pytest.raises(boundaries.BoundaryError, match="the file is empty"):
+        boundaries.load_counties(warehouse, folder({"a.geojson": twice, "deep/b.zip": b""}))
+    with pytest.raises(boundaries.BoundaryError, match="02002: a coordinate is not a number"):
+        boundaries.load_counties(warehouse, folder({"a.geojson": garbled}))
     with pytest.raises(boundaries.BoundaryError, match="No county"):
         boundaries.load_counties(warehouse, folder({"notes.txt": b"x"}))
     with pytest.raises(ConstraintError, match=r"unique\(county_fips\)"):

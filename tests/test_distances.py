@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -12,7 +13,7 @@ from tests.brute_force import haversine_km
 from tests.build import NOW, box, county, quake, ring, rows, table, update
 from tremorgrid.functions.times import HOUR, WEEK
 from tremorgrid.operators import proximity
-from tremorgrid.reports import geography, kinship, sites
+from tremorgrid.reports import duplicates, families, geography, sites
 from tremorgrid.streaming import notices
 from tremorgrid.streaming.runner import replay
 
@@ -26,7 +27,8 @@ def scattered(seed, count):
     places = []
     for lon, lat, spread in chance.choices(CLUSTERS, k=count):
         lon += chance.uniform(-180, 180) if lat > 89 else chance.uniform(-spread, spread)
-        places.append({"lon": (lon + 180) % 360 - 180, "lat": lat + chance.uniform(-spread, spread)})
+        lat += chance.uniform(-spread, spread)
+        places.append({"lon": (lon + 180) % 360 - 180, "lat": lat})
     return places
 
 
@@ -73,7 +75,8 @@ def test_exposure_to_quakes(site_table, quake_table):
         near = [site for site in SITES if haversine_km(site, event) <= 10]
         portfolios = {site["portfolio_id"] for site in near} - {None}
         value = sum(site["insured_usd"] or 0 for site in near)
-        km = pytest.approx(min((haversine_km(site, event) for site in near), default=None), abs=1e-9)
+        nearest = min((haversine_km(site, event) for site in near), default=None)
+        km = pytest.approx(nearest, abs=1e-9)
         expected.append((event["quake_id"], 3.0, len(near), len(portfolios), value, km))
     assert rows(sites.exposure_to_quakes(quake_table, site_table)) == expected
 
@@ -86,12 +89,14 @@ def test_each_site_is_alerted_once_by_its_first_hit(spark, warehouse, site_table
     ]
     updates = table(spark, "quake_updates", reports * 2)
 
-    replay(updates, "received_at", warehouse, lambda stream: notices.alert_sites(stream, site_table))
+    replay(updates, "received_at", warehouse, partial(notices.alert_sites, sites=site_table))
 
     sizeable = [report for report in reports if (report["mag"] or 0) >= 4]
     hits = {s["site_id"]: [r for r in sizeable if haversine_km(s, r) <= 25] for s in SITES}
     assert rows(notices.site_alerts(warehouse).read(), "site_id", "quake_id", "alerted_at") == [
-        (site_id, near[0]["quake_id"], near[0]["received_at"]) for site_id, near in hits.items() if near
+        (site_id, near[0]["quake_id"], near[0]["received_at"])
+        for site_id, near in hits.items()
+        if near
     ]
 
 
@@ -138,11 +143,12 @@ def test_duplicate_groups(spark):
     for a, b in combinations((event for event in events if event["source_name"]), 2):
         one, other = groups[a["quake_id"]], groups[b["quake_id"]]
         if one is not other and a["source_name"] != b["source_name"]:
-            if abs((a["time_utc"] - b["time_utc"]).total_seconds()) <= 2 and haversine_km(a, b) <= 10:
+            seconds = abs(a["time_utc"] - b["time_utc"]).total_seconds()
+            if seconds <= 2 and haversine_km(a, b) <= 10:
                 one += other
                 groups |= {member["quake_id"]: one for member in other}
 
-    assert rows(kinship.duplicate_groups(table(spark, "quakes", events))) == [
+    assert rows(duplicates.duplicate_groups(table(spark, "quakes", events))) == [
         (
             quake_id,
             min((member["ingested_at"], member["quake_id"]) for member in group)[1],
@@ -154,9 +160,9 @@ def test_duplicate_groups(spark):
     ]
 
 
-@pytest.mark.parametrize("bucket_limit", [1000, 10], ids=["one window", "widening windows"])
+@pytest.mark.parametrize("bucket_limit", [1000, 2], ids=["one window", "widening windows"])
 def test_aftershock_families(spark, monkeypatch, bucket_limit):
-    monkeypatch.setattr(kinship, "MAX_EVENTS_PER_BUCKET", bucket_limit)
+    monkeypatch.setattr(families, "MAX_EVENTS_PER_BUCKET", bucket_limit)
     chance = random.Random(7)
     events = [
         quake(f"q{no:03d}", time_utc=NOW + chance.randrange(90) * 6 * HOUR, mag=no % 4, **place)
@@ -176,6 +182,6 @@ def test_aftershock_families(spark, monkeypatch, bucket_limit):
         lineage[child["quake_id"]] = (parent, root, generation + 1)
     sizes = Counter(root for _, root, _ in lineage.values())
 
-    assert rows(kinship.families(table(spark, "quakes", events))) == [
+    assert rows(families.families(table(spark, "quakes", events))) == [
         (quake_id, *line, sizes[line[1]]) for quake_id, line in sorted(lineage.items())
     ]

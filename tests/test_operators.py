@@ -77,7 +77,8 @@ def test_covering_ranges_agree_with_comparing_all_pairs(spark):
         end = start + chance.choice([1, 1, 1, 0, -1]) * span()
         ranges.append({"key": no % 2, "start_time": start, "end_time": end, "no": no})
     tick = timedelta(microseconds=1)
-    moments = {r[end] + n * tick for r in ranges for end in ("start_time", "end_time") for n in (-1, 0, 1)}
+    bounds = [r[end] for r in ranges for end in ("start_time", "end_time")]
+    moments = {bound + n * tick for bound in bounds for n in (-1, 0, 1)}
 
     covered = covering_ranges(
         table(spark, "key int, time_utc timestamp", ({"key": 0, "time_utc": m} for m in moments)),

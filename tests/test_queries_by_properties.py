@@ -34,7 +34,8 @@ def geojson_documents(duck, table):
 
 def polygons_of(feature):
     geometry = feature["geometry"] or {"type": "MultiPolygon", "coordinates": []}
-    polygons = [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
+    coordinates = geometry["coordinates"]
+    polygons = [coordinates] if geometry["type"] == "Polygon" else coordinates
     return [[list(map(tuple, ring)) for ring in polygon] for polygon in polygons]
 
 
@@ -185,8 +186,8 @@ def test_labels_lie_inside_their_county(result, duck):
 
 @query("approx_county_quantiles")
 def test_quantiles_are_close_in_rank(result, duck):
-    sql = f"SELECT county_fips, list(mag) FROM ({shared_sql('silver')}) WHERE mag NOTNULL GROUP BY 1"
-    magnitudes = dict(duck.sql(sql).fetchall())
+    measured = duck.sql(shared_sql("silver")).filter("mag IS NOT NULL")
+    magnitudes = dict(measured.aggregate("county_fips, list(mag)").fetchall())
     assert result.num_rows == len(magnitudes)
     for row in result.to_pylist():
         mags = np.array(magnitudes[row["county_fips"]])

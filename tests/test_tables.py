@@ -1,9 +1,11 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.build import rows, table
 from tremorgrid.operators.quality import Checks, ConstraintError
-from tremorgrid.scratch import materialize_counted, scratch_path
+from tremorgrid.scratch import materialize_counted, scratch_path, scratch_scope
 from tremorgrid.sources import tables
 from tremorgrid.sources.tables import Table
 
@@ -85,4 +87,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     stored, count = materialize_counted(spark.range(10), "id < 3")
     assert count == 3 and all(shared in path for path in stored.inputFiles())
-    assert scratch_path(spark, "test").startswith(shared)
+
+
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    kept = Path(scratch_path(spark, "test"))
+    with scratch_scope():
+        scoped = Path(scratch_path(spark, "test"))
+        assert scoped.is_dir()
+    assert kept.is_dir() and not scoped.exists()

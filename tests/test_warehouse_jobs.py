@@ -31,7 +31,7 @@ def stock(spark, warehouse):
     return fill
 
 
-def test_the_command_line_goes_from_files_to_scores_and_can_repeat(spark, warehouse, tmp_path, capsys):
+def test_the_etl_command_goes_from_files_to_scores_repeatably(spark, warehouse, tmp_path, capsys):
     def run(*arguments):
         return cli.main(["--warehouse", warehouse.root, "--as-of", "2024-01-30", *arguments])
 
@@ -66,7 +66,7 @@ def test_migration_adds_only_the_missing_audit_column(spark, warehouse, tmp_path
     ]
 
 
-def test_a_failed_rebuild_keeps_later_tables_and_failed_tests_are_raised(warehouse, stock, monkeypatch):
+def test_a_failed_rebuild_keeps_gold_and_failed_tests_are_raised(warehouse, stock, monkeypatch):
     stock(quake("a"))
     layers.build_layers(warehouse, NOW)
     assert data_tests.check_warehouse(warehouse).failed_tests == 0
@@ -110,7 +110,8 @@ def test_refreshed_silver_equals_a_rebuild(spark, warehouse, stock):
 
 
 def test_silver_lookups_skip_most_stored_rows(spark, warehouse):
-    grid = [county(f"{x:02d}{y:03d}", [box(x, y, x + 1, y + 1)]) for x in range(10) for y in range(5)]
+    corners = [(x, y) for x in range(10) for y in range(5)]
+    grid = [county(f"{x:02d}{y:03d}", [box(x, y, x + 1, y + 1)]) for x, y in corners]
     warehouse.counties.replace(table(spark, "counties", grid))
     template = table(spark, "quakes", [quake("")]).drop("quake_id", "time_utc", "lon", "lat")
     events = template.selectExpr("*", "explode(sequence(1, 60000)) AS no").selectExpr(
@@ -153,7 +154,8 @@ def test_rerunning_some_dates_replaces_only_those(warehouse, stock):
 
 def test_versions_of_an_event_with_a_flood_of_reports(spark, monkeypatch):
     monkeypatch.setattr(sequences, "MAX_UNCUT_ROWS", 10)
-    reports = [update(no, "a", NOW + no * HOUR, mag=[3.0, None][no // 100 % 2]) for no in range(300)]
+    mags = [3.0] * 100 + [None] * 100 + [3.0] * 100
+    reports = [update(no, "a", NOW + no * HOUR, mag=mag) for no, mag in enumerate(mags)]
 
     versions = history.event_versions(
         table(spark, "quakes", [quake("a", updated_at=NOW - DAY)]),
@@ -184,7 +186,8 @@ def test_a_new_release_moves_events_between_counties(spark):
 
 
 def test_a_map_export_is_valid_geojson_and_replaces_the_last(spark, tmp_path):
-    scored = table(spark, "counties", COUNTIES).selectExpr("*", "1 AS quakes_14d", "20 AS risk_score")
+    counties = table(spark, "counties", COUNTIES)
+    scored = counties.selectExpr("*", "1 AS quakes_14d", "20 AS risk_score")
 
     first = Path(publish.export_map(scored, str(tmp_path)))
     publish.export_map(scored.where("state_fips = '02'"), str(tmp_path))

@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 _WHOLE_NUMBER = r"^\d+\z"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # The first and last millisecond of the years 1 to 9999.
 _FIRST_MILLISECOND, _LAST_MILLISECOND = -62_135_596_800_000, 253_402_300_799_999
 
 
 def json_object(text: str) -> Column:
-    """A variant, or null unless the text is exactly one complete JSON object.
+    """A variant, or null unless the text is one complete JSON object.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first item
-    of an array makes it read to the end.
+    Spark's parser ignores whatever follows the first value. Parsing the text inside brackets that
+    must still be closed makes it read to the end.
     """
-    items = f"""try_parse_json(concat('[', {text}, ', "end"]'))"""
-    return F.expr(f"""transform(array({items}), items -> if(
-        startswith(btrim({text}, ' \\t\\r\\n'), '{{')
-            AND try_variant_get(items, '$[1]', 'string') = 'end',
-        try_variant_get(items, '$[0]', 'variant'), NULL))[0]""")
+    enclosed = f"""concat('[{{"text":', {text}, '}}]')"""
+    document = f"get(from_json({enclosed}, 'array<map<string,variant>>', {_STRICT}), 0).text"
+    return F.expr(rf"if({text} RLIKE r'^\s*\{{', {document}, NULL)")
 
 
 def json_text(document: str, path: str) -> Column:
@@ -36,14 +35,14 @@ def json_string(document: str, path: str) -> Column:
 def json_number(document: str, path: str) -> Column:
     """A finite number, written as a JSON number or as a numeric string."""
     number = f"try_cast({_numeral_sql(document, path)} AS DOUBLE)"
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
 def json_whole_number(document: str, path: str) -> Column:
     """A whole number, written as a JSON number or as a string of digits."""
-    whole = f"try_variant_get({document}, '{path}', 'bigint')"
+    exact, whole = (f"try_variant_get({document}, '{path}', '{t}')" for t in ("double", "bigint"))
     return F.expr(f"""CASE {_type_sql(document, path)}
-        WHEN 'number' THEN if(try_variant_get({document}, '{path}', 'double') % 1 = 0, {whole}, NULL)
+        WHEN 'number' THEN if({exact} % 1 = 0, {whole}, NULL)
         WHEN 'string' THEN if({_text_sql(document, path)} RLIKE r'{_WHOLE_NUMBER}', {whole}, NULL)
         END""")
 

@@ -28,7 +28,7 @@ _RASTER_TYPE = f"""struct<west:double,south:double,step:double,width:int,cells:a
 
 
 def rasterized(outline: str = "geom") -> Column:
-    """The grid of an outline that is neither null nor empty. Its size is linear in the outline's."""
+    """The grid of an outline that is neither null nor empty. It grows with the vertices."""
     return F.arrow_udf(_rasterize, _RASTER_TYPE)(outline)
 
 

@@ -49,12 +49,11 @@ def forecast_activity(
     and its error beside that of the best constant forecast to `gold/activity_model_quality`.
     """
     if periods < 3:
-        raise ValueError("A forecast needs a period of history, one to train on and one to foretell")
+        raise ValueError("A forecast needs three periods: history, training and target")
     held_out = periods - 1
     targets = f"sequence({max(held_out - _TRAINING_PERIODS, 1)}, {held_out})"
-    activity = period_activity(
-        warehouse.quakes.read(), warehouse.counties.read(), start, periods, rule, tremors=_ANY_MAGNITUDE
-    )
+    quakes, counties = warehouse.quakes.read(), warehouse.counties.read()
+    activity = period_activity(quakes, counties, start, periods, rule, tremors=_ANY_MAGNITUDE)
     cases, features = forecast_features(activity.selectExpr("*", f"explode({targets}) AS target"))
     examples = materialize(
         cases.selectExpr("county_fips", "target", "counts[target] > 0 AS observed", *features)
@@ -82,7 +81,7 @@ def count_calibration(
     periods: int,
     rule: ScoreRule = STANDARD_RULE,
 ) -> DataFrame:
-    """For each count, the chance of a counted event in the next period, never falling as it grows."""
+    """The chance of a counted event in the next period, as a monotone function of the count."""
     outcomes, distinct_counts = materialize_counted(
         period_activity(quakes, counties, start, periods, rule)
         .selectExpr("counts", f"posexplode(slice(counts, 1, {periods - 1})) AS (no, quakes_14d)")

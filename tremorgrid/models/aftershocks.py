@@ -23,6 +23,7 @@ from tremorgrid.models.linear import store_figures
 from tremorgrid.operators.counting import in_counties
 from tremorgrid.operators.crossings import touching_outlines
 from tremorgrid.scratch import materialize_observed
+from tremorgrid.session import core_count
 from tremorgrid.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -117,7 +118,7 @@ def _county_days(warehouse: Warehouse, start: datetime, days: int, rule: ScoreRu
     return (
         calendar.unionByName(own, allowMissingColumns=True)
         .unionByName(next_door, allowMissingColumns=True)
-        .repartition(warehouse.spark.sparkContext.defaultParallelism, "county_fips")
+        .repartition(core_count(warehouse.spark), "county_fips")
         .groupBy("county_fips", "day")
         .agg(*(F.expr(f"sum({v}) AS {v}") for v in ("quakes", "productivity", "nearby")))
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in zip(_TERMS, terms, strict=True)))
@@ -152,7 +153,7 @@ def _fit(active_days: DataFrame, totals: Mapping[str, float]) -> tuple[dict[str,
         if step.likelihood - likelihood < _MIN_GAIN_PER_EVENT * totals["quakes"]:
             break
         likelihood = step.likelihood
-    return weights
+    return weights, productivity
 
 
 def _cascade_sizes(weights: Mapping[str, float], productivity: float, days: int) -> list[float]:

@@ -7,15 +7,15 @@ joins, whose hot tiles and outlines Spark's adaptive execution splits over sever
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.functions.outlines import bounds
 from tremorgrid.functions.planning import computed_once
 from tremorgrid.functions.raster import cell_parts, parts_contain, rasterized
-from tremorgrid.scratch import materialize
+from tremorgrid.session import core_count
 
 # Each limit keeps a broadcast near 200 MB. An outline has at most nine tiles and usually two,
 # and its raster takes about 200 bytes per vertex.
@@ -60,7 +60,7 @@ class OutlineIndex:
             tiles = tiles.selectExpr("*", f"explode({numbers}) AS tile_{v}")
         tile = "xxhash64(tile_size, tile_x, tile_y) AS tile"
         rasters_fit = vertices <= MAX_BROADCAST_VERTICES
-        cores = outlines.sparkSession.sparkContext.defaultParallelism
+        cores = core_count(outlines.sparkSession)
         if rasters_fit and (tasks := min(cores, vertices // _VERTICES_PER_TASK)) > 1:
             shapes = shapes.repartition(tasks, key)
         return cls(
@@ -72,10 +72,6 @@ class OutlineIndex:
             raster_join="broadcast" if rasters_fit else "merge",
         )
 
-    def stored(self) -> "OutlineIndex":
-        """The same index, computed once for use in many joins."""
-        return replace(self, tiles=materialize(self.tiles), rasters=materialize(self.rasters))
-
     def containing(self, points: DataFrame) -> DataFrame:
         """One row per point (lon, lat) and outline that strictly contains it, with its key.
 

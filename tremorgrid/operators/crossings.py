@@ -7,12 +7,13 @@ from tremorgrid.functions.outlines import side_sql
 from tremorgrid.operators.edges import (
     EDGE,
     HAS_LENGTH,
-    TYPICAL_LENGTH,
+    SQUARED_LENGTH,
     boxes_meet_here_sql,
     edge_rows,
     in_cells,
     pointing_up,
 )
+from tremorgrid.session import use_all_cores
 
 EDGE_ID = ("polygon_no", "ring_no", "edge_no")
 
@@ -35,12 +36,13 @@ EDGES_CROSS = f"{straddles_sql('a', 'b')} < 0 AND {straddles_sql('b', 'a')} < 0"
 
 def sized_edges(outlines: DataFrame, key: str) -> DataFrame:
     """The edges that have a length, pointing up, with a `cell_size` that suits their outline."""
-    edges = pointing_up(edge_rows(outlines, key).where(HAS_LENGTH))
-    sizes = edges.groupBy(key).agg(F.expr(f"pow(2, ceil(log2({TYPICAL_LENGTH})) + 1) AS cell_size"))
-    return edges.join(sizes.hint("shuffle_hash"), key)
+    edges = edge_rows(use_all_cores(outlines, key), key).where(HAS_LENGTH)
+    typical = f"sqrt(avg({SQUARED_LENGTH}) OVER (PARTITION BY {key}))"
+    # A power of two is the same whichever way the sum was rounded, so both sides of a join agree.
+    return pointing_up(edges).selectExpr("*", f"pow(2, ceil(log2({typical}) + 0.7d)) AS cell_size")
 
 
-def meeting_edges(edges: DataFrame, key: str, condition: str) -> DataFrame:
+def meeting_edges(edges: DataFrame, key: str, condition: str = "true") -> DataFrame:
     """Each pair of `sized_edges` of one outline that meets `condition`, as structs a and b.
 
     Edges are only compared within a grid cell, so the work grows with the number of edges and not
@@ -80,10 +82,10 @@ def crossing_counts(outlines: DataFrame, key: str) -> DataFrame:
 
 def touching_outlines(outlines: DataFrame, key: str) -> DataFrame:
     """Each pair of outlines whose rings have a point in common, as `one` < `other`."""
-    edges = pointing_up(edge_rows(outlines, key).where(HAS_LENGTH).select(key, *EDGE))
-    (typical_length,) = edges.selectExpr(TYPICAL_LENGTH).first()
-    cell_size = f"{typical_length or 1.0!r}d"
-    cells = in_cells(edges, cell_size)
+    (typical,) = edge_rows(outlines).selectExpr(f"sqrt(avg({SQUARED_LENGTH}))").first()
+    cell_size = f"{typical or 1.0!r}d"
+    edges = edge_rows(use_all_cores(outlines, key), key).where(HAS_LENGTH).select(key, *EDGE)
+    cells = in_cells(pointing_up(edges), cell_size)
     near = boxes_meet_here_sql("a", "b", cell_size)
     pairs = cells.alias("a").join(
         cells.hint("shuffle_hash").alias("b"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 EDGE = ("x1", "y1", "x2", "y2")
 
-# The root mean square of the edge lengths in a group. With cells of this size, `in_cells` gives
-# under eight rows per edge on average, however unequal the edges are.
-TYPICAL_LENGTH = "sqrt(avg((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))"
+# With cells as wide as the root mean square of the edge lengths, `in_cells` gives under eight rows
+# per edge on average, however unequal the edges are.
+SQUARED_LENGTH = "(x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)"
 
 HAS_LENGTH = "x1 != x2 OR y1 != y2"
 

@@ -1,129 +1,51 @@
-"""Polygon overlay: the true border of an invalid outline, and the area two outlines share.
+"""The area that two surfaces share, from their directed borders and without clipping polygons.
 
-The surface of an outline is the union of its polygons, each filled by the even-odd rule. Its
-border is a set of directed edges with the surface on their left.
+On a horizontal line, two surfaces share a length of -1/2 times the sum of s * t * |x - y| over all
+their crossings x and y, where s and t are 1 for a rising edge and -1 for a falling one. Integrating
+over the height turns the shared area into a sum over pairs of edges at the same height, which is a
+join and an aggregate.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.functions.assembly import traced
-from tremorgrid.functions.outlines import oriented, side_sql
-from tremorgrid.functions.planning import computed_once
-from tremorgrid.operators.crossings import (
-    EDGE_ID,
-    EDGES_CROSS,
-    EDGES_TOUCH,
-    end_side_sql,
-    meeting_edges,
-    sized_edges,
-)
-from tremorgrid.operators.edges import (
-    EDGE,
-    HAS_LENGTH,
-    boxes_meet_here_sql,
-    edge_rows,
-    in_cells,
-    pointing_up,
-    reversed_where,
-)
-from tremorgrid.scratch import materialize
-
-# Crossing points keep this many leading bits, so that edges through one point agree on it.
-_POINT_BITS = 42
-
-
-def valid_border(outlines: DataFrame, key: str) -> DataFrame:
-    """The border of outlines that are known to be valid, as `key` and `EDGE`."""
-    return edge_rows(outlines.withColumn("geom", oriented()), key).select(key, *EDGE)
-
-
-def border_edges(outlines: DataFrame, key: str) -> DataFrame:
-    """The border of any cleaned outlines, as `key` and `EDGE`."""
-    plain, intricate = _by_intricacy(outlines, key)
-    return valid_border(plain, key).union(_intricate_border(intricate, key))
-
-
-def rebuilt_outlines(outlines: DataFrame, key: str) -> DataFrame:
-    """Cleaned outlines as valid polygons that cover the same surface.
-
-    A bow-tie becomes its two lobes, overlapping polygons are merged, and a hole that reaches out
-    of its shell turns into a notch and a polygon.
-    """
-    plain, intricate = _by_intricacy(outlines, key)
-    borders = (
-        _intricate_border(intricate, key)
-        .groupBy(key)
-        .agg(F.expr("flatten(collect_list(array(x1, y1, x2, y2))) AS edges"))
-    )
-    rebuilt = intricate.join(borders, key, "left").withColumn("geom", traced("edges"))
-    return plain.select(outlines.columns).union(rebuilt.select(outlines.columns))
-
-
-def _by_intricacy(outlines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Set apart the outlines that are plainly valid: at most one ring, which never meets itself."""
-    joined_in_ring = "b.edge_no - a.edge_no = 1"
-    contacts = meeting_edges(sized_edges(outlines, key), key, f"NOT {joined_in_ring} AND {EDGES_TOUCH}")
-    # In a ring of one piece, the first edge also meets the last.
-    self_touching = materialize(contacts.groupBy(key).count().where("count > 1"))
-    marked = outlines.join(self_touching, key, "left")
-    is_intricate = F.expr("count IS NOT NULL OR coalesce(array_size(flatten(geom)), 0) > 1")
-    return marked.where(~is_intricate), marked.where(is_intricate)
+from tremorgrid.operators.edges import boxes_meet_here_sql, in_cells
 
+_BANDS_PER_CELL = 32
 
-def _intricate_border(outlines: DataFrame, key: str) -> DataFrame:
-    """Edges are cut wherever another edge meets them.
 
-    Along such a piece nothing changes on either side, so one ray from its middle tells whether
-    exactly one of its sides is surface.
-    """
-    pieces = materialize(_pieces(sized_edges(outlines, key), key))
-    middles = pieces.selectExpr("*", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y").alias("p")
-    others = in_cells(pieces, "cell_size", "y").hint("shuffle_hash").alias("o")
-    same_piece = " AND ".join(f"p.{name} = o.{name}" for name in EDGE)
-    side = side_sql("p.x", "p.y", *(f"o.{name}" for name in EDGE))
-    hits = middles.join(
-        others,
-        F.expr(f"""p.{key} = o.{key} AND floor(p.y / p.cell_size) = o.cell_y
-            AND (({same_piece}) OR (o.y1 <= p.y AND p.y < o.y2 AND {side} > 0))"""),
-    ).selectExpr(
-        *(f"p.{name}" for name in (key, *EDGE_ID, *EDGE)),
-        "o.polygon_no AS hit_polygon",
-        f"{same_piece} AS coincides",
-    )
-    # The ray starts just east of a rising piece, and just north of a level one.
-    sides = (
-        hits.repartition(key)
-        .groupBy(key, *EDGE, *EDGE_ID, "hit_polygon")
-        .agg(F.expr("count_if(NOT coincides) % 2 = 1 AS near"), F.expr("count(*) % 2 = 1 AS far"))
-        .groupBy(key, *EDGE)
-        .agg(F.expr("any(near) AS near"), F.expr("any(far) AS far"))
-    )
-    return reversed_where(sides.where("near != far"), "near = (y1 < y2)").select(key, *EDGE)
+def enclosed_areas(border: DataFrame, key: str) -> DataFrame:
+    """The `area` that each directed border encloses."""
+    return border.groupBy(key).agg(F.expr("sum((x1 + x2) * (y2 - y1)) / 2 AS area"))
 
 
 def shared_areas(small: DataFrame, small_key: str, large: DataFrame, large_key: str) -> DataFrame:
-    """The `shared_area` of surfaces from two sets of directed borders, where their boxes meet.
+    """The `shared_area` of each small and large surface whose boxes meet.
 
-    On a horizontal line, two surfaces share a length of -1/2 times the sum of s * t * |x - y|
-    over all their crossings x and y, where s and t are 1 for a rising edge and -1 for a falling
-    one. Integrating over the height turns the shared area into a sum over pairs of edges at the
-    same height. The result is exact up to rounding, so surfaces that share nothing give about 0.
+    It is exact up to rounding, so surfaces that share nothing give about 0.
     """
-    small_boxes, large_boxes = _boxes(small, small_key), _boxes(large, large_key)
-    (cell,) = large_boxes.selectExpr("approx_percentile(greatest(x2 - x1, y2 - y1), 0.5)").first()
-    cell_size = f"{cell or 1.0!r}d"
-    band = f"({cell_size} / 32)"
-
-    def in_bands(edges: DataFrame, alias: str) -> DataFrame:
-        sloped = edges.where("y1 != y2").selectExpr("*", "(x2 - x1) / (y2 - y1) AS run")
-        return in_cells(sloped, band, "y").alias(alias)
-
-    candidates = _meeting_boxes(small_boxes, small_key, large_boxes, large_key, cell_size)
-    pairs = in_bands(small.join(candidates, small_key), "a").join(
-        in_bands(large, "b"), [large_key, "cell_y"]
+    large_boxes = _boxes(large, large_key)
+    summary = large_boxes.selectExpr(
+        "approx_percentile(greatest(x2 - x1, y2 - y1), 0.5)",
+        "min(x1)",
+        "min(y1)",
+        "max(x2)",
+        "max(y2)",
+    )
+    cell_size, *extent = (f"{1.0 if value is None else value!r}d" for value in summary.first())
+    small_cells = in_cells(_cut_to(_boxes(small, small_key), *extent), cell_size)
+    candidates = (
+        small_cells.alias("a")
+        .join(
+            in_cells(large_boxes, cell_size).alias("b"),
+            F.expr(boxes_meet_here_sql("a", "b", cell_size)),
+        )
+        .select(small_key, large_key)
     )
-    spans = pairs.selectExpr(
+
+    band = f"({cell_size} / {_BANDS_PER_CELL})"
+    small_edges = _in_bands(small.join(candidates, small_key), band).alias("a")
+    spans = small_edges.join(_in_bands(large, band).alias("b"), [large_key, "cell_y"]).selectExpr(
         small_key,
         large_key,
         "sign(a.y2 - a.y1) * sign(b.y2 - b.y1) AS sense",
@@ -141,92 +63,23 @@ def shared_areas(small: DataFrame, small_key: str, large: DataFrame, large_key:
     )
 
 
-def enclosed_areas(border: DataFrame, key: str) -> DataFrame:
-    """The `area` that each directed border encloses."""
-    return border.groupBy(key).agg(F.expr("sum((x1 + x2) * (y2 - y1)) / 2 AS area"))
-
-
-def _boxes(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(key).agg(
-        *(F.expr(f"min({v}1) AS {v}1") for v in "xy"), *(F.expr(f"max({v}2) AS {v}2") for v in "xy")
-    )
+def _boxes(border: DataFrame, key: str) -> DataFrame:
+    """Each border's bounding box as a diagonal edge. Every vertex both starts and ends an edge."""
+    corners = ("min(x1) AS x1", "min(y1) AS y1", "max(x2) AS x2", "max(y2) AS y2")
+    return border.groupBy(key).agg(*map(F.expr, corners))
 
 
-def _meeting_boxes(
-    small: DataFrame, small_key: str, large: DataFrame, large_key: str, cell_size: str
-) -> DataFrame:
-    """Pairs of keys. Small boxes are first cut to the extent of all large ones."""
-    extent = large.selectExpr("min(x1)", "min(y1)", "max(x2)", "max(y2)").first()
-    west, south, east, north = (f"{bound or 0.0!r}d" for bound in extent)
-    within_extent = small.selectExpr(
-        small_key,
+def _cut_to(boxes: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
+    """Keeps a stray, vast outline from covering countless cells that hold nothing."""
+    return boxes.selectExpr(
+        "* EXCEPT (x1, y1, x2, y2)",
         f"greatest(x1, {west}) AS x1",
         f"greatest(y1, {south}) AS y1",
         f"least(x2, {east}) AS x2",
         f"least(y2, {north}) AS y2",
     ).where("x1 <= x2 AND y1 <= y2")
-    return (
-        in_cells(within_extent, cell_size)
-        .alias("a")
-        .join(in_cells(large, cell_size).alias("b"), F.expr(boxes_meet_here_sql("a", "b", cell_size)))
-        .select(small_key, large_key)
-    )
-
 
-def _pieces(edges: DataFrame, key: str) -> DataFrame:
-    """Each edge cut at its `_cut_points`, pointing up."""
-    along = """array_sort(transform(cuts,
-        c -> struct((c.x - x1) * (x2 - x1) + (c.y - y1) * (y2 - y1) AS along, c AS point))).point"""
-    stops = f"""concat(array(struct(x1 AS x, y1 AS y)), coalesce({along}, array()),
-        array(struct(x2 AS x, y2 AS y)))"""
-    kept = (key, "cell_size", *EDGE_ID)
-    pieces = (
-        edges.join(_cut_points(edges, key), [key, *EDGE_ID], "left")
-        .selectExpr(*kept, f"{stops} AS stops")
-        .selectExpr("*", "explode(sequence(1, size(stops) - 1)) AS no")
-        .selectExpr(*kept, "stops[no - 1] AS a", "stops[no] AS b")
-        .selectExpr(*kept, "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
-    )
-    return pointing_up(pieces.where(HAS_LENGTH))
-
-
-def _cut_points(edges: DataFrame, key: str) -> DataFrame:
-    """For each edge, as `cuts`, the points where another crosses it or ends on it.
-
-    An end within rounding error of an edge counts as on it, and the two edges as not crossing.
-    """
-    ends = [(edge, end, host) for edge, host in ("ab", "ba") for end in (1, 2)]
-    error = f"(abs(a.x1) + abs(a.y1) + 1) * {2.0**-_POINT_BITS!r}d"
-    pairs = meeting_edges(edges, key, "true").select(
-        "*",
-        computed_once(
-            F.expr(f"array({', '.join(end_side_sql(*end) for end in ends)})")
-        ).alias("sides"),
-    )
 
-    def is_on_line(no: int) -> str:
-        host = ends[no][2]
-        return f"abs(sides[{no}]) <= {error} * (abs({host}.x2 - {host}.x1) + {host}.y2 - {host}.y1)"
-
-    def cut(condition: str, host: str, x: str, y: str) -> str:
-        names = ", ".join(f"{host}.{name} AS {name}" for name in EDGE_ID)
-        return f"if({condition}, struct({names}, {x} AS x, {y} AS y), NULL)"
-
-    def crossing(v: str) -> str:
-        exact = f"(a.{v}1 + (a.{v}2 - a.{v}1) * sides[0] / (sides[0] - sides[1]))"
-        grain = f"pow(2, ceil(log2(abs({exact}) + 1.5)) - {_POINT_BITS})"
-        return f"rint({exact} / {grain}) * {grain}"
-
-    crosses = f"""sides[0] * sides[1] < 0 AND sides[2] * sides[3] < 0
-        AND NOT ({" OR ".join(map(is_on_line, range(4)))})"""
-    cuts = [cut(crosses, host, crossing("x"), crossing("y")) for host in "ab"]
-    for no, (edge, end, host) in enumerate(ends):
-        x, y = f"{edge}.x{end}", f"{edge}.y{end}"
-        between = f"({x} - {host}.x1) * ({x} - {host}.x2) + ({y} - {host}.y1) * ({y} - {host}.y2)"
-        cuts.append(cut(f"{between} < 0 AND {is_on_line(no)}", host, x, y))
-    return (
-        pairs.selectExpr(key, f"explode(array({', '.join(cuts)})) AS cut")
-        .where("cut IS NOT NULL")
-        .groupBy(key, *(f"cut.{name}" for name in EDGE_ID))
-        .agg(F.expr("collect_set(struct(cut.x, cut.y)) AS cuts"))
-    )
+def _in_bands(edges: DataFrame, band: str) -> DataFrame:
+    sloped = edges.where("y1 != y2").selectExpr("*", "(x2 - x1) / (y2 - y1) AS run")
+    return in_cells(sloped, band, "y")

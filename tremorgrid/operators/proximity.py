@@ -11,23 +11,28 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tremorgrid.functions.outlines import side_sql
 from tremorgrid.functions.sphere import chord_km, chord_sql
-from tremorgrid.scratch import materialize, materialize_counted
+from tremorgrid.scratch import materialize
+from tremorgrid.session import core_count
 
 # Allowance for rounding in the bounds, in the units of the search.
 SLACK = 1e-9
 
-# A cell with fewer pairs than the first is never split, and one with more than the second always.
-AFFORDABLE_PAIRS = 1_000_000
-MAX_PAIRS_PER_CELL = 20_000_000
+# A cell is crowded if it has more pairs than this, or far more pairs than rows.
+MAX_PAIRS_PER_CELL = 2_000_000
+# Crowded cells with no more pairs than this in all are not worth another pass.
+AFFORDABLE_PAIRS = 3_000_000
 
+_PAIRS_PER_ROW = 24
+_PAIRS_PER_TASK = 20_000_000
+_MAX_TASKS = 200_000
+_TARGETS_PER_SALT = 1000
 _SPLIT_FACTOR = 8
 _MAX_SPLITS = 6
-_PAIRS_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -61,21 +66,29 @@ class Search:
 
 @dataclass(frozen=True)
 class Split:
-    """Crowded cells just cut up: the probes by new `cell`, and the targets by old `parent`."""
+    """Crowded cells just cut up: the probes by new `cell`, and the targets by old `parent`.
+
+    The targets of a parent are dealt over its number of `salts`, and its new cells are copied to
+    each, so that a parent with most of the targets is shared among many tasks.
+    """
 
     search: Search
     probes: DataFrame
-    cells: DataFrame
     targets: DataFrame
+    tasks: int
 
     def pairs(self, per_cell: DataFrame | None = None) -> DataFrame:
         """Each target with every new cell that it may reach, and their `gap` and `radius`.
 
         The columns of `per_cell`, which has at most one row per cell, are attached.
         """
-        cells = self.cells if per_cell is None else self.cells.join(per_cell, "cell", "left")
+        cells = _bounding_balls(self.probes, self.search)
+        if per_cell is not None:
+            cells = cells.join(per_cell, "cell", "left")
+        copies = cells.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+        dealt = self.targets.selectExpr("* EXCEPT (salts)", "pmod(xxhash64(*), salts) AS salt")
         return (
-            self.targets.join(cells, "parent")
+            _join_in_tasks(dealt, copies, ["parent", "salt"], self.tasks)
             .selectExpr("*", f"{self.search.distance('centre_')} AS gap")
             .where(f"gap - radius <= {self.search.reach!r}d")
         )
@@ -101,25 +114,31 @@ def pairs_within_reach(
     target_columns = targets.columns
     probes = probes.withColumn("cell", _cell_of_probe(search, size))
     targets = _in_cells_within_reach(targets, search, size)
-    joins = []
-    for _ in range(_MAX_SPLITS):
-        crowded, count = materialize_counted(_crowded_cells(probes, targets))
-        if not count:
+    settled_probes, settled_targets, pairs = [], [], 0
+    for splits in range(_MAX_SPLITS + 1):
+        crowded, found = _crowded_cells(probes, targets)
+        pairs += found["in_others"]
+        if found["in_crowded"] <= AFFORDABLE_PAIRS or splits == _MAX_SPLITS:
+            pairs += found["in_crowded"]
             break
-        joins.append(probes.join(crowded, "cell", "anti").join(targets, "cell"))
+        settled_probes.append(probes.join(crowded, "cell", "anti"))
+        settled_targets.append(targets.join(crowded, "cell", "anti"))
         size /= _SPLIT_FACTOR
         probes = materialize(
-            probes.join(crowded, "cell", "semi")
+            probes.join(crowded, "cell")
             .withColumnRenamed("cell", "parent")
             .withColumn("cell", F.xxhash64("parent", _cell_of_probe(search, size)))
         )
-        targets = targets.join(crowded, "cell", "semi").withColumnRenamed("cell", "parent")
-        split = Split(search, probes, _bounding_balls(probes, search), targets)
-        probes = probes.drop("parent")
+        targets = targets.join(crowded, "cell").withColumnRenamed("cell", "parent")
+        tasks = _task_count(probes, found["crowded_targets"] * _SPLIT_FACTOR**2)
+        split = Split(search, probes, targets, tasks)
+        probes = probes.drop("parent", "salts")
         targets = materialize(narrow(split).select("cell", *target_columns))
-    joins.append(probes.join(targets, "cell"))
+
+    probes = reduce(DataFrame.unionByName, settled_probes, probes)
+    targets = reduce(DataFrame.unionByName, settled_targets, targets)
     return (
-        reduce(DataFrame.unionByName, joins)
+        _join_in_tasks(probes, targets, ["cell"], _task_count(probes, pairs))
         .selectExpr("* EXCEPT (cell)", f"{search.distance('probe_')} AS distance")
         .where(f"distance <= {search.reach!r}d")
     )
@@ -160,7 +179,8 @@ def keep_first(order: str) -> Narrowing:
 def cells_around_sql(low: str, high: str, reach: float, size: float) -> str:
     """A generator of the cell numbers on one axis that come within `reach` of a range."""
     margin = f"{reach + SLACK!r}d"
-    first, last = f"floor(({low} - {margin}) / {size!r}d)", f"floor(({high} + {margin}) / {size!r}d)"
+    first = f"floor(({low} - {margin}) / {size!r}d)"
+    last = f"floor(({high} + {margin}) / {size!r}d)"
     return f"explode(sequence({first}, {last}))"
 
 
@@ -178,23 +198,43 @@ def _in_cells_within_reach(targets: DataFrame, search: Search, size: float) -> D
     return spread.selectExpr(*targets.columns, f"xxhash64({numbers}) AS cell")
 
 
-def _crowded_cells(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Cells whose pairs far outnumber their rows, or are too many for one task."""
-    linear = f"least({_PAIRS_PER_ROW} * (probes + targets), {MAX_PAIRS_PER_CELL})"
-    return (
+def _crowded_cells(probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, dict]:
+    """The crowded cells with their `salts`, and how many pairs they and the others have."""
+    limit = f"least({_PAIRS_PER_ROW} * count(*), {MAX_PAIRS_PER_CELL})"
+    totals = Observation()
+    cells = (
         probes.selectExpr("cell", "true AS is_probe")
         .unionByName(targets.selectExpr("cell", "false AS is_probe"))
         .groupBy("cell")
-        .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS targets"))
-        .where(f"double(probes) * targets > greatest({linear}, {AFFORDABLE_PAIRS})")
-        .select("cell")
+        .agg(
+            F.expr("count_if(NOT is_probe) AS targets"),
+            F.expr("double(count_if(is_probe)) * count_if(NOT is_probe) AS pairs"),
+            F.expr(f"{limit} AS allowed"),
+        )
+        .observe(
+            totals,
+            F.expr("coalesce(sum(if(pairs > allowed, pairs, 0)), 0) AS in_crowded"),
+            F.expr("coalesce(sum(if(pairs > allowed, 0, pairs)), 0) AS in_others"),
+            F.expr("sum(if(pairs > allowed, targets, 0)) AS crowded_targets"),
+        )
     )
+    salts = f"ceil(targets / {_TARGETS_PER_SALT}) AS salts"
+    return materialize(cells.where("pairs > allowed").selectExpr("cell", salts)), totals.get
+
+
+def _task_count(rows: DataFrame, pairs: float) -> int:
+    return max(core_count(rows.sparkSession), min(int(pairs // _PAIRS_PER_TASK), _MAX_TASKS))
+
+
+def _join_in_tasks(left: DataFrame, right: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Left to itself, Spark would size the tasks by their rows and not by their pairs."""
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
 
 
 def _bounding_balls(probes: DataFrame, search: Search) -> DataFrame:
     middles = (f"(min(probe_{v}) + max(probe_{v})) / 2 AS centre_{v}" for v in search.axes)
     squares = " + ".join(f"pow(max(probe_{v}) - min(probe_{v}), 2)" for v in search.axes)
-    return probes.groupBy("parent", "cell").agg(
+    return probes.groupBy("parent", "salts", "cell").agg(
         *map(F.expr, middles), F.expr(f"sqrt({squares}) / 2 + {SLACK!r}d AS radius")
     )
 

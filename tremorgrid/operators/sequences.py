@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.scratch import materialize
+from tremorgrid.session import core_count
 
 MAX_UNCUT_ROWS = 50_000
 
@@ -35,7 +36,7 @@ class Sequences:
         longest, total = rows.groupBy(key).count().selectExpr("max(count)", "sum(count)").first()
         if (longest or 0) <= MAX_UNCUT_ROWS:
             return cls(rows, key, order, None)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = core_count(rows.sparkSession)
         spans = min(max(4 * cores, total // _ROWS_PER_SPAN), _MAX_SPANS)
         # The range bounds come from a sample, so they are fixed by writing the rows down.
         cut = materialize(

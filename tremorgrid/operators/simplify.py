@@ -45,7 +45,8 @@ def _thin_lines(lines: pa.Array, tolerance: float) -> pa.Array:
     kept = [range(size) for size in sizes]
     for size in np.unique(sizes[sizes > _MIN_VERTICES]).tolist():
         alike = np.flatnonzero(sizes == size)
-        for stack in np.array_split(alike, min(len(alike), 1 + len(alike) * size**2 // _BLOCK_CELLS)):
+        height = max(1, _BLOCK_CELLS // size**2)
+        for stack in np.split(alike, range(height, len(alike), height)):
             stacked = points[starts[stack, None] + np.arange(size)]
             backward = _rays_pass_near(stacked[:, ::-1], tolerance)[:, ::-1, ::-1]
             shortcuts = _rays_pass_near(stacked, tolerance) & backward.transpose(0, 2, 1)

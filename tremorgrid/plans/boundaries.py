@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from tremorgrid.functions.cleaning import cleaned
 from tremorgrid.functions.crs import LON_LAT_METADATA, to_lon_lat
+from tremorgrid.operators.borders import rebuilt_outlines
 from tremorgrid.operators.crossings import crossing_counts
-from tremorgrid.operators.overlay import rebuilt_outlines
 from tremorgrid.scratch import materialize_counted, materialize_observed
 from tremorgrid.sources.boundaries import (
     ATTRIBUTE_ALIASES,
+    DATASET_ENDINGS,
     boundary_features,
     with_county_attributes,
 )
 from tremorgrid.sources.files import read_files
 from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import Warehouse
+from tremorgrid.storage import Storage
 
 logger = logging.getLogger(__name__)
 
@@ -55,8 +57,12 @@ def counties_from_files(files: DataFrame) -> DataFrame:
         cleaned(to_lon_lat()).alias("geom", metadata=LON_LAT_METADATA),
         F.expr(f"concat(file_path, ': ', CASE {' '.join(cases)} END) AS fault"),
     )
+    has_gaps = " OR ".join(f"isnan(array_max(flatten(flatten(geom)).{axis}))" for axis in "xy")
+    bad_vertex = f"if({has_gaps}, concat(county_fips, ': a coordinate is not a number'), NULL)"
     counties, found = materialize_observed(
-        decoded, fault=F.min("fault"), counties=F.count("county_fips")
+        decoded,
+        fault=F.expr(f"min(coalesce(fault, {bad_vertex}))"),
+        counties=F.count("county_fips"),
     )
     if found["fault"] or not found["counties"]:
         raise BoundaryError(found["fault"] or "No county in any .geojson, .zip or .shp file")
@@ -69,7 +75,10 @@ def load_counties(warehouse: Warehouse, path: str, rebuild_invalid: bool = False
     Outlines whose rings still cross after cleaning are listed in `ref/invalid_county_outlines`,
     and with `rebuild_invalid` they are also made valid. Any failure leaves the old table.
     """
-    counties = counties_from_files(read_files(warehouse.spark, path))
+    files = read_files(warehouse.spark, path)
+    if empty := Storage(warehouse.spark, path).first_empty(path, DATASET_ENDINGS):
+        raise BoundaryError(f"{empty}: unreadable: the file is empty")
+    counties = counties_from_files(files)
     warehouse.counties.replace(
         rebuilt_outlines(counties, "county_fips") if rebuild_invalid else counties
     )
@@ -107,7 +116,7 @@ def unreadable_boundary_files(warehouse: Warehouse) -> Table:
 
 
 def audit_datasets(files: DataFrame) -> DataFrame:
-    """For each dataset, whether it could be loaded as a county table, or the first reason why not."""
+    """Whether each dataset could be loaded as a county table, or the first reason why not."""
     faults = " ".join(f"WHEN any({condition}) THEN '{name}'" for name, condition in _FAULTS.items())
     verdict = f"""CASE {faults}
         WHEN count(DISTINCT county_fips) < count(county_fips) THEN 'duplicate_key' ELSE 'ok' END"""

@@ -9,6 +9,7 @@ from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.operators.events import PAYLOAD, no_arrival, payload_differs_sql, update_reports
 from tremorgrid.operators.sequences import Sequences
 from tremorgrid.reports.trends import daily_scores
+from tremorgrid.session import core_count
 from tremorgrid.sources.warehouse import Warehouse
 
 
@@ -54,6 +55,6 @@ def store_daily_scores(
     """
     table = warehouse.table("gold", "daily_scores", key=["score_date"], partition_by=["score_date"])
     scores = daily_scores(warehouse.quakes.read(), warehouse.counties.read(), first, last, rule)
-    tasks = min((last - first).days + 1, warehouse.spark.sparkContext.defaultParallelism)
+    tasks = min((last - first).days + 1, core_count(warehouse.spark))
     table.upsert(scores.repartition(tasks, "score_date"))
     return table.read()

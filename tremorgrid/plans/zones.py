@@ -9,15 +9,11 @@ from tremorgrid.functions.cleaning import cleaned
 from tremorgrid.functions.crs import LON_LAT_METADATA, WGS84, is_supported, to_lon_lat
 from tremorgrid.functions.outlines import vertex_count
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
+from tremorgrid.operators.borders import border_edges, rebuilt_outlines, valid_border
 from tremorgrid.operators.containment import OutlineIndex
-from tremorgrid.operators.overlay import (
-    border_edges,
-    enclosed_areas,
-    rebuilt_outlines,
-    shared_areas,
-    valid_border,
-)
+from tremorgrid.operators.overlay import enclosed_areas, shared_areas
 from tremorgrid.scratch import materialize
+from tremorgrid.session import use_all_cores
 from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import Warehouse
 
@@ -26,7 +22,7 @@ _NEGLIGIBLE_SHARE = 1e-6
 
 
 def distinct_zones(zones: DataFrame) -> DataFrame:
-    return zones.dropDuplicates(["zone_id"])
+    return use_all_cores(zones, "zone_id").dropDuplicates(["zone_id"])
 
 
 def zones_in_lon_lat(zones: DataFrame) -> DataFrame:
@@ -93,7 +89,7 @@ def county_shares(zones: DataFrame, counties: DataFrame) -> DataFrame:
     """The share of each zone's area that lies in each county, for carrying scores over to zones."""
     outlines = zones_in_lon_lat(zones).select("zone_id", cleaned().alias("geom"))
     zone_borders = materialize(border_edges(materialize(outlines), "zone_id"))
-    county_borders = materialize(valid_border(counties, "county_fips"))
+    county_borders = materialize(valid_border(use_all_cores(counties), "county_fips"))
     return (
         shared_areas(zone_borders, "zone_id", county_borders, "county_fips")
         .join(enclosed_areas(zone_borders, "zone_id").where("area > 0"), "zone_id")

@@ -104,8 +104,9 @@ def frequent_localities(quakes: DataFrame, min_share: float = 0.005) -> DataFram
     sketch's estimates would.
     """
     lower_case = f"translate(trim(place), '{ascii_uppercase}', '{ascii_lowercase}')"
+    locality = F.regexp_replace(F.expr(lower_case), _DISTANCE_PHRASE, "")
     counts = (
-        quakes.groupBy(F.expr(f"regexp_replace({lower_case}, '{_DISTANCE_PHRASE}', '') AS locality"))
+        quakes.groupBy(locality.alias("locality"))
         .agg(F.expr("count(*) AS approx_count"))
         .where("locality != ''")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.functions.times import utc_date
+from tremorgrid.operators.events import PAYLOAD
 from tremorgrid.operators.intervals import covering_ranges, uncovered_stretches
 from tremorgrid.scratch import materialize
 from tremorgrid.sources import feed
@@ -16,8 +17,7 @@ _SKETCH_BITS = 14
 
 def poll_report(polls: DataFrame, quakes: DataFrame) -> DataFrame:
     """Each poll's outcome and item counts, and how many events it would be the first to store."""
-    unused = ("start_time", "end_time", "time_utc", "mag", "place", "lon", "lat", "depth_km", "raw")
-    items = materialize(feed.feed_items(polls).drop(*unused))
+    items = materialize(feed.feed_items(polls, with_raw=False).drop(*PAYLOAD))
     inserted = (
         feed.accepted(items)
         .groupBy("quake_id")
@@ -38,7 +38,7 @@ def poll_report(polls: DataFrame, quakes: DataFrame) -> DataFrame:
 def withdrawn_events(quakes: DataFrame, polls: DataFrame) -> DataFrame:
     """The stored events that successful polls should have listed, and that none does list."""
     poll = ("poll_id", "source_name", "fetched_at", "start_time", "end_time")
-    items = materialize(feed.feed_items(polls).select(*poll, "outcome", "feature_no", "quake_id"))
+    items = materialize(feed.feed_items(polls, with_raw=False).drop("reason", *PAYLOAD))
     good_polls = items.where("outcome = 'ok' AND coalesce(feature_no, 0) = 0").select(*poll)
     unlisted = quakes.select("quake_id", "time_utc", "source_name").join(
         items.select("quake_id").distinct(), "quake_id", "anti"

@@ -16,6 +16,7 @@ from tremorgrid.operators.edges import EDGE, edge_rows
 from tremorgrid.operators.graphs import with_component
 from tremorgrid.operators.proximity import Search, keep_nearest, pairs_within_reach
 from tremorgrid.scratch import materialize
+from tremorgrid.session import use_all_cores
 
 # Counties whose distances differ by no more than this many degrees are equally near.
 _TIE_DEGREES = 1e-9
@@ -100,9 +101,7 @@ def label_points(counties: DataFrame) -> DataFrame:
     """A point inside each county for its map label: the centroid where that lies inside."""
     largest = F.expr("get(geom, int(array_position(areas, array_max(areas))) - 1)")
     centre = F.expr("named_struct('x', centroid_lon, 'y', centroid_lat)")
-    outlines = counties.repartition(
-        counties.sparkSession.sparkContext.defaultParallelism, "county_fips"
-    )
+    outlines = use_all_cores(counties, "county_fips")
     return (
         outlines.join(centroids(outlines, "county_fips").hint("shuffle_hash"), "county_fips")
         .withColumn("centroid_inside", contains("geom", "centroid_lon", "centroid_lat"))

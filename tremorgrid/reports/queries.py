@@ -6,7 +6,9 @@ from tremorgrid.functions.scoring import STANDARD_RULE
 from tremorgrid.operators.quality import Checks, enforce
 from tremorgrid.plans.boundaries import counties_from_files
 from tremorgrid.plans.ingest import WATERMARK_OVERLAP
-from tremorgrid.reports import catalogue, feed_health, geography, kinship, scores, sites, trends
+from tremorgrid.reports import catalogue, feed_health, geography, scores, sites, trends
+from tremorgrid.reports.duplicates import duplicate_groups
+from tremorgrid.reports.families import families
 from tremorgrid.session import use_all_cores
 from tremorgrid.sources.feed import read_polls
 from tremorgrid.sources.inputs import (
@@ -22,48 +24,57 @@ from tremorgrid.sources.inputs import (
 
 def top_risk_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 counties with the most recent events, with their explained scores."""
-    return scores.top_counties(scores.county_scores(*_quakes_and_counties(spark, data_dir), SNAPSHOT_TIME))
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return scores.top_counties(scores.county_scores(quakes, counties, SNAPSHOT_TIME))
 
 
 def county_driver_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three strongest events behind each county's score."""
-    return scores.strongest_quakes(*_quakes_and_counties(spark, data_dir), SNAPSHOT_TIME)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return scores.strongest_quakes(quakes, counties, SNAPSHOT_TIME)
 
 
 def state_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """County scores summed up for each state and the nation."""
-    return scores.state_rollup(*_quakes_and_counties(spark, data_dir), SNAPSHOT_TIME)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return scores.state_rollup(quakes, counties, SNAPSHOT_TIME)
 
 
 def sweep_score_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's score under three look-backs and four magnitude thresholds."""
-    return scores.parameter_sweep(*_quakes_and_counties(spark, data_dir), SNAPSHOT_TIME)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return scores.parameter_sweep(quakes, counties, SNAPSHOT_TIME)
 
 
 def county_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's activity over look-backs from a day to a quarter."""
-    return scores.county_features(*_quakes_and_counties(spark, data_dir), SNAPSHOT_TIME)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return scores.county_features(quakes, counties, SNAPSHOT_TIME)
 
 
 def approx_county_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Magnitude percentiles over each county's whole history."""
-    return scores.magnitude_quantiles(*_quakes_and_counties(spark, data_dir))
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return scores.magnitude_quantiles(quakes, counties)
 
 
 def high_risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a county scored 60 or more every day."""
     first = HISTORY_START + STANDARD_RULE.lookback
-    return trends.high_score_spells(*_quakes_and_counties(spark, data_dir), first.date(), SNAPSHOT_TIME.date())
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return trends.high_score_spells(quakes, counties, first.date(), SNAPSHOT_TIME.date())
 
 
 def backtest_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each score has foretold the next fortnight."""
-    return trends.band_backtest(*_quakes_and_counties(spark, data_dir), HISTORY_START, HISTORY_PERIODS)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return trends.band_backtest(quakes, counties, HISTORY_START, HISTORY_PERIODS)
 
 
 def county_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's latest fortnight against its own history."""
-    return trends.rate_anomalies(*_quakes_and_counties(spark, data_dir), HISTORY_START, HISTORY_PERIODS)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return trends.rate_anomalies(quakes, counties, HISTORY_START, HISTORY_PERIODS)
 
 
 def score_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,19 +91,22 @@ def scores_as_known_each_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_county_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that land in no county or in several."""
-    return geography.assignment_exceptions(*_quakes_and_counties(spark, data_dir))
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return geography.assignment_exceptions(quakes, counties)
 
 
 def nearest_county_for_unassigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest county of each event at sea, in a lake or on a border."""
-    return geography.nearest_counties(*_quakes_and_counties(spark, data_dir))
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return geography.nearest_counties(quakes, counties)
 
 
 def boundary_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the next county release would move events between counties."""
     release = counties_from_files(use_all_cores(read_input(spark, data_dir, "county_files")))
     enforce(release, Checks(unique="county_fips"), "the county release")
-    return geography.release_impact(*_quakes_and_counties(spark, data_dir), release)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return geography.release_impact(quakes, counties, release)
 
 
 def county_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +116,14 @@ def county_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_county_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent activity next door to each county."""
-    return geography.neighbour_activity(*_quakes_and_counties(spark, data_dir), SNAPSHOT_TIME)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return geography.neighbour_activity(quakes, counties, SNAPSHOT_TIME)
 
 
 def contiguous_risk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touching counties with a positive score, merged into regions."""
-    return geography.affected_regions(*_quakes_and_counties(spark, data_dir), SNAPSHOT_TIME)
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return geography.affected_regions(quakes, counties, SNAPSHOT_TIME)
 
 
 def score_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +170,12 @@ def approx_hot_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_duplicate_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that several networks reported under different ids, grouped."""
-    return kinship.duplicate_groups(read_input(spark, data_dir, "quakes"))
+    return duplicate_groups(read_input(spark, data_dir, "quakes"))
 
 
 def aftershock_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of scoring size, traced back to its main shock."""
-    return kinship.families(read_input(spark, data_dir, "quakes").where(STANDARD_RULE.is_strong()))
+    return families(read_input(spark, data_dir, "quakes").where(STANDARD_RULE.is_strong()))
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +201,6 @@ def approx_distinct_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.distinct_events(read_input(spark, data_dir, "quake_updates"))
 
 
-def _quakes_and_counties(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_inputs(spark, data_dir, "quakes", "counties")
-
-
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_polls(spark, input_path(data_dir, "feed_polls"))
 

@@ -116,7 +116,9 @@ def parameter_sweep(
             *(F.count_if(v.is_counted(as_of)).alias(f"n{no}") for no, v in enumerate(variants)),
         )
     )
-    rows = ", ".join(f"{v.lookback_days}, {v.min_magnitude}d, n{no}" for no, v in enumerate(variants))
+    rows = ", ".join(
+        f"{v.lookback_days}, {v.min_magnitude}d, n{no}" for no, v in enumerate(variants)
+    )
     score = rule.score("quake_count")
     return (
         counties.select("county_fips")

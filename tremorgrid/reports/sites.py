@@ -49,7 +49,10 @@ def exposure_by_score(scored: DataFrame) -> DataFrame:
     total = "sum(insured_usd) OVER (PARTITION BY portfolio_id)"
     return (
         scored.groupBy("portfolio_id", "risk_score")
-        .agg(F.expr("count(*) AS site_count"), F.expr("coalesce(sum(insured_usd), 0) AS insured_usd"))
+        .agg(
+            F.expr("count(*) AS site_count"),
+            F.expr("coalesce(sum(insured_usd), 0) AS insured_usd"),
+        )
         .selectExpr("*", f"try_divide(insured_usd, {total}) AS value_share")
     )
 

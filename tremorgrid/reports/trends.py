@@ -20,10 +20,12 @@ def daily_counts(
     they are spread over the dates whose look-back holds them.
     """
     in_range = is_during("time_utc", rule.cutoff(midnight(first)), midnight(last))
-    days = f"sequence(greatest(day + 1, 0), least(day + {rule.lookback_days}, {(last - first).days}))"
+    day = period_no("time_utc", DAY, midnight(first)).cast("int")
+    last_no = (last - first).days
+    days = f"sequence(greatest(day + 1, 0), least(day + {rule.lookback_days}, {last_no}))"
     return (
         in_counties(quakes.where(rule.is_strong() & in_range), counties)
-        .groupBy("county_fips", period_no("time_utc", DAY, midnight(first)).cast("int").alias("day"))
+        .groupBy("county_fips", day.alias("day"))
         .count()
         .selectExpr("county_fips", "count", f"explode({days}) AS day_no")
         .groupBy("county_fips", "day_no")
@@ -120,9 +122,13 @@ def band_backtest(
         period_activity(quakes, counties, start, periods, rule, strong=strong_magnitude)
         .selectExpr("*", f"posexplode(slice(counts, 1, {periods - 1})) AS (no, count)")
         .groupBy(
-            rule.score("count").alias("risk_score"), rule.score("counts[no + 1]").alias("next_score")
+            rule.score("count").alias("risk_score"),
+            rule.score("counts[no + 1]").alias("next_score"),
+        )
+        .agg(
+            F.expr("count(*) AS case_count"),
+            F.expr("count_if(strong[no + 1] > 0) AS strong_cases"),
         )
-        .agg(F.expr("count(*) AS case_count"), F.expr("count_if(strong[no + 1] > 0) AS strong_cases"))
         .selectExpr(
             "* EXCEPT (strong_cases)",
             "case_count / sum(case_count) OVER (PARTITION BY risk_score) AS share",
@@ -219,7 +225,9 @@ def scores_as_known(
     last_recent_run = period_no("time_utc", DAY, rule.cutoff(first_run))
     versions = (
         stored.union(reported)
-        .selectExpr("event.*", "greatest(known_from, 0) AS first_no", f"{replaced_at} AS replaced_at")
+        .selectExpr(
+            "event.*", "greatest(known_from, 0) AS first_no", f"{replaced_at} AS replaced_at"
+        )
         .withColumn("last_no", F.least(F.expr("replaced_at - 1"), last_recent_run))
         .where(rule.is_strong() & F.expr("first_no <= last_no"))
     )

@@ -1,7 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +11,27 @@ from pyspark.sql import functions as F
 from tremorgrid.session import runs_on_one_machine
 from tremorgrid.storage import Storage
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder under `spark.checkpoint.dir`. It is removed when Spark exits."""
-    path = f"{_shared_folder(spark).rstrip('/')}/tremorgrid-{purpose}-{uuid.uuid4().hex}"
-    Storage(spark, path).make_temporary_folder(path)
-    return path
+    """Make a new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts until the end of the enclosing `scratch_scope`, or else until Spark exits.
+    """
+    shared = _shared_folder(spark)
+    folder = Storage(spark, shared).make_temporary_folder(shared, purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this block makes, which a long run would pile up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state is never expired, so it must be able to outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,11 +66,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to keep the cores busy. A large scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return scan.repartition(cores) if 2 * size < cores * _MIN_SPLIT_BYTES else scan
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Before costly work, spread rows that are too few to keep the cores busy. Others stay put."""
+    cores = core_count(rows.sparkSession)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, *keys) if 2 * size < cores * _MIN_SPLIT_BYTES else rows
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tremorgrid.sources.geojson import geojson_features
 from tremorgrid.sources.shapefile import shapefile_features
 
+DATASET_ENDINGS = (".geojson", ".zip", ".shp")
+
 # The names under which Census files carry each attribute, in order of preference.
 ATTRIBUTE_ALIASES = {
     "state": ("STATEFP", "STATEFP20", "STATEFP10"),

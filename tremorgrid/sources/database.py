@@ -4,10 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tremorgrid.operators.quality import Checks, enforce
 from tremorgrid.scratch import materialize_counted
@@ -24,6 +23,7 @@ _SQL_TYPES = {
     "double": "DOUBLE PRECISION",
 }
 _DERBY_TYPES = {**_SQL_TYPES, "text": "CLOB"}
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,14 @@ class Database:
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls(spark, url, login, int(setting("connections") or cls.connections))
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def execute(self, sql: str) -> None:
+        with self.transaction() as statement:
+            statement.execute(sql)
+
     @contextmanager
     def transaction(self) -> Iterator:
         """A JDBC statement. What it executes is committed together, or not at all."""
@@ -108,69 +116,80 @@ class DatabaseTable:
         """Insert or replace rows by key, and return how many differed from what was stored.
 
         The executors fill a staging table, and one transaction then moves it into place, so the
-        table's readers see all of the change or none of it.
+        table's readers see all of the change or none of it. A missing table is created.
         """
-        names = [column.name for column in self.columns]
-        self._create_if_absent()
+        key, *_ = names = [column.name for column in self.columns]
         digest = f"shiftright(xxhash64({', '.join(f'{n}, isnull({n})' for n in names)}), 1)"
-        changed, count = materialize_counted(
-            rows.selectExpr(*names, f"{digest} AS digest").join(
-                self.read().select(names[0], "digest"), [names[0], "digest"], "anti"
-            )
-        )
-        if count:
-            required = [names[0], *(column.name for column in self.columns if column.required)]
-            enforce(changed, Checks(required, names[0]), self.name)
-            self._load(changed, count)
+        changed, exists = rows.selectExpr(*names, f"{digest} AS digest"), self._exists()
+        if exists:
+            changed = changed.join(self.read().select(key, "digest"), [key, "digest"], "anti")
+        changed, count = materialize_counted(changed)
+        if count or not exists:
+            enforce(changed, Checks([c.name for c in self.columns if c.required], key), self.name)
+            with self._staged(changed, count) as staging, self.database.transaction() as statement:
+                for sql in self._merge(staging) if exists else self._promote(staging):
+                    statement.execute(sql)
         return count
 
-    def _load(self, changed: DataFrame, count: int) -> None:
-        database, key = self.database, f'"{self.columns[0].name}"'
-        target, staging = f'"{self.name}"', f'"{self.name}_staging_{uuid.uuid4().hex[:12]}"'
-        names = ", ".join(f'"{name}"' for name in changed.columns)
-        row_no = '"row_no" BIGINT GENERATED ALWAYS AS IDENTITY'
-        with database.transaction() as statement:
-            statement.execute(f"CREATE TABLE {staging} ({self._definitions()}, {row_no})")
-        try:
-            options = {**database.properties, "batchsize": "5000"}
-            batches = changed.repartition(database.connections, F.col("digest"))
-            batches.write.jdbc(database.url, staging, "append", options)
-            with database.transaction() as statement:
-                if _first_value(statement, f"SELECT COUNT(*) FROM {staging}") > count:
-                    # A task that committed and was then lost has been run a second time.
-                    statement.execute(f"""DELETE FROM {staging} WHERE "row_no" IN (
-                        SELECT b."row_no" FROM {staging} a JOIN {staging} b
-                        ON a.{key} = b.{key} AND a."row_no" < b."row_no")""")
-                statement.execute(f"DELETE FROM {target} WHERE {key} IN (SELECT {key} FROM {staging})")
-                statement.execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}")
-        finally:
-            with database.transaction() as statement:
-                statement.execute(f"DROP TABLE {staging}")
+    @contextmanager
+    def _staged(self, rows: DataFrame, count: int) -> Iterator[str]:
+        """The name of a temporary table that holds each row exactly once.
 
-    def _create_if_absent(self) -> None:
+        A task that is lost just after committing runs again and doubles its rows. That shows in
+        the count, and the load starts over.
+        """
+        database = self.database
+        staging = replace(self, name=f"{self.name}_staging_{uuid.uuid4().hex[:12]}")
+        writer = rows.repartition(database.connections, "digest").write.option("batchsize", 5000)
+        for _ in range(_LOAD_ATTEMPTS):
+            database.execute(f'CREATE TABLE "{staging.name}" ({self._definitions()})')
+            try:
+                writer.jdbc(database.url, f'"{staging.name}"', "append", database.properties)
+                if staging._row_count() == count:
+                    yield staging.name
+                    return
+            finally:
+                if staging._exists():
+                    database.execute(f'DROP TABLE "{staging.name}"')
+        raise RuntimeError(f"Could not stage {self.name} in {_LOAD_ATTEMPTS} attempts")
+
+    def _merge(self, staging: str) -> list[str]:
+        key = self.columns[0].name
+        return [
+            f'DELETE FROM "{self.name}" WHERE "{key}" IN (SELECT "{key}" FROM "{staging}")',
+            f'INSERT INTO "{self.name}" SELECT * FROM "{staging}"',
+        ]
+
+    def _promote(self, staging: str) -> list[str]:
+        rename = 'RENAME TABLE "{}"' if self.database.is_derby else 'ALTER TABLE "{}" RENAME'
+        return [
+            f'{rename.format(staging)} TO "{self.name}"',
+            f'ALTER TABLE "{self.name}" ADD PRIMARY KEY ("{self.columns[0].name}")',
+        ]
+
+    def _exists(self) -> bool:
         with self.database.transaction() as statement:
             connection = statement.getConnection()
-            found = connection.getMetaData().getTables(None, connection.getSchema(), self.name, None)
-            if not found.next():
-                key = f'PRIMARY KEY ("{self.columns[0].name}")'
-                statement.execute(f'CREATE TABLE "{self.name}" ({self._definitions()}, {key})')
+            catalog = connection.getMetaData()
+            return catalog.getTables(None, connection.getSchema(), self.name, None).next()
+
+    def _row_count(self) -> int:
+        with self.database.transaction() as statement:
+            result = statement.executeQuery(f'SELECT COUNT(*) FROM "{self.name}"')
+            result.next()
+            return result.getLong(1)
 
     def _definitions(self) -> str:
-        types = _DERBY_TYPES if self.database.url.startswith("jdbc:derby:") else _SQL_TYPES
+        types = _DERBY_TYPES if self.database.is_derby else _SQL_TYPES
         return ", ".join(
-            f'"{c.name}" {types[c.kind]}{" NOT NULL" if c.required or c.kind == "key" else ""}'
+            f'"{c.name}" {types[c.kind]}{" NOT NULL" if c.required else ""}'
             for c in (*self.columns, Column("digest", "bigint", required=True))
         )
 
 
-def _first_value(statement, query: str) -> int:
-    result = statement.executeQuery(query)
-    result.next()
-    return result.getLong(1)
-
-
 def _embedded_url(spark: SparkSession) -> str:
-    folder = f"{tempfile.gettempdir()}/tremorgrid-database-{uuid.uuid4().hex}"
-    Storage(spark, f"file:{folder}").make_temporary_folder(f"file:{folder}")
+    local = f"file:{tempfile.gettempdir()}"
+    folder = Storage(spark, local).make_temporary_folder(local, "database").path
+    folder = folder.removeprefix("file:")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return f"jdbc:derby:{folder}/events;create=true"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tremorgrid.functions.crs import is_supported
 from tremorgrid.functions.json_values import json_object, json_text
 from tremorgrid.functions.outlines import map_vertices_sql, oriented
+from tremorgrid.session import core_count
 from tremorgrid.sources.files import has_ending
 from tremorgrid.storage import Storage
 
@@ -72,7 +73,7 @@ def write_feature_collections(
         if(lag(true) {in_file}, '', '{{"type":"FeatureCollection","features":[\\n'),
         feature,
         if(lead(true) {in_file}, ',', '\\n]}}'))"""
-    tasks = outlines.sparkSession.sparkContext.defaultParallelism
+    tasks = core_count(outlines.sparkSession)
     lines = (
         outlines.repartition(tasks, file_by)
         .withColumn("geom", oriented())

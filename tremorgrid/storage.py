@@ -1,7 +1,9 @@
 """Folders and small text files on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,11 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager:
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+class TemporaryFolder(NamedTuple):
+    path: str
+    remove: Callable[[], None]
+
+
 class Storage:
     """The Hadoop file system that holds `location`."""
 
@@ -38,14 +45,19 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Make a folder that is removed when Spark exits. It must not exist yet."""
+    def make_temporary_folder(self, parent: str, purpose: str) -> TemporaryFolder:
+        """Make a folder with a new, unique name. It is removed when Spark exits at the latest."""
+        path = f"{parent.rstrip('/')}/tremorgrid-{purpose}-{uuid.uuid4().hex}"
         folder = self._path(path)
-        if self._fs.exists(folder):
-            raise FileExistsError(path)
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
 
+        def remove() -> None:
+            self._fs.delete(folder, True)
+            self._fs.cancelDeleteOnExit(folder)
+
+        return TemporaryFolder(path, remove)
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in name order."""
         return [found.getPath().toString() for found in self._glob(pattern)]
@@ -54,6 +66,16 @@ class Storage:
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def first_empty(self, path: str, endings: tuple[str, ...]) -> str | None:
+        """A file of zero bytes with one of these endings, at or below `path`."""
+        for found in self._fs.listStatus(self._path(path)):
+            if found.isDirectory():
+                if empty := self.first_empty(found.getPath().toString(), endings):
+                    return empty
+            elif not found.getLen() and (name := found.getPath().toString()).endswith(endings):
+                return name
+        return None
+
     def rename(self, source: str, target: str) -> None:
         """Give a file a name that is not taken yet."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):

@@ -41,7 +41,7 @@ def track_scores(
     """
     warehouse = stream.warehouse
     counties = warehouse.counties.read()
-    index = county_index(counties).stored()
+    index = county_index(counties)
     state = warehouse.table("silver", "live_counted_quakes", key=["quake_id"])
     columns = ("quake_id", "arrival", "time_utc")
 
@@ -55,7 +55,7 @@ def track_scores(
         if not state.exists():
             stored = warehouse.quakes.read().drop("arrival").select("*", no_arrival())
             state.replace(counted(stored, run_time))
-        news = materialize(not_yet_applied(latest_reports(update_reports(updates)), state.read()))
+        news = materialize(latest_reports(not_yet_applied(update_reports(updates), state.read())))
         # A row without a county keeps the arrival of an event that counts nowhere.
         arrivals = news.selectExpr(*columns, "string(NULL) AS county_fips")
         state.upsert(counted(news, run_time).union(arrivals))
@@ -77,14 +77,13 @@ def track_window_counts(stream: Stream, rule: ScoreRule = STANDARD_RULE) -> Stre
     count distinct values, so the count takes the first report of each event while the maximum
     magnitude sees them all.
     """
-    index = county_index(stream.warehouse.counties.read()).stored()
+    index = county_index(stream.warehouse.counties.read())
     reports = update_reports(stream.read("quake_updates")).where(rule.is_strong())
     in_windows = (
         index.containing(reports)
         .withColumn("window", F.window("time_utc", f"{rule.lookback_days} days", "1 day"))
-        .selectExpr(
-            "county_fips", "window.start AS window_start", "window.end AS window_end", "quake_id", "mag"
-        )
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .select("county_fips", "window_start", "window_end", "quake_id", "mag")
     )
     firsts = in_windows.dropDuplicates(["county_fips", "window_start", "quake_id"])
     counts = (
@@ -111,7 +110,7 @@ def track_bursts(stream: Stream, max_gap: timedelta = DAY) -> StreamingQuery:
     that is still open, so the stored bursts serve as the state.
     """
     warehouse = stream.warehouse
-    index = county_index(warehouse.counties.read()).stored()
+    index = county_index(warehouse.counties.read())
     table, seen = bursts(warehouse), warehouse.table("silver", "burst_members")
     table.create_if_absent(_BURST_SCHEMA)
     seen.create_if_absent("quake_id string")

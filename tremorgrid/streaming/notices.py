@@ -15,7 +15,9 @@ from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import Warehouse
 from tremorgrid.streaming.runner import Stream
 
-_ALERT_SCHEMA = "site_id bigint, quake_id string, mag double, alerted_at timestamp, distance_km double"
+_ALERT_SCHEMA = (
+    "site_id bigint, quake_id string, mag double, alerted_at timestamp, distance_km double"
+)
 
 
 def site_alerts(warehouse: Warehouse) -> Table:

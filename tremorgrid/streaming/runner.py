@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorgrid.scratch import scratch_path
-from tremorgrid.session import prepare
+from tremorgrid.scratch import scratch_path, scratch_scope
+from tremorgrid.session import core_count, overridden, prepare
 from tremorgrid.sources.inputs import SCHEMAS
 from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import Warehouse
@@ -19,12 +19,14 @@ class Stream:
 
     Without `every` (such as "1 minute"), a job handles what has landed and stops. Its checkpoint
     lies in the warehouse, so starting it again resumes it. `max_files` bounds one micro-batch.
+    `state_partitions` is fixed at the first start, by default as one per core.
     """
 
     warehouse: Warehouse
     landing: str
     every: str | None = None
     max_files: int | None = None
+    state_partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The landing folder's Parquet files, with the declared schema of an input table."""
@@ -37,10 +39,15 @@ class Stream:
         self, name: str, rows: DataFrame, handle_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """After a stop the last batch may be handled again, which must change nothing."""
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle_batch(batch, batch_id)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode("update")
-            .foreachBatch(handle_batch)
+            .foreachBatch(handle_and_tidy)
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
             .trigger(**trigger)
             .start()
@@ -52,7 +59,10 @@ class Stream:
         A replayed batch is written again and not skipped: Spark saves the aggregation's state
         only while it computes the rows.
         """
-        return self.start(name, aggregates, lambda changed, _: table.upsert(changed))
+        spark = self.warehouse.spark
+        partitions = str(self.state_partitions or core_count(spark))
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return self.start(name, aggregates, lambda changed, _: table.upsert(changed))
 
 
 def replay(
