@@ -156,6 +156,21 @@ def test_zone_shares_agree_with_polygon_intersection(result, duck, spark):
     assert shares == pytest.approx(expected, abs=1e-6)
 
 
+@query("zone_scores_from_counties")
+def test_a_zone_within_one_county_takes_that_countys_score(result, duck):
+    at_first_vertex = duck.sql(f"""
+        WITH points AS (
+          SELECT id AS zone_id, geom[1][1][1].x AS lon, geom[1][1][1].y AS lat
+          FROM ({shared_sql("zone_outlines")}))
+        SELECT zone_id, risk_score
+        FROM ({shared_sql("points_by_county")}) JOIN ({shared_sql("county_scores")})
+        USING (county_fips)""")
+    zones = result.to_pandas().merge(at_first_vertex.df(), on="zone_id")
+    assert zones.weighted_score.round(9).between(zones.min_score, zones.max_score).all()
+    within_one = zones[zones.county_count == 1]
+    assert len(within_one) and np.allclose(within_one.weighted_score, within_one.risk_score)
+
+
 @query("simplify_zone_outlines")
 def test_simplified_rings_stay_within_the_tolerance(result, duck):
     kept = defaultdict(list)

@@ -55,6 +55,9 @@ def test_a_refused_or_failed_write_leaves_the_table_as_it_was(keyed, pairs):
         keyed.replace(pairs((2, "b")).selectExpr("id", "string(raise_error(value)) AS value"))
 
     assert rows(keyed.read()) == [(1, "a")]
+    (in_use,) = {Path(path).parent.name for path in keyed.read().inputFiles()}
+    unused = {Path(path).name for path in keyed.unused_folders()}
+    assert unused == {path.name for path in Path(keyed.path, "data").iterdir()} - {in_use}
 
 
 def test_a_replayed_batch_is_not_appended_again(spark, tmp_path, pairs):

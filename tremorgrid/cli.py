@@ -135,6 +135,12 @@ class Commands:
         self.warehouse.define_views()
         return self.spark.sql(self.args.statement)
 
+    def unused_folders(self) -> None:
+        """Print the folders that no table's current version uses."""
+        for table in self.warehouse.stored_tables().values():
+            for folder in table.unused_folders():
+                print(folder)
+
     def export_map(self) -> None:
         """Write the scores with their outlines as one GeoJSON file per state."""
         outlines = self.warehouse.counties.read().select("county_fips", "geom")
@@ -223,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "updates")
     for run in (Commands.build, Commands.test, Commands.top, Commands.publish):
         command(run)
+    command(Commands.unused_folders)
     command(Commands.sql, "statement")
     command(Commands.export_map, "folder")
     option = command(Commands.stream)

@@ -26,6 +26,10 @@ class ScoreRule:
         """Whether an event is large enough to count. Null without a magnitude."""
         return F.col(magnitude) >= self.min_magnitude
 
+    def crosses_threshold(self, old: str, new: str) -> Column:
+        """Whether revising a magnitude from `old` to `new` changes if the event is large enough."""
+        return self.is_strong(old).eqNullSafe(True) != self.is_strong(new).eqNullSafe(True)
+
     def is_recent(self, as_of: datetime) -> Column:
         """Whether an event is within the look-back. Events dated after `as_of` are."""
         return F.col("time_utc") >= instant(self.cutoff(as_of))

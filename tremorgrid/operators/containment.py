@@ -72,6 +72,10 @@ class OutlineIndex:
             raster_join="broadcast" if rasters_fit else "merge",
         )
 
+    def lookup(self, per_outline: DataFrame) -> DataFrame:
+        """A table of at most one small row per outline, broadcast if the outlines are few."""
+        return per_outline.hint(self.tile_join)
+
     def containing(self, points: DataFrame) -> DataFrame:
         """One row per point (lon, lat) and outline that strictly contains it, with its key.
 

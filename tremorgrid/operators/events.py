@@ -52,9 +52,17 @@ def first_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy("quake_id").agg(first).select("report.*")
 
 
+def mentioned_in(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """The rows about events that have a report.
+
+    When the reports are few, Spark broadcasts their ids and the rows are not shuffled.
+    """
+    return rows.join(reports.select("quake_id").distinct(), "quake_id", "semi")
+
+
 def not_yet_applied(reports: DataFrame, state: DataFrame) -> DataFrame:
     """The reports that arrived after everything that `state` holds about their event."""
-    known = state.join(reports.select("quake_id"), "quake_id", "semi").selectExpr(
+    known = mentioned_in(state, reports).selectExpr(
         "quake_id AS known_id", "arrival AS known_arrival"
     )
     return reports.join(known, F.expr("quake_id = known_id AND arrival <= known_arrival"), "anti")
@@ -62,7 +70,7 @@ def not_yet_applied(reports: DataFrame, state: DataFrame) -> DataFrame:
 
 def current_events(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """The id and payload of every event, once `reports` have replaced or joined the stored ones."""
-    untouched = stored.join(reports.select("quake_id"), "quake_id", "anti")
+    untouched = stored.join(reports.select("quake_id").distinct(), "quake_id", "anti")
     columns = ("quake_id", *PAYLOAD)
     return untouched.selectExpr(*columns).union(latest_reports(reports).selectExpr(*columns))
 
@@ -77,9 +85,7 @@ def upserted_rows(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """
     latest = latest_reports(reports)
     stored = stored.unionByName(latest.limit(0), allowMissingColumns=True)
-    # When the reports are few, this join broadcasts their ids and the table is not shuffled.
-    touched = stored.join(reports.select("quake_id"), "quake_id", "semi")
-
+    same_event = F.expr("new.quake_id = old.quake_id")
     is_newer = "(old.arrival IS NULL OR new.arrival > old.arrival)"
     is_earlier = "(old.quake_id IS NULL OR new.first_arrival_at < old.first_arrival_at)"
     columns = {
@@ -91,7 +97,7 @@ def upserted_rows(stored: DataFrame, reports: DataFrame) -> DataFrame:
     }
     return (
         latest.alias("new")
-        .join(touched.alias("old"), F.expr("new.quake_id = old.quake_id"), "left")
+        .join(mentioned_in(stored, reports).alias("old"), same_event, "left")
         .where(f"{is_newer} OR {is_earlier}")
         .selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
     )

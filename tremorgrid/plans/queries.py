@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorgrid.functions import outlines
-from tremorgrid.functions.json_values import json_object, json_text
 from tremorgrid.functions.scoring import STANDARD_RULE
 from tremorgrid.functions.times import WEEK
 from tremorgrid.operators.centroids import centroids
@@ -50,12 +49,8 @@ def ingest_quake_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after upserting the polls, with each event's review status from its raw feature."""
     warehouse = Warehouse.from_inputs(spark, data_dir, "quakes")
     ingest.ingest_feed(warehouse, input_path(data_dir, "feed_polls"))
-    return (
-        warehouse.quakes.read()
-        .withColumn("feature", json_object("raw"))
-        .withColumn("raw_status", json_text("feature", "$.properties.status"))
-        .selectExpr("quake_id", *PAYLOAD, "raw_status", *AUDIT_COLUMNS)
-    )
+    status = "get_json_object(raw, '$.properties.status') AS raw_status"
+    return warehouse.quakes.read().selectExpr("quake_id", *PAYLOAD, status, *AUDIT_COLUMNS)
 
 
 def quarantine_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,6 +286,14 @@ def zone_county_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.county_shares(*read_inputs(spark, data_dir, "zones", "counties"))
 
 
+def zone_scores_from_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county scores carried over to the zones that lie in any county, weighted by area."""
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    counts = with_recent_counts(counties, quakes, SNAPSHOT_TIME, STANDARD_RULE)
+    shares = zones.county_shares(read_input(spark, data_dir, "zones"), counties)
+    return zones.carried_scores(shares, with_scores(counts, STANDARD_RULE))
+
+
 def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.from_inputs(spark, data_dir, "quakes", "counties")
     layers.build_silver(warehouse)

@@ -96,3 +96,17 @@ def county_shares(zones: DataFrame, counties: DataFrame) -> DataFrame:
         .selectExpr("zone_id", "county_fips", "least(shared_area / area, 1d) AS area_share")
         .where(F.col("area_share") > _NEGLIGIBLE_SHARE)
     )
+
+
+def carried_scores(shares: DataFrame, county_scores: DataFrame) -> DataFrame:
+    """Each zone's mean of the county scores, weighted by its `county_shares`."""
+    return (
+        shares.join(county_scores, "county_fips")
+        .groupBy("zone_id")
+        .agg(
+            F.expr("int(count(*)) AS county_count"),
+            F.expr("sum(area_share * risk_score) / sum(area_share) AS weighted_score"),
+            F.expr("min(risk_score) AS min_score"),
+            F.expr("max(risk_score) AS max_score"),
+        )
+    )

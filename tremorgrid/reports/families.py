@@ -32,16 +32,9 @@ class _Scale(NamedTuple):
 
 
 def families(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0) -> DataFrame:
-    """Trace each event back to its main shock.
-
-    An event's parent is the latest one before it that is at least as strong, near enough and at
-    most `max_age` older, the smallest id on ties. Following parents leads to the family's root.
-    """
-    events = quakes.where(is_on_globe() & F.expr("mag IS NOT NULL")).selectExpr(
-        "quake_id", "mag", "unix_micros(time_utc) AS t", "lon", "lat"
-    )
-    forest = events.join(_parents(events, micros(max_age), chord_km(max_km)), _TRAITS, "left")
-    rooted = materialize(tree_roots(forest.selectExpr("quake_id AS node", "parent")))
+    """Trace each event back to its main shock, the root that following parents leads to."""
+    forest = with_parents(quakes, max_age, max_km).select("quake_id", "parent_id")
+    rooted = materialize(tree_roots(forest.toDF("node", "parent")))
     return rooted.join(rooted.groupBy("root").count(), "root").selectExpr(
         "node AS quake_id",
         "parent AS parent_id",
@@ -51,6 +44,18 @@ def families(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0)
     )
 
 
+def with_parents(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0) -> DataFrame:
+    """The events on the globe that have a magnitude, each with its `parent_id` or null.
+
+    An event's parent is the latest one before it that is at least as strong, near enough and at
+    most `max_age` older. Ties go to the smallest id.
+    """
+    events = quakes.where(is_on_globe() & F.expr("mag IS NOT NULL"))
+    timed = events.withColumn("t", F.unix_micros("time_utc"))
+    parents = _parents(timed, micros(max_age), chord_km(max_km))
+    return timed.join(parents, _TRAITS, "left").selectExpr(*events.columns, "parent AS parent_id")
+
+
 def _parents(events: DataFrame, max_age: int, reach: float) -> DataFrame:
     """The `parent` for each combination of traits that has one."""
     candidates = materialize(

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorgrid.functions.scoring import STANDARD_RULE
 from tremorgrid.operators.quality import Checks, enforce
 from tremorgrid.plans.boundaries import counties_from_files
+from tremorgrid.plans.history import event_versions
 from tremorgrid.plans.ingest import WATERMARK_OVERLAP
-from tremorgrid.reports import catalogue, feed_health, geography, scores, sites, trends
+from tremorgrid.reports import catalogue, feed_health, geography, reliability, scores, sites, trends
 from tremorgrid.reports.duplicates import duplicate_groups
 from tremorgrid.reports.families import families
+from tremorgrid.scratch import materialize
 from tremorgrid.session import use_all_cores
 from tremorgrid.sources.feed import read_polls
 from tremorgrid.sources.inputs import (
@@ -136,6 +138,11 @@ def portfolio_exposure_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.exposure_by_score(_scored_sites(spark, data_dir))
 
 
+def audit_site_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The insured sites that get no score, and what seems wrong with their coordinates."""
+    return sites.unplaced_sites(*read_inputs(spark, data_dir, "sites", "counties"))
+
+
 def strong_quake_site_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insured sites within 10 km of each event of magnitude 4.5 or more."""
     quakes, insured = read_inputs(spark, data_dir, "quakes", "sites")
@@ -178,6 +185,28 @@ def aftershock_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families(read_input(spark, data_dir, "quakes").where(STANDARD_RULE.is_strong()))
 
 
+def declustered_county_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's score with and without repeated reports and aftershocks."""
+    quakes, counties = read_inputs(spark, data_dir, "quakes", "counties")
+    return reliability.declustered_scores(quakes, counties, SNAPSHOT_TIME)
+
+
+def network_magnitude_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each network's magnitudes differ from the others' for the same earthquakes."""
+    return reliability.magnitude_bias(read_input(spark, data_dir, "quakes"))
+
+
+def county_catalogue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counties whose small events go unrecorded, and from which magnitude on they do not."""
+    return reliability.completeness(*read_inputs(spark, data_dir, "quakes", "counties"))
+
+
+def revision_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after an earthquake its revisions arrive, for choosing the ingest overlap."""
+    versions = event_versions(*read_inputs(spark, data_dir, "quakes", "quake_updates"))
+    return reliability.revision_delays(materialize(versions))
+
+
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's outcome, and how many events it fetched, skipped, upserted and added."""
     return feed_health.poll_report(_polls(spark, data_dir), read_input(spark, data_dir, "quakes"))

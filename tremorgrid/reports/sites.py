@@ -31,7 +31,8 @@ def scored_sites(
     """
     index = county_index(counties)
     counted = index.containing(quakes.where(rule.is_counted(as_of)))
-    candidates = with_counts(index.containing(sites), counted)
+    counts = index.lookup(with_counts(counties.select("county_fips"), counted))
+    candidates = index.containing(sites).join(counts, "county_fips")
     return with_scores(
         candidates.unionByName(sites, allowMissingColumns=True)
         .groupBy("site_id", "portfolio_id", "insured_usd")
@@ -57,6 +58,36 @@ def exposure_by_score(scored: DataFrame) -> DataFrame:
     )
 
 
+def unplaced_sites(sites: DataFrame, counties: DataFrame) -> DataFrame:
+    """The sites that no county contains and that therefore get no score, with the likely reason.
+
+    If exchanging longitude and latitude would put a site in a county, that is `swapped_county`.
+    """
+    readings = sites.selectExpr(
+        "site_id", "stack(2, false, lon, lat, true, lat, lon) AS (swapped, lon, lat)"
+    )
+    findings = (
+        county_index(counties)
+        .candidates(readings)
+        .groupBy("site_id")
+        .agg(
+            F.expr("any(inside AND NOT swapped) AS placed"),
+            F.expr("any(inside IS NULL AND NOT swapped) AS on_border"),
+            F.expr("min(county_fips) FILTER (WHERE inside AND swapped) AS swapped_county"),
+        )
+    )
+    reason = """CASE WHEN lon IS NULL OR lat IS NULL THEN 'no_coordinates'
+        WHEN on_border THEN 'on_border'
+        WHEN lon = 0 AND lat = 0 THEN 'zero_coordinates'
+        WHEN swapped_county IS NOT NULL THEN 'swapped' ELSE 'outside' END AS reason"""
+    return (
+        sites.distinct()
+        .join(findings, "site_id", "left")
+        .where("placed IS NOT true")
+        .selectExpr(*sites.columns, reason, "swapped_county")
+    )
+
+
 def distinct_places(rows: DataFrame) -> DataFrame:
     """Each (lon, lat) once, as a probe for a distance search."""
     return rows.select(PLACE).distinct().select("*", *position("probe_"))

@@ -101,6 +101,13 @@ class Table:
         folders = self._compacted(current.folders, schema) if current else []
         self._publish(current, schema, [*folders, self._write_checked(rows)], batch_id)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded versions and of writes that failed or are still under way."""
+        manifest = self._latest()
+        in_use = tuple(f"/{folder}" for folder in manifest.folders) if manifest else ()
+        folders = self._storage.matches(f"{self.path}/data/*")
+        return [folder for folder in folders if not folder.endswith(in_use)]
+
     @cached_property
     def _storage(self) -> Storage:
         return Storage(prepare(self.spark), self.path)

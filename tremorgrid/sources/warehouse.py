@@ -91,13 +91,16 @@ class Warehouse:
         """Let SQL in this session see the centroids of the current county table."""
         self.county_centroids().createOrReplaceTempView(CENTROID_VIEW)
 
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has been written, for reading, by the name `<layer>_<name>`."""
+        paths = Storage(self.spark, self.root).matches(f"{self.root}/{{{','.join(LAYERS)}}}/*")
+        tables = {"_".join(path.split("/")[-2:]): Table(self.spark, path) for path in paths}
+        return {name: table for name, table in tables.items() if table.exists()}
+
     def define_views(self) -> None:
-        """Let SQL in this session see every table as `<layer>_<name>`."""
-        for layer in LAYERS:
-            for path in Storage(self.spark, self.root).matches(f"{self.root}/{layer}/*"):
-                table = Table(self.spark, path)
-                if table.exists():
-                    table.read().createOrReplaceTempView(f"{layer}_{path.rsplit('/', 1)[1]}")
+        """Let SQL in this session see all `stored_tables` and the centroid view."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(name)
         if self.counties.exists():
             self.define_centroid_view()
 

@@ -12,6 +12,7 @@ from tremorgrid.operators.counting import county_index, with_counts, with_scores
 from tremorgrid.operators.events import (
     first_reports,
     latest_reports,
+    mentioned_in,
     no_arrival,
     not_yet_applied,
     update_reports,
@@ -117,10 +118,10 @@ def track_bursts(stream: Stream, max_gap: timedelta = DAY) -> StreamingQuery:
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         reports = update_reports(updates)
-        known = seen.read().join(reports, "quake_id", "semi")
+        known = mentioned_in(seen.read(), reports)
         news = materialize(first_reports(reports).join(known, "quake_id", "anti"))
         # Events of one `max_gap` period always share a burst, so each period enters as one row.
-        pieces = (
+        pieces = materialize(
             index.containing(news)
             .groupBy("county_fips", period_no("time_utc", max_gap).alias("period"))
             .agg(F.min("time_utc"), F.max("time_utc"), F.count("*"), F.max("mag"))

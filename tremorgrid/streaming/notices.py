@@ -6,7 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.functions.sphere import arc_km, is_on_globe, position
-from tremorgrid.operators.events import latest_reports, no_arrival, not_yet_applied, update_reports
+from tremorgrid.operators.events import (
+    latest_reports,
+    mentioned_in,
+    no_arrival,
+    not_yet_applied,
+    update_reports,
+)
 from tremorgrid.operators.proximity import Search, keep_first, pairs_within_reach
 from tremorgrid.operators.sequences import Sequences
 from tremorgrid.reports.sites import PLACE, distinct_places
@@ -73,17 +79,16 @@ def notify_threshold_crossings(stream: Stream, rule: ScoreRule = STANDARD_RULE)
     state = warehouse.table("silver", "last_magnitudes", key=["quake_id"])
     if not state.exists():
         state.replace(warehouse.quakes.read().select("quake_id", "mag", no_arrival()))
-    was_strong, is_strong = (rule.is_strong(m).eqNullSafe(True) for m in ("before.mag", "mag"))
 
     def handle(reports: DataFrame, batch_id: int) -> None:
-        remembered = state.read().join(reports, "quake_id", "semi")
+        remembered = mentioned_in(state.read(), reports)
         versions = materialize(not_yet_applied(reports.distinct(), remembered).union(remembered))
         notices = (
             Sequences.of(versions, "quake_id", ["arrival"])
             .scan(previous={"before": "struct(mag)"})
             .to_rows()
-            .where(F.expr("before IS NOT NULL") & (was_strong != is_strong))
-            .withColumn("direction", F.when(is_strong, "up").otherwise("down"))
+            .where(F.expr("before IS NOT NULL") & rule.crosses_threshold("before.mag", "mag"))
+            .withColumn("direction", F.when(rule.is_strong(), "up").otherwise("down"))
             .selectExpr(
                 "arrival.sequence AS update_id",
                 "quake_id",
