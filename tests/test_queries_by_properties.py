@@ -10,9 +10,11 @@ import pytest
 
 from tests import brute_force
 from tests.build import plain
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, duckdb_over
 from tests.jts import Jts
 from tremorgrid.expected import shared_sql
+from tremorgrid.plans.boundaries import counties_from_files
+from tremorgrid.sources.inputs import read_input
 
 query = pytest.mark.query
 
@@ -95,20 +97,39 @@ def test_loaded_counties_have_the_areas_of_their_cleaned_outlines(result, duck):
                 assert len(outline) in alike.polygon_count.values
 
 
+@pytest.fixture(scope="module")
+def duck_after_release(spark, data_dir):
+    """DuckDB over the tables, with the loaded county release in place of the stored counties."""
+    connection = duckdb_over(data_dir)
+    release = counties_from_files(read_input(spark, data_dir, "county_files"))
+    connection.from_arrow(release.toArrow()).create_view("counties", replace=True)
+    return connection
+
+
 @query("run_full_etl")
-def test_full_run_scores_every_loaded_county(result):
-    scores = result.to_pandas()
-    assert scores.county_fips.is_unique and scores.quakes_14d.sum() > 0
-    assert (scores.risk_score == 20 * np.searchsorted([0, 2, 5, 10], scores.quakes_14d)).all()
+def test_full_run_scores_the_ingested_events_in_the_new_counties(result, duck_after_release):
+    expected = duck_after_release.sql(f"""
+        WITH points AS (
+          FROM ({shared_sql("quakes_after_polls")}) WHERE mag >= 2.5 AND time_utc >= '2024-01-23'),
+        outlines AS (SELECT county_fips AS id, geom FROM counties),
+        counts AS (
+          SELECT county_fips, county_name, state_fips, centroid_lat, centroid_lon,
+                 count(quake_id) AS quakes_14d
+          FROM counties JOIN ({shared_sql("centroids")}) ON id = county_fips
+          LEFT JOIN ({shared_sql("points_by_county")}) USING (county_fips)
+          GROUP BY ALL)
+        FROM ({shared_sql("scored")})""")
+    assert_same_table(result, expected.to_arrow_table())
 
 
 @query("boundary_release_impact")
-def test_release_impact_starts_from_silver_and_balances(result, duck):
+def test_release_impact_is_the_difference_of_two_silver_tables(result, duck, duck_after_release):
+    pairs = f"SELECT county_fips, quake_id FROM ({shared_sql('silver')})"
+    old, new = (set(tables.sql(pairs).fetchall()) for tables in (duck, duck_after_release))
     impact = result.to_pandas().set_index("county_fips")
-    assert (impact.quakes_after == impact.quakes_before + impact.gained - impact.lost).all()
-    silver = duck.sql(f"SELECT county_fips, count(*) FROM ({shared_sql('silver')}) GROUP BY ALL")
-    assert impact.quakes_before[impact.quakes_before > 0].to_dict() == dict(silver.fetchall())
-    assert not impact.quakes_after[impact.presence == "removed"].any()
+    held = {"quakes_before": old, "quakes_after": new, "gained": new - old, "lost": old - new}
+    for name, members in held.items():
+        assert impact[name][impact[name] > 0].to_dict() == Counter(fips for fips, _ in members)
 
 
 @query("repair_zone_rings")

@@ -10,6 +10,7 @@ from tests.build import NOW, box, county, feature, geojson_file, poll, quake, ro
 from tremorgrid import cli
 from tremorgrid.functions.times import DAY, HOUR, WEEK
 from tremorgrid.operators import sequences
+from tremorgrid.operators.quality import ConstraintError
 from tremorgrid.plans import data_tests, etl, history, layers, publish
 from tremorgrid.reports import geography
 from tremorgrid.sources.database import Database
@@ -52,10 +53,21 @@ def test_the_etl_command_goes_from_files_to_scores_repeatably(spark, warehouse,
     assert run("load-counties", str(tmp_path / "absent")) == 1
 
 
+def test_the_stream_command_takes_the_run_time_and_the_rule(spark, warehouse, stock, tmp_path):
+    stock(quake("a", mag=1.0))
+    table(spark, "quake_updates", [update(1, "b")]).write.parquet(str(tmp_path / "updates"))
+    options = ["--warehouse", warehouse.root, "--as-of", "2024-01-30", "--min-magnitude", "1"]
+
+    assert cli.main([*options, "stream", "scores", str(tmp_path / "updates")]) == 0
+
+    scores = rows(warehouse.stored_tables()["gold_live_county_scores"].read(), "drivers")
+    assert scores[0] == ("2 earthquakes (M>=1.0) detected in last 14 days",)
+
+
 def test_migration_adds_only_the_missing_audit_column(spark, warehouse, tmp_path):
     old = table(spark, "quakes", [quake("a")]).drop("updated_at")
     old.write.parquet(str(tmp_path / "old"))
-    warehouse.quakes.adopt(str(tmp_path / "old"), old.schema)
+    etl.adopt_table(warehouse, "quakes", str(tmp_path / "old"))
 
     etl.migrate(warehouse, NOW + HOUR)
     etl.add_audit_columns(warehouse, NOW + DAY)
@@ -66,6 +78,13 @@ def test_migration_adds_only_the_missing_audit_column(spark, warehouse, tmp_path
     ]
 
 
+def test_files_with_a_repeated_key_are_not_adopted(spark, warehouse, tmp_path):
+    table(spark, "quakes", [quake("a")] * 2).write.parquet(str(tmp_path / "old"))
+    with pytest.raises(ConstraintError, match="unique"):
+        etl.adopt_table(warehouse, "quakes", str(tmp_path / "old"))
+    assert not warehouse.quakes.exists()
+
+
 def test_a_failed_rebuild_keeps_gold_and_failed_tests_are_raised(warehouse, stock, monkeypatch):
     stock(quake("a"))
     layers.build_layers(warehouse, NOW)
@@ -208,9 +227,10 @@ def test_the_database_keeps_odd_values_and_takes_only_changes(spark):
         quake("", 1e-7, -0.1 - 0.2, place="", mag=None, time_utc=NOW + timedelta(microseconds=1)),
         quake("O'Neil", place=" Doña\n🌋 ", raw="x" * 40_000),
         quake("o'neil"),
+        quake("a "),
     ]
     database = Database.from_settings(spark, or_embedded=True)
 
-    assert publish.publish_events(events(*odd, quake("a")), database) == 4
+    assert publish.publish_events(events(*odd, quake("a")), database) == 5
     assert publish.publish_events(events(*odd[1:], quake("a", mag=None)), database) == 1
     assert rows(publish.read_published_events(database)) == rows(events(*odd, quake("a", mag=None)))

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from tremorgrid.plans import boundaries, data_tests, etl, fetch, ingest, layers,
 from tremorgrid.plans import queries as job_queries
 from tremorgrid.reports import queries as report_queries
 from tremorgrid.reports.scores import top_counties
-from tremorgrid.session import build_session
+from tremorgrid.session import SettingError, build_session
 from tremorgrid.sources.database import Database
 from tremorgrid.sources.feed_client import DEFAULT_ENDPOINT, HttpFeed
 from tremorgrid.sources.inputs import read_as
@@ -31,20 +32,23 @@ logger = logging.getLogger("tremorgrid")
 # Failures that a message explains better than a traceback.
 _EXPECTED_ERRORS = (
     FileNotFoundError,
+    SettingError,
     ConstraintError,
     boundaries.BoundaryError,
     data_tests.DataTestError,
     fetch.FeedError,
 )
 
-_STREAM_JOBS = {
-    "feed": ingest_streams.upsert_feed,
-    "source-health": ingest_streams.track_source_health,
-    "scores": county_streams.track_scores,
-    "window-counts": county_streams.track_window_counts,
-    "bursts": county_streams.track_bursts,
-    "threshold-notices": notices.notify_threshold_crossings,
-}
+
+def _stream_jobs(as_of: datetime | None, rule: ScoreRule) -> dict[str, Callable]:
+    return {
+        "feed": ingest_streams.upsert_feed,
+        "source-health": ingest_streams.track_source_health,
+        "scores": partial(county_streams.track_scores, as_of=as_of, rule=rule),
+        "window-counts": partial(county_streams.track_window_counts, rule=rule),
+        "bursts": county_streams.track_bursts,
+        "threshold-notices": partial(notices.notify_threshold_crossings, rule=rule),
+    }
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -63,21 +67,22 @@ class Commands:
         self.spark = spark
         self.args = args
         self.warehouse = Warehouse(spark, args.warehouse)
+        self.as_of = args.as_of or datetime.now(UTC)
         self.rule = ScoreRule(args.lookback_days, args.min_magnitude)
 
     def etl(self) -> None:
         """Load counties, ingest landed polls, rebuild silver and gold, and test them."""
         args = self.args
-        etl.run_etl(self.warehouse, args.boundaries, args.landing, args.as_of, self.rule)
+        etl.run_etl(self.warehouse, args.boundaries, args.landing, self.as_of, self.rule)
 
     def migrate(self) -> DataFrame:
         """Create what is missing, add new columns and rebuild the derived tables."""
-        etl.migrate(self.warehouse, self.args.as_of, self.rule)
+        etl.migrate(self.warehouse, self.as_of, self.rule)
         return etl.inventory(self.warehouse)
 
     def adopt(self) -> None:
         """Start a table from existing Parquet files, without copying them."""
-        self.warehouse.adopt(self.args.table, self.args.location)
+        etl.adopt_table(self.warehouse, self.args.table, self.args.location)
 
     def load_counties(self) -> None:
         """Replace the county table from a .geojson, .zip or .shp file, or a folder of them."""
@@ -90,8 +95,8 @@ class Commands:
             self.spark,
             HttpFeed(args.endpoint),
             args.landing,
-            args.as_of - timedelta(days=args.days_back),
-            args.as_of,
+            self.as_of - timedelta(days=args.days_back),
+            self.as_of,
             args.from_magnitude,
             resume=args.resume,
         )
@@ -106,7 +111,7 @@ class Commands:
 
     def ingest_updates(self) -> DataFrame:
         """Upsert flat updates from each source's watermark on, and advance the marks."""
-        return ingest.ingest_since_marks(self.warehouse, self._updates(), self.args.as_of)
+        return ingest.ingest_since_marks(self.warehouse, self._updates(), self.as_of)
 
     def commit_batches(self) -> DataFrame:
         """Upsert batches of flat updates, each all or nothing."""
@@ -118,11 +123,12 @@ class Commands:
 
     def build(self) -> None:
         """Rebuild silver, the counts and the scores."""
-        layers.build_layers(self.warehouse, self.args.as_of, self.rule)
+        layers.build_layers(self.warehouse, self.as_of, self.rule)
 
     def test(self) -> DataFrame:
         """Run the data tests. The exit status is 1 if any fails."""
-        report = data_tests.check_warehouse(self.warehouse)
+        staged = self._updates() if self.args.updates else None
+        report = data_tests.check_warehouse(self.warehouse, staged)
         report.raise_on_failure()
         return report.results
 
@@ -155,7 +161,8 @@ class Commands:
 
     def stream(self) -> None:
         """Run a stream job over a landing folder."""
-        _STREAM_JOBS[self.args.job](self._stream()).awaitTermination()
+        job = _stream_jobs(self.args.as_of, self.rule)[self.args.job]
+        job(self._stream()).awaitTermination()
 
     def alert_sites(self) -> None:
         """Alert insured sites as updates land."""
@@ -194,9 +201,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tremorgrid", description="County earthquake risk.")
     option = parser.add_argument
     option("--warehouse", default="warehouse", help="warehouse folder (default: %(default)s)")
-    option("--as-of", type=_instant, default=datetime.now(UTC), help="run time (default: now)")
-    option("--lookback-days", type=int, default=STANDARD_RULE.lookback_days)
-    option("--min-magnitude", type=float, default=STANDARD_RULE.min_magnitude)
+    option("--as-of", type=_instant, help="run time (default: now)")
+    option("--lookback-days", type=int, default=STANDARD_RULE.lookback_days, help="of the score")
+    option("--min-magnitude", type=float, default=STANDARD_RULE.min_magnitude, help="that scores")
     option("--rows", type=int, default=25, help="rows to show (default: %(default)s)")
     option("--output", help="write the result to this new Parquet folder instead of showing it")
     option("--master", help="Spark master, unless spark-submit sets it")
@@ -227,13 +234,13 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "landing")
     for run in (Commands.ingest_updates, Commands.commit_batches, Commands.refresh_silver):
         command(run, "updates")
-    for run in (Commands.build, Commands.test, Commands.top, Commands.publish):
+    for run in (Commands.build, Commands.top, Commands.publish, Commands.unused_folders):
         command(run)
-    command(Commands.unused_folders)
+    command(Commands.test)("--updates", help="staged updates to test as well")
     command(Commands.sql, "statement")
     command(Commands.export_map, "folder")
     option = command(Commands.stream)
-    option("job", choices=_STREAM_JOBS)
+    option("job", choices=_stream_jobs(None, STANDARD_RULE))
     option("landing")
     option("--every", **every)
     command(Commands.alert_sites, "sites", "landing")("--every", **every)

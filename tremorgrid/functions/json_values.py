@@ -7,9 +7,6 @@ _NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 _WHOLE_NUMBER = r"^\d+\z"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# The first and last millisecond of the years 1 to 9999.
-_FIRST_MILLISECOND, _LAST_MILLISECOND = -62_135_596_800_000, 253_402_300_799_999
-
 
 def json_object(text: str) -> Column:
     """A variant, or null unless the text is one complete JSON object.
@@ -35,27 +32,25 @@ def json_string(document: str, path: str) -> Column:
 def json_number(document: str, path: str) -> Column:
     """A finite number, written as a JSON number or as a numeric string."""
     number = f"try_cast({_numeral_sql(document, path)} AS DOUBLE)"
-    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def json_whole_number(document: str, path: str) -> Column:
     """A whole number, written as a JSON number or as a string of digits."""
     exact, whole = (f"try_variant_get({document}, '{path}', '{t}')" for t in ("double", "bigint"))
-    return F.expr(f"""CASE {_type_sql(document, path)}
-        WHEN 'number' THEN if({exact} % 1 = 0, {whole}, NULL)
-        WHEN 'string' THEN if({_text_sql(document, path)} RLIKE r'{_WHOLE_NUMBER}', {whole}, NULL)
-        END""")
+    is_whole = f"""{_text_sql(document, path)} RLIKE r'{_WHOLE_NUMBER}'
+        OR ({exact} % 1 <=> 0 AND {_type_sql(document, path)} = 'number')"""
+    return F.expr(f"if({is_whole}, {whole}, NULL)")
 
 
 def json_epoch_millis(document: str, path: str) -> Column:
     """The instant that a number or numeric string gives in epoch milliseconds."""
-    return from_epoch_millis(F.expr(f"try_cast({_numeral_sql(document, path)} AS DECIMAL(18, 3))"))
+    return from_epoch_millis(F.expr(_numeral_sql(document, path)))
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """The instant, or null if it is outside the years 1 to 9999."""
-    in_range = millis.between(_FIRST_MILLISECOND, _LAST_MILLISECOND)
-    return F.when(in_range, F.timestamp_micros((millis * 1000).cast("bigint")))
+    """The instant, or null if it is over 30,000 years away. A fraction gives microseconds."""
+    return F.timestamp_micros((millis.try_cast("decimal(18, 3)") * 1000).cast("bigint"))
 
 
 def json_type(value: str) -> Column:
@@ -68,7 +63,7 @@ def _text_sql(document: str, path: str) -> str:
 
 
 def _numeral_sql(document: str, path: str) -> str:
-    return f"regexp_substr({_text_sql(document, path)}, r'{_NUMBER}')"
+    return f"regexp_extract({_text_sql(document, path)}, r'{_NUMBER}')"
 
 
 def _type_sql(document: str, path: str | None = None) -> str:

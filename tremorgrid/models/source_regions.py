@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ Centre = tuple[float, float]
 # Cube sizes for summarising the events. The first to give enough cubes per region is used.
 _SUMMARY_KM = (50.0, 1.0, 0.01)
 _CUBES_PER_REGION = 5
+_STARTS = 4
 _SAME_POINT_KM = 1e-9
 
 
@@ -67,18 +70,29 @@ def _k_means(events: DataFrame, count: int) -> list[Centre]:
         )
         if found >= _CUBES_PER_REGION * count:
             break
-    if found <= count:
-        means = [row.mean for row in cubes.collect()]
-    else:
-        k_means = KMeans(k=count, weightCol="weight", initSteps=4, maxIter=12, tol=5.0, seed=1)
-        vectors = cubes.withColumn("features", array_to_vector(F.col("mean")))
-        means = k_means.fit(vectors).clusterCenters()
+    means = [row.mean for row in cubes.collect()] if found <= count else _best_means(cubes, count)
     return [
         (math.degrees(math.atan2(y, x)), math.degrees(math.atan2(z, math.hypot(x, y))))
         for x, y, z in means
     ]
 
 
+def _best_means(cubes: DataFrame, count: int) -> list:
+    """A single start can miss a remote cluster, so several run side by side."""
+    vectors = cubes.withColumn("features", array_to_vector(F.col("mean")))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, weightCol="weight", maxIter=15, tol=5.0, seed=seed).fit(vectors)
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        starts = [
+            pool.submit(inheritable_thread_target(cubes.sparkSession)(fit), seed)
+            for seed in range(_STARTS)
+        ]
+    best = min((start.result() for start in starts), key=lambda model: model.summary.trainingCost)
+    return best.clusterCenters()
+
+
 def _with_none_empty(events: DataFrame, centres: list[Centre], count: int) -> list[Centre]:
     """Drop centres that attract nothing, and fill up with the events farthest from their centre."""
     while centres:

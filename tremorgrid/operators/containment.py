@@ -45,9 +45,12 @@ class OutlineIndex:
     def build(cls, outlines: DataFrame, key: str) -> "OutlineIndex":
         """Index the `geom` column of a table that has one row per `key`."""
         shapes = outlines.select(key, "geom").where("array_size(geom) > 0")
+        box = F.struct(F.expr("size(vertices) AS vertex_count"), *bounds("vertices"))
         boxes = (
             shapes.selectExpr(key, "flatten(flatten(geom)) AS vertices")
-            .select(key, F.expr("size(vertices) AS vertex_count"), *bounds("vertices"))
+            .select(key, box.alias("box"))
+            .select(key, computed_once(F.col("box")).alias("box"))
+            .selectExpr(key, "box.*")
             .withColumn("tile_size", computed_once(F.expr(_TILE_SIZE)))
         )
         tile_sizes, count, vertices = boxes.selectExpr(

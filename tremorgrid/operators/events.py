@@ -62,9 +62,7 @@ def mentioned_in(rows: DataFrame, reports: DataFrame) -> DataFrame:
 
 def not_yet_applied(reports: DataFrame, state: DataFrame) -> DataFrame:
     """The reports that arrived after everything that `state` holds about their event."""
-    known = mentioned_in(state, reports).selectExpr(
-        "quake_id AS known_id", "arrival AS known_arrival"
-    )
+    known = state.selectExpr("quake_id AS known_id", "arrival AS known_arrival")
     return reports.join(known, F.expr("quake_id = known_id AND arrival <= known_arrival"), "anti")
 
 

@@ -8,14 +8,16 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.functions.times import instant
+from tremorgrid.operators.quality import Checks, enforce, require_columns
 from tremorgrid.plans.boundaries import load_counties
 from tremorgrid.plans.data_tests import check_warehouse
 from tremorgrid.plans.ingest import IngestTotals, ingest_feed
 from tremorgrid.plans.layers import build_layers
-from tremorgrid.sources.warehouse import AUDIT_COLUMNS, Warehouse, with_point
+from tremorgrid.sources.warehouse import AUDIT_COLUMNS, Warehouse, declared_schema, with_point
 
 
 def run_etl(
@@ -34,6 +36,20 @@ def run_etl(
     return totals
 
 
+def adopt_table(warehouse: Warehouse, name: str, location: str) -> None:
+    """Start quakes, counties or ingest_marks from existing Parquet files, after checking them.
+
+    The files are neither copied nor changed. Events without audit columns get them from `migrate`.
+    """
+    table, files = getattr(warehouse, name), warehouse.spark.read.parquet(location)
+    lacking = set(AUDIT_COLUMNS) - set(files.columns) if name == "quakes" else set()
+    schema = StructType([field for field in declared_schema(name) if field.name not in lacking])
+    require_columns(files, StructType([field for field in schema if field.name in files.columns]))
+    required = [c for c in table.checks.not_null if c not in {*lacking, *table.defaults}]
+    enforce(files, Checks(required, table.checks.unique), table.path)
+    table.adopt(location, schema)
+
+
 def migrate(warehouse: Warehouse, run_time: datetime, rule: ScoreRule = STANDARD_RULE) -> None:
     """Bring a warehouse to the current schema and rebuild its derived tables."""
     warehouse.create_missing()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorgrid.functions.json_values import json_epoch_millis, json_object
 from tremorgrid.functions.times import epoch_micros, instant, iso_utc
 from tremorgrid.operators.intervals import uncovered_stretches
-from tremorgrid.scratch import materialize_counted, materialize_observed
+from tremorgrid.scratch import LARGE_ROW_OPTIONS, materialize_counted, materialize_observed
 from tremorgrid.sources.feed import parsed_polls
 from tremorgrid.sources.feed_client import Feed
 from tremorgrid.sources.inputs import read_as
@@ -54,8 +54,8 @@ def fetch_range(
             raise FeedError(f"{found['unreadable']} responses are not complete JSON objects")
         if found["full_instants"]:
             _require_nothing_left_out(feed, responses, min_magnitude)
-        complete = responses.where("NOT is_full OR start_time = end_time")
-        _as_polls(complete, source_name).write.mode("append").parquet(landing)
+        polls = _as_polls(responses.where("NOT is_full OR start_time = end_time"), source_name)
+        polls.write.options(**LARGE_ROW_OPTIONS).parquet(landing, "append")
         pending, count = materialize_counted(
             _split(responses.where("is_full AND start_time < end_time"))
         )

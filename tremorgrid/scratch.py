@@ -8,9 +8,13 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tremorgrid.session import runs_on_one_machine
+from tremorgrid.session import SettingError, runs_on_one_machine
 from tremorgrid.storage import Storage
 
+# Parquet normally buffers a hundred rows before it looks at their size, and a response or an
+# outline can take megabytes.
+LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "4"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -41,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_path(spark, 'rows')}/data"
-    rows.write.parquet(path)
+    rows.write.options(**LARGE_ROW_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -64,4 +68,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if runs_on_one_machine(spark):
         return f"file:{tempfile.gettempdir()}"
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    raise SettingError("Set spark.checkpoint.dir to a folder that every executor can reach.")

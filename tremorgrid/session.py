@@ -37,6 +37,10 @@ DEFAULT_SETTINGS = {
 _MIN_SPLIT_BYTES = 4 << 20
 
 
+class SettingError(ValueError):
+    """A Spark setting that the job needs is missing."""
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

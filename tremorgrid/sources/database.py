@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorgrid.operators.quality import Checks, enforce
 from tremorgrid.scratch import materialize_counted
-from tremorgrid.session import runs_in_one_process
+from tremorgrid.session import SettingError, runs_in_one_process
 from tremorgrid.storage import Storage
 
 SETTINGS_PREFIX = "spark.tremorgrid.jdbc."
@@ -49,7 +49,7 @@ class Database:
         if not url and or_embedded and runs_in_one_process(spark):
             url = _embedded_url(spark)
         if not url:
-            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
+            raise SettingError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach.")
         return cls(spark, url, login, int(setting("connections") or cls.connections))
 
     @property
@@ -78,12 +78,18 @@ class Database:
 
 
 @dataclass(frozen=True)
-class Column:
+class DatabaseColumn:
     name: str
     kind: str
     required: bool = False
 
 
+_BOOKKEEPING = (
+    DatabaseColumn("digest", "bigint", required=True),
+    DatabaseColumn("key_length", "bigint", required=True),
+)
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """A table keyed by its first column.
@@ -94,7 +100,7 @@ class DatabaseTable:
 
     database: Database
     name: str
-    columns: Sequence[Column]
+    columns: Sequence[DatabaseColumn]
 
     def __post_init__(self) -> None:
         if not (self.name.isascii() and self.name.isidentifier()):
@@ -120,7 +126,8 @@ class DatabaseTable:
         """
         key, *_ = names = [column.name for column in self.columns]
         digest = f"shiftright(xxhash64({', '.join(f'{n}, isnull({n})' for n in names)}), 1)"
-        changed, exists = rows.selectExpr(*names, f"{digest} AS digest"), self._exists()
+        changed = rows.selectExpr(*names, f"{digest} AS digest", f"length({key}) AS key_length")
+        exists = self._exists()
         if exists:
             changed = changed.join(self.read().select(key, "digest"), [key, "digest"], "anti")
         changed, count = materialize_counted(changed)
@@ -146,6 +153,8 @@ class DatabaseTable:
             try:
                 writer.jdbc(database.url, f'"{staging.name}"', "append", database.properties)
                 if staging._row_count() == count:
+                    key = ", ".join(self._primary_key())
+                    database.execute(f'ALTER TABLE "{staging.name}" ADD PRIMARY KEY ({key})')
                     yield staging.name
                     return
             finally:
@@ -154,18 +163,21 @@ class DatabaseTable:
         raise RuntimeError(f"Could not stage {self.name} in {_LOAD_ATTEMPTS} attempts")
 
     def _merge(self, staging: str) -> list[str]:
-        key = self.columns[0].name
+        target = f'"{self.name}"'
+        same_key = " AND ".join(f"s.{k} = {target}.{k}" for k in self._primary_key())
         return [
-            f'DELETE FROM "{self.name}" WHERE "{key}" IN (SELECT "{key}" FROM "{staging}")',
-            f'INSERT INTO "{self.name}" SELECT * FROM "{staging}"',
+            f'DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM "{staging}" s WHERE {same_key})',
+            f'INSERT INTO {target} SELECT * FROM "{staging}"',
         ]
 
     def _promote(self, staging: str) -> list[str]:
         rename = 'RENAME TABLE "{}"' if self.database.is_derby else 'ALTER TABLE "{}" RENAME'
-        return [
-            f'{rename.format(staging)} TO "{self.name}"',
-            f'ALTER TABLE "{self.name}" ADD PRIMARY KEY ("{self.columns[0].name}")',
-        ]
+        return [f'{rename.format(staging)} TO "{self.name}"']
+
+    def _primary_key(self) -> list[str]:
+        """Derby ignores trailing spaces, so there the key's length has to tell such keys apart."""
+        key = f'"{self.columns[0].name}"'
+        return [key, '"key_length"'] if self.database.is_derby else [key]
 
     def _exists(self) -> bool:
         with self.database.transaction() as statement:
@@ -183,7 +195,7 @@ class DatabaseTable:
         types = _DERBY_TYPES if self.database.is_derby else _SQL_TYPES
         return ", ".join(
             f'"{c.name}" {types[c.kind]}{" NOT NULL" if c.required else ""}'
-            for c in (*self.columns, Column("digest", "bigint", required=True))
+            for c in (*self.columns, *_BOOKKEEPING)
         )
 
 

@@ -58,7 +58,7 @@ class Warehouse:
         """A scratch warehouse that starts with the named tables of a data folder."""
         warehouse = cls.scratch(spark)
         for name in names:
-            warehouse.adopt(name, input_path(data_dir, name))
+            getattr(warehouse, name).adopt(input_path(data_dir, name), declared_schema(name))
         return warehouse
 
     @classmethod
@@ -71,17 +71,13 @@ class Warehouse:
             raise ValueError(f"Unknown layer {layer!r}; the layers are {', '.join(LAYERS)}")
         return Table(self.spark, f"{self.root}/{layer}/{name}", **definition)
 
-    def adopt(self, name: str, location: str) -> None:
-        """Start `quakes`, `counties` or `ingest_marks` from existing Parquet files, in place."""
-        getattr(self, name).adopt(location, self._declared_schema(name))
-
     def create_missing(self) -> None:
         """Create the layers, and the empty tables that the loaders write to."""
         storage = Storage(self.spark, self.root)
         for layer in LAYERS:
             storage.make_folder(f"{self.root}/{layer}")
         for name in LOADED_TABLES:
-            getattr(self, name).create_if_absent(self._declared_schema(name))
+            getattr(self, name).create_if_absent(declared_schema(name))
 
     def county_centroids(self) -> DataFrame:
         """The centroid view. It is computed on reading, so it follows the county table."""
@@ -104,12 +100,14 @@ class Warehouse:
         if self.counties.exists():
             self.define_centroid_view()
 
-    def _declared_schema(self, name: str) -> StructType:
-        extra = f", geom {POINT_TYPE}, {ARRIVAL_COLUMNS}" if name == "quakes" else ""
-        schema = StructType.fromDDL(SCHEMAS[name] + extra)
-        if "geom" in schema.names:
-            schema["geom"].metadata = LON_LAT_METADATA
-        return schema
+
+def declared_schema(name: str) -> StructType:
+    """The current schema of one of the `LOADED_TABLES`."""
+    extra = f", geom {POINT_TYPE}, {ARRIVAL_COLUMNS}" if name == "quakes" else ""
+    schema = StructType.fromDDL(SCHEMAS[name] + extra)
+    if "geom" in schema.names:
+        schema["geom"].metadata = LON_LAT_METADATA
+    return schema
 
 
 def with_point(events: DataFrame) -> DataFrame:

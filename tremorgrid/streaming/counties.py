@@ -56,7 +56,9 @@ def track_scores(
         if not state.exists():
             stored = warehouse.quakes.read().drop("arrival").select("*", no_arrival())
             state.replace(counted(stored, run_time))
-        news = materialize(latest_reports(not_yet_applied(update_reports(updates), state.read())))
+        reports = update_reports(updates)
+        remembered = mentioned_in(state.read(), reports)
+        news = materialize(not_yet_applied(latest_reports(reports), remembered))
         # A row without a county keeps the arrival of an event that counts nowhere.
         arrivals = news.selectExpr(*columns, "string(NULL) AS county_fips")
         state.upsert(counted(news, run_time).union(arrivals))

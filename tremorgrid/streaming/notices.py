@@ -81,7 +81,7 @@ def notify_threshold_crossings(stream: Stream, rule: ScoreRule = STANDARD_RULE)
         state.replace(warehouse.quakes.read().select("quake_id", "mag", no_arrival()))
 
     def handle(reports: DataFrame, batch_id: int) -> None:
-        remembered = mentioned_in(state.read(), reports)
+        remembered = materialize(mentioned_in(state.read(), reports))
         versions = materialize(not_yet_applied(reports.distinct(), remembered).union(remembered))
         notices = (
             Sequences.of(versions, "quake_id", ["arrival"])
