@@ -10,7 +10,7 @@ import pytest
 
 from tests.build import NOW, rows, table
 from tremorgrid.functions.times import HOUR
-from tremorgrid.operators import graphs, sequences
+from tremorgrid.operators import graphs, sequences, skew
 from tremorgrid.operators.intervals import covering_ranges, uncovered_stretches
 from tremorgrid.operators.quality import Checks, ConstraintError, check_results, enforce
 from tremorgrid.operators.ranking import exact_medians
@@ -65,6 +65,15 @@ def test_medians_are_exact(spark):
     assert dict(rows(medians)) == {key: statistics.median(v) for key, v in known.items() if v}
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    many = values_table(spark, {**skewed_values(5), None: [1] * 30})
+    few = values_table(spark, {"hot": [1, 2], "lone": [3], "key1": [None], "absent": [4]})
+    lookup = few.selectExpr("key", "value AS found")
+    assert rows(skew.salted_join(many, lookup, ["key"], how)) == rows(many.join(lookup, "key", how))
+
+
 def test_covering_ranges_agree_with_comparing_all_pairs(spark):
     chance = random.Random(3)
 

@@ -12,7 +12,8 @@ from tremorgrid.functions.times import epoch_micros
 from tremorgrid.operators.sequences import Sequences
 
 # Blocks of 2^bits microseconds, from about a second to about twelve days.
-_BLOCK_BITS = (20, 24, 28, 32, 36, 40)
+_FINEST_BITS, _COARSEST_BITS, _STEP_BITS = 20, 40, 4
+_EACH_BLOCK_SIZE = f"explode(sequence({_FINEST_BITS}, {_COARSEST_BITS}, {_STEP_BITS})) AS bits"
 
 
 def covering_ranges(points: DataFrame, ranges: DataFrame, key: str, latest: str) -> DataFrame:
@@ -22,38 +23,13 @@ def covering_ranges(points: DataFrame, ranges: DataFrame, key: str, latest: str)
     `latest`. As in a segment tree, every range is split into a few aligned blocks, ranges are
     totalled per block, and a point looks up the one block of each size that holds it.
     """
-    start, end = "unix_micros(start_time)", "unix_micros(end_time)"
-    sizes = f"explode(array({', '.join(map(str, _BLOCK_BITS))})) AS bits"
-    finest, coarsest = _BLOCK_BITS[0], _BLOCK_BITS[-1]
-    step = _BLOCK_BITS[1] - finest
-    # A range takes the blocks that it fills, less those it has taken as part of a larger one.
-    # At the finest size it also takes the two blocks in which it starts and ends.
-    own = (
-        f"if(bits = {finest}, shiftright({start}, bits), -shiftright(-{start}, bits)) AS first",
-        f"if(bits = {finest}, shiftright({end}, bits) + 1, shiftright({end} + 1, bits)) AS stop",
-        f"shiftleft(-shiftright(-{start}, bits + {step}), {step}) AS taken_first",
-        f"shiftleft(shiftright({end} + 1, bits + {step}), {step}) AS taken_stop",
-    )
-    runs = f"""if(bits < {coarsest} AND taken_first < taken_stop,
-        array(array(first, taken_first), array(taken_stop, stop)), array(array(first, stop)))"""
     blocks = (
-        ranges.where("start_time <= end_time")
-        .selectExpr("*", sizes)
-        .selectExpr("*", *own)
-        .selectExpr("*", f"explode({runs}) AS run")
-        .where("run[0] < run[1]")
-        .selectExpr("*", "explode(sequence(run[0], run[1] - 1)) AS block")
-        .groupBy(
-            key,
-            "bits",
-            "block",
-            F.expr(f"greatest({start}, shiftleft(block, bits)) AS low"),
-            F.expr(f"least({end}, shiftleft(block + 1, bits) - 1) AS high"),
-        )
+        _in_blocks(ranges.where("start_time <= end_time"))
+        .groupBy(key, "bits", "block", "low", "high")
         .agg(F.expr("count(*) AS range_count"), F.expr(f"max({latest}) AS {latest}"))
     )
     return (
-        points.selectExpr("*", sizes)
+        points.selectExpr("*", _EACH_BLOCK_SIZE)
         .selectExpr("*", "shiftright(unix_micros(time_utc), bits) AS block")
         .join(blocks, [key, "bits", "block"])
         .where("unix_micros(time_utc) BETWEEN low AND high")
@@ -96,3 +72,39 @@ def uncovered_stretches(
         .where("open = 0 AND gap_end IS NOT NULL")
         .selectExpr(key, "at AS gap_start", "gap_end", "begun_before_end - ended AS failed_ranges")
     )
+
+
+def _in_blocks(ranges: DataFrame) -> DataFrame:
+    """One row per range and block, with the `low` and `high` microsecond that it covers there.
+
+    A range takes the blocks that it fills, less those that it has taken as part of a larger one.
+    At the finest size it also takes the two blocks in which it starts and ends.
+    """
+    start, end = "unix_micros(start_time)", "unix_micros(end_time)"
+
+    def filled(bits: str) -> tuple[str, str]:
+        """The first block of this size that the range fills, and the one after its last."""
+        return f"-shiftright(-{start}, {bits})", f"shiftright({end} + 1, {bits})"
+
+    first, stop = filled("bits")
+    larger_first, larger_stop = filled(f"bits + {_STEP_BITS}")
+    runs = f"""if(bits < {_COARSEST_BITS} AND taken_first < taken_stop,
+        array(array(first, taken_first), array(taken_stop, stop)), array(array(first, stop)))"""
+    return (
+        ranges.selectExpr("*", _EACH_BLOCK_SIZE)
+        .selectExpr(
+            "*",
+            f"if(bits = {_FINEST_BITS}, shiftright({start}, bits), {first}) AS first",
+            f"if(bits = {_FINEST_BITS}, shiftright({end}, bits) + 1, {stop}) AS stop",
+            f"shiftleft({larger_first}, {_STEP_BITS}) AS taken_first",
+            f"shiftleft({larger_stop}, {_STEP_BITS}) AS taken_stop",
+        )
+        .selectExpr("*", f"explode({runs}) AS run")
+        .where("run[0] < run[1]")
+        .selectExpr("*", "explode(sequence(run[0], run[1] - 1)) AS block")
+        .selectExpr(
+            "*",
+            f"greatest({start}, shiftleft(block, bits)) AS low",
+            f"least({end}, shiftleft(block + 1, bits) - 1) AS high",
+        )
+    )

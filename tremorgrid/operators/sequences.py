@@ -8,6 +8,7 @@ the others is worked out from one summary row per span.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ _MAX_SPANS = 200_000
 _NONE: Mapping[str, str] = MappingProxyType({})
 
 
+class _Scan(NamedTuple):
+    """SQL for what a span takes from the other spans, and for a row's result given that."""
+
+    carried: str
+    result: str
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows in `order` within each non-null `key`. No two rows of a key may tie in that order."""
@@ -59,46 +67,53 @@ class Sequences:
         A running sum includes the row itself.
         """
         order = ", ".join(self.order)
-        spans = "" if self.cut_keys is None else ", _span"
-        window = f"PARTITION BY {self.key}{spans} ORDER BY {order}"
-        shifts = {name: ("lag", "max_by", value) for name, value in previous.items()}
-        shifts |= {name: ("lead", "min_by", value) for name, value in following.items()}
-        # Values are wrapped in a struct to tell a null value from a missing neighbour.
-        columns = {
-            name: f"{shift}(struct({value} AS value)) OVER ({window})"
-            for name, (shift, _, value) in shifts.items()
+        scans = {
+            **{name: _neighbour("lag", "max_by", v, order) for name, v in previous.items()},
+            **{name: _neighbour("lead", "min_by", v, order) for name, v in following.items()},
+            **{name: _running_sum(value) for name, value in running_sums.items()},
         }
-        columns |= {
-            name: f"sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-            for name, value in running_sums.items()
-        }
-        rows = self.rows
-        if self.cut_keys is not None:
-            across = f"PARTITION BY {self.key} ORDER BY _span"
-            earlier = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-            carried = {}
-            for name, (shift, end, value) in shifts.items():
-                at_end = f"{end}(struct({value} AS value), struct({order}))"
-                carried[name] = f"{shift}({at_end}) OVER ({across})"
-                columns[name] = f"coalesce({columns[name]}, _carried_{name})"
-            for name, value in running_sums.items():
-                carried[name] = f"sum(sum({value})) OVER ({earlier})"
-                columns[name] = f"{columns[name]} + coalesce(_carried_{name}, 0)"
-            rows = self._with_carried(carried)
+        if self.cut_keys is None:
+            rows, span, carried = self.rows, "", "NULL"
+        else:
+            rows, span, carried = self._with_carried(scans), ", _span", "_carried_{}"
+        window = f"PARTITION BY {self.key}{span} ORDER BY {order}"
         added = (
-            f"({column}){'.value' if name in shifts else ''} AS {name}"
-            for name, column in columns.items()
+            f"{scan.result.format(window=window, carried=carried.format(name))} AS {name}"
+            for name, scan in scans.items()
         )
         return replace(self, rows=rows.selectExpr(*self.rows.columns, *added))
 
     def to_rows(self) -> DataFrame:
         return self.rows.drop("_span")
 
-    def _with_carried(self, carried: Mapping[str, str]) -> DataFrame:
-        """Attach per-span summaries. Both broadcasts hold at most two rows per span."""
+    def _with_carried(self, scans: Mapping[str, _Scan]) -> DataFrame:
+        """Attach what each span takes from the others. The broadcasts have two rows per span."""
+        window = f"PARTITION BY {self.key} ORDER BY _span"
+        carried = (
+            F.expr(f"{scan.carried.format(window=window)} AS _carried_{name}")
+            for name, scan in scans.items()
+        )
         summaries = (
             self.rows.join(F.broadcast(self.cut_keys), self.key, "semi")
             .groupBy(self.key, "_span")
-            .agg(*(F.expr(f"{value} AS _carried_{name}") for name, value in carried.items()))
+            .agg(*carried)
         )
         return self.rows.join(F.broadcast(summaries), [self.key, "_span"], "left")
+
+
+def _neighbour(shift: str, at_end: str, value: str, order: str) -> _Scan:
+    """The value is wrapped in a struct, to tell a null value from a missing neighbour."""
+    wrapped = f"struct({value} AS value)"
+    return _Scan(
+        carried=f"{shift}({at_end}({wrapped}, struct({order}))) OVER ({{window}})",
+        result=f"coalesce({shift}({wrapped}) OVER ({{window}}), {{carried}}).value",
+    )
+
+
+def _running_sum(value: str) -> _Scan:
+    earlier_spans = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    within_span = f"sum({value}) OVER ({{window}} ROWS UNBOUNDED PRECEDING)"
+    return _Scan(
+        carried=f"sum(sum({value})) OVER ({{window}} {earlier_spans})",
+        result=f"{within_span} + coalesce({{carried}}, 0)",
+    )

@@ -13,6 +13,7 @@ from tremorgrid.functions.sphere import is_on_globe
 from tremorgrid.functions.times import in_utc, instant, iso_utc
 from tremorgrid.operators.graphs import with_component
 from tremorgrid.operators.ranking import ranked_top
+from tremorgrid.operators.skew import salted_join
 from tremorgrid.scratch import materialize
 from tremorgrid.sources.feed_client import MAX_EVENTS
 
@@ -94,7 +95,7 @@ def dense_areas(quakes: DataFrame, cells_per_degree: int = 16, min_quakes: int =
         F.expr("count(*) AS area_cells"),
         F.expr("sum(quake_count) AS area_quakes"),
     )
-    return members.join(areas, "component").drop("component", "cell")
+    return salted_join(members, areas, ["component"]).drop("component", "cell")
 
 
 def frequent_localities(quakes: DataFrame, min_share: float = 0.005) -> DataFrame:

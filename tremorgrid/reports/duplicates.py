@@ -18,6 +18,7 @@ from tremorgrid.functions.sphere import chord_km, is_on_globe, position
 from tremorgrid.functions.times import micros
 from tremorgrid.operators.buckets import AXES, Buckets
 from tremorgrid.operators.graphs import with_component
+from tremorgrid.operators.skew import salted_join
 from tremorgrid.scratch import materialize
 
 
@@ -51,7 +52,7 @@ def duplicate_groups(
     )
     near = materialize(_near_cells(events, close))
     reached = near.groupBy("cell").agg(F.expr("min(hub) FILTER (WHERE whole) AS connected_to"))
-    members = materialize(events.join(reached, "cell"))
+    members = materialize(salted_join(events, reached, ["cell"]))
 
     grouped = with_component(members, "quake_id", _links(near, members, close))
     groups = grouped.groupBy("component").agg(
@@ -59,7 +60,7 @@ def duplicate_groups(
         F.expr("count(*) AS group_size"),
         F.expr("count(DISTINCT source_name) AS source_count"),
     )
-    return grouped.join(groups.where("group_size > 1"), "component").select(
+    return salted_join(grouped, groups.where("group_size > 1"), ["component"]).select(
         "quake_id", "preferred_id", "group_size", "source_count"
     )
 
@@ -76,10 +77,9 @@ def _near_cells(events: DataFrame, close: _Closeness) -> DataFrame:
     )
     buckets = Buckets(8 * (close.max_gap + 1), 8 * close.reach)
     offsets = range(-close.max_gap, close.max_gap + 1)
+    placed = events.drop("cell").withColumn("bucket", buckets.key())
     return (
-        events.drop("cell")
-        .withColumn("bucket", buckets.key())
-        .join(buckets.around(boxes, offsets, close.reach, "min_", "max_"), "bucket")
+        salted_join(placed, buckets.around(boxes, offsets, close.reach, "min_", "max_"), ["bucket"])
         .where("source_name IS DISTINCT FROM only_source")
         .where(close.holds_sql("greatest(min_{v} - {v}, {v} - max_{v}, 0)"))
         .selectExpr(

@@ -16,6 +16,7 @@ from tremorgrid.functions.sphere import chord_km, chord_sql, is_on_globe, positi
 from tremorgrid.functions.times import WEEK, micros
 from tremorgrid.operators.buckets import AXES, Buckets
 from tremorgrid.operators.graphs import tree_roots
+from tremorgrid.operators.skew import salted_join
 from tremorgrid.scratch import materialize, materialize_observed
 
 # A bucket with more events than this is a crowd, and calls for a shorter first window.
@@ -33,9 +34,9 @@ class _Scale(NamedTuple):
 
 def families(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0) -> DataFrame:
     """Trace each event back to its main shock, the root that following parents leads to."""
-    forest = with_parents(quakes, max_age, max_km).select("quake_id", "parent_id")
+    forest = parent_ids(quakes, max_age, max_km)
     rooted = materialize(tree_roots(forest.toDF("node", "parent")))
-    return rooted.join(rooted.groupBy("root").count(), "root").selectExpr(
+    return salted_join(rooted, rooted.groupBy("root").count(), ["root"]).selectExpr(
         "node AS quake_id",
         "parent AS parent_id",
         "root AS root_id",
@@ -44,20 +45,20 @@ def families(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0)
     )
 
 
-def with_parents(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0) -> DataFrame:
-    """The events on the globe that have a magnitude, each with its `parent_id` or null.
+def parent_ids(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0) -> DataFrame:
+    """The `quake_id` and the `parent_id`, or null, of each event on the globe with a magnitude.
 
     An event's parent is the latest one before it that is at least as strong, near enough and at
     most `max_age` older. Ties go to the smallest id.
     """
     events = quakes.where(is_on_globe() & F.expr("mag IS NOT NULL"))
-    timed = events.withColumn("t", F.unix_micros("time_utc"))
+    timed = events.withColumn("t", F.unix_micros("time_utc")).select("quake_id", *_TRAITS)
     parents = _parents(timed, micros(max_age), chord_km(max_km))
-    return timed.join(parents, _TRAITS, "left").selectExpr(*events.columns, "parent AS parent_id")
+    return salted_join(timed, parents, _TRAITS, "left").select("quake_id", "parent_id")
 
 
 def _parents(events: DataFrame, max_age: int, reach: float) -> DataFrame:
-    """The `parent` for each combination of traits that has one."""
+    """The `parent_id` for each combination of traits that has one."""
     candidates = materialize(
         events.groupBy(_TRAITS).agg(F.expr("min(quake_id) AS quake_id")).select("*", *position())
     )
@@ -70,7 +71,7 @@ def _parents(events: DataFrame, max_age: int, reach: float) -> DataFrame:
             _pairs(orphans, candidates, range(-window, -searched), reach, scale.buckets, finer)
             .where("parent_mag >= mag")
             .groupBy(_TRAITS)
-            .agg(F.expr("min(struct(-parent_t, parent_quake_id)).parent_quake_id AS parent"))
+            .agg(F.expr("min(struct(-parent_t, parent_quake_id)).parent_quake_id AS parent_id"))
         )
         if window < max_age:
             parents = materialize(parents)

@@ -15,6 +15,7 @@ from tremorgrid.operators.crossings import touching_outlines
 from tremorgrid.operators.edges import EDGE, edge_rows
 from tremorgrid.operators.graphs import with_component
 from tremorgrid.operators.proximity import Search, keep_nearest, pairs_within_reach
+from tremorgrid.operators.skew import salted_join
 from tremorgrid.scratch import materialize
 from tremorgrid.session import use_all_cores
 
@@ -65,7 +66,7 @@ def nearest_counties(quakes: DataFrame, counties: DataFrame, max_degrees: float
         .groupBy(place)
         .agg(F.expr("min(county_fips) AS county_fips"), F.expr("min(distance) AS distance_deg"))
     )
-    return located.join(nearest, place, "left").drop(*place)
+    return salted_join(located, nearest, place, "left").drop(*place)
 
 
 def release_impact(quakes: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.functions.times import DAY, WEEK, in_utc, micros
 from tremorgrid.operators.counting import in_counties
 from tremorgrid.reports.duplicates import duplicate_groups
-from tremorgrid.reports.families import with_parents
+from tremorgrid.reports.families import parent_ids
 
 # The commonest magnitude understates completeness by about this much (Woessner and Wiemer, 2005).
 _COMPLETENESS_CORRECTION_TENTHS = 2
@@ -26,7 +26,7 @@ def declustered_scores(
     repeats = duplicate_groups(quakes).where("quake_id != preferred_id")
     # An event of the week before the look-back can still be the parent of one within it.
     relevant = quakes.where(rule.is_counted(in_utc(as_of) - WEEK))
-    lineage = with_parents(relevant.join(repeats, "quake_id", "anti"), WEEK).selectExpr(
+    lineage = parent_ids(relevant.join(repeats, "quake_id", "anti"), WEEK).selectExpr(
         "quake_id", "parent_id IS NULL AS is_main_shock"
     )
     counted = quakes.where(rule.is_counted(as_of)).join(lineage, "quake_id", "left")

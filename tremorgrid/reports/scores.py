@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.functions.times import DAY, period_no
+from tremorgrid.operators.centroids import county_centroids
 from tremorgrid.operators.counting import in_counties, with_counts, with_scores
 from tremorgrid.operators.ranking import exact_medians, ranked_top
 from tremorgrid.scratch import materialize
-from tremorgrid.sources.warehouse import county_centroids
 
 FEATURE_LOOKBACK_DAYS = (1, 7, 14, 30, 90)
 

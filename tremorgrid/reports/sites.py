@@ -10,6 +10,7 @@ from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.functions.sphere import arc_km, is_on_globe, position
 from tremorgrid.operators.counting import county_index, with_counts, with_scores
 from tremorgrid.operators.proximity import Search, Split, keep_nearest, pairs_within_reach
+from tremorgrid.operators.skew import salted_join
 from tremorgrid.scratch import materialize
 
 PLACE = ["lon", "lat"]
@@ -113,12 +114,14 @@ def nearest_quakes(
         .selectExpr("*", f"row_number() OVER (PARTITION BY lon, lat {by_distance}) AS rank_no")
         .where(f"rank_no <= {count}")
     )
-    return placed.join(ranked, PLACE).select("site_id", "rank_no", "quake_id", "distance_km", "mag")
+    return salted_join(placed, ranked, PLACE).select(
+        "site_id", "rank_no", "quake_id", "distance_km", "mag"
+    )
 
 
 def exposure_to_quakes(quakes: DataFrame, sites: DataFrame, max_km: float = 10.0) -> DataFrame:
     """For each event, the sites within reach: how many, of how many portfolios, worth how much."""
-    events = quakes.where(is_on_globe())
+    events = quakes.where(is_on_globe()).select("quake_id", "mag", *PLACE)
     holdings = (
         sites.where(is_on_globe())
         .distinct()
@@ -141,7 +144,7 @@ def exposure_to_quakes(quakes: DataFrame, sites: DataFrame, max_km: float = 10.0
         .groupBy(PLACE)
         .agg(*_sums("sites", "usd", "portfolios"), F.expr("min(nearest) AS nearest"))
     )
-    return events.join(totals, PLACE, "left").select(
+    return salted_join(events, totals, PLACE, "left").select(
         "quake_id",
         "mag",
         F.expr("coalesce(sites, 0) AS site_count"),
@@ -174,7 +177,7 @@ class _SharedExposure:
             F.expr("min(gap) AS bound"),
         )
         self.totals.append(
-            split.probes.join(per_cell, "cell").selectExpr(
+            salted_join(split.probes, per_cell, ["cell"]).selectExpr(
                 *PLACE, "sites", "usd", "portfolios", "double(NULL) AS nearest"
             )
         )

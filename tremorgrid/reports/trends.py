@@ -214,6 +214,7 @@ def scores_as_known(
     stored = quakes.where(rule.is_counted(first_run)).selectExpr(
         "quake_id", "-1L AS known_from", f"{event} AS event"
     )
+    # A report received exactly at midnight is known to that night's run.
     next_run = period_no("arrival.at", DAY, first_run - DAY + datetime.resolution)
     reported = (
         update_reports(updates.where(F.col("received_at") <= instant(midnight(last))))

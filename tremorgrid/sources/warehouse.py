@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tremorgrid.functions.crs import LON_LAT_METADATA
 from tremorgrid.functions.outlines import POINT_FROM_LON_LAT, POINT_TYPE
-from tremorgrid.operators.centroids import centroids
+from tremorgrid.operators.centroids import county_centroids
 from tremorgrid.operators.events import ARRIVAL_COLUMNS
 from tremorgrid.operators.quality import Checks
 from tremorgrid.scratch import scratch_path
@@ -114,8 +114,3 @@ def with_point(events: DataFrame) -> DataFrame:
     """The events with their epicentre as the two-dimensional EPSG:4326 point `geom`."""
     point = F.expr(POINT_FROM_LON_LAT).alias("geom", metadata=LON_LAT_METADATA)
     return events.drop("geom").select("*", point)
-
-
-def county_centroids(counties: DataFrame) -> DataFrame:
-    identity = ("county_fips", "county_name", "state_fips")
-    return centroids(counties, *identity).select(*identity, "centroid_lat", "centroid_lon")

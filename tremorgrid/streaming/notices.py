@@ -15,6 +15,7 @@ from tremorgrid.operators.events import (
 )
 from tremorgrid.operators.proximity import Search, keep_first, pairs_within_reach
 from tremorgrid.operators.sequences import Sequences
+from tremorgrid.operators.skew import salted_join
 from tremorgrid.reports.sites import PLACE, distinct_places
 from tremorgrid.scratch import materialize
 from tremorgrid.sources.tables import Table
@@ -52,7 +53,7 @@ def alert_sites(
         first_hits = hits.groupBy(PLACE).agg(
             F.expr("min(struct(arrival, quake_id, mag, distance)) AS hit")
         )
-        alerts = waiting.join(first_hits, PLACE).select(
+        alerts = salted_join(waiting, first_hits, PLACE).select(
             "site_id",
             "hit.quake_id",
             "hit.mag",
