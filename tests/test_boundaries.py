@@ -1,11 +1,12 @@
 import math
+import random
 
 import pytest
 
 from tests.build import box, geojson_file, plain, ring, rows, shapefile_parts, table, zipped
 from tremorgrid.operators.quality import ConstraintError
 from tremorgrid.plans import boundaries
-from tremorgrid.sources.files import unpack_archive
+from tremorgrid.sources.files import archived_path, read_files, unpack_archive
 from tremorgrid.sources.warehouse import CENTROID_VIEW
 
 ISLAND_IN_LAKE = [[box(0, 0, 10, 10), box(1, 1, 9, 9)], [box(2, 2, 8, 8), box(4, 4, 5, 5)]]
@@ -100,6 +101,27 @@ def test_audit_names_the_first_fault_of_each_dataset(spark):
     assert audit["missing_attribute.empty.geojson"][1] == 0
 
 
+def test_randomly_damaged_files_get_a_verdict_instead_of_failing_the_audit(spark):
+    features = [(named("06", "037", "Doña"), ISLAND_IN_LAKE), (named("06", "038"), None)]
+    parts, chance = shapefile_parts(features, "GCS_WGS_1984", "UTF-8"), random.Random(1)
+
+    # The damage is made up for the test.
+    def damaged(content):
+        content = bytearray(content)
+        for _ in range(chance.randint(0, 3)):
+            content[chance.randrange(len(content))] = chance.choice([0, 12, 14, 127, 128, 255])
+        return bytes(content)
+
+    files = {}
+    for no in range(2000):
+        files[f"{no}.zip"] = damaged(zipped(parts))
+        files[f"{no}.geojson"] = damaged(geojson_file(features))
+        files |= loose(no, {ending: damaged(content) for ending, content in parts.items()})
+
+    verdicts = rows(boundaries.audit_datasets(archive(spark, files)), "verdict")
+    assert len(verdicts) == 6000 and {("ok",), ("unreadable",)} <= set(verdicts)
+
+
 def test_loading_keys_converts_cleans_and_reports(spark, warehouse, folder):
     two_degrees = math.radians(2) * 6378137
     mercator = [[box(0, -1000, two_degrees, 1000)]]
@@ -146,6 +168,8 @@ def test_a_faulty_release_leaves_the_old_table(warehouse, folder):
     assert rows(warehouse.counties.read(), "county_fips") == [("01001",)]
 
 
-def test_an_archive_cannot_write_outside_its_folder(spark):
-    with pytest.raises(Exception, match="points outside the archive"):
-        unpack_archive(archive(spark, {"../escaped.geojson": b"{}"}))
+def test_an_archive_unpacks_within_its_folder_whatever_the_names(spark):
+    names = ["../out.zip", "/root.zip", "_hidden/.a.shp", "a b+c%20:é/[1].geojson", "d//e.zip"]
+    folder = unpack_archive(archive(spark, {name: name.encode() for name in names}))
+    found = read_files(spark, folder).select(archived_path(), "content")
+    assert rows(found) == [(name, name.encode()) for name in names]

@@ -10,6 +10,7 @@ from tremorgrid.functions.json_values import json_number, json_object, json_text
 from tremorgrid.functions.times import instant
 from tremorgrid.models.linear import LinearModel, store_figures
 from tremorgrid.scratch import materialize
+from tremorgrid.session import use_all_cores
 from tremorgrid.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ def estimate_magnitudes(warehouse: Warehouse, train_before: datetime) -> DataFra
     The weights go to `gold/magnitude_model` and the held-out error to
     `gold/magnitude_model_quality`. Bronze is not changed.
     """
-    events, features = magnitude_features(warehouse.quakes.read())
+    events, features = magnitude_features(use_all_cores(warehouse.quakes.read()))
     trains = F.expr("mag IS NOT NULL") & (F.col("time_utc") < instant(train_before))
     examples = materialize(events.select("quake_id", "mag", *features, trains.alias("trains")))
     model = LinearModel.fit(examples.where("trains"), features, "mag")
@@ -78,7 +79,7 @@ def classify_blasts(warehouse: Warehouse, train_before: datetime) -> DataFrame:
 
     The weights go to `gold/blast_model` and the held-out quality to `gold/blast_model_quality`.
     """
-    events, features = blast_features(warehouse.quakes.read())
+    events, features = blast_features(use_all_cores(warehouse.quakes.read()))
     kind = json_text("feature", "$.properties.type")
     is_labelled = (json_text("feature", "$.properties.status") == "reviewed") & kind.isin(
         "quarry blast", "earthquake"

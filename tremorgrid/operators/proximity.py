@@ -23,7 +23,7 @@ from tremorgrid.session import core_count
 SLACK = 1e-9
 
 # A cell is crowded if it has more pairs than this, or far more pairs than rows.
-MAX_PAIRS_PER_CELL = 2_000_000
+MAX_PAIRS_PER_CELL = 500_000
 # Crowded cells with no more pairs than this in all are not worth another pass.
 AFFORDABLE_PAIRS = 3_000_000
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tremorgrid.functions.json_values import json_epoch_millis, json_object
 from tremorgrid.functions.times import epoch_micros, instant, iso_utc
 from tremorgrid.operators.intervals import uncovered_stretches
-from tremorgrid.scratch import LARGE_ROW_OPTIONS, materialize_counted, materialize_observed
+from tremorgrid.scratch import materialize_counted, materialize_observed
 from tremorgrid.sources.feed import parsed_polls
 from tremorgrid.sources.feed_client import Feed
 from tremorgrid.sources.inputs import read_as
-from tremorgrid.storage import Storage
+from tremorgrid.storage import Storage, write_parquet
 
 _TICK = datetime.resolution
 _MAX_PIECES = 256
@@ -55,7 +55,7 @@ def fetch_range(
         if found["full_instants"]:
             _require_nothing_left_out(feed, responses, min_magnitude)
         polls = _as_polls(responses.where("NOT is_full OR start_time = end_time"), source_name)
-        polls.write.options(**LARGE_ROW_OPTIONS).parquet(landing, "append")
+        write_parquet(polls, landing, "append")
         pending, count = materialize_counted(
             _split(responses.where("is_full AND start_time < end_time"))
         )

@@ -24,7 +24,7 @@ from tremorgrid.scratch import scratch_path
 from tremorgrid.session import use_all_cores
 from tremorgrid.sources.boundaries import with_county_attributes
 from tremorgrid.sources.database import Database
-from tremorgrid.sources.files import has_ending, read_files, unpack_archive
+from tremorgrid.sources.files import archived_path, has_ending, read_files, unpack_archive
 from tremorgrid.sources.geojson import geojson_features
 from tremorgrid.sources.inputs import (
     HISTORY_START,
@@ -192,7 +192,7 @@ def scan_boundary_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_input(spark, data_dir, "boundary_files").where(has_ending("geojson"))
     features = boundaries.scan_boundaries(Warehouse.scratch(spark), unpack_archive(files))
     return with_county_attributes(features).select(
-        "file_path",
+        archived_path(),
         "feature_no",
         "srid",
         F.col("name_value").alias("feature_name"),
@@ -209,7 +209,7 @@ def scan_boundary_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
         with_county_attributes(features)
         .withColumn("areas", outlines.polygon_areas("coalesce(geom, array())"))
         .select(
-            "file_path",
+            archived_path(),
             "feature_no",
             "crs_name",
             F.col("county_name").alias("feature_name"),

@@ -9,11 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorgrid.session import SettingError, runs_on_one_machine
-from tremorgrid.storage import Storage
-
-# Parquet normally buffers a hundred rows before it looks at their size, and a response or an
-# outline can take megabytes.
-LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "4"}
+from tremorgrid.storage import Storage, write_parquet
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -45,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_path(spark, 'rows')}/data"
-    rows.write.options(**LARGE_ROW_OPTIONS).parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,10 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs rely on. They are applied to any session that reads or writes our data.
+# Settings the jobs rely on. They are applied to any session that reads our data.
 REQUIRED_SETTINGS = {
-    # The default INT96 encoding has no statistics, so time filters could not skip any data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated JSON key keeps its last value instead of making the whole document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

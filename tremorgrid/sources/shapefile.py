@@ -4,6 +4,7 @@ The layout follows the ESRI Shapefile Technical Description (1998) and the dBASE
 """
 
 import io
+import lzma
 import re
 import struct
 import zipfile
@@ -27,9 +28,12 @@ _PARTS = (*_REQUIRED_PARTS, "prj", "cpg")
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _NULL_SHAPE = 0
+# Polygon, PolygonZ and PolygonM. Only x and y are read.
 _POLYGON_SHAPES = (5, 15, 25)
 
-_DAMAGE = (ValueError, LookupError, EOFError, RuntimeError, struct.error, zlib.error)
+# What damaged bytes raise while they are parsed, and while they are unzipped.
+_DAMAGE = (ValueError, LookupError, OverflowError, struct.error)
+_ZIP_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
 
 _SCHEMA = f"""file_path string, error string, crs_name string, srid int, crs_known boolean,
     columns array<string>, feature_no int, attributes map<string,string>, geom {OUTLINE_TYPE}"""
@@ -66,7 +70,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for dataset in batch.to_pylist():
             try:
                 features = _decode(dict(dataset["parts"]))
-            except (*_DAMAGE, zipfile.BadZipFile) as error:
+            except _DAMAGE + _ZIP_DAMAGE as error:
                 features = [{"error": str(error) or type(error).__name__}]
             rows += [{"file_path": dataset["file_path"], **feature} for feature in features]
         outlines = outline_array([row.get("geom") for row in rows])

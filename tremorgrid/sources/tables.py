@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tremorgrid.operators.quality import Checks, enforce, require_columns
 from tremorgrid.session import prepare
-from tremorgrid.storage import Storage, quick_listing
+from tremorgrid.storage import Storage, quick_listing, write_parquet
 
 # How many folders of changes a reader may have to combine before the next write merges them.
 MAX_CHANGE_FOLDERS = 8
@@ -34,6 +34,9 @@ class Manifest:
     folders: list[str]
     last_batch: int | None = None
 
+    def includes(self, batch_id: int | None) -> bool:
+        return None not in (batch_id, self.last_batch) and batch_id <= self.last_batch
+
 
 @dataclass(frozen=True)
 class Table:
@@ -89,9 +92,8 @@ class Table:
         brings none. A stream passes its `batch_id`, which makes a replayed batch a no-op.
         """
         current = self._latest()
-        if batch_id is not None and current and current.last_batch is not None:
-            if batch_id <= current.last_batch:
-                return
+        if current and current.includes(batch_id):
+            return
         stored = StructType.fromJson(current.schema) if current else StructType()
         require_columns(rows, StructType([f for f in stored if f.name in rows.columns]))
         schema = StructType([*stored, *(f for f in rows.schema if f.name not in stored.names)])
@@ -136,8 +138,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        writer = rows.write.options(**self.write_options).partitionBy(*self.partition_by)
-        writer.parquet(self._locate(folder))
+        write_parquet(rows, self._locate(folder), "error", self.partition_by, self.write_options)
         return folder
 
     def _write_checked(self, rows: DataFrame) -> str:

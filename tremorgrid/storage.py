@@ -1,15 +1,33 @@
-"""Folders and small text files on whichever file system Spark is configured to reach."""
+"""Files and folders on whichever file system Spark is configured to reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tremorgrid.session import overridden
 
 
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    mode: str = "error",
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Write Parquet whose timestamps have statistics, and whose pages stay small.
+
+    The default timestamp encoding has none, so time filters could not skip any data. And Parquet
+    normally buffers a hundred rows before it looks at their size, though one can take megabytes.
+    """
+    writer = rows.write.option("parquet.page.size.row.check.min", 4).options(**options or {})
+    in_micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    with overridden(rows.sparkSession, in_micros):
+        writer.parquet(path, mode, list(partition_by) or None)
+
+
 def quick_listing(spark: SparkSession) -> AbstractContextManager:
     """Within this block, Spark lists many folders with one task per core, not one per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)
