@@ -1,4 +1,4 @@
-"""The JTS geometry library that ships with Spark, as an independent judge of overlays."""
+"""The JTS geometry library that ships with Spark, as an independent check on overlays."""
 
 from functools import reduce
 

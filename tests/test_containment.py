@@ -1,12 +1,15 @@
 import random
+import re
 from itertools import product
 
 import pytest
 
 from tests import brute_force
 from tests.build import box, county, ring, rows, table, zones
+from tremorgrid.functions import raster
 from tremorgrid.operators import containment
 from tremorgrid.operators.containment import OutlineIndex
+from tremorgrid.reports.queries import top_risk_counties
 
 SHAPES = [
     county("square", [box(0, 0, 4, 4)]),
@@ -59,6 +62,7 @@ def test_agrees_with_ray_casting_on_tangled_outlines(spark, monkeypatch, broadca
     if not broadcast:
         monkeypatch.setattr(containment, "MAX_BROADCAST_OUTLINES", 0)
         monkeypatch.setattr(containment, "MAX_BROADCAST_VERTICES", 0)
+        monkeypatch.setattr(raster, "VERTICES_PER_SLICE", 500)
     chance = random.Random(1)
     outlines = brute_force.scribbles(chance, 40) + [[[random_walk(chance)]] for _ in range(15)]
     places = [(x / 2, y / 2) for x, y in product(range(-1, 18), repeat=2)]
@@ -87,3 +91,11 @@ def random_walk(chance):
 def test_no_outlines_contain_nothing(spark):
     index = OutlineIndex.build(table(spark, "counties", [county("empty")]), "county_fips")
     assert index.containing(points(spark, [(1, 1)])).count() == 0
+
+
+def test_scoring_reads_only_the_events_and_columns_that_it_needs(spark, data_dir, capsys):
+    top_risk_counties(spark, data_dir).explain("formatted")
+    scan = r"quakes.parquet]\nPushedFilters: (.*)\nReadSchema: (.*)"
+    ((filters, columns),) = re.findall(scan, capsys.readouterr().out)
+    assert "GreaterThanOrEqual(mag,2.5)" in filters and "GreaterThanOrEqual(time_utc" in filters
+    assert columns == "struct<time_utc:timestamp,mag:double,lon:double,lat:double>"

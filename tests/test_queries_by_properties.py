@@ -1,4 +1,4 @@
-"""The queries that SQL cannot state, judged by round trips, brute force and held-out accuracy."""
+"""The queries that SQL cannot state, tested by round trips, brute force and held-out accuracy."""
 
 import json
 import math

@@ -101,11 +101,12 @@ def test_threshold_notices_alternate_and_are_never_repeated(run, warehouse):
     ]
 
 
-def test_source_health_counts_a_redelivered_row_only_as_delivered(run, warehouse):
+@pytest.mark.parametrize("close_after", [None, DAY])
+def test_source_health_counts_a_redelivered_row_only_as_delivered(run, warehouse, close_after):
     first = [update(1, "late", time_utc=NOW - 25 * HOUR), update(2, None)]
     second = [first[0], update(3, "early", LATER, time_utc=NOW + DAY)]
 
-    run(ingest.track_source_health, first, second)
+    run(partial(ingest.track_source_health, close_after=close_after), first, second)
 
     assert rows(ingest.source_health(warehouse).read()) == [
         ("net", NOW, 3, 2, 1, 1, 0, 25 * 3_600_000),

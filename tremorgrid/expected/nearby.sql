@@ -1,4 +1,4 @@
--- Each row of origins with each row of targets within half a degree of latitude, and their distance.
+-- Each of origins with each of targets within half a degree of latitude, and their distance.
 SELECT origin, target,
        2 * 6371 * asin(sqrt(least(1,
          pow(sin(radians(target.lat - origin.lat) / 2), 2)

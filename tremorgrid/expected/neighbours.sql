@@ -6,7 +6,9 @@ edges AS (
   FROM $edges
 ),
 strips AS (SELECT *, unnest(range(floor(8 * west)::INT, floor(8 * east)::INT + 1)) AS i FROM edges),
-tiles AS (SELECT *, unnest(range(floor(8 * south)::INT, floor(8 * north)::INT + 1)) AS j FROM strips)
+tiles AS (
+  SELECT *, unnest(range(floor(8 * south)::INT, floor(8 * north)::INT + 1)) AS j FROM strips
+)
 SELECT DISTINCT a.id AS county_fips, b.id AS neighbour
 FROM tiles AS a JOIN tiles AS b USING (i, j)
 WHERE a.id <> b.id

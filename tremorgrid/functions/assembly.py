@@ -39,7 +39,7 @@ def nest_rings(shells: Sequence[np.ndarray], holes: Sequence[np.ndarray]) -> lis
 
 
 def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
-    """Judged by the hole's first vertex or edge midpoint that is not on the shell."""
+    """Decided by the hole's first vertex or edge midpoint that is not on the shell."""
     (x1, y1), (x2, y2) = shell.T, np.roll(shell, -1, axis=0).T
     for x, y in np.concatenate([hole, (hole[:-1] + hole[1:]) / 2]):
         side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)

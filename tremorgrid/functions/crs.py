@@ -1,4 +1,4 @@
-"""Coordinate reference systems, and their conversion to longitude and latitude."""
+"""Coordinate systems, and their conversion to longitude and latitude."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

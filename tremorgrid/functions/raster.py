@@ -10,6 +10,8 @@ the cell's row. There the chain joins one of the cell's own edges, whose `exit_y
 Grids are built once per outline, with NumPy. Points are tested against them in the JVM.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,6 +21,7 @@ from tremorgrid.functions.arrow_outlines import flattened, nested, run_ends, str
 from tremorgrid.functions.outlines import upward_ray_crossing_sql
 
 _CELLS_PER_VERTEX = 3
+VERTICES_PER_SLICE = 100_000
 
 _EDGE_TYPE = "struct<x1:double,y1:double,x2:double,y2:double,exit_y:double>"
 # A cell is a position in `contents`, which has one part for each polygon there, or -1 if it is
@@ -29,7 +32,7 @@ _RASTER_TYPE = f"""struct<west:double,south:double,step:double,width:int,cells:a
 
 def rasterized(outline: str = "geom") -> Column:
     """The grid of an outline that is neither null nor empty. It grows with the vertices."""
-    return F.arrow_udf(_rasterize, _RASTER_TYPE)(outline)
+    return F.arrow_udf(_rasterize_in_slices, _RASTER_TYPE)(outline)
 
 
 def cell_parts(raster: str, x: str, y: str) -> Column:
@@ -51,6 +54,14 @@ def parts_contain(parts: str, x: str, y: str) -> Column:
     return F.expr(f"{parts} IS NOT NULL AND (size({parts}[0].edges) = 0 OR {by_edges})")
 
 
+def _rasterize_in_slices(outlines: pa.Array) -> pa.Array:
+    """The working arrays are many times the size of the outlines, so a large batch is sliced."""
+    slices = 1 + len(outlines.flatten(recursive=True)) // VERTICES_PER_SLICE
+    rows = math.ceil(len(outlines) / slices)
+    starts = range(0, len(outlines), rows)
+    return pa.concat_arrays([_rasterize(outlines.slice(start, rows)) for start in starts])
+
+
 def _rasterize(outlines: pa.Array) -> pa.Array:
     x, y, ring_of, polygon_of, outline_of = flattened(outlines)
     polygon = polygon_of[ring_of]

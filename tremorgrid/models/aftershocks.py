@@ -22,7 +22,7 @@ from tremorgrid.functions.times import DAY, in_utc, is_during, period_no
 from tremorgrid.models.linear import store_figures
 from tremorgrid.operators.counting import in_counties
 from tremorgrid.operators.crossings import touching_outlines
-from tremorgrid.scratch import materialize_observed
+from tremorgrid.scratch import materialize, materialize_observed
 from tremorgrid.session import core_count
 from tremorgrid.sources.warehouse import Warehouse
 
@@ -59,7 +59,8 @@ def forecast_counts(
             for name in ("quakes", *_TERMS)
         },
     )
-    weights, productivity = _fit(county_days.where(f"{is_fitted} AND quakes > 0"), totals)
+    active_days = materialize(county_days.where(f"{is_fitted} AND quakes > 0").hint("rebalance"))
+    weights, productivity = _fit(active_days, totals)
     store_figures(warehouse, "aftershock_model", weights)
     logger.info("aftershock_model: %s", weights)
 
@@ -91,7 +92,7 @@ def _county_days(warehouse: Warehouse, start: datetime, days: int, rule: ScoreRu
         rule.is_strong() & is_during("time_utc", start, start + days * DAY)
     )
     productivity = f"pow(10, {PRODUCTIVITY_EXPONENT}d * (least(mag, 10) - {rule.min_magnitude}d))"
-    own = (
+    own = materialize(
         in_counties(events, counties)
         .groupBy("county_fips", period_no("time_utc", DAY, start).cast("int").alias("day"))
         .agg(F.expr("count(*) AS quakes"), F.expr(f"sum({productivity}) AS productivity"))

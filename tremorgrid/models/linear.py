@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +14,6 @@ from tremorgrid.sources.warehouse import Warehouse
 
 _INTERCEPT = "1"
 _REGULARIZATION = 1e-4
-# Training rows of a single class give an infinite intercept, which is held to this.
-_MAX_INTERCEPT = 1e6
 
 
 @dataclass(frozen=True)
@@ -44,11 +41,12 @@ class LinearModel:
             array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"),
             F.expr(f"double({label}) AS label"),
         )
-        estimator = LogisticRegression(tol=1e-4) if logistic else LinearRegression()
-        fitted = estimator.setRegParam(_REGULARIZATION).fit(vectors)
-        intercept = max(-_MAX_INTERCEPT, min(fitted.intercept, _MAX_INTERCEPT))
+        # With few terms, reweighted least squares needs far fewer passes than gradient steps.
+        fitted = GeneralizedLinearRegression(
+            family="binomial" if logistic else "gaussian", regParam=_REGULARIZATION, tol=1e-3
+        ).fit(vectors)
         weights = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
-        return cls({_INTERCEPT: intercept, **dict(weights)})
+        return cls({_INTERCEPT: fitted.intercept, **dict(weights)})
 
     def estimate(self) -> Column:
         return F.expr(" + ".join(f"{weight!r}d * {term}" for term, weight in self.weights.items()))

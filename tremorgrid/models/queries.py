@@ -15,7 +15,7 @@ from tremorgrid.sources.inputs import (
 )
 from tremorgrid.sources.warehouse import Warehouse
 
-# Models of single events train on what came before and are judged on the rest.
+# Models of single events train on what came before and are measured on the rest.
 HOLD_OUT_FROM = datetime(2024, 1, 1, tzinfo=UTC)
 
 

@@ -1,7 +1,7 @@
 """Distance joins that do not turn quadratic where both sides are dense.
 
 Probes meet the targets within reach in an equi-join on a grid cell. Where a cell would produce
-too many pairs, its probes are split into smaller cells, and the targets are judged once per
+too many pairs, its probes are split into smaller cells, and the targets are weighed once per
 small cell instead of once per probe: no probe is more than the cell's `radius` from its centre,
 so a target's `gap` from the centre bounds its distance to all of them. What can be ruled out on
 those grounds depends on the question and is left to a `Narrowing`. The results are exact.

@@ -106,7 +106,7 @@ def _require_nothing_left_out(feed: Feed, responses: DataFrame, min_magnitude: f
 
 
 def _split(full: DataFrame) -> DataFrame:
-    """Cut each slice into pieces expected to be half full, judging by how far its response got.
+    """Cut each slice into pieces expected to be half full, going by how far its response got.
 
     The instant at which it broke off gets a piece of its own, in case many events share it.
     """

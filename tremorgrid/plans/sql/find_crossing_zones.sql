@@ -1,7 +1,8 @@
 WITH outlines AS (SELECT DISTINCT ON (zone_id) zone_id AS id, geom FROM zones),
 edges AS (FROM $edges)
 SELECT id AS zone_id,
-       count(*) FILTER (a.polygon_no = b.polygon_no AND a.ring_no = b.ring_no) // 2 AS self_crossings,
+       count(*) FILTER (a.polygon_no = b.polygon_no AND a.ring_no = b.ring_no) // 2
+         AS self_crossings,
        count(*) FILTER (a.polygon_no = b.polygon_no AND a.ring_no < b.ring_no) AS ring_crossings,
        count(*) FILTER (a.polygon_no < b.polygon_no) AS polygon_crossings
 FROM edges AS a JOIN edges AS b USING (id)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
   SELECT source_name, last_success_ts AS old_mark, quake_id, time_utc,
          coalesce(time_utc >= old_mark - INTERVAL 720 HOURS, true) AS taken
   FROM $reports FULL JOIN ingest_marks USING (source_name)
@@ -9,5 +9,5 @@ SELECT source_name, old_mark,
        count(DISTINCT quake_id)
          FILTER (taken AND quake_id NOT IN (SELECT quake_id FROM quakes)) AS new_quakes,
        greatest(old_mark, max(time_utc) FILTER (taken)) AS new_mark
-FROM judged
+FROM marked
 GROUP BY source_name, old_mark

@@ -1,4 +1,6 @@
-WITH RECURSIVE candidates AS (SELECT *, 168 * 3600000000 AS max_age_us FROM quakes WHERE mag >= 2.5),
+WITH RECURSIVE candidates AS (
+  SELECT *, 168 * 3600000000 AS max_age_us FROM quakes WHERE mag >= 2.5
+),
 parents AS MATERIALIZED (
   SELECT later.quake_id,
          first(earlier.quake_id ORDER BY earlier.t DESC, earlier.quake_id)

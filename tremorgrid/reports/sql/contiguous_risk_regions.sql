@@ -1,4 +1,6 @@
-WITH nodes AS (SELECT county_fips AS node, count(*) AS quakes_14d FROM $counted_quakes GROUP BY ALL),
+WITH nodes AS (
+  SELECT county_fips AS node, count(*) AS quakes_14d FROM $counted_quakes GROUP BY ALL
+),
 links AS (
   SELECT county_fips AS one, neighbour AS other FROM $neighbours
   WHERE county_fips IN (SELECT node FROM nodes) AND neighbour IN (SELECT node FROM nodes)

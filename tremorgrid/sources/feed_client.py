@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tremorgrid.functions.times import iso_utc
 
-# The public event service of the US Geological Survey, and the most events it sends at once.
+# The public USGS event service, and the most events it sends at once.
 DEFAULT_ENDPOINT = "https://earthquake.usgs.gov/fdsnws/event/1/query"
 MAX_EVENTS = 20_000
 TIMEOUT_SECONDS = 60
