@@ -7,6 +7,7 @@ class Jts:
     def __init__(self, spark):
         package = spark._jvm.org.locationtech.jts
         self.from_wkt = package.io.WKTReader().read
+        self._polygons_of = package.geom.util.PolygonExtracter.getPolygons
 
     def multipolygon(self, outline):
         def listed(items):
@@ -24,6 +25,10 @@ class Jts:
         def filled(polygon):
             fans = ([r[0], *r[n : n + 2], r[0]] for r in polygon for n in range(1, len(r) - 2))
             triangles = [t for t in (self.multipolygon([[fan]]) for fan in fans) if t.isValid()]
-            return reduce(lambda one, other: one.symDifference(other), triangles)
+            return reduce(self._in_exactly_one, triangles)
 
         return reduce(lambda one, other: one.union(other), map(filled, outline))
+
+    def _in_exactly_one(self, one, other):
+        """Rounding can leave lines without area in the result, which the next step would refuse."""
+        return one.getFactory().buildGeometry(self._polygons_of(one.symDifference(other)))

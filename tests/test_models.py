@@ -1,13 +1,16 @@
 import json
 import random
 
+import numpy as np
 import pytest
 
 from tests.build import NOW, box, county, feature, quake, rows, table
+from tremorgrid.expected import shared_sql
 from tremorgrid.functions.times import DAY
 from tremorgrid.models import activity, aftershocks, events, source_regions
 from tremorgrid.models.linear import LinearModel, load_figures
-from tremorgrid.sources.warehouse import with_point
+from tremorgrid.sources.inputs import HISTORY_START, SNAPSHOT_TIME
+from tremorgrid.sources.warehouse import Warehouse, with_point
 
 
 @pytest.fixture
@@ -82,6 +85,21 @@ def test_a_main_shock_raises_the_forecast_of_its_county(warehouse, store):
     assert weights["own_1_1"] > weights["own_4_7"] > weights["nearby_4_7"]
 
 
+def test_the_count_forecast_beats_simple_ones_on_a_held_out_fortnight(spark, data_dir, duck):
+    warehouse = Warehouse.from_inputs(spark, data_dir, "quakes", "counties")
+    forecast = aftershocks.forecast_counts(warehouse, HISTORY_START, SNAPSHOT_TIME - 14 * DAY)
+    expected = forecast.toArrow().to_pandas().set_index("county_fips").expected_quakes
+    periods = duck.sql(shared_sql("period_counts")).df()
+    counts = periods.pivot(index="county_fips", columns="period", values="quakes_14d")
+
+    def poisson_log_likelihood(rate):
+        return (counts[8] * np.log(rate) - rate).sum()
+
+    same_everywhere, as_last_time = counts[8].mean(), 0.9 * counts[7] + 0.1 * counts[7].mean()
+    simple = map(poisson_log_likelihood, (same_everywhere, as_last_time))
+    assert poisson_log_likelihood(expected) > max(simple)
+
+
 @pytest.mark.parametrize("places", [0, 3, 22])
 def test_every_region_has_an_event_however_few_places_there_are(spark, warehouse, places):
     quakes = [quake(f"{no} {copy}", 179 + no**3 * 1e-6) for no in range(places) for copy in "ab"]

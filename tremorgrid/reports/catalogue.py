@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.functions.sphere import is_on_globe
-from tremorgrid.functions.times import in_utc, instant, iso_utc
+from tremorgrid.functions.times import in_utc, instant, iso_utc, period_no
 from tremorgrid.operators.graphs import with_component
 from tremorgrid.operators.ranking import ranked_top
 from tremorgrid.operators.skew import salted_join
@@ -19,6 +19,15 @@ from tremorgrid.sources.feed_client import MAX_EVENTS
 
 # The opening of a place such as "12 km NNE of Ridgecrest", once lower-cased.
 _DISTANCE_PHRASE = "^[0-9]+ km [nesw]{1,3} of "
+_TIME_BINS = 4096
+
+
+def matching_events(
+    quakes: DataFrame, start: datetime, end: datetime, min_magnitude: float
+) -> DataFrame:
+    """The feed's own filter: an inclusive time range and a minimum magnitude."""
+    in_range = F.col("time_utc").between(instant(start), instant(end))
+    return quakes.where(in_range & (F.col("mag") >= min_magnitude))
 
 
 def recent_events(
@@ -30,11 +39,11 @@ def recent_events(
 ) -> DataFrame:
     """Answer the feed's own request from stored events: the newest of the last days."""
     start = in_utc(as_of) - timedelta(days=days_back)
-    matching = quakes.where(
-        F.col("time_utc").between(instant(start), instant(as_of)) & (F.col("mag") >= min_magnitude)
-    )
+    matching = matching_events(quakes, start, as_of, min_magnitude)
+    cutoff = _start_of_newest(matching, start, as_of, count)
+    newest = matching.where(F.col("time_utc") >= instant(cutoff))
     return (
-        ranked_top(matching, count, F.desc("time_utc"), F.asc("quake_id"))
+        ranked_top(newest, count, F.desc("time_utc"), F.asc("quake_id"))
         .withColumn("time_iso", iso_utc("time_utc"))
         .selectExpr("rank_no", "quake_id", "time_iso", "mag", "place", "lon", "lat", "depth_km")
     )
@@ -115,6 +124,20 @@ def frequent_localities(quakes: DataFrame, min_share: float = 0.005) -> DataFram
     return counts.where(F.col("approx_count") / total >= min_share)
 
 
+def _start_of_newest(events: DataFrame, start: datetime, end: datetime, count: int) -> datetime:
+    """A time not after any of the `count` newest events, found from a histogram.
+
+    Without it, every split of a large table would send its own newest to one ranking task.
+    """
+    width = (in_utc(end) - start) // _TIME_BINS + timedelta.resolution
+    histogram = events.groupBy(period_no("time_utc", width, start)).count().collect()
+    for bin_no, events_in_bin in sorted(histogram, reverse=True):
+        count -= events_in_bin
+        if count <= 0:
+            return start + bin_no * width
+    return start
+
+
 def _cell(cells_per_degree: int) -> list[Column]:
     return [
         F.expr(f"int(floor({degrees} * {cells_per_degree})) AS {name}")
