@@ -16,9 +16,9 @@ from tremorgrid.scratch import materialize, materialize_counted
 MAX_EDGES_IN_ONE_TASK = 100_000
 
 
-def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
+def with_component(nodes: DataFrame, key: str, links: DataFrame, in_jvm: bool = False) -> DataFrame:
     """Add each node's `component` under the links (one, other). An unlinked node is its own."""
-    components = connected_components(links).toDF(key, "linked_to")
+    components = connected_components(links, in_jvm).toDF(key, "linked_to")
     return materialize(
         nodes.join(components, key, "left").selectExpr(
             *nodes.columns, f"coalesce(linked_to, {key}) AS component"
@@ -26,15 +26,16 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, in_jvm: bool = False) -> DataFrame:
     """For each `node` of the links (one, other), its `component`: some member, the same for all.
 
     Every pass merges each node into the neighbour that hashes lowest, which removes a constant
     share of the nodes whatever the shape of the graph (Boegeholz, Brand and Todor, 2020).
+    With `in_jvm` the passes go on until no link is left, and no Python worker is needed.
     """
     edges, remaining = materialize_counted(links.select("one", "other"))
     merges = []
-    while remaining > MAX_EDGES_IN_ONE_TASK:
+    while remaining > (0 if in_jvm else MAX_EDGES_IN_ONE_TASK):
         merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         for end in ("one", "other"):
@@ -44,9 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             .selectExpr("least(new_one, new_other) AS one", "greatest(new_one, new_other) AS other")
             .distinct()
         )
-    node_type = dict(edges.dtypes)["one"]
-    schema = f"node {node_type}, component {node_type}"
-    components = edges.coalesce(1).mapInPandas(_label_components, schema)
+    components = edges.toDF("node", "component")
+    if remaining:
+        components = edges.coalesce(1).mapInPandas(_label_components, components.schema)
+    elif merges:
+        components = merges.pop()
     for merged in reversed(merges):
         components = merged.join(components.toDF("component", "final"), "component", "left")
         components = components.selectExpr("node", "coalesce(final, component) AS component")
