@@ -77,11 +77,11 @@ def map_texts(
     names = rows.columns
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (arrived.rename_columns(names) for arrived in batches):
             ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0), dtype=np.int64)
             starts = np.flatnonzero(np.diff(ends // batch_bytes, prepend=-1))
             for start, stop in pairwise([*starts, len(batch)]):
-                yield function(batch.slice(start, stop - start).rename_columns(names))
+                yield function(batch.slice(start, stop - start))
 
     # Spark would take a dot in a column's name for a nested field.
     numbered = rows.toDF(*(f"column_{i}" for i in range(len(names))))
