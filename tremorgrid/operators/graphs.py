@@ -15,6 +15,8 @@ from tremorgrid.scratch import materialize, materialize_counted
 
 MAX_EDGES_IN_ONE_TASK = 100_000
 
+_HOPS_IN_ONE_TASK = 12
+
 
 def with_component(nodes: DataFrame, key: str, links: DataFrame, in_jvm: bool = False) -> DataFrame:
     """Add each node's `component` under the links (one, other). An unlinked node is its own."""
@@ -36,7 +38,8 @@ def connected_components(links: DataFrame, in_jvm: bool = False) -> DataFrame:
     edges, remaining = materialize_counted(links.select("one", "other"))
     merges = []
     while remaining > (0 if in_jvm else MAX_EDGES_IN_ONE_TASK):
-        merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        merge = _lowest_neighbours if remaining > MAX_EDGES_IN_ONE_TASK else _lowest_within_hops
+        merged = materialize(merge(edges, seed=len(merges)))
         merges.append(merged)
         for end in ("one", "other"):
             edges = edges.join(merged.toDF(end, f"new_{end}"), end)
@@ -90,6 +93,27 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _lowest_within_hops(edges: DataFrame, seed: int) -> DataFrame:
+    """Do the work of many passes in one, on few enough edges to hold them in an array."""
+    numbered = (
+        edges.coalesce(1)
+        .selectExpr("monotonically_increasing_id() AS edge", "one", "other")
+        .selectExpr("edge", "explode(array(one, other)) AS node")
+        .selectExpr("*", f"dense_rank() OVER (ORDER BY xxhash64({seed}, node), node) - 1 AS own")
+        .selectExpr("*", "int(sum(own) OVER (PARTITION BY edge) - own) AS near")
+        .groupBy("own")
+        .agg(F.expr("first(node) AS node"), F.expr("collect_set(near) AS near"))
+        .selectExpr("sort_array(collect_list(struct(own, node, near))) AS nodes")
+    )
+    return numbered.selectExpr(f"""inline(aggregate(
+        sequence(1, {_HOPS_IN_ONE_TASK}),
+        nodes.own,
+        (lowest, hop) -> transform(nodes, n ->
+            least(lowest[lowest[n.own]], array_min(transform(n.near, near -> lowest[near])))),
+        lowest -> transform(nodes, n ->
+            named_struct('node', n.node, 'component', nodes[lowest[n.own]].node))))""")
+
+
 def _jump(climbers: DataFrame, ancestors: DataFrame) -> DataFrame:
     pairs = climbers.alias("own").join(ancestors.alias("up"), F.expr("own.root = up.node"))
     return pairs.selectExpr(
