@@ -3,11 +3,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.build import rows, table
+from tests.build import box, county, rows, table
 from tremorgrid.operators.quality import Checks, ConstraintError
 from tremorgrid.scratch import materialize_counted, scratch_path, scratch_scope
-from tremorgrid.sources import tables
 from tremorgrid.sources.tables import Table
+from tremorgrid.sources.warehouse import CENTROID_VIEW, Warehouse
 
 
 @pytest.fixture
@@ -67,9 +67,8 @@ def test_a_replayed_batch_is_not_appended_again(spark, tmp_path, pairs):
     assert rows(log.read()) == [(0, "x"), (1, "x")]
 
 
-@pytest.mark.parametrize("size", [5, 20_000], ids=["rewritten whole", "only changes merged"])
-def test_merging_piled_up_changes_keeps_the_content(spark, tmp_path, monkeypatch, pairs, size):
-    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
+def test_upserts_over_adopted_files_keep_the_content_and_the_files(spark, tmp_path, pairs):
+    size = 20_000
     adopted = tmp_path / "existing"
     spark.range(size).selectExpr("id", "md5(string(id)) AS value").write.parquet(str(adopted))
     files = sorted(adopted.iterdir())
@@ -82,10 +81,36 @@ def test_merging_piled_up_changes_keeps_the_content(spark, tmp_path, monkeypatch
 
     assert rows(keyed.read().where("id < 3")) == [(0, "second"), (2, "third")]
     assert keyed.read().count() == size - 1
-    assert any("existing" in path for path in keyed.read().inputFiles()) == (size > 5)
     assert sorted(adopted.iterdir()) == files
 
 
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, pairs):
+    by_length = Table(spark, str(tmp_path / "table"), key=["id"], partition="length(value)")
+    by_length.replace(pairs((1, "a"), (2, "bb"), (3, "ccc"), (4, "ddd")))
+    untouched = by_length.read({2}).inputFiles()
+
+    by_length.upsert(pairs((1, "moved")))
+    by_length.upsert(pairs((5, "eee")), remove=pairs((4, None)))
+
+    assert rows(by_length.read()) == [(1, "moved"), (2, "bb"), (3, "ccc"), (5, "eee")]
+    assert by_length.read({1, 2}).inputFiles() == untouched
+    plan = by_length.read()._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan and "Union" not in plan
+    assert [Path(path).name for path in by_length.unused_folders()] == ["_part=1", "_part=3"]
+
+
+def test_the_centroid_view_follows_every_write_of_its_own_county_table(spark, tmp_path):
+    session = spark.newSession()
+    outlines = [county(f"0100{no}", [box(0, 0, 2, 2)]) for no in range(3)]
+    Warehouse(session, tmp_path / "one").counties.replace(table(session, "counties", outlines))
+    Warehouse(session, tmp_path / "one").define_centroid_view()
+
+    Warehouse(session, tmp_path / "one").counties.replace(table(session, "counties", outlines[:1]))
+    Warehouse(session, tmp_path / "other").counties.replace(table(session, "counties", outlines))
+
+    assert rows(session.table(CENTROID_VIEW), "county_fips") == [("01000",)]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     stored, count = materialize_counted(spark.range(10), "id < 3")

@@ -40,8 +40,19 @@ def instant(moment: datetime) -> Column:
 
 def period_no(timestamp: str, length: timedelta, origin: datetime = EPOCH) -> Column:
     """Which period of `length` holds the timestamp. Period 0 starts at `origin`."""
+    return F.expr(period_no_sql(timestamp, length, origin))
+
+
+def period_no_sql(timestamp: str, length: timedelta, origin: datetime = EPOCH) -> str:
     offset = f"(unix_micros({timestamp}) - {epoch_micros(origin)})"
-    return F.expr(f"({offset} - pmod({offset}, {micros(length)})) div {micros(length)}")
+    return f"({offset} - pmod({offset}, {micros(length)})) div {micros(length)}"
+
+
+def weeks_between(since: datetime | None, until: datetime | None = None) -> range:
+    """The numbers of the weeks from one instant to another. Without one, that end is open."""
+    first = (in_utc(since) - EPOCH) // WEEK if since else -(2**32)
+    last = (in_utc(until) - EPOCH) // WEEK if until else 2**32
+    return range(first, last + 1)
 
 
 def utc_date(timestamp: str) -> Column:

@@ -9,7 +9,6 @@ from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.operators.events import PAYLOAD, no_arrival, payload_differs_sql, update_reports
 from tremorgrid.operators.sequences import Sequences
 from tremorgrid.reports.trends import daily_scores
-from tremorgrid.session import core_count
 from tremorgrid.sources.warehouse import Warehouse
 
 
@@ -53,8 +52,9 @@ def store_daily_scores(
 
     Dates outside the range keep what they had.
     """
-    table = warehouse.table("gold", "daily_scores", key=["score_date"], partition_by=["score_date"])
+    table = warehouse.table(
+        "gold", "daily_scores", key=["score_date"], partition="unix_date(score_date)"
+    )
     scores = daily_scores(warehouse.quakes.read(), warehouse.counties.read(), first, last, rule)
-    tasks = min((last - first).days + 1, core_count(warehouse.spark))
-    table.upsert(scores.repartition(tasks, "score_date"))
+    table.upsert(scores)
     return table.read()

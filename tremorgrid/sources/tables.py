@@ -1,35 +1,33 @@
 """Parquet tables whose writes are all or nothing.
 
-A write puts new files in a folder of their own, checks them, and only then publishes a small
-manifest naming the folders that make up the table. Readers follow the latest manifest, so they
-see the previous version until that moment, and a failed or refused write changes nothing.
-Published files are never altered or removed. A table takes one writer at a time.
+A write puts new files in a folder of their own, and only then publishes a small manifest naming
+the folders that make up the table. Readers follow the latest manifest, so they see the previous
+version until that moment, and a failed or refused write changes nothing. A read is always a plain
+scan of those folders. Published files are never altered or removed. A table takes one writer at
+a time.
 """
 
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorgrid.operators.quality import Checks, enforce, require_columns
+from tremorgrid.scratch import materialize, scratch_scope
 from tremorgrid.session import prepare
 from tremorgrid.storage import Storage, quick_listing, write_parquet
 
-# How many folders of changes a reader may have to combine before the next write merges them.
-MAX_CHANGE_FOLDERS = 8
-
 
 @dataclass(frozen=True)
 class Manifest:
     version: int
     schema: dict
-    key: list[str]
     defaults: dict[str, str]
     folders: list[str]
     last_batch: int | None = None
@@ -37,14 +35,20 @@ class Manifest:
     def includes(self, batch_id: int | None) -> bool:
         return None not in (batch_id, self.last_batch) and batch_id <= self.last_batch
 
+    def folders_with(self, partitions: Container[int]) -> list[str]:
+        """The folders of these partitions, and those that are not partitioned."""
+        numbers = {folder: folder.partition("/_part=")[2] for folder in self.folders}
+        return [folder for folder, no in numbers.items() if not no or int(no) in partitions]
+
 
 @dataclass(frozen=True)
 class Table:
     """A table at `path`.
 
     `key` names the columns by which `upsert` replaces rows; several rows may share a key.
-    `checks` must hold for the rows of every write. `defaults` gives SQL for columns that older
-    or adopted files lack.
+    `checks` must hold for the rows of every write. `defaults` gives SQL for columns that adopted
+    files lack. `partition` is SQL for the whole number that names a row's partition, and within
+    each file rows follow the SQL of `order`. `on_publish` is called after every new version.
     """
 
     spark: SparkSession
@@ -52,23 +56,28 @@ class Table:
     key: Sequence[str] = ()
     checks: Checks | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
+    partition: str | None = None
+    order: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
+    on_publish: Callable[[], None] | None = None
 
     def exists(self) -> bool:
         return self._latest() is not None
 
-    def read(self) -> DataFrame:
-        """The current version. Later writes do not change the returned DataFrame."""
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """The current version. Later writes do not change the returned DataFrame.
+
+        With `partitions`, the files that hold only other partitions are not even listed.
+        """
         manifest = self._latest()
         if manifest is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        as_written = dataclasses.replace(self, key=manifest.key, defaults=manifest.defaults)
-        return as_written._combine(manifest.folders, StructType.fromJson(manifest.schema))
+        folders = manifest.folders if partitions is None else manifest.folders_with(partitions)
+        return self._scan(folders, StructType.fromJson(manifest.schema), manifest.defaults)
 
     def create_if_absent(self, schema: StructType | str) -> None:
         if not self.exists():
-            self._publish(None, self._empty(schema).schema, [])
+            self._publish(None, self._scan([], schema, {}).schema, [])
 
     def adopt(self, location: str, schema: StructType | str) -> None:
         """Let existing Parquet files be the table's content, without copying or changing them.
@@ -76,20 +85,24 @@ class Table:
         Columns of `schema` that the files lack read as their default, or else as null.
         """
         folder = Storage(self.spark, location).qualified(location)
-        self._publish(self._latest(), self._read_folder(folder, schema).schema, [folder])
+        self._publish(self._latest(), self._scan([folder], schema, {}).schema, [folder])
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        current = self._latest()
-        self._publish(current, rows.schema, [self._write_checked(rows)])
+        current, folders = self._latest(), self._write(rows)
+        if self.checks:
+            enforce(self._scan(folders, rows.schema, self.defaults), self.checks, self.path)
+        self._publish(current, rows.schema, folders)
 
+    @scratch_scope()
     def upsert(
         self, rows: DataFrame, remove: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Replace all stored rows of each key in `rows`, or just add them if there is no key.
 
-        Only the new rows are written. The keys in `remove` lose their stored rows even if `rows`
-        brings none. A stream passes its `batch_id`, which makes a replayed batch a no-op.
+        The partitions that gain or lose a row are written anew, and so are adopted files. The
+        keys in `remove` lose their stored rows even if `rows` brings none. A stream passes its
+        `batch_id`, which makes a replayed batch a no-op.
         """
         current = self._latest()
         if current and current.includes(batch_id):
@@ -97,18 +110,34 @@ class Table:
         stored = StructType.fromJson(current.schema) if current else StructType()
         require_columns(rows, StructType([f for f in stored if f.name in rows.columns]))
         schema = StructType([*stored, *(f for f in rows.schema if f.name not in stored.names)])
-        if remove is not None:
-            removals = remove.selectExpr(*self.key, "true AS _removed")
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        folders = self._compacted(current.folders, schema) if current else []
-        self._publish(current, schema, [*folders, self._write_checked(rows)], batch_id)
+        kept = current.folders if current else []
+        if self.checks or self.key and kept:
+            rows = materialize(rows)
+        if self.checks:
+            enforce(rows, self.checks, self.path)
+        if self.key and kept:
+            keys = rows.select(*self.key)
+            keys = keys if remove is None else keys.union(remove.select(*self.key))
+            touched = self._touched_folders(current, rows, keys)
+            others = self._scan(touched, schema, current.defaults).join(keys, [*self.key], "anti")
+            rows = others.unionByName(rows, allowMissingColumns=True)
+            kept = sorted(set(kept) - set(touched))
+        self._publish(current, schema, [*kept, *self._write(rows)], batch_id)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and of writes that failed or are still under way."""
         manifest = self._latest()
-        in_use = tuple(f"/{folder}" for folder in manifest.folders) if manifest else ()
-        folders = self._storage.matches(f"{self.path}/data/*")
-        return [folder for folder in folders if not folder.endswith(in_use)]
+        in_use = {
+            self._storage.qualified(self._locate(folder))
+            for folder in (manifest.folders if manifest else ())
+        }
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        return [
+            folder
+            for written in self._storage.matches(f"{self.path}/data/*")
+            for folder in (self._partitions_of(written) if written in partly_in_use else [written])
+            if folder not in in_use
+        ]
 
     @cached_property
     def _storage(self) -> Storage:
@@ -129,70 +158,51 @@ class Table:
         if batch_id is None and previous:
             batch_id = previous.last_batch
         version = previous.version + 1 if previous else 1
-        manifest = Manifest(
-            version, schema.jsonValue(), list(self.key), dict(self.defaults), folders, batch_id
-        )
+        manifest = Manifest(version, schema.jsonValue(), dict(self.defaults), folders, batch_id)
         self._storage.publish_text(
             f"{self.path}/manifests/{version:010d}.json", json.dumps(dataclasses.asdict(manifest))
         )
-
-    def _write(self, rows: DataFrame) -> str:
+        if self.on_publish:
+            self.on_publish()
+
+    def _touched_folders(self, current: Manifest, rows: DataFrame, keys: DataFrame) -> list[str]:
+        """Where the new rows belong, and where the rows that they replace lie now."""
+        if current.folders_with(()) == current.folders:
+            return current.folders
+        replaced = self.read().join(keys, [*self.key], "semi")
+        numbers = replaced.selectExpr(self._part_sql).union(rows.selectExpr(self._part_sql))
+        return current.folders_with({number for (number,) in numbers.distinct().collect()})
+
+    @property
+    def _part_sql(self) -> str:
+        return f"coalesce(bigint({self.partition}), 0) AS _part"
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Rebalancing gives a large partition to several tasks, without sampling the rows."""
         folder = f"data/{uuid.uuid4().hex}"
-        write_parquet(rows, self._locate(folder), "error", self.partition_by, self.write_options)
-        return folder
-
-    def _write_checked(self, rows: DataFrame) -> str:
-        folder = self._write(rows)
-        if self.checks:
-            written = self._combine([folder], rows.drop("_removed").schema)
-            enforce(written, self.checks, self.path)
-        return folder
-
-    def _compacted(self, folders: list[str], schema: StructType) -> list[str]:
-        """Merge piled-up changes, rewriting the first folder only once they rival its size."""
-        if len(folders) <= MAX_CHANGE_FOLDERS:
-            return folders
-        first, *changes = (self._storage.size(self._locate(folder)) for folder in folders)
-        if 4 * sum(changes) < first:
-            return [folders[0], self._write(self._newest_changes(folders[1:], schema))]
-        return [self._write(self._combine(folders, schema))]
-
-    def _combine(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The first folder, which is usually by far the largest, with the others applied."""
+        location = self._locate(folder)
+        if not self.partition:
+            write_parquet(rows, location, options=self.write_options)
+            return [folder]
+        spread = rows.selectExpr("*", self._part_sql).hint("rebalance", "_part")
+        ordered = spread.sortWithinPartitions("_part", *map(F.expr, self.order))
+        write_parquet(ordered, location, "error", ["_part"], self.write_options)
+        return [f"{folder}/{path.rpartition('/')[2]}" for path in self._partitions_of(location)]
+
+    def _partitions_of(self, location: str) -> list[str]:
+        return self._storage.matches(f"{location}/_part=*")
+
+    def _scan(
+        self, folders: Sequence[str], schema: StructType | str, defaults: Mapping[str, str]
+    ) -> DataFrame:
         if not folders:
-            return self._empty(schema)
-        rows = self._newest_changes(folders[:1], schema)
-        if len(folders) > 1:
-            changes = self._newest_changes(folders[1:], schema)
-            if self.key:
-                rows = rows.join(changes.select(*self.key), list(self.key), "anti")
-            rows = rows.unionByName(changes)
-        for name, value in self.defaults.items():
-            if name in schema.names:
-                rows = rows.withColumn(name, F.expr(f"coalesce({name}, {value})"))
-                rows = rows.withMetadata(name, schema[name].metadata)
-        return rows.where("_removed IS NULL").selectExpr(*schema.names)
-
-    def _newest_changes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """For each key, its rows and removal marks from the last folder that has any."""
-        marked = StructType([*schema]).add("_removed", "boolean")
-        parts = [self._read_folder(folder, marked) for folder in folders]
-        if len(parts) == 1 or not self.key:
-            return reduce(DataFrame.unionByName, parts)
-        numbered = (part.withColumn("_folder", F.lit(no)) for no, part in enumerate(parts))
-        rows = reduce(DataFrame.unionByName, numbered)
-        newest = rows.groupBy(*self.key).agg(F.max("_folder").alias("_folder"))
-        return rows.join(newest, [*self.key, "_folder"], "semi").drop("_folder")
-
-    def _read_folder(self, folder: str, schema: StructType | str) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if not self.partition_by:
-            return reader.parquet(self._locate(folder))
+            return self.spark.createDataFrame([], schema).limit(0)
         with quick_listing(self.spark):
-            return reader.parquet(self._locate(folder))
+            rows = self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+        for name in defaults.keys() & set(rows.columns):
+            filled = F.expr(f"coalesce({name}, {defaults[name]})")
+            rows = rows.withColumn(name, filled).withMetadata(name, schema[name].metadata)
+        return rows
 
     def _locate(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
-
-    def _empty(self, schema: StructType | str) -> DataFrame:
-        return self.spark.createDataFrame([], schema).limit(0)

@@ -1,11 +1,14 @@
 """The warehouse: four layers of tables under one folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorgrid.functions.crs import LON_LAT_METADATA
 from tremorgrid.functions.outlines import POINT_FROM_LON_LAT, POINT_TYPE
+from tremorgrid.functions.times import WEEK, instant, period_no_sql, weeks_between
 from tremorgrid.operators.centroids import county_centroids
 from tremorgrid.operators.events import ARRIVAL_COLUMNS
 from tremorgrid.operators.quality import Checks
@@ -21,6 +24,12 @@ LAYERS = ("ref", "bronze", "silver", "gold")
 LOADED_TABLES = ("quakes", "counties", "ingest_marks")
 AUDIT_COLUMNS = ("ingested_at", "updated_at")
 CENTROID_VIEW = "ref_county_centroids"
+EVENT_WEEK = period_no_sql("time_utc", WEEK)
+
+# The session setting that remembers which warehouse the centroid view shows.
+_VIEWED_ROOT = "spark.tremorgrid.centroidView.root"
+# Parquet keeps minimum and maximum values per page, so small pages of sorted rows skip precisely.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 class Warehouse:
@@ -28,7 +37,10 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.counties = self.table(
-            "ref", "counties", checks=Checks(("county_fips", "state_fips"), "county_fips")
+            "ref",
+            "counties",
+            checks=Checks(("county_fips", "state_fips"), "county_fips"),
+            on_publish=self._refresh_centroid_view,
         )
         self.ingest_marks = self.table(
             "ref", "ingest_marks", checks=Checks(("source_name", "updated_at"), "source_name")
@@ -41,14 +53,17 @@ class Warehouse:
                 ("quake_id", "time_utc", "lon", "lat", "geom", *AUDIT_COLUMNS), "quake_id"
             ),
             defaults={"geom": POINT_FROM_LON_LAT},
+            partition=EVENT_WEEK,
+            order=["floor(lat)", "lon"],
+            write_options=_SMALL_PAGES,
         )
         self.quakes_by_county = self.table(
             "silver",
             "quakes_by_county",
             key=["quake_id"],
-            partition_by=["event_week"],
-            # Parquet keeps minimum and maximum values per page, so small pages skip precisely.
-            write_options={"parquet.page.row.count.limit": "500"},
+            partition=EVENT_WEEK,
+            order=["state_fips", "county_fips", "floor(lat * 16)", "lon"],
+            write_options=_SMALL_PAGES,
         )
         self.county_counts = self.table("gold", "county_counts")
         self.county_scores = self.table("gold", "county_scores")
@@ -84,8 +99,9 @@ class Warehouse:
         return county_centroids(self.counties.read())
 
     def define_centroid_view(self) -> None:
-        """Let SQL in this session see the centroids of the current county table."""
+        """Let SQL in this session see the centroids, now and after each write of the counties."""
         self.county_centroids().createOrReplaceTempView(CENTROID_VIEW)
+        self.spark.conf.set(_VIEWED_ROOT, self.root)
 
     def stored_tables(self) -> dict[str, Table]:
         """Every table that has been written, for reading, by the name `<layer>_<name>`."""
@@ -100,6 +116,25 @@ class Warehouse:
         if self.counties.exists():
             self.define_centroid_view()
 
+    def _refresh_centroid_view(self) -> None:
+        if self.spark.conf.get(_VIEWED_ROOT, None) == self.root:
+            self.define_centroid_view()
+
+
+def read_period(
+    events: Table, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
+    """The rows of a table partitioned by `EVENT_WEEK`, opening only the weeks of the time range.
+
+    Filters on the columns of the table's order need no help: they skip by Parquet statistics.
+    """
+    rows = events.read(weeks_between(since, before))
+    if since:
+        rows = rows.where(F.col("time_utc") >= instant(since))
+    if before:
+        rows = rows.where(F.col("time_utc") < instant(before))
+    return rows
+
 
 def declared_schema(name: str) -> StructType:
     """The current schema of one of the `LOADED_TABLES`."""
