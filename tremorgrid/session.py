@@ -18,11 +18,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Stream state is never expired, so it must be able to outgrow memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Stream batches and iterative jobs repeat more stages than the default cache of 100 holds,
     # and an isolated class loader for each stream would make them miss it.
     "spark.sql.codegen.cache.maxEntries": "2000",

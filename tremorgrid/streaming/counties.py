@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
-from tremorgrid.functions.times import DAY, micros, period_no
+from tremorgrid.functions.times import DAY, WEEK, micros, period_no, period_no_sql
 from tremorgrid.operators.counting import county_index, with_counts, with_scores
 from tremorgrid.operators.events import (
     first_reports,
@@ -17,18 +17,22 @@ from tremorgrid.operators.events import (
     not_yet_applied,
     update_reports,
 )
-from tremorgrid.scratch import materialize
+from tremorgrid.scratch import materialize, materialize_observed
 from tremorgrid.sources.tables import Table
-from tremorgrid.sources.warehouse import Warehouse
+from tremorgrid.sources.warehouse import EVENT_WEEK, Warehouse, read_period
 from tremorgrid.streaming.runner import Stream
 
+_WINDOW_SCHEMA = (
+    "county_fips string, window_start timestamp, window_end timestamp, quake_count bigint, "
+    "max_mag double"
+)
 _BURST_SCHEMA = (
     "county_fips string, first_at timestamp, last_at timestamp, quake_count bigint, max_mag double"
 )
 
 
 def live_scores(warehouse: Warehouse) -> Table:
-    return warehouse.table("gold", "live_county_scores")
+    return warehouse.table("gold", "live_county_scores", key=["county_fips"])
 
 
 def track_scores(
@@ -37,14 +41,15 @@ def track_scores(
     """Keep `live_scores` current as events arrive, move or are downgraded.
 
     A state table, started from bronze, holds the counties in which each event counts. A batch
-    replaces the rows of its own events and nothing is assigned twice. Without `as_of`, each batch
-    scores as of its own time, so events also age out.
+    replaces the rows of its own events, and counts again only the counties that gain or lose one.
+    Without `as_of`, each batch scores as of its own time, so events also age out.
     """
     warehouse = stream.warehouse
     counties = warehouse.counties.read()
     index = county_index(counties)
-    state = warehouse.table("silver", "live_counted_quakes", key=["quake_id"])
+    state = warehouse.table("silver", "live_counted_quakes", key=["quake_id"], partition=EVENT_WEEK)
     columns = ("quake_id", "arrival", "time_utc")
+    scored_from = None
 
     def counted(events: DataFrame, run_time: datetime) -> DataFrame:
         return index.containing(events.where(rule.is_counted(run_time))).select(
@@ -52,49 +57,75 @@ def track_scores(
         )
 
     def handle(updates: DataFrame, batch_id: int) -> None:
+        nonlocal scored_from
         run_time = as_of or datetime.now(UTC)
         if not state.exists():
             stored = warehouse.quakes.read().drop("arrival").select("*", no_arrival())
             state.replace(counted(stored, run_time))
         reports = update_reports(updates)
-        remembered = mentioned_in(state.read(), reports)
+        remembered = materialize(mentioned_in(state.read(), reports))
         news = materialize(not_yet_applied(latest_reports(reports), remembered))
         # A row without a county keeps the arrival of an event that counts nowhere.
         arrivals = news.selectExpr(*columns, "string(NULL) AS county_fips")
-        state.upsert(counted(news, run_time).union(arrivals))
-        recent = state.read().where(rule.is_recent(run_time))
-        counts = with_counts(counties.select("county_fips"), recent)
-        live_scores(warehouse).replace(with_scores(counts, rule))
+        rows, cutoff = materialize(counted(news, run_time).union(arrivals)), rule.cutoff(run_time)
+        changed = counties.select("county_fips")
+        if scored_from:
+            moved = rows.union(remembered).union(read_period(state, scored_from, cutoff))
+            changed = changed.join(moved.select("county_fips").distinct(), "county_fips")
+        staying = read_period(state, since=cutoff).join(changed, "county_fips", "semi")
+        recent = staying.join(news, "quake_id", "anti").unionByName(rows)
+        # The scores go first: once the state has the batch, a replay finds no change in it.
+        live_scores(warehouse).upsert(with_scores(with_counts(changed, recent), rule))
+        state.upsert(rows)
+        scored_from = cutoff
 
     return stream.start("county_scores", stream.read("quake_updates"), handle)
 
 
 def window_counts(warehouse: Warehouse) -> Table:
-    return warehouse.table("gold", "county_window_counts", key=["county_fips", "window_start"])
+    key, week = ["county_fips", "window_start"], period_no_sql("window_start", WEEK)
+    return warehouse.table("gold", "county_window_counts", key=key, partition=week)
 
 
 def track_window_counts(stream: Stream, rule: ScoreRule = STANDARD_RULE) -> StreamingQuery:
     """Keep `window_counts` current: distinct events per county in look-backs that slide daily.
 
-    Nothing is retracted and nothing is dropped as late, so there is no watermark. A stream cannot
-    count distinct values, so the count takes the first report of each event while the maximum
-    magnitude sees them all.
+    Nothing is retracted and nothing is dropped as late. The state is a table with one row per
+    county, event and day for which it was reported, and a batch counts again only the windows
+    that its own reports fall in.
     """
-    index = county_index(stream.warehouse.counties.read())
-    reports = update_reports(stream.read("quake_updates")).where(rule.is_strong())
-    in_windows = (
-        index.containing(reports)
-        .withColumn("window", F.window("time_utc", f"{rule.lookback_days} days", "1 day"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .select("county_fips", "window_start", "window_end", "quake_id", "mag")
-    )
-    firsts = in_windows.dropDuplicates(["county_fips", "window_start", "quake_id"])
-    counts = (
-        firsts.unionByName(in_windows.drop("quake_id"), allowMissingColumns=True)
-        .groupBy("county_fips", "window_start", "window_end")
-        .agg(F.expr("count(quake_id) AS quake_count"), F.expr("max(mag) AS max_mag"))
-    )
-    return stream.start_upserts("window_counts", counts, window_counts(stream.warehouse))
+    warehouse, days = stream.warehouse, rule.lookback_days
+    index = county_index(warehouse.counties.read())
+    key = ["county_fips", "quake_id", "day"]
+    state = warehouse.table("silver", "reported_days", key=key, partition="floor(day / 7)")
+    state.create_if_absent("county_fips string, quake_id string, day bigint, mag double")
+    window_counts(warehouse).create_if_absent(_WINDOW_SCHEMA)
+    strongest = F.expr("max(mag) AS mag")
+    first_days = f"explode(sequence(day - {days - 1}, day)) AS first_day"
+
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        reports = index.containing(update_reports(updates).where(rule.is_strong()))
+        news, found = materialize_observed(
+            reports.withColumn("day", period_no("time_utc", DAY)).groupBy(key).agg(strongest),
+            days=F.collect_set("day"),
+        )
+        weeks = {near // 7 for day in found["days"] for near in range(day - days, day + days)}
+        known = state.read(weeks).join(news, key, "semi")
+        state.upsert(known.union(news).groupBy(key).agg(strongest))
+        changed = news.select("county_fips", "day").distinct().selectExpr("county_fips", first_days)
+        window_counts(warehouse).upsert(
+            state.read(weeks)
+            .selectExpr("*", first_days)
+            .join(changed.distinct(), ["county_fips", "first_day"])
+            .groupBy(
+                "county_fips",
+                F.expr(f"timestamp_micros(first_day * {micros(DAY)}) AS window_start"),
+                F.expr(f"timestamp_micros((first_day + {days}) * {micros(DAY)}) AS window_end"),
+            )
+            .agg(F.expr("count(DISTINCT quake_id) AS quake_count"), F.expr("max(mag) AS max_mag"))
+        )
+
+    return stream.start("window_counts", stream.read("quake_updates"), handle)
 
 
 def bursts(warehouse: Warehouse) -> Table:

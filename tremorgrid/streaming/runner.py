@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tremorgrid.scratch import scratch_path, scratch_scope
 from tremorgrid.session import core_count, overridden, prepare
@@ -12,6 +12,14 @@ from tremorgrid.sources.inputs import SCHEMAS
 from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import Warehouse
 
+# Stream state is never expired, so it must be able to outgrow memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -30,10 +38,11 @@ class Stream:
 
     def read(self, table: str) -> DataFrame:
         """The landing folder's Parquet files, with the declared schema of an input table."""
-        reader = prepare(self.warehouse.spark).readStream.schema(SCHEMAS[table])
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.landing)
+        return self.reader().schema(SCHEMAS[table]).parquet(self.landing)
+
+    def reader(self) -> DataStreamReader:
+        reader = prepare(self.warehouse.spark).readStream
+        return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
     def start(
         self, name: str, rows: DataFrame, handle_batch: Callable[[DataFrame, int], None]
@@ -61,7 +70,7 @@ class Stream:
         """
         spark = self.warehouse.spark
         partitions = str(self.state_partitions or core_count(spark))
-        with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions, **_STATE_ON_DISK}):
             return self.start(name, aggregates, lambda changed, _: table.upsert(changed))
 
 
