@@ -19,7 +19,7 @@ from tremorgrid.reports.scores import top_counties
 from tremorgrid.session import SettingError, build_session
 from tremorgrid.sources.database import Database
 from tremorgrid.sources.feed_client import DEFAULT_ENDPOINT, HttpFeed
-from tremorgrid.sources.inputs import read_as
+from tremorgrid.sources.inputs import read_as, read_delivery
 from tremorgrid.sources.warehouse import LOADED_TABLES, Warehouse
 from tremorgrid.streaming import counties as county_streams
 from tremorgrid.streaming import ingest as ingest_streams
@@ -43,6 +43,7 @@ _EXPECTED_ERRORS = (
 def _stream_jobs(as_of: datetime | None, rule: ScoreRule) -> dict[str, Callable]:
     return {
         "feed": ingest_streams.upsert_feed,
+        "etl": partial(ingest_streams.continuous_etl, as_of=as_of, rule=rule),
         "source-health": ingest_streams.track_source_health,
         "scores": partial(county_streams.track_scores, as_of=as_of, rule=rule),
         "window-counts": partial(county_streams.track_window_counts, rule=rule),
@@ -73,7 +74,8 @@ class Commands:
     def etl(self) -> None:
         """Load counties, ingest landed polls, rebuild silver and gold, and test them."""
         args = self.args
-        etl.run_etl(self.warehouse, args.boundaries, args.landing, self.as_of, self.rule)
+        sources = (args.boundaries, args.landing)
+        etl.run_etl(self.warehouse, *sources, self.as_of, self.rule, args.rebuild_invalid)
 
     def migrate(self) -> DataFrame:
         """Create what is missing, add new columns and rebuild the derived tables."""
@@ -174,7 +176,7 @@ class Commands:
         return ready_made_queries()[self.args.name](self.spark, self.args.data_dir)
 
     def _updates(self) -> DataFrame:
-        return read_as(self.spark, self.args.updates, "quake_updates")
+        return read_delivery(self.spark, self.args.updates, "quake_updates")
 
     def _stream(self) -> Stream:
         return Stream(self.warehouse, self.args.landing, self.args.every)
@@ -218,13 +220,13 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     every = {"help": "keep running, with a batch this often, such as '1 minute'"}
-    command(Commands.etl, "boundaries", "landing")
+    rebuild = {"action": argparse.BooleanOptionalAction, "default": True, "help": "repair outlines"}
+    command(Commands.etl, "boundaries", "landing")("--rebuild-invalid", **rebuild)
     command(Commands.migrate)
     option = command(Commands.adopt)
     option("table", choices=LOADED_TABLES)
     option("location")
-    option = command(Commands.load_counties, "boundaries")
-    option("--rebuild-invalid", action="store_true", help="make crossing outlines valid")
+    command(Commands.load_counties, "boundaries")("--rebuild-invalid", **rebuild)
     option = command(Commands.fetch, "landing")
     option("--days-back", type=int, default=30)
     option("--from-magnitude", type=float, default=0.0)

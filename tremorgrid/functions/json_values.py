@@ -1,21 +1,26 @@
 """Typed values out of JSON that cannot be trusted to have any particular shape."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 _WHOLE_NUMBER = r"^\d+\z"
+_END_MARK = uuid.uuid4().hex
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def json_object(text: str) -> Column:
     """A variant, or null unless the text is one complete JSON object.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text inside brackets that
-    must still be closed makes it read to the end.
+    Spark's parser ignores whatever follows the first value. So the text is parsed inside a list,
+    and must be followed directly by an end mark that no text can know.
     """
-    enclosed = f"""concat('[{{"text":', {text}, '}}]')"""
-    document = f"get(from_json({enclosed}, 'array<map<string,variant>>', {_STRICT}), 0).text"
+    enclosed = f"""concat('[{{"text":', {text}, '}},{{"{_END_MARK}":0}}]')"""
+    items = f"from_json({enclosed}, 'array<map<string,variant>>', {_STRICT})"
+    is_whole = f"size(get(items, 0)) = 1 AND map_contains_key(get(items, 1), '{_END_MARK}')"
+    document = f"transform(array({items}), items -> if({is_whole}, items[0].text, NULL))[0]"
     return F.expr(rf"if({text} RLIKE r'^\s*\{{', {document}, NULL)")
 
 

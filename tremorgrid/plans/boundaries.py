@@ -9,7 +9,7 @@ from tremorgrid.functions.cleaning import cleaned
 from tremorgrid.functions.crs import LON_LAT_METADATA, to_lon_lat
 from tremorgrid.operators.borders import rebuilt_outlines
 from tremorgrid.operators.crossings import crossing_counts
-from tremorgrid.scratch import materialize_counted, materialize_observed
+from tremorgrid.scratch import materialize_counted, materialize_observed, scratch_scope
 from tremorgrid.sources.boundaries import (
     ATTRIBUTE_ALIASES,
     DATASET_ENDINGS,
@@ -69,11 +69,12 @@ def counties_from_files(files: DataFrame) -> DataFrame:
     return counties.where("county_fips IS NOT NULL").drop("fault")
 
 
-def load_counties(warehouse: Warehouse, path: str, rebuild_invalid: bool = False) -> None:
+@scratch_scope()
+def load_counties(warehouse: Warehouse, path: str, rebuild_invalid: bool = True) -> None:
     """Replace the county table from a boundary file or a folder of them.
 
     Outlines whose rings still cross after cleaning are listed in `ref/invalid_county_outlines`,
-    and with `rebuild_invalid` they are also made valid. Any failure leaves the old table.
+    and made valid unless `rebuild_invalid` is off. Any failure leaves the old table.
     """
     files = read_files(warehouse.spark, path)
     if empty := Storage(warehouse.spark, path).first_empty(path, DATASET_ENDINGS):
@@ -94,6 +95,7 @@ def invalid_county_outlines(warehouse: Warehouse) -> Table:
     return warehouse.table("ref", "invalid_county_outlines")
 
 
+@scratch_scope()
 def scan_boundaries(warehouse: Warehouse, path: str) -> DataFrame:
     """Store every feature below `path` as written, and return that table.
 

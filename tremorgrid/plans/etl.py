@@ -26,10 +26,11 @@ def run_etl(
     landing: str,
     as_of: datetime,
     rule: ScoreRule = STANDARD_RULE,
+    rebuild_invalid: bool = True,
 ) -> IngestTotals:
     """From boundary files and landed polls to tested scores. The warehouse may be empty."""
     warehouse.create_missing()
-    load_counties(warehouse, boundaries)
+    load_counties(warehouse, boundaries, rebuild_invalid)
     totals = ingest_feed(warehouse, landing)
     build_layers(warehouse, as_of, rule)
     check_warehouse(warehouse).raise_on_failure()

@@ -4,6 +4,7 @@ Each takes a session and the folder, runs its job in a scratch warehouse that st
 folder's tables, and returns what the job stored or found. The folder itself is never changed.
 """
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tremorgrid.functions import outlines
 from tremorgrid.functions.scoring import STANDARD_RULE
-from tremorgrid.functions.times import WEEK
+from tremorgrid.functions.times import DAY, WEEK, instant
 from tremorgrid.operators.centroids import centroids
 from tremorgrid.operators.counting import with_recent_counts, with_scores
 from tremorgrid.operators.crossings import crossing_counts
 from tremorgrid.operators.edges import ring_rows
-from tremorgrid.operators.events import PAYLOAD
+from tremorgrid.operators.events import PAYLOAD, update_reports
 from tremorgrid.operators.simplify import simplified_vertices
 from tremorgrid.plans import boundaries, etl, history, ingest, layers, publish, raw_columns, zones
 from tremorgrid.plans.data_tests import check_warehouse
@@ -31,10 +32,11 @@ from tremorgrid.sources.inputs import (
     NEXT_RUN_TIME,
     SNAPSHOT_TIME,
     input_path,
+    read_delivery,
     read_input,
     read_inputs,
 )
-from tremorgrid.sources.warehouse import AUDIT_COLUMNS, Warehouse
+from tremorgrid.sources.warehouse import AUDIT_COLUMNS, Warehouse, read_period
 
 
 def run_full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +64,14 @@ def quarantine_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_from_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an incremental run takes from each source, and where it moves the source's mark."""
     warehouse = Warehouse.from_inputs(spark, data_dir, "quakes", "ingest_marks")
-    updates = read_input(spark, data_dir, "quake_updates")
+    updates = _delivered_updates(spark, data_dir)
     return ingest.ingest_since_marks(warehouse, updates, NEXT_RUN_TIME)
 
 
 def commit_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after applying every well-formed batch of updates, with what became of each event."""
     warehouse = Warehouse.from_inputs(spark, data_dir, "quakes")
-    committed = ingest.commit_batches(warehouse, read_input(spark, data_dir, "quake_updates"))
+    committed = ingest.commit_batches(warehouse, _delivered_updates(spark, data_dir))
     return committed.selectExpr("quake_id", *PAYLOAD, *AUDIT_COLUMNS, "outcome")
 
 
@@ -130,9 +132,29 @@ def clustered_quake_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, answers)
 
 
+def maintain_searchable_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups by time and by map box in bronze, after the updates came in three runs."""
+    warehouse = Warehouse.from_inputs(spark, data_dir, "quakes")
+    updates, bronze = _delivered_updates(spark, data_dir), warehouse.quakes
+    second, third = (F.col("received_at") >= instant(SNAPSHOT_TIME + n * DAY) for n in (3, 6))
+    for run in (~second, second & ~third, third):
+        ingest.upsert_events(warehouse, update_reports(updates.where(run)))
+    november, december = (datetime(2023, month, 1, tzinfo=UTC) for month in (11, 12))
+    lookups = {
+        "fortnight": read_period(bronze, since=STANDARD_RULE.cutoff(NEXT_RUN_TIME)),
+        "month": read_period(bronze, since=november, before=december),
+        "box": bronze.read().where("lon BETWEEN -126 AND -121 AND lat BETWEEN 36 AND 42"),
+    }
+    answers = (
+        rows.selectExpr(f"'{name}' AS lookup_name", "quake_id", "time_utc", "mag", "lon", "lat")
+        for name, rows in lookups.items()
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def refresh_silver_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows that the updates insert, change or delete."""
-    updates = read_input(spark, data_dir, "quake_updates")
+    updates = _delivered_updates(spark, data_dir)
     return layers.refresh_silver(_with_silver(spark, data_dir), updates).selectExpr(
         "quake_id", "county_fips", "change_type", "time_utc", "mag", "lon", "lat"
     )
@@ -205,15 +227,20 @@ def scan_boundary_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the archived shapefiles, with its size and areas as written."""
     files = read_input(spark, data_dir, "boundary_files").where(~has_ending("geojson"))
     features = boundaries.scan_boundaries(Warehouse.scratch(spark), unpack_archive(files))
+    # A hole that lies in no shell is stored as a polygon, but its winding shows what it is.
+    is_clockwise = f"{outlines.ring_area_sql('rings[0]')} < 0"
     return (
         with_county_attributes(features)
-        .withColumn("areas", outlines.polygon_areas("coalesce(geom, array())"))
+        .selectExpr("*", f"filter(coalesce(geom, array()), rings -> {is_clockwise}) AS shells")
+        .withColumn("areas", outlines.polygon_areas("shells"))
         .select(
             archived_path(),
             "feature_no",
             "crs_name",
             F.col("county_name").alias("feature_name"),
-            *_sizes(),
+            F.expr("size(shells) AS polygon_count"),
+            F.expr("coalesce(array_size(flatten(geom)), 0) - size(shells) AS hole_count"),
+            outlines.vertex_count().alias("vertex_count"),
             F.expr("aggregate(areas, 0d, (total, area) -> total + area) AS total_area"),
             F.expr("coalesce(array_max(areas), 0d) AS largest_area"),
         )
@@ -306,6 +333,10 @@ def _with_gold(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _delivered_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_delivery(spark, input_path(data_dir, "quake_updates"), "quake_updates")
+
+
 def _sizes() -> list[Column]:
     return [
         outlines.polygon_count().alias("polygon_count"),

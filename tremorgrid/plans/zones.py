@@ -1,5 +1,6 @@
 """Jobs on rating zones: a large table of uncleaned outlines in mixed coordinate systems."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,15 @@ from tremorgrid.functions.outlines import vertex_count
 from tremorgrid.functions.scoring import STANDARD_RULE, ScoreRule
 from tremorgrid.operators.borders import border_edges, rebuilt_outlines, valid_border
 from tremorgrid.operators.containment import OutlineIndex
+from tremorgrid.operators.crossings import crossing_counts
 from tremorgrid.operators.overlay import enclosed_areas, shared_areas
-from tremorgrid.scratch import materialize
+from tremorgrid.scratch import materialize, scratch_scope
 from tremorgrid.session import use_all_cores
 from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A share this small cannot be told from rounding noise.
 _NEGLIGIBLE_SHARE = 1e-6
 
@@ -56,14 +60,27 @@ def repair_rings(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     return table.read()
 
 
+@scratch_scope()
 def rebuild(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
-    """Store and return the zones as valid polygons, in their own coordinates."""
+    """Store and return the zones as valid polygons, in their own coordinates.
+
+    Rounding a crossing point can make edges cross anew. Zones to which that happened are listed
+    in `ref/still_crossing_zones`.
+    """
     repaired = materialize(distinct_zones(zones).withColumn("geom", cleaned()))
     table = warehouse.table("ref", "valid_zones")
     table.replace(rebuilt_outlines(repaired, "zone_id"))
+    report = still_crossing_zones(warehouse)
+    report.replace(crossing_counts(table.read(), "zone_id"))
+    if not report.read().isEmpty():
+        logger.warning("Some rebuilt zones still have crossing rings; see %s", report.path)
     return table.read()
 
 
+def still_crossing_zones(warehouse: Warehouse) -> Table:
+    return warehouse.table("ref", "still_crossing_zones")
+
+
 def zone_scores(
     quakes: DataFrame, zones: DataFrame, as_of: datetime, rule: ScoreRule = STANDARD_RULE
 ) -> DataFrame:

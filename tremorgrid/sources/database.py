@@ -21,6 +21,7 @@ _SQL_TYPES = {
     "text": "TEXT",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
+    "timestamp": "TIMESTAMP",
 }
 _DERBY_TYPES = {**_SQL_TYPES, "text": "CLOB"}
 _LOAD_ATTEMPTS = 3

@@ -1,13 +1,17 @@
 """The input tables of a data folder, each stored as `<name>.parquet`."""
 
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tremorgrid.functions.outlines import OUTLINE_TYPE
 from tremorgrid.functions.scoring import STANDARD_RULE
 from tremorgrid.functions.times import WEEK
+from tremorgrid.operators.quality import require_columns
 from tremorgrid.session import prepare
+from tremorgrid.storage import Storage
 
 # A data folder is a snapshot: events since HISTORY_START as they were stored at SNAPSHOT_TIME,
 # and the polls and updates that arrived until NEXT_RUN_TIME. Only the ready-made queries use
@@ -62,3 +66,15 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of input table `name`."""
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like `read_as`, but raise `ConstraintError` unless every file has the declared columns.
+
+    Spark reads a missing column as nulls, which an upsert would store over good values.
+    """
+    rows, storage = read_as(spark, path, name), Storage(spark, path)
+    examples = {storage.parquet_layout(file): file for file in map(unquote, rows.inputFiles())}
+    for file in examples.values():
+        require_columns(spark.read.parquet(file), StructType.fromDDL(SCHEMAS[name]))
+    return rows

@@ -43,6 +43,7 @@ class Storage:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -56,10 +57,6 @@ class Storage:
         """The absolute form of `path`, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -116,5 +113,11 @@ class Storage:
             stream.close()
         self.rename(draft, path)
 
+    def parquet_layout(self, path: str) -> str:
+        """The schema in a Parquet file's footer, as text."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._fs.getConf(), self._path(path))
+        return footer.getFileMetaData().getSchema().toString()
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []
