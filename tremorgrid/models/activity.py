@@ -19,7 +19,6 @@ logger = logging.getLogger(__name__)
 
 # Below every real magnitude. Small events do not score, but they show where the ground is active.
 _ANY_MAGNITUDE = -10.0
-_TRAINING_PERIODS = 4
 
 
 def forecast_features(activity: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -45,13 +44,13 @@ def forecast_activity(
 ) -> DataFrame:
     """The chance that each county has a counted event in the last of the periods, and if it had.
 
-    The model is trained on the periods before that one. Its weights go to `gold/activity_model`,
+    The model is trained on all periods before that one. Its weights go to `gold/activity_model`,
     and its error beside that of the best constant forecast to `gold/activity_model_quality`.
     """
     if periods < 3:
         raise ValueError("A forecast needs three periods: history, training and target")
     held_out = periods - 1
-    targets = f"sequence({max(held_out - _TRAINING_PERIODS, 1)}, {held_out})"
+    targets = f"sequence(1, {held_out})"
     quakes, counties = warehouse.quakes.read(), warehouse.counties.read()
     activity = period_activity(quakes, counties, start, periods, rule, tremors=_ANY_MAGNITUDE)
     cases, features = forecast_features(activity.selectExpr("*", f"explode({targets}) AS target"))

@@ -30,6 +30,8 @@ logger = logging.getLogger(__name__)
 
 # An event one magnitude larger triggers 10^0.8 times as many, a usual value for ETAS.
 PRODUCTIVITY_EXPONENT = 0.8
+# No earthquake has been this strong. A larger magnitude is an error, and triggers as this one.
+MAX_MAGNITUDE = 10
 # Bands of days after an event, as (first, last).
 LAG_BANDS = ((1, 1), (2, 3), (4, 7), (8, 14))
 
@@ -37,7 +39,6 @@ _BACKGROUND = ("everywhere", "usual_rate")
 _OWN = tuple(f"own_{first}_{last}" for first, last in LAG_BANDS)
 _NEARBY = tuple(f"nearby_{first}_{last}" for first, last in LAG_BANDS)
 _TERMS = (*_BACKGROUND, *_OWN, *_NEARBY)
-_MAX_STEPS = 25
 _MIN_GAIN_PER_EVENT = 1e-3
 
 
@@ -91,7 +92,8 @@ def _county_days(warehouse: Warehouse, start: datetime, days: int, rule: ScoreRu
     events = warehouse.quakes.read().where(
         rule.is_strong() & is_during("time_utc", start, start + days * DAY)
     )
-    productivity = f"pow(10, {PRODUCTIVITY_EXPONENT}d * (least(mag, 10) - {rule.min_magnitude}d))"
+    excess = f"least(mag, {MAX_MAGNITUDE}) - {rule.min_magnitude}d"
+    productivity = f"pow(10, {PRODUCTIVITY_EXPONENT}d * ({excess}))"
     own = materialize(
         in_counties(events, counties)
         .groupBy("county_fips", period_no("time_utc", DAY, start).cast("int").alias("day"))
@@ -129,7 +131,8 @@ def _county_days(warehouse: Warehouse, start: datetime, days: int, rule: ScoreRu
 def _fit(active_days: DataFrame, totals: Mapping[str, float]) -> tuple[dict[str, float], float]:
     """The weights, and the mean productivity of a triggered event.
 
-    Each step credits the events to the terms that explain them. Quiet days need no visit.
+    Each step credits the events to the terms that explain them. Quiet days need no visit. The
+    likelihood rises with every step and is bounded, so the steps go on until it settles.
     """
 
     def per_exposure(credits: Mapping[str, float]) -> dict[str, float]:
@@ -137,7 +140,7 @@ def _fit(active_days: DataFrame, totals: Mapping[str, float]) -> tuple[dict[str,
 
     weights = per_exposure(dict.fromkeys(_TERMS, totals["quakes"] / len(_TERMS)))
     likelihood, productivity = -np.inf, 0.0
-    for _ in range(_MAX_STEPS if totals["quakes"] else 0):
+    while totals["quakes"]:
         step = (
             active_days.selectExpr(
                 "*", f"{_rate(weights, _TERMS)} AS rate", f"{_rate(weights, _OWN)} / rate AS own"
@@ -151,7 +154,7 @@ def _fit(active_days: DataFrame, totals: Mapping[str, float]) -> tuple[dict[str,
         )
         weights = per_exposure({name: weights[name] * step[name] for name in _TERMS})
         productivity = step.productivity or 0.0
-        if step.likelihood - likelihood < _MIN_GAIN_PER_EVENT * totals["quakes"]:
+        if not step.likelihood - likelihood >= _MIN_GAIN_PER_EVENT * totals["quakes"]:
             break
         likelihood = step.likelihood
     return weights, productivity

@@ -18,8 +18,6 @@ from tremorgrid.sources.warehouse import Warehouse
 
 Centre = tuple[float, float]
 
-# Cube sizes for summarising the events. The first to give enough cubes per region is used.
-_SUMMARY_KM = (50.0, 1.0, 0.01)
 _CUBES_PER_REGION = 5
 _STARTS = 4
 _SAME_POINT_KM = 1e-9
@@ -29,13 +27,20 @@ def source_regions(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "source_regions")
 
 
-def learn_regions(warehouse: Warehouse, quakes: DataFrame, count: int = 20) -> DataFrame:
+def learn_regions(
+    warehouse: Warehouse,
+    quakes: DataFrame,
+    count: int = 20,
+    summary_km: tuple[float, ...] = (50.0, 1.0, 0.01),
+) -> DataFrame:
     """Store `count` centres in `source_regions`, and return the events with their nearest one.
 
     Every centre has an event, so there are fewer only if there are fewer distinct epicentres.
+    All events enter the fit, summed up in cubes. Their size is the first of `summary_km` that
+    gives five cubes per region; pass a single size to fix the resolution.
     """
     events = quakes.where(is_on_globe())
-    centres = _with_none_empty(events, _k_means(events, count), count)
+    centres = _with_none_empty(events, _k_means(events, count, summary_km), count)
     rows = pa.table(
         {
             "cluster_no": pa.array(range(len(centres)), pa.int32()),
@@ -59,9 +64,9 @@ def assign_regions(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     )
 
 
-def _k_means(events: DataFrame, count: int) -> list[Centre]:
+def _k_means(events: DataFrame, count: int, summary_km: tuple[float, ...]) -> list[Centre]:
     """Iterates over weighted cubes, so the events are read once and not once per iteration."""
-    for size in _SUMMARY_KM:
+    for size in summary_km:
         cubes, found = materialize_counted(
             events.select(*position())
             .groupBy(*(F.expr(f"floor({axis} / {size}d)") for axis in "xyz"))

@@ -1,6 +1,6 @@
 """How far the scores can be trusted: what inflates a count, and what it misses."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,19 +90,17 @@ def completeness(
     )
 
 
-def revision_delays(
-    versions: DataFrame, horizon: timedelta = 90 * DAY, rule: ScoreRule = STANDARD_RULE
-) -> DataFrame:
+def revision_delays(versions: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFrame:
     """How many of the `event_versions` replaced another, by the event's age in days at the time.
 
     `share_so_far` is the share of revisions that an ingest overlap of one day more would catch.
-    Ages are held between 0 and `horizon`.
+    An event dated in the future has age 0, since any overlap catches it.
     """
     age = f"(unix_micros(valid_from) - unix_micros(time_utc)) div {micros(DAY)}"
     replaced = versions.selectExpr("quake_id", "version_no + 1 AS version_no", "mag AS old_mag")
     by_age = (
         versions.join(replaced, ["quake_id", "version_no"])
-        .groupBy(F.expr(f"int(least(greatest({age}, 0), {horizon.days})) AS age_days"))
+        .groupBy(F.expr(f"int(greatest({age}, 0)) AS age_days"))
         .agg(
             F.expr("count(*) AS revisions"),
             F.count_if(rule.crosses_threshold("old_mag", "mag")).alias("threshold_crossings"),

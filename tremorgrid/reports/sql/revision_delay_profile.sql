@@ -1,6 +1,5 @@
 WITH revisions AS (
-  SELECT least(greatest(floor((epoch(valid_from) - epoch(time_utc)) / 86400), 0), 90)::INT
-           AS age_days,
+  SELECT greatest(floor((epoch(valid_from) - epoch(time_utc)) / 86400), 0)::INT AS age_days,
          coalesce(mag >= 2.5, false) AS is_strong,
          lag(is_strong) OVER (PARTITION BY quake_id ORDER BY version_no) AS was_strong
   FROM $distinct_versions
