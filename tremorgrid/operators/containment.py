@@ -1,6 +1,6 @@
 """The point-in-polygon join.
 
-Points find the outlines whose bounding box holds them in an equi-join on map tiles, and are then
+Points find the outlines that have a polygon near them in an equi-join on map tiles, and are then
 tested against each such outline's raster. Both lookups are broadcast while they are measured to
 be small, so that the points are not shuffled at all. Beyond that they are ordinary shuffled
 joins, whose hot tiles and outlines Spark's adaptive execution splits over several tasks.
@@ -12,22 +12,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorgrid.functions.outlines import bounds
 from tremorgrid.functions.planning import computed_once
 from tremorgrid.functions.raster import cell_parts, parts_contain, rasterized
 from tremorgrid.session import core_count
 
-# Each limit keeps a broadcast near 200 MB. An outline has at most nine tiles and usually two,
-# and its raster takes about 200 bytes per vertex.
+# Each limit keeps a broadcast near 200 MB. A polygon has at most nine tiles and usually two,
+# and a raster takes about 200 bytes per vertex.
 MAX_BROADCAST_OUTLINES = 500_000
 MAX_BROADCAST_VERTICES = 1_200_000
 
 _VERTICES_PER_TASK = 25_000
 
-# Tiles are at least half as wide as their outline. A point is looked up once for each size in
-# use, so sizes come from a coarse ladder.
-_TILE_SIZE = """pow(16, ceil(log(16,
-    least(greatest(max_x - min_x, max_y - min_y, 0.01d), 1e300d) / 2)))"""
+# Tiles are at least half as wide as their outline's widest polygon. A point is looked up once for
+# each size in use, so sizes come from a coarse ladder.
+_TILE_SIZE = """pow(16, ceil(log(16, least(1e300d, array_max(transform(
+    parts, part -> greatest(part.max_x - part.min_x, part.max_y - part.min_y, 0.01d)))) / 2)))"""
+_POLYGON_BOXES = """transform(transform(geom, rings -> flatten(rings)), vertices -> named_struct(
+    'min_x', array_min(vertices.x), 'max_x', array_max(vertices.x),
+    'min_y', array_min(vertices.y), 'max_y', array_max(vertices.y), 'size', size(vertices)))"""
+_TILES = """array_distinct(flatten(transform(parts, part -> flatten(
+    transform(sequence(floor(part.min_x / tile_size), floor(part.max_x / tile_size)), x ->
+    transform(sequence(floor(part.min_y / tile_size), floor(part.max_y / tile_size)), y ->
+        xxhash64(tile_size, x, y)))))))"""
 
 
 @dataclass(frozen=True)
@@ -45,23 +51,16 @@ class OutlineIndex:
     def build(cls, outlines: DataFrame, key: str) -> "OutlineIndex":
         """Index the `geom` column of a table that has one row per `key`."""
         shapes = outlines.select(key, "geom").where("array_size(geom) > 0")
-        box = F.struct(F.expr("size(vertices) AS vertex_count"), *bounds("vertices"))
-        boxes = (
-            shapes.selectExpr(key, "flatten(flatten(geom)) AS vertices")
-            .select(key, box.alias("box"))
-            .select(key, computed_once(F.col("box")).alias("box"))
-            .selectExpr(key, "box.*")
-            .withColumn("tile_size", computed_once(F.expr(_TILE_SIZE)))
-        )
+        boxes = shapes.select(key, computed_once(F.expr(_POLYGON_BOXES)).alias("parts"))
+        boxes = boxes.withColumn("tile_size", computed_once(F.expr(_TILE_SIZE)))
         tile_sizes, count, vertices = boxes.selectExpr(
-            "collect_set(tile_size)", "count(*)", "coalesce(sum(vertex_count), 0)"
+            "collect_set(tile_size)",
+            "coalesce(sum(size(parts)), 0)",
+            "coalesce(sum(aggregate(parts, 0, (total, part) -> total + part.size)), 0)",
         ).first()
 
-        tiles = boxes
-        for v in "xy":
-            numbers = f"sequence(floor(min_{v} / tile_size), floor(max_{v} / tile_size))"
-            tiles = tiles.selectExpr("*", f"explode({numbers}) AS tile_{v}")
-        tile = "xxhash64(tile_size, tile_x, tile_y) AS tile"
+        ends = ("min", "max")
+        corners = (f"array_{end}(parts.{end}_{v}) AS {end}_{v}" for end in ends for v in "xy")
         rasters_fit = vertices <= MAX_BROADCAST_VERTICES
         cores = core_count(outlines.sparkSession)
         if rasters_fit and (tasks := min(cores, vertices // _VERTICES_PER_TASK)) > 1:
@@ -69,7 +68,7 @@ class OutlineIndex:
         return cls(
             key,
             sorted(tile_sizes) or [1.0],
-            tiles.selectExpr(key, tile, "min_x", "min_y", "max_x", "max_y"),
+            boxes.selectExpr(key, f"explode({_TILES}) AS tile", *corners),
             shapes.select(key, rasterized().alias("raster")),
             tile_join="broadcast" if count <= MAX_BROADCAST_OUTLINES else "merge",
             raster_join="broadcast" if rasters_fit else "merge",
@@ -88,7 +87,7 @@ class OutlineIndex:
         return self.candidates(points).where("inside").drop("inside")
 
     def candidates(self, points: DataFrame) -> DataFrame:
-        """One row per point and outline whose box holds it, with its key and a column `inside`.
+        """One row per point and outline that may hold it, with its key and a column `inside`.
 
         `inside` is true if the outline contains the point, null if the point is on its border and
         otherwise false.

@@ -5,6 +5,7 @@ a single task finishes it, which saves the many passes that would handle almost
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from tremorgrid.scratch import materialize, materialize_counted
 MAX_EDGES_IN_ONE_TASK = 100_000
 
 _HOPS_IN_ONE_TASK = 12
+_BATCHES_THINNED_TOGETHER = 50
 
 
 def with_component(nodes: DataFrame, key: str, links: DataFrame, in_jvm: bool = False) -> DataFrame:
@@ -59,6 +61,17 @@ def connected_components(links: DataFrame, in_jvm: bool = False) -> DataFrame:
     return components
 
 
+def spanning_links(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes: each task keeps one for each node that it sees."""
+
+    def thinned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while some := list(islice(frames, _BATCHES_THINNED_TOGETHER)):
+            yield from _label_components(iter(some))
+
+    stars = links.mapInPandas(thinned, links.toDF("node", "component").schema)
+    return stars.where("node != component").toDF("one", "other").distinct()
+
+
 def tree_roots(nodes: DataFrame) -> DataFrame:
     """Add the `root` and the `depth` below it to a forest of (node, parent).
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.operators.edges import ring_rows
 
-# A longer ring is thinned in stretches of this many edges, which bounds the work on any one row.
+# Shortcuts are first sought within stretches of this many edges, as that takes quadratic work.
 MAX_STRETCH = 4096
 
 _MIN_VERTICES = 4
@@ -22,17 +22,11 @@ def simplified_vertices(outlines: DataFrame, key: str, tolerance: float) -> Data
     the allowed shortcuts (Imai and Iri, 1988), which are found as in Chan and Chin (1996).
     """
     ring = (key, "polygon_no", "ring_no")
-    starts = f"explode(sequence(0, greatest(size(ring) - 2, 0), {MAX_STRETCH})) AS start"
-    stretches = (
-        ring_rows(outlines, key)
-        .selectExpr("*", starts)
-        .selectExpr(*ring, "start", f"slice(ring, start + 1, {MAX_STRETCH + 1}) AS line")
-    )
     thin = F.arrow_udf(lambda lines: _thin_lines(lines, tolerance), "array<int>")
     return (
-        stretches.select("*", F.explode(thin("line")).alias("no"))
-        .where("no > 0 OR start = 0")
-        .selectExpr(*ring, "start + no AS vertex_no", "line[no].x AS lon", "line[no].y AS lat")
+        ring_rows(outlines, key)
+        .select("*", F.explode(thin("ring")).alias("no"))
+        .selectExpr(*ring, "no AS vertex_no", "ring[no].x AS lon", "ring[no].y AS lat")
     )
 
 
@@ -43,18 +37,42 @@ def _thin_lines(lines: pa.Array, tolerance: float) -> pa.Array:
     sizes = lines.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
     kept = [range(size) for size in sizes]
-    for size in np.unique(sizes[sizes > _MIN_VERTICES]).tolist():
+    is_long = sizes > MAX_STRETCH + 1
+    for size in np.unique(sizes[(sizes > _MIN_VERTICES) & ~is_long]).tolist():
         alike = np.flatnonzero(sizes == size)
         height = max(1, _BLOCK_CELLS // size**2)
         for stack in np.split(alike, range(height, len(alike), height)):
-            stacked = points[starts[stack, None] + np.arange(size)]
-            backward = _rays_pass_near(stacked[:, ::-1], tolerance)[:, ::-1, ::-1]
-            shortcuts = _rays_pass_near(stacked, tolerance) & backward.transpose(0, 2, 1)
+            shortcuts = _shortcuts(points[starts[stack, None] + np.arange(size)], tolerance)
             for line_no, allowed in zip(stack, shortcuts, strict=True):
-                kept[line_no] = _shortest_path(allowed)
+                kept[line_no] = _shortest_path(allowed, _MIN_VERTICES)
+    for line_no in np.flatnonzero(is_long):
+        kept[line_no] = _thin_long_line(points[starts[line_no] :][: sizes[line_no]], tolerance)
     return pa.array([list(path) for path in kept], pa.list_(pa.int32()))
 
 
+def _thin_long_line(line: np.ndarray, tolerance: float) -> list[int]:
+    """Thin each stretch, then drop every vertex that a shortcut across stretches can replace."""
+    path = [0]
+    for start in range(0, len(line) - 1, MAX_STRETCH):
+        (allowed,) = _shortcuts(line[None, start : start + MAX_STRETCH + 1], tolerance)
+        path += [start + no for no in _shortest_path(allowed, 2 if start else _MIN_VERTICES)[1:]]
+    at = 1
+    while at < len(path) - 1 and len(path) > _MIN_VERTICES:
+        offsets = line[path[at - 1] : path[at + 1] + 1] - line[path[at - 1]]
+        along = np.clip((offsets / offsets[-1]).real, 0, 1) if offsets[-1] else 0
+        if np.abs(offsets - along * offsets[-1]).max() < tolerance:
+            del path[at]
+        else:
+            at += 1
+    return path
+
+
+def _shortcuts(lines: np.ndarray, tolerance: float) -> np.ndarray:
+    """[line, i, j]: i < j, and the segment from vertex i to j passes near all vertices between."""
+    backward = _rays_pass_near(lines[:, ::-1], tolerance)[:, ::-1, ::-1]
+    return _rays_pass_near(lines, tolerance) & backward.transpose(0, 2, 1)
+
+
 def _rays_pass_near(lines: np.ndarray, tolerance: float) -> np.ndarray:
     """[line, i, j]: i < j, and the ray from vertex i through j passes near all vertices between.
 
@@ -81,14 +99,14 @@ def _rays_pass_near(lines: np.ndarray, tolerance: float) -> np.ndarray:
     return passes
 
 
-def _shortest_path(allowed: np.ndarray) -> list[int]:
-    """Breadth-first from the first vertex to the last, visiting at least `_MIN_VERTICES`."""
+def _shortest_path(allowed: np.ndarray, min_vertices: int) -> list[int]:
+    """Breadth-first from the first vertex to the last, visiting at least `min_vertices`."""
     last = len(allowed) - 1
     layers = [np.arange(last + 1) == 0]
     seen = np.zeros(last + 1, dtype=bool)
     while not seen[last]:
         layers.append(allowed[layers[-1]].any(axis=0) & ~seen)
-        if len(layers) >= _MIN_VERTICES:
+        if len(layers) >= min_vertices:
             seen |= layers[-1]
     path = [last]
     for layer in reversed(layers[:-1]):

@@ -3,7 +3,8 @@
 Listing all links would be quadratic for an earthquake reported very many times. Instead, events
 are put in cells so small that all members are close to each other, and are compared with the boxes
 around those cells. Once some event is close to a whole box and differs in source from a member,
-that cell is connected throughout, and one link to its `hub` stands for all links to it.
+that cell is connected throughout, and one link to its `hub` stands for all links to it. A
+crowded cell that events reach only in part is split into smaller boxes, for which the same holds.
 """
 
 import math
@@ -16,10 +17,15 @@ from pyspark.sql import functions as F
 
 from tremorgrid.functions.sphere import chord_km, is_on_globe, position
 from tremorgrid.functions.times import micros
+from tremorgrid.operators.boxes import BOX_CORNERS, MAX_PAIRED_MEMBERS, boxes_in_reach
 from tremorgrid.operators.buckets import AXES, Buckets
-from tremorgrid.operators.graphs import with_component
+from tremorgrid.operators.graphs import spanning_links, with_component
 from tremorgrid.operators.skew import salted_join
-from tremorgrid.scratch import materialize
+from tremorgrid.scratch import materialize, materialize_counted
+
+_ONLY_SOURCE = "if(min(source_name) = max(source_name), min(source_name), NULL) AS only_source"
+_PROBE = ["one", *(f"one_{name}" for name in ("source_name", *AXES))]
+_IS_CROWDED = f"NOT whole AND cell_size > {MAX_PAIRED_MEMBERS}"
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,20 @@ class _Closeness:
         distance = f"sqrt({' + '.join(f'{step} * {step}' for step in space)})"
         return f"({time} <= {self.max_gap} AND {distance} <= {self.reach!r}d)"
 
+    @property
+    def to_member(self) -> str:
+        """Whether the event `one` is linked with another."""
+        return f"source_name != one_source_name AND {self.holds_sql('abs({v} - one_{v})')}"
+
+    @property
+    def to_part_of_box(self) -> str:
+        nearest = self.holds_sql("greatest(min_{v} - one_{v}, one_{v} - max_{v}, 0)")
+        return f"one_source_name IS DISTINCT FROM only_source AND {nearest}"
+
+    @property
+    def to_whole_box(self) -> str:
+        return self.holds_sql("greatest(one_{v} - min_{v}, max_{v} - one_{v})")
+
 
 def duplicate_groups(
     quakes: DataFrame, max_gap: timedelta = timedelta(seconds=2), max_km: float = 10.0
@@ -50,11 +70,14 @@ def duplicate_groups(
         .select("quake_id", "source_name", "ingested_at", "t", *position())
         .withColumn("cell", cells.holding())
     )
-    near = materialize(_near_cells(events, close))
+    near, crowded = materialize_counted(_near_cells(events, close), _IS_CROWDED)
     reached = near.groupBy("cell").agg(F.expr("min(hub) FILTER (WHERE whole) AS connected_to"))
     members = materialize(salted_join(events, reached, ["cell"]))
 
-    grouped = with_component(members, "quake_id", _links(near, members, close))
+    links = _links(near, members, close)
+    if crowded:
+        links = links.union(_links_into_crowds(near, members, close))
+    grouped = with_component(members, "quake_id", links)
     groups = grouped.groupBy("component").agg(
         F.expr("min_by(quake_id, struct(ingested_at, quake_id)) AS preferred_id"),
         F.expr("count(*) AS group_size"),
@@ -71,24 +94,15 @@ def _near_cells(events: DataFrame, close: _Closeness) -> DataFrame:
     `whole` tells whether the event is close to all of the cell's box.
     """
     boxes = events.groupBy("cell").agg(
-        F.expr("min(quake_id) AS hub"),
-        F.expr("if(min(source_name) = max(source_name), min(source_name), NULL) AS only_source"),
-        *(F.expr(f"{end}({v}) AS {end}_{v}") for v in AXES for end in ("min", "max")),
+        *map(F.expr, ("min(quake_id) AS hub", "count(*) AS cell_size", _ONLY_SOURCE, *BOX_CORNERS))
     )
     buckets = Buckets(8 * (close.max_gap + 1), 8 * close.reach)
     offsets = range(-close.max_gap, close.max_gap + 1)
-    placed = events.drop("cell").withColumn("bucket", buckets.key())
+    placed = events.select("quake_id", "source_name", *AXES, buckets.key()).toDF(*_PROBE, "bucket")
     return (
         salted_join(placed, buckets.around(boxes, offsets, close.reach, "min_", "max_"), ["bucket"])
-        .where("source_name IS DISTINCT FROM only_source")
-        .where(close.holds_sql("greatest(min_{v} - {v}, {v} - max_{v}, 0)"))
-        .selectExpr(
-            "quake_id AS one",
-            *(f"{name} AS one_{name}" for name in ("source_name", *AXES)),
-            "cell",
-            "hub",
-            close.holds_sql("greatest({v} - min_{v}, max_{v} - {v})") + " AS whole",
-        )
+        .where(close.to_part_of_box)
+        .selectExpr(*_PROBE, "cell", "cell_size", "hub", f"{close.to_whole_box} AS whole")
     )
 
 
@@ -97,12 +111,32 @@ def _links(near: DataFrame, members: DataFrame, close: _Closeness) -> DataFrame:
     connected = members.where("connected_to IS NOT NULL")
     unconnected = members.where("connected_to IS NULL")
     in_part = near.where("NOT whole").withColumnRenamed("cell", "near_cell")
-    linked = F.expr(f"""near_cell = cell AND source_name != one_source_name
-        AND {close.holds_sql("abs({v} - one_{v})")}""")
+    linked = F.expr(f"near_cell = cell AND {close.to_member}")
     links = [
         connected.select("quake_id", "connected_to"),
         near.where("whole").select("one", "hub"),
         in_part.join(connected, linked, "semi").select("one", "hub"),
-        in_part.join(unconnected, linked).select("one", "quake_id"),
+        in_part.where(f"NOT ({_IS_CROWDED})").join(unconnected, linked).select("one", "quake_id"),
     ]
     return reduce(DataFrame.union, links).toDF("one", "other").where("one != other")
+
+
+def _links_into_crowds(near: DataFrame, members: DataFrame, close: _Closeness) -> DataFrame:
+    """Enough links into the crowded cells that no event reaches wholly."""
+    box = "string(cell) AS box"
+    visits, placed = boxes_in_reach(
+        near.where(_IS_CROWDED).selectExpr(*_PROBE, box),
+        members.where("connected_to IS NULL").selectExpr("quake_id", "source_name", *AXES, box),
+        [_ONLY_SOURCE],
+        close.to_part_of_box,
+        close.to_whole_box,
+    )
+    whole, in_part = visits.where("whole"), visits.where("NOT whole")
+    connected = placed.join(whole.select("box").distinct(), "box")
+    hubs = materialize(connected.groupBy("box").agg(F.expr("min(quake_id) AS hub")))
+    links = [
+        connected.join(hubs, "box").select("quake_id", "hub"),
+        whole.join(hubs, "box").select("one", "hub"),
+        in_part.join(placed, "box").where(close.to_member).select("one", "quake_id"),
+    ]
+    return spanning_links(reduce(DataFrame.union, links).toDF("one", "other"))

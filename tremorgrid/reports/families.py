@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.functions.sphere import chord_km, chord_sql, is_on_globe, position
 from tremorgrid.functions.times import WEEK, micros
+from tremorgrid.operators.boxes import boxes_in_reach
 from tremorgrid.operators.buckets import AXES, Buckets
 from tremorgrid.operators.graphs import tree_roots
 from tremorgrid.operators.skew import salted_join
@@ -25,6 +26,9 @@ MAX_EVENTS_PER_BUCKET = 400
 _WINDOW_GROWTH = 16
 # Events that agree in these have the same parent, and the same claim to be one.
 _TRAITS = ["mag", "t", "lon", "lat"]
+# From an event to a box, along the axis v.
+_TO_NEAREST_CORNER = "greatest(min_{v} - {v}, {v} - max_{v}, 0)"
+_TO_FARTHEST_CORNER = "greatest({v} - min_{v}, max_{v} - {v})"
 
 
 class _Scale(NamedTuple):
@@ -111,26 +115,54 @@ def _pairs(
     buckets: Buckets,
     finer: _Scale,
 ) -> DataFrame:
-    """Each orphan with the candidates, as parent_*, within reach and these offsets in time.
+    """Each orphan with candidates, as parent_*, within reach and these offsets in time.
 
-    The crowds of the finer scale are taken out of their buckets and get keys of their own. An
+    The crowds of the finer scale are taken out of their buckets and searched box by box. An
     orphan asks for a crowd only if it could hold the parent, so no burst is paired with itself.
     """
     earliest, latest = f"t + {offsets[0]}", f"t + {offsets[-1]}"
+    as_parent = [f"{name} AS parent_{name}" for name in candidates.columns]
+
+    def paired(asking: DataFrame, members: DataFrame, key: str) -> DataFrame:
+        pairs = asking.join(members.selectExpr(key, *as_parent), key).drop(key, "whole")
+        is_near = f"{chord_sql('', 'parent_')} <= {reach!r}d"
+        return pairs.where(f"parent_t BETWEEN {earliest} AND {latest} AND {is_near}")
+
     probes = buckets.around(orphans, offsets, reach)
     placed = candidates.withColumn("bucket", buckets.key())
-    if finer.crowds is not None:
-        crowds = finer.crowds.withColumn("bucket", buckets.key()).selectExpr(
-            "bucket", "crowd", "t AS min_t", "max_t", "max_mag"
-        )
-        promising = probes.join(crowds, "bucket").where(
-            f"max_mag >= mag AND max_t >= {earliest} AND min_t <= {latest}"
-        )
-        probes = probes.union(promising.selectExpr(*orphans.columns, "~crowd"))
-        placed = placed.join(
-            crowds.select("crowd"), finer.buckets.key() == F.col("crowd"), "left"
-        ).withColumn("bucket", F.expr("coalesce(~crowd, bucket)"))
-    earlier = placed.selectExpr("bucket", *(f"{n} AS parent_{n}" for n in candidates.columns))
-    return probes.join(earlier, "bucket").where(
-        f"parent_t BETWEEN {earliest} AND {latest} AND {chord_sql('', 'parent_')} <= {reach!r}d"
+    if finer.crowds is None:
+        return paired(probes, placed, "bucket")
+
+    crowds = finer.crowds.withColumn("bucket", buckets.key()).selectExpr(
+        "bucket", "crowd", "t AS min_t", "max_t", "max_mag"
+    )
+    placed = placed.join(crowds.select("crowd"), finer.buckets.key() == F.col("crowd"), "left")
+    is_promising = f"max_mag >= mag AND max_t >= {earliest} AND min_t <= {latest}"
+    nearest, farthest = (
+        f"sqrt({' + '.join(f'{step} * {step}'.format(v=v) for v in 'xyz')}) <= {reach!r}d"
+        for step in (_TO_NEAREST_CORNER, _TO_FARTHEST_CORNER)
+    )
+    box = "string(crowd) AS box"
+    visits, members = boxes_in_reach(
+        probes.join(crowds, "bucket").where(is_promising).selectExpr(*orphans.columns, box),
+        placed.where("crowd IS NOT NULL").selectExpr(*candidates.columns, box),
+        ["max(mag) AS max_mag"],
+        partly=f"{is_promising} AND {nearest}",
+        wholly=f"min_t >= {earliest} AND max_t <= {latest} AND {farthest}",
+    )
+    return (
+        paired(probes, placed.where("crowd IS NULL"), "bucket")
+        .union(paired(visits.where("whole"), _unbeaten(members), "box"))
+        .union(paired(visits.where("NOT whole"), members, "box"))
+    )
+
+
+def _unbeaten(members: DataFrame) -> DataFrame:
+    """The members of each box that are the best parent for some magnitude."""
+    claim = "struct(-t AS age, quake_id)"
+    by_magnitude = members.groupBy("box", "mag").agg(F.expr(f"min_by(struct(*), {claim}) AS best"))
+    return materialize(
+        by_magnitude.select("best.*")
+        .selectExpr("*", f"min({claim}) OVER (PARTITION BY box ORDER BY mag DESC) AS best")
+        .where("best.quake_id = quake_id")
     )
