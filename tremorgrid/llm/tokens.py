@@ -2,6 +2,7 @@
 
 import json
 import os
+from array import array
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -28,9 +29,16 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_AS_BYTES = {
+    "type": "ByteLevel",
+    "add_prefix_space": False,
+    "trim_offsets": True,
+    "use_regex": False,
+}
 # Such a vocabulary encodes these words as their lower-case letters followed by their marks.
 _MARKS = "[.,;:!?#$%&*]"
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARKS}*$"
+_LOWER_CASE = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _TEXTS_PER_CALL = 1000
 
 
@@ -46,7 +54,7 @@ class BatchTokenizer:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._definition = file.read_text(encoding="utf-8")
         self._by_word = _treats_words_apart(json.loads(self._definition))
-        self._tokenizer = None
+        self._loaded = None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The unsigned 32-bit ids of each text. A null text has none."""
@@ -56,13 +64,24 @@ class BatchTokenizer:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         spaced = pc.replace_substring_regex(pc.utf8_lower(words), f"{_MARKS}+$", r" \0")
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        return _by_word(pc.if_else(is_plain, spaced, words), self._encode_each)
+        return _by_word(pc.if_else(is_plain, spaced, words), self._encode_parts)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        """Runs of lower-case letters need no more normalising, and go straight to the merges."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        merge = self._tokenizer.model.tokenize
+        spelling = {ord(letter): split(letter)[0][0] for letter in _LOWER_CASE}
+        is_run = pc.match_substring_regex(parts, f"^[{_LOWER_CASE}]+$")
+        lengths, ids = [], array("I")
+        for run in parts.filter(is_run).to_numpy(zero_copy_only=False):
+            merged = merge(run if run.isascii() else run.translate(spelling))
+            lengths.append(len(merged))
+            ids.fromlist([token.id for token in merged])
+        others = self._encode_each(parts.filter(pc.invert(is_run)))
+        encoded = pa.concat_arrays([others, list_array(lengths, np.array(ids, np.uint32))])
+        return encoded.take(pc.sort_indices(pc.sort_indices(is_run)))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        if self._tokenizer is None:
-            # Spark already runs one task on each core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
         lengths, ids = [], [np.empty(0, np.uint32)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
@@ -71,6 +90,14 @@ class BatchTokenizer:
             ids.append(np.fromiter(chain.from_iterable(e.ids for e in encodings), np.uint32))
         return list_array(lengths, np.concatenate(ids))
 
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        if self._loaded is None:
+            # Spark already runs one task on each core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._loaded = Tokenizer.from_str(self._definition)
+        return self._loaded
+
 
 def _treats_words_apart(definition: dict) -> bool:
     normalizers = (definition["normalizer"] or {}).get("normalizers")
@@ -78,7 +105,7 @@ def _treats_words_apart(definition: dict) -> bool:
     added = [token["content"] for token in definition["added_tokens"]]
     return (
         normalizers == _WORD_NORMALIZERS
-        and splits[:1] == [_WORD_SPLIT]
+        and splits == [_WORD_SPLIT, _AS_BYTES]
         and not (definition["truncation"] or definition["padding"])
         and all(token.startswith("<") and token.split() == [token] for token in added)
     )
