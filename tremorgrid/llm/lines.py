@@ -31,6 +31,8 @@ MAX_UNCROWDED_LINES = 256
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BITS = 64
+# A line has fewer votes than bytes, so those of such a line fit in 14 bits.
+_MAX_BYTES_FOR_NARROW_LANES = 16_000
 # Keys are made so long that a bucket holds no more unrelated lines than this, on average.
 _CHANCE_LINES_PER_BUCKET = 64
 _STRETCH_WORDS = (12, 200)
@@ -92,30 +94,36 @@ def drop_repeated_lines(documents: DataFrame, rule: LineSimilarity = LineSimilar
 
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """The `place` of each line that has words, and as its `node` its SimHash and a plain hash.
+    """The `place` of each line that has words, and as its `node` its SimHash and a plain hash."""
+    is_long = f"octet_length({{}}) > {_MAX_BYTES_FOR_NARROW_LANES}".format
+    short_lines = _lines(documents).where(f"NOT {is_long('line')}")
+    long_lines = _lines(documents.where(is_long("text"))).where(is_long("line"))
+    return _fingerprints(short_lines, lane_bits=16).union(_fingerprints(long_lines, lane_bits=32))
 
-    Each distinct word votes on the bits. Short words weigh less, since all lines share them. One
-    sum counts the votes for two bits, in its two halves.
+
+def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
+    """Each distinct word votes on the bits. Short words weigh less, since all lines share them.
+
+    One 64-bit sum counts the votes for several bits, each in a lane of its own. A head start
+    makes exactly the lanes with a majority reach their second-highest bit.
     """
-    half = _BITS // 2
+    ones = f"{sum(1 << shift for shift in range(0, _BITS, lane_bits))}L"
+    head_start = f"({(1 << lane_bits - 2) - 1} - shiftright(sum(weight), 1)) * {ones}"
     votes = (
-        F.expr(f"sum((shiftright(word_hash, {bit}) & {(1 << half) + 1}L) * weight) AS votes_{bit}")
-        for bit in range(half)
+        F.expr(f"sum((shiftright(word_hash, {bit}) & {ones}) * weight) AS votes_{bit}")
+        for bit in range(lane_bits)
     )
     majorities = (
-        f"""shiftleft(
-            bigint(2 * (votes_{bit} & {(1 << half) - 1}L) > total)
-            | shiftleft(bigint(2 * shiftright(votes_{bit}, {half}) > total), {half}), {bit})"""
-        for bit in range(half)
+        f"shiftleft(shiftright(votes_{bit} + head_start, {lane_bits - 2}) & {ones}, {bit})"
+        for bit in range(lane_bits)
     )
     return (
-        _lines(documents)
-        .select("key.*", "line_no", _words("line").alias("words"))
+        lines.select("key.*", "line_no", _words("line").alias("words"))
         .selectExpr("*", "xxhash64(words) AS digest")
         .selectExpr("* EXCEPT (words)", "explode(array_distinct(words)) AS word")
         .selectExpr("*", "xxhash64(word) AS word_hash", "if(octet_length(word) > 3, 3L, 1L) weight")
         .groupBy("unnamed", "doc_id", "text_hash", "line_no", "digest")
-        .agg(*votes, F.expr("sum(weight) AS total"))
+        .agg(*votes, F.expr(f"{head_start} AS head_start"))
         .selectExpr(
             "struct(struct(unnamed, doc_id, text_hash) AS key, line_no) AS place",
             f"struct({' | '.join(majorities)} AS simhash, digest) AS node",
