@@ -1,14 +1,15 @@
-"""Two bursts at the edge of each other's reach, a hot zone, and very wide or long outlines."""
+"""Two bursts at the edge of each other's reach, a hot zone, and awkward outlines."""
 
 import math
 
 import numpy as np
 import pytest
 
-from tests.build import NOW, box, county, quake, rows, table, zones
+from tests.build import NOW, box, county, quake, ring, rows, table, zones
 from tremorgrid.functions.sphere import EARTH_RADIUS_KM, chord_km, position
 from tremorgrid.functions.times import HOUR
 from tremorgrid.operators import containment
+from tremorgrid.operators.borders import doubtful_outlines
 from tremorgrid.operators.counting import county_index
 from tremorgrid.operators.simplify import simplified_vertices
 from tremorgrid.reports import duplicates, families
@@ -95,3 +96,12 @@ def test_a_finely_drawn_square_is_thinned_to_its_corners(spark, vertices):
     along = np.linspace(0, 4, vertices)
     ring = zip(*(np.interp(along, range(5), axis) for axis in zip(*box(0, 0, 1, 1))), strict=True)
     assert 5 <= simplified_vertices(zones(spark, [[[ring]]]), "zone_id", 0.0005).count() <= 6
+
+
+def test_only_outlines_with_meeting_or_misplaced_rings_are_doubted(spark):
+    shell, lake, island = box(0, 0, 9, 9), box(2, 2, 7, 7), box(4, 4, 5, 5)
+    valid = [[[shell]], [[shell, lake], [island]], []]
+    bow_tie = ring("0 0, 2 2, 2 0, 0 2, 0 0")
+    invalid = [[[shell], [lake]], [[lake, shell]], [[shell]] * 2, [[bow_tie]]]
+    found = doubtful_outlines(zones(spark, valid + invalid), "zone_id")
+    assert rows(found, "zone_id") == [(3,), (4,), (5,), (6,)]

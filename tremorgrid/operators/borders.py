@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.functions.assembly import traced
-from tremorgrid.functions.outlines import oriented, side_sql
+from tremorgrid.functions.outlines import contains, oriented, side_sql
 from tremorgrid.functions.planning import computed_once
 from tremorgrid.operators.crossings import (
     EDGE_ID,
@@ -63,13 +63,35 @@ def rebuilt_outlines(outlines: DataFrame, key: str) -> DataFrame:
     return plain.unionByName(rebuilt.drop("edges"))
 
 
-def _by_intricacy(outlines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Set apart the outlines that are plainly valid: at most one ring, which never meets itself."""
+def doubtful_outlines(outlines: DataFrame, key: str) -> DataFrame:
+    """The cleaned outlines that may be invalid, because rings meet or one lies in a wrong place."""
+    touching = outlines.join(_contact_counts(outlines, key), key)
+    # A shell must lie outside the other polygons, and a hole inside the rest of its own.
+    rest = """if(ring_no = 0,
+        filter(geom, (other, no) -> no != polygon_no),
+        array(filter(polygon, (other, no) -> no != ring_no))) AS rest"""
+    misplaced = (
+        outlines.where("size(flatten(geom)) > 1")
+        .selectExpr(key, "geom", "posexplode(geom) AS (polygon_no, polygon)")
+        .selectExpr("*", "posexplode(polygon) AS (ring_no, ring)")
+        .selectExpr(key, "ring_no", "ring[0] AS corner", rest)
+        .where(contains("rest", "corner.x", "corner.y") != (F.col("ring_no") > 0))
+    )
+    keys = touching.where("count > size(flatten(geom))").select(key).union(misplaced.select(key))
+    return outlines.join(keys, key, "semi")
+
+
+def _contact_counts(outlines: DataFrame, key: str) -> DataFrame:
+    """How often edges meet that do not follow each other. In every ring the first and last do."""
     contacts = meeting_edges(
         sized_edges(outlines, key), key, f"b.edge_no != a.edge_no + 1 AND {EDGES_TOUCH}"
     )
-    # Every ring has one such contact, between its first edge and its last.
-    self_touching = materialize(contacts.groupBy(key).count().where("count > 1"))
+    return contacts.groupBy(key).count()
+
+
+def _by_intricacy(outlines: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Set apart the outlines that are plainly valid: at most one ring, which never meets itself."""
+    self_touching = materialize(_contact_counts(outlines, key).where("count > 1"))
     marked = outlines.join(self_touching, key, "left")
     is_intricate = F.expr("count IS NOT NULL OR coalesce(array_size(flatten(geom)), 0) > 1")
     return marked.where(~is_intricate).drop("count"), marked.where(is_intricate).drop("count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorgrid.functions.cleaning import cleaned
 from tremorgrid.functions.crs import LON_LAT_METADATA, to_lon_lat
-from tremorgrid.operators.borders import rebuilt_outlines
+from tremorgrid.operators.borders import doubtful_outlines, rebuilt_outlines
 from tremorgrid.operators.crossings import crossing_counts
 from tremorgrid.scratch import materialize_counted, materialize_observed, scratch_scope
 from tremorgrid.sources.boundaries import (
@@ -80,13 +80,15 @@ def load_counties(warehouse: Warehouse, path: str, rebuild_invalid: bool = True)
     if empty := Storage(warehouse.spark, path).first_empty(path, DATASET_ENDINGS):
         raise BoundaryError(f"{empty}: unreadable: the file is empty")
     counties = counties_from_files(files)
-    warehouse.counties.replace(
-        rebuilt_outlines(counties, "county_fips") if rebuild_invalid else counties
-    )
+    doubtful, count = materialize_counted(doubtful_outlines(counties, "county_fips"))
+    if count and rebuild_invalid:
+        rebuilt = rebuilt_outlines(doubtful, "county_fips")
+        counties = counties.join(doubtful, "county_fips", "anti").unionByName(rebuilt)
+    warehouse.counties.replace(counties.withMetadata("geom", LON_LAT_METADATA))
     warehouse.define_centroid_view()
 
     report = invalid_county_outlines(warehouse)
-    report.replace(crossing_counts(counties, "county_fips"))
+    report.replace(crossing_counts(doubtful, "county_fips"))
     if not report.read().isEmpty():
         logger.warning("Some county outlines have crossing rings; see %s", report.path)
 
