@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from tremorgrid.llm.frames import ascii_lower, broadcast_if_small
 from tremorgrid.scratch import materialize, materialize_counted, materialize_observed
 
+MAX_ORDER = 5
+MIN_CONTEXT_COUNT = 5
+
 _CLASSES = ("accepted", "rejected")
 _START, _END = "\x02", "\x03"
 _UNSEEN_PROBABILITY = 1 / 256
-_CALIBRATION_FOLDS = 5
+_IS_SET_ASIDE = "pmod(xxhash64(url), 5) = 0"
 _MIN_VARIANCE = 1e-6
 # Log ratios are summed as whole multiples of this, so that no result depends on the row order.
 _RATIO_UNIT = 1e-9
@@ -50,15 +53,19 @@ class UrlModel:
         )
         grams = numbered.select("number", _grams(self.max_order))
         ratios, count = materialize_counted(self._log_ratios(grams.select("gram").distinct()))
-        log_odds = self.slope * F.col("score") + self.intercept
         return (
             grams.join(broadcast_if_small(ratios, count), "gram")
             .groupBy("number")
             .agg((F.sum("ratio") / F.count("*") * _RATIO_UNIT).alias("score"))
             .join(numbered, "number")
-            .select("url", "score", (1 / (1 + F.exp(-log_odds))).alias("accept_probability"))
+            .select("url", "score", self.probability())
         )
 
+    def probability(self) -> Column:
+        """The `accept_probability` of the column `score`."""
+        log_odds = self.slope * F.col("score") + self.intercept
+        return (1 / (1 + F.exp(-log_odds))).alias("accept_probability")
+
     def _log_ratios(self, grams: DataFrame) -> DataFrame:
         """Witten-Bell smoothing: each known context refines the estimate of the next shorter."""
         accepted, rejected = (
@@ -70,29 +77,35 @@ class UrlModel:
         counts = ", ".join(f"{name}, {name}_total, {name}_kinds" for name in _CLASSES)
         return (
             _with_contexts(grams, self.max_order)
-            .join(self.contexts, "context")
+            .join(self.contexts, "context", "left")
             .join(self.symbols, ["context", "symbol"], "left")
             .groupBy("gram")
             .agg(F.expr(f"sort_array(collect_list(struct(length(context), {counts}))) AS orders"))
             .selectExpr("gram", f"bigint(ln({accepted} / {rejected}) / {_RATIO_UNIT}) AS ratio")
-            .join(grams, "gram", "right")
-            .fillna(0, "ratio")
         )
 
 
-def fit_url_model(labelled: DataFrame, max_order: int = 5, min_context_count: int = 5) -> UrlModel:
+def fit_url_model(
+    labelled: DataFrame, max_order: int = MAX_ORDER, min_context_count: int = MIN_CONTEXT_COUNT
+) -> UrlModel:
     """Fit on the distinct rows of (url, accepted). Rows whose label is null are ignored.
 
     A context of up to `max_order` characters is used if it was seen `min_context_count` times.
     A fifth of the URLs is set aside to calibrate the score. Without URLs of both classes nothing
     can be learnt, and every probability is one half.
     """
-    examples = materialize(
-        labelled.where("accepted IS NOT NULL").select("url", "accepted").distinct()
-    )
-    set_aside = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
+    model = _counted(labelled, max_order, min_context_count)
+    return _calibrated(model, labelled, model.score(_examples(labelled).where(_IS_SET_ASIDE)))
+
+
+def _examples(labelled: DataFrame) -> DataFrame:
+    return labelled.where("accepted IS NOT NULL").select("url", "accepted").distinct()
+
+
+def _counted(labelled: DataFrame, max_order: int, min_context_count: int) -> UrlModel:
     grams = (
-        examples.where(~set_aside)
+        _examples(labelled)
+        .where(f"NOT {_IS_SET_ASIDE}")
         .select("accepted", _grams(max_order))
         .groupBy("gram")
         .agg(F.expr("count_if(accepted) AS accepted"), F.expr("count_if(NOT accepted) AS rejected"))
@@ -111,10 +124,7 @@ def fit_url_model(labelled: DataFrame, max_order: int = 5, min_context_count: in
         )
         .where(f"accepted_total + rejected_total >= {min_context_count}")
     )
-    model = UrlModel(symbols, contexts, max_order)
-    if not all(totals.values()):
-        return replace(model, slope=0.0)
-    return _calibrated(model, examples.where(set_aside))
+    return UrlModel(symbols, contexts, max_order, slope=1.0 if all(totals.values()) else 0.0)
 
 
 def judge_urls(
@@ -139,8 +149,13 @@ def judge_urls(
         }
     )
     rule = _longest_rule(rules)
-    model = model or fit_url_model(ruled.select("url", rule["allow"].alias("accepted")))
-    scores = materialize(model.score(rows))
+    if model:
+        scores = materialize(model.score(rows))
+    else:
+        labelled = ruled.select("url", rule["allow"].alias("accepted"))
+        model = _counted(labelled, MAX_ORDER, MIN_CONTEXT_COUNT)
+        scores = materialize(model.score(rows))
+        scores = scores.select("url", "score", _calibrated(model, labelled, scores).probability())
     ruled = ruled.drop("score", "accept_probability")
     allow = F.coalesce(rule["allow"], F.col("accept_probability") >= min_probability)
     return (
@@ -179,14 +194,17 @@ def _with_contexts(grams: DataFrame, order: int) -> DataFrame:
     return grams.selectExpr("*", "right(gram, 1) AS symbol", f"explode({contexts}) AS context")
 
 
-def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:
+def _calibrated(model: UrlModel, labelled: DataFrame, scores: DataFrame) -> UrlModel:
     """Fit the log-odds that follow if both classes' scores are normal, with equal variance.
 
-    The plain ratio stays if the examples lack a class, or do not rank the classes rightly.
+    The plain ratio stays if the URLs set aside lack a class, or do not rank the classes rightly.
     """
-    scores = model.score(examples).withColumnRenamed("url", "scored_url")
+    if not model.slope:
+        return model
     classes = (
-        examples.join(scores, F.expr("url <=> scored_url"))
+        _examples(labelled)
+        .where(_IS_SET_ASIDE)
+        .join(scores.withColumnRenamed("url", "scored_url"), F.expr("url <=> scored_url"))
         .groupBy("accepted")
         .agg(*map(F.expr, ("count(*) AS n", "avg(score) AS mean", "var_pop(score) AS variance")))
         .collect()
