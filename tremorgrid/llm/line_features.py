@@ -67,15 +67,12 @@ def describe_lines(texts: list[bytes]) -> Lines:
     shares = np.c_[
         of_kind / sizes[:, None], np.array(word_shares).T / np.maximum(words.counts, 1)[:, None]
     ]
-    words_in_text = np.bincount(text_of_line, words.counts)[text_of_line]
     features = np.c_[
         shares,
         np.sqrt(shares),
         kinds[starts] == _UPPER,
         kinds[starts + sizes - 2] == _STOP,
         np.log1p(words.counts) / 5,
-        1 / np.sqrt(1 + words.counts),
-        *(np.exp(-words_in_text / few) for few in (5, 20, 80)),
     ]
     return Lines(features.astype(np.float32), characters, counts)
 
