@@ -40,9 +40,12 @@ def connected_components(links: DataFrame, in_jvm: bool = False) -> DataFrame:
     edges, remaining = materialize_counted(links.select("one", "other"))
     merges = []
     while remaining > (0 if in_jvm else MAX_EDGES_IN_ONE_TASK):
-        merge = _lowest_neighbours if remaining > MAX_EDGES_IN_ONE_TASK else _lowest_within_hops
+        are_few = remaining <= MAX_EDGES_IN_ONE_TASK
+        merge = _lowest_within_hops if are_few else _lowest_neighbours
         merged = materialize(merge(edges, seed=len(merges)))
         merges.append(merged)
+        if are_few:
+            edges, merged = edges.coalesce(1), F.broadcast(merged)
         for end in ("one", "other"):
             edges = edges.join(merged.toDF(end, f"new_{end}"), end)
         edges, remaining = materialize_counted(
