@@ -34,6 +34,7 @@ _TILES = """array_distinct(flatten(transform(parts, part -> flatten(
     transform(sequence(floor(part.min_x / tile_size), floor(part.max_x / tile_size)), x ->
     transform(sequence(floor(part.min_y / tile_size), floor(part.max_y / tile_size)), y ->
         xxhash64(tile_size, x, y)))))))"""
+_IN_BOX = "lon >= {0}min_x AND lon <= {0}max_x AND lat >= {0}min_y AND lat <= {0}max_y"
 
 
 @dataclass(frozen=True)
@@ -92,18 +93,48 @@ class OutlineIndex:
         `inside` is true if the outline contains the point, null if the point is on its border and
         otherwise false.
         """
-        numbers = "{0!r}d, floor(lon / {0!r}d), floor(lat / {0!r}d)".format
-        tiles = ", ".join(f"xxhash64({numbers(size)})" for size in self.tile_sizes)
-        # The edge test is interpreted. Kept out of the joins, it leaves them in generated code.
-        return (
+        tiles = ", ".join(map(_tile_of_point, self.tile_sizes))
+        return _with_inside(
             points.selectExpr("*", f"explode(array({tiles})) AS tile")
             .join(self.tiles.hint(self.tile_join), "tile")
-            .where("lon >= min_x AND lon <= max_x AND lat >= min_y AND lat <= max_y")
+            .where(_IN_BOX.format(""))
+            .drop("tile", "min_x", "min_y", "max_x", "max_y")
             .join(self.rasters.hint(self.raster_join), self.key)
-            .select(
-                F.expr("* EXCEPT (tile, min_x, min_y, max_x, max_y, raster)"),
-                computed_once(cell_parts("raster", "lon", "lat")).alias("parts"),
-            )
-            .withColumn("inside", parts_contain("parts", "lon", "lat"))
-            .drop("parts")
         )
+
+    def counted_candidates(self, points: DataFrame) -> DataFrame:
+        """Like `candidates`, and each row also tells its point's number of `candidates`.
+
+        A point that has none keeps one row, with a null key. The boxes of a tile are held in one
+        array, so this suits outlines that lie side by side, not those stacked in great numbers.
+        """
+        boxes = self.tiles.groupBy("tile").agg(
+            F.collect_list(F.struct(self.key, "min_x", "min_y", "max_x", "max_y"))
+        )
+        rows, lists = points, []
+        for i, size in enumerate(self.tile_sizes):
+            of_tile = boxes.toDF(f"tile_{i}", f"boxes_{i}").hint(self.tile_join)
+            rows = rows.join(of_tile, F.expr(f"tile_{i} = {_tile_of_point(size)}"), "left")
+            lists.append(f"coalesce(filter(boxes_{i}, box -> {_IN_BOX.format('box.')}), array())")
+        tested = _with_inside(
+            rows.selectExpr(*points.columns, f"concat({', '.join(lists)}).{self.key} AS keys")
+            .selectExpr("*", "size(keys) AS candidates")
+            .selectExpr("* EXCEPT (keys)", f"explode_outer(keys) AS {self.key}")
+            .join(self.rasters.hint(self.raster_join), self.key, "left")
+        )
+        return tested.withColumn("inside", F.expr("candidates > 0 AND inside"))
+
+
+def _tile_of_point(size: float) -> str:
+    return f"xxhash64({size!r}d, floor(lon / {size!r}d), floor(lat / {size!r}d))"
+
+
+def _with_inside(pairs: DataFrame) -> DataFrame:
+    """Replace each row's `raster` by whether the point is `inside` it."""
+    # The edge test is interpreted. Kept out of the joins, it leaves them in generated code.
+    parts = computed_once(cell_parts("raster", "lon", "lat")).alias("parts")
+    return (
+        pairs.select(F.expr("* EXCEPT (raster)"), parts)
+        .withColumn("inside", parts_contain("parts", "lon", "lat"))
+        .drop("parts")
+    )

@@ -24,18 +24,19 @@ _TIE_DEGREES = 1e-9
 
 
 def assignment_exceptions(quakes: DataFrame, counties: DataFrame) -> DataFrame:
-    """The events that are in no county or in several, with the reason."""
+    """The events that are in no county or in several, with the reason.
+
+    The events are read once. One that lies inside its only candidate county is not shuffled.
+    """
     reason = (
         F.when(F.expr("county_count > 1"), "overlap")
         .when(~is_on_globe(), "out_of_range")
         .otherwise(F.expr("if(on_border, 'on_border', 'outside')"))
     )
-    events = quakes.select("quake_id", "lon", "lat")
     return (
         county_index(counties)
-        .candidates(events)
-        .drop("county_fips")
-        .union(events.selectExpr("*", "false AS inside"))
+        .counted_candidates(quakes.select("quake_id", "lon", "lat"))
+        .where("candidates != 1 OR inside IS NOT TRUE")
         .groupBy("quake_id", "lon", "lat")
         .agg(
             F.expr("int(count_if(inside)) AS county_count"),

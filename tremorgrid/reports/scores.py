@@ -40,9 +40,11 @@ def strongest_quakes(
 ) -> DataFrame:
     """The strongest of the events behind each county's score.
 
-    Spark applies the rank limit before the shuffle, so a busy county sends few rows.
+    The events are assigned once, for both ranking and counting. Spark applies the rank limit
+    before the shuffle, so a busy county sends few rows.
     """
     counted = in_counties(quakes.where(rule.is_counted(as_of)), counties)
+    counted = materialize(counted.select("county_fips", "quake_id", "mag", "time_utc", "place"))
     rank = "row_number() OVER (PARTITION BY county_fips ORDER BY mag DESC, time_utc DESC, quake_id)"
     strongest = counted.selectExpr(
         "county_fips", f"{rank} AS rank_no", "quake_id", "mag", "time_utc", "place"
