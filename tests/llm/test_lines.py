@@ -47,6 +47,14 @@ def test_the_hash_is_a_weighted_vote_of_distinct_words(spark):
     assert [row.node.simhash % 2**64 for row in found] == simhashes(spark, texts)
 
 
+def test_the_hash_is_right_for_full_and_partial_ballots_and_for_wide_lanes(spark):
+    # Made-up words: all are long, so that a ballot's highest lane can fill up to its sign bit.
+    texts = [" ".join(f"wörd{n}x{i}" for i in range(n)) for n in (*range(1, 42), 2500)]
+    found = sorted(line_fingerprints(documents(spark, [(1, "\n".join(texts))])).collect())
+    assert [row.node.simhash % 2**64 for row in found] == simhashes(spark, texts)
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 @pytest.mark.parametrize("crowded_from", [4, 256])
 def test_kept_lines_equal_those_of_comparing_all_pairs(spark, monkeypatch, crowded_from):
     monkeypatch.setattr(lines, "MAX_UNCROWDED_LINES", crowded_from)

@@ -24,13 +24,18 @@ from tremorgrid.llm.frames import (
 )
 from tremorgrid.llm.linking import linked_groups
 from tremorgrid.scratch import materialize, materialize_counted, materialize_observed
-from tremorgrid.session import use_all_cores
+from tremorgrid.session import overridden, use_all_cores
 
 LINES_PER_BLOCK = 64
 MAX_UNCROWDED_LINES = 256
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# A run of letters, marks and digits. The middle part only spares plain letters the Unicode lookup.
+_WORD = r"[\p{L}\p{M}\p{N}][a-z]*[\p{L}\p{M}\p{N}]*"
 _BITS = 64
+# A word has three votes at most, so the votes of five words for one bit fit in four bits.
+_WORDS_PER_BALLOT, _BALLOT_BITS = 5, 4
+# The highest lane of a sum includes the sign bit, which must not count as an overflow.
+_WRAPPING_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 # A line has fewer votes than bytes, so those of such a line fit in 14 bits.
 _MAX_BYTES_FOR_NARROW_LANES = 16_000
 # Keys are made so long that a bucket holds no more unrelated lines than this, on average.
@@ -96,43 +101,75 @@ def drop_repeated_lines(documents: DataFrame, rule: LineSimilarity = LineSimilar
 def line_fingerprints(documents: DataFrame) -> DataFrame:
     """The `place` of each line that has words, and as its `node` its SimHash and a plain hash."""
     is_long = f"octet_length({{}}) > {_MAX_BYTES_FOR_NARROW_LANES}".format
-    short_lines = _lines(documents).where(f"NOT {is_long('line')}")
-    long_lines = _lines(documents.where(is_long("text"))).where(is_long("line"))
+    short_lines = _lines(_texts(documents)).where(f"NOT {is_long('line')}")
+    long_lines = _lines(_texts(documents.where(is_long("text")))).where(is_long("line"))
     return _fingerprints(short_lines, lane_bits=16).union(_fingerprints(long_lines, lane_bits=32))
 
 
 def _fingerprints(lines: DataFrame, lane_bits: int) -> DataFrame:
-    """Each distinct word votes on the bits. Short words weigh less, since all lines share them.
+    """Count the ballots of each line, and set the bits that have a majority.
 
     One 64-bit sum counts the votes for several bits, each in a lane of its own. A head start
     makes exactly the lanes with a majority reach their second-highest bit.
     """
-    ones = f"{sum(1 << shift for shift in range(0, _BITS, lane_bits))}L"
+    ones, ballot_mask = _in_lanes(1, lane_bits), _in_lanes((1 << _BALLOT_BITS) - 1, lane_bits)
     head_start = f"({(1 << lane_bits - 2) - 1} - shiftright(sum(weight), 1)) * {ones}"
     votes = (
-        F.expr(f"sum((shiftright(word_hash, {bit}) & {ones}) * weight) AS votes_{bit}")
-        for bit in range(lane_bits)
+        F.expr(f"sum(shiftright(ballot_{bit}, {shift}) & {ballot_mask}) AS votes_{shift + bit}")
+        for shift in range(0, lane_bits, _BALLOT_BITS)
+        for bit in range(_BALLOT_BITS)
     )
     majorities = (
         f"shiftleft(shiftright(votes_{bit} + head_start, {lane_bits - 2}) & {ones}, {bit})"
         for bit in range(lane_bits)
     )
+    with overridden(lines.sparkSession, _WRAPPING_ARITHMETIC):
+        return (
+            _ballots(lines)
+            .groupBy("unnamed", "doc_id", "text_hash", "line_no", "digest")
+            .agg(*votes, F.expr(f"{head_start} AS head_start"))
+            .selectExpr(
+                "struct(struct(unnamed, doc_id, text_hash) AS key, line_no) AS place",
+                f"struct({' | '.join(majorities)} AS simhash, digest) AS node",
+            )
+        )
+
+
+def _ballots(lines: DataFrame) -> DataFrame:
+    """One row for every few distinct words of a line, with their `weight` and their summed votes.
+
+    A word votes for the bits that are set in its hash. Short words weigh less, since all lines
+    share them. Column `ballot_n` holds the votes for bits n, n + 4, n + 8 and so on.
+    """
+    seats, ones = range(_WORDS_PER_BALLOT), _in_lanes(1, _BALLOT_BITS)
+    firsts = f"if(size(voters) > 0, sequence(0, size(voters) - 1, {_WORDS_PER_BALLOT}), NULL)"
+    weight = "CASE WHEN {0} IS NULL THEN 0L WHEN octet_length({0}) > 3 THEN 3L ELSE 1L END".format
+    ballots = (
+        " + ".join(f"(shiftright(hash_{i}, {bit}) & {ones}) * weight_{i}" for i in seats)
+        for bit in range(_BALLOT_BITS)
+    )
     return (
         lines.select("key.*", "line_no", _words("line").alias("words"))
-        .selectExpr("*", "xxhash64(words) AS digest")
-        .selectExpr("* EXCEPT (words)", "explode(array_distinct(words)) AS word")
-        .selectExpr("*", "xxhash64(word) AS word_hash", "if(octet_length(word) > 3, 3L, 1L) weight")
-        .groupBy("unnamed", "doc_id", "text_hash", "line_no", "digest")
-        .agg(*votes, F.expr(f"{head_start} AS head_start"))
-        .selectExpr(
-            "struct(struct(unnamed, doc_id, text_hash) AS key, line_no) AS place",
-            f"struct({' | '.join(majorities)} AS simhash, digest) AS node",
-        )
+        .selectExpr("*", "xxhash64(words) AS digest", "array_distinct(words) AS voters")
+        .selectExpr("*", f"explode({firsts}) AS first")
+        .withColumns({f"word_{i}": F.expr(f"get(voters, first + {i})") for i in seats})
+        .withColumns({f"hash_{i}": F.xxhash64(f"word_{i}") for i in seats})
+        .withColumns({f"weight_{i}": F.expr(weight(f"word_{i}")) for i in seats})
+        .withColumns({f"ballot_{bit}": F.expr(votes) for bit, votes in enumerate(ballots)})
+        .withColumn("weight", F.expr(" + ".join(f"weight_{i}" for i in seats)))
     )
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    texts = use_all_cores(documents.select(document_key(documents).alias("key"), "text"))
+def _in_lanes(value: int, lane_bits: int) -> str:
+    """A 64-bit SQL literal that has `value` in each of its lanes."""
+    return f"{sum(value << shift for shift in range(0, _BITS, lane_bits))}L"
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return use_all_cores(documents.select(document_key(documents).alias("key"), "text"))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
@@ -149,7 +186,7 @@ def _later_variants(
         lines.join(members.select("node").distinct(), "node").select("node", "first.*")
     )
     texts = materialize(
-        _lines(documents)
+        _lines(_texts(documents))
         .join(broadcast_if_small(wanted, wanted_count), ["key", "line_no"])
         .select("node", F.array_join(_words("line"), " ").alias("text"))
     )
