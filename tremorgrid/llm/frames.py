@@ -32,6 +32,11 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute and count fixed-width rows once, to broadcast them in joins if they are few."""
+    return broadcast_if_small(*materialize_counted(rows))
+
+
 def document_key(documents: DataFrame) -> Column:
     """Tells documents apart even if ids are null or repeated. Keys sort by id, nulls last."""
     doc_id = documents["doc_id"].cast("bigint")
@@ -57,10 +62,8 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
 
 def without_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose `document_key` is not in the one column of `keys`."""
-    unwanted, count = materialize_counted(keys.toDF("key"))
-    return documents.join(
-        broadcast_if_small(unwanted, count), document_key(documents) == unwanted["key"], "anti"
-    )
+    unwanted = lookup_table(keys.toDF("key"))
+    return documents.join(unwanted, document_key(documents) == unwanted["key"], "anti")
 
 
 def map_texts(

@@ -20,6 +20,7 @@ from tremorgrid.llm.frames import (
     broadcast_if_small,
     distinct_documents,
     document_key,
+    lookup_table,
     with_neutral_names,
 )
 from tremorgrid.llm.linking import linked_groups
@@ -31,6 +32,7 @@ MAX_UNCROWDED_LINES = 256
 
 # A run of letters, marks and digits. The middle part only spares plain letters the Unicode lookup.
 _WORD = r"[\p{L}\p{M}\p{N}][a-z]*[\p{L}\p{M}\p{N}]*"
+_NODE = ["simhash", "digest"]
 _BITS = 64
 # A word has three votes at most, so the votes of five words for one bit fit in four bits.
 _WORDS_PER_BALLOT, _BALLOT_BITS = 5, 4
@@ -40,7 +42,7 @@ _WRAPPING_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 _MAX_BYTES_FOR_NARROW_LANES = 16_000
 # Keys are made so long that a bucket holds no more unrelated lines than this, on average.
 _CHANCE_LINES_PER_BUCKET = 64
-_STRETCH_WORDS = (12, 200)
+_STRETCH_WORDS = (2, 12, 200)
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,14 @@ def dedup_lines(documents: DataFrame, rule: LineSimilarity = LineSimilarity()) -
     """
     names = documents.drop("lines_removed").columns
     documents = distinct_documents(with_neutral_names(documents.drop("lines_removed")))
-    occurrences = materialize(line_fingerprints(documents))
+    occurrences = materialize(line_fingerprints(documents).select("place", "node.*"))
     lines, totals = materialize_observed(
-        occurrences.groupBy("node").agg(F.expr("min(place) AS first"), F.expr("count(*) AS times")),
+        occurrences.groupBy(_NODE).agg(F.expr("min(place) AS first"), F.expr("count(*) AS times")),
         distinct=F.count("*"),
         repeated=F.expr("count_if(times > 1)"),
     )
     repeated = broadcast_if_small(lines.where("times > 1"), totals["repeated"])
-    repeats = occurrences.join(repeated, "node").where("place != first").select("place")
+    repeats = occurrences.join(repeated, _NODE).where("place != first").select("place")
     variants = _later_variants(documents, lines, totals["distinct"], rule)
     return _without_lines(documents, repeats.union(variants)).toDF(*names, "lines_removed")
 
@@ -181,13 +183,15 @@ def _later_variants(
     documents: DataFrame, lines: DataFrame, count: int, rule: LineSimilarity
 ) -> DataFrame:
     """The first place of each distinct line that is connected with an earlier one."""
-    members = materialize(_bucket_members(lines, count, rule))
+    members, member_count = materialize_counted(_bucket_members(lines, count, rule))
+    candidates = broadcast_if_small(members.select("node.*"), member_count)
     wanted, wanted_count = materialize_counted(
-        lines.join(members.select("node").distinct(), "node").select("node", "first.*")
+        lines.join(candidates, _NODE, "semi").select(F.struct(*_NODE).alias("node"), "first.*")
     )
+    per_candidate = partial(broadcast_if_small, count=wanted_count)
     texts = materialize(
-        _lines(_texts(documents))
-        .join(broadcast_if_small(wanted, wanted_count), ["key", "line_no"])
+        _lines(_texts(documents).join(per_candidate(wanted), "key", "semi"))
+        .join(per_candidate(wanted), ["key", "line_no"])
         .select("node", F.array_join(_words("line"), " ").alias("text"))
     )
     confirmed = partial(_confirmed, texts=texts, percent=rule.percent)
@@ -197,19 +201,18 @@ def _later_variants(
         likely_links=lambda cells: confirmed(_nearest_pairs(cells, rule.max_bits)),
         in_jvm=True,
     )
-    places = wanted.join(groups, "node").selectExpr("component", "struct(key, line_no) AS place")
+    places = wanted.join(per_candidate(groups), "node")
+    places = places.selectExpr("component", "struct(key, line_no) AS place")
     kept = places.groupBy("component").agg(F.expr("min(place) AS place"))
-    return places.join(kept, "place", "anti").select("place")
+    return places.join(per_candidate(kept), "place", "anti").select("place")
 
 
 def _bucket_members(lines: DataFrame, count: int, rule: LineSimilarity) -> DataFrame:
     """The lines that have a close hash in their bucket, and all those of crowded buckets."""
     keys = ", ".join(f"xxhash64({mask}L, simhash & {mask}L)" for mask in rule.key_masks(count))
-    keyed = lines.select("node.*").selectExpr("*", f"explode(array({keys})) AS bucket")
-    crowded = broadcast_if_small(
-        *materialize_counted(
-            keyed.groupBy("bucket").count().where(f"count > {MAX_UNCROWDED_LINES}").drop("count")
-        )
+    keyed = lines.select(_NODE).selectExpr("*", f"explode(array({keys})) AS bucket")
+    crowded = lookup_table(
+        keyed.groupBy("bucket").count().where(f"count > {MAX_UNCROWDED_LINES}").drop("count")
     )
     sparse = keyed.join(crowded, "bucket", "anti")
     is_close = f"""own.bucket = other.bucket
