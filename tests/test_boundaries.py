@@ -6,6 +6,7 @@ import pytest
 from tests.build import box, geojson_file, plain, ring, rows, shapefile_parts, table, zipped
 from tremorgrid.operators.quality import ConstraintError
 from tremorgrid.plans import boundaries
+from tremorgrid.plans.queries import scan_boundary_shapefiles
 from tremorgrid.sources.files import archived_path, read_files, unpack_archive
 from tremorgrid.sources.warehouse import CENTROID_VIEW
 
@@ -74,6 +75,15 @@ def unwound(path, polygons):
     return polygons if path.endswith("geojson") else [[p[0][::-1], *p[1:]] for p in polygons]
 
 
+def test_a_hole_outside_every_shell_counts_as_a_hole_and_adds_no_area(spark, tmp_path):
+    parts = shapefile_parts([(named("06", "037"), [[box(0, 0, 2, 2), box(5, 5, 6, 6)]])])
+    archive(spark, loose("stray", parts)).write.parquet(str(tmp_path / "boundary_files.parquet"))
+
+    scanned = scan_boundary_shapefiles(spark, str(tmp_path))
+
+    assert rows(scanned, "polygon_count", "hole_count", "total_area") == [(1, 1, 4.0)]
+
+
 def test_audit_names_the_first_fault_of_each_dataset(spark):
     def dataset(*attributes, epsg=None):
         return geojson_file([(values, SQUARE) for values in attributes], epsg)

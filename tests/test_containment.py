@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -9,7 +10,7 @@ from tests.build import box, county, ring, rows, table, zones
 from tremorgrid.functions import raster
 from tremorgrid.operators import containment
 from tremorgrid.operators.containment import OutlineIndex
-from tremorgrid.reports.queries import top_risk_counties
+from tremorgrid.reports.queries import audit_county_assignment, top_risk_counties
 
 SHAPES = [
     county("square", [box(0, 0, 4, 4)]),
@@ -57,6 +58,24 @@ def test_interior_border_and_outside_points(spark):
     assert {row[:2] for row in found if row[3] is None} == set(ON_BORDERS)
 
 
+def test_counted_candidates_keep_every_point(spark):
+    index = OutlineIndex.build(table(spark, "counties", SHAPES), "county_fips")
+    places = [*HOLDERS, *ON_BORDERS, *OUTSIDE]
+    counted = index.counted_candidates(points(spark, places))
+    found = rows(counted, "lon", "lat", "county_fips", "inside", "candidates")
+
+    expected = sorted((*place, name) for place, names in HOLDERS.items() for name in names)
+    assert [row[:3] for row in found if row[3]] == expected
+    assert {row[:2] for row in found if row[3] is None} == set(ON_BORDERS)
+    listed = Counter(row[:2] for row in found if row[2])
+    assert {row[:2]: row[4] for row in found} == {place: listed[place] for place in places}
+
+
+def test_the_assignment_audit_reads_the_events_once(spark, data_dir, capsys):
+    audit_county_assignment(spark, data_dir).explain("formatted")
+    assert capsys.readouterr().out.count("quakes.parquet]") == 1
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_agrees_with_ray_casting_on_tangled_outlines(spark, monkeypatch, broadcast):
     if not broadcast:
