@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.build import NOW, box, county, feature, geojson_file, poll, quake, rows, table, update
 from tremorgrid import cli
@@ -234,3 +235,34 @@ def test_the_database_keeps_odd_values_and_takes_only_changes(spark):
     assert publish.publish_events(events(*odd, quake("a")), database) == 5
     assert publish.publish_events(events(*odd[1:], quake("a", mag=None)), database) == 1
     assert rows(publish.read_published_events(database)) == rows(events(*odd, quake("a", mag=None)))
+
+
+def test_published_layers_are_replaced_whole_and_together(spark, warehouse, stock):
+    def built(*events):
+        stock(*events)
+        layers.build_layers(warehouse, NOW)
+        return layers.read_silver(warehouse), warehouse.county_scores.read()
+
+    def answered():
+        return rows(publish.published_county_activity(database, cutoff).drop("drivers"))
+
+    database = Database.from_settings(spark, or_embedded=True)
+    cutoff, tick = NOW - 2 * WEEK, timedelta(microseconds=1)
+    old_silver, old_scores = built(quake("withdrawn", 5.0, 1.0))
+    publish.publish_layers(old_silver, old_scores, database)
+    silver, scores = built(
+        quake("a", time_utc=cutoff, place=""),
+        quake("a ", time_utc=cutoff - tick, place="🌋 " * 20_000),
+        quake("b", time_utc=NOW + tick, mag=None),
+    )
+    publish.publish_layers(silver, scores, database)
+    expected = [
+        ("01001", "County 01001", 1, 20, 3, NOW + tick, 2),
+        ("01002", "County 01002", 0, 0, 0, None, 0),
+        ("02001", None, 0, 0, 0, None, 0),
+    ]
+    assert answered() == expected
+
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        publish.publish_layers(old_silver, old_scores.union(old_scores), database)
+    assert answered() == expected

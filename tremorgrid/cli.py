@@ -161,6 +161,11 @@ class Commands:
         changed = publish.publish_events(self.warehouse.quakes.read(), database)
         logger.info("Published %d new or changed events", changed)
 
+    def publish_layers(self) -> None:
+        """Replace silver and the scores in the database named by spark.tremorgrid.jdbc.url."""
+        silver, scores = layers.read_silver(self.warehouse), self.warehouse.county_scores.read()
+        publish.publish_layers(silver, scores, Database.from_settings(self.spark))
+
     def stream(self) -> None:
         """Run a stream job over a landing folder."""
         job = _stream_jobs(self.args.as_of, self.rule)[self.args.job]
@@ -236,8 +241,9 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "landing")
     for run in (Commands.ingest_updates, Commands.commit_batches, Commands.refresh_silver):
         command(run, "updates")
-    for run in (Commands.build, Commands.top, Commands.publish, Commands.unused_folders):
+    for run in (Commands.build, Commands.top, Commands.publish, Commands.publish_layers):
         command(run)
+    command(Commands.unused_folders)
     command(Commands.test)("--updates", help="staged updates to test as well")
     command(Commands.sql, "statement")
     command(Commands.export_map, "folder")

@@ -196,6 +196,15 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_published_events(database)
 
 
+def publish_layers_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's score and events, as the configured database reports them after publishing."""
+    database = Database.from_settings(spark, or_embedded=True)
+    warehouse = _with_gold(spark, data_dir)
+    publish.publish_layers(layers.read_silver(warehouse), warehouse.county_scores.read(), database)
+    activity = publish.published_county_activity(database, STANDARD_RULE.cutoff(SNAPSHOT_TIME))
+    return activity.withColumnRenamed("events_since", "events_14d")
+
+
 def load_county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county table loaded from the next release, with measures of each cleaned outline."""
     warehouse = Warehouse.scratch(spark)

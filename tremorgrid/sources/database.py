@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ _SQL_TYPES = {
     "key": "VARCHAR(4000)",
     "short_text": "VARCHAR(200)",
     "text": "TEXT",
+    "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
     "timestamp": "TIMESTAMP",
@@ -57,9 +58,27 @@ class Database:
     def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def execute(self, sql: str) -> None:
+    def execute(self, *statements: str) -> None:
         with self.transaction() as statement:
-            statement.execute(sql)
+            for sql in statements:
+                statement.execute(sql)
+
+    def answer(self, query: str) -> DataFrame:
+        """The result of a query that the database itself runs, read over one connection."""
+        return self.spark.read.jdbc(self.url, f"({query}) answer", properties=self.properties)
+
+    def replace_tables(self, *contents: tuple["DatabaseTable", DataFrame]) -> None:
+        """Make each DataFrame the whole of its table. Readers see all tables change, or none.
+
+        Missing tables are created. Existing ones keep their indexes, grants and views.
+        """
+        with ExitStack() as staged:
+            statements = []
+            for table, rows in contents:
+                loaded = table._staged(*materialize_counted(table._stored_form(rows)))
+                swap = table._refill if table._exists() else table._promote
+                statements += swap(staged.enter_context(loaded))
+            self.execute(*statements)
 
     @contextmanager
     def transaction(self) -> Iterator:
@@ -93,7 +112,7 @@ _BOOKKEEPING = (
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table keyed by its first column.
+    """A table keyed by its first `key_width` columns, with further `indexes` on named columns.
 
     Each row also stores a `digest` of its values. It tells which rows need to be sent again, and
     being evenly spread it also divides the table among parallel readers.
@@ -102,6 +121,8 @@ class DatabaseTable:
     database: Database
     name: str
     columns: Sequence[DatabaseColumn]
+    key_width: int = 1
+    indexes: Sequence[Sequence[str]] = ()
 
     def __post_init__(self) -> None:
         if not (self.name.isascii() and self.name.isidentifier()):
@@ -125,20 +146,28 @@ class DatabaseTable:
         The executors fill a staging table, and one transaction then moves it into place, so the
         table's readers see all of the change or none of it. A missing table is created.
         """
-        key, *_ = names = [column.name for column in self.columns]
-        digest = f"shiftright(xxhash64({', '.join(f'{n}, isnull({n})' for n in names)}), 1)"
-        changed = rows.selectExpr(*names, f"{digest} AS digest", f"length({key}) AS key_length")
-        exists = self._exists()
+        changed, exists = self._stored_form(rows), self._exists()
         if exists:
-            changed = changed.join(self.read().select(key, "digest"), [key, "digest"], "anti")
+            version = [*self._key, "digest"]
+            changed = changed.join(self.read().select(version), version, "anti")
         changed, count = materialize_counted(changed)
         if count or not exists:
+            # A key of several columns is left to the staging table's primary key.
+            key = self._key[0] if self.key_width == 1 else None
             enforce(changed, Checks([c.name for c in self.columns if c.required], key), self.name)
-            with self._staged(changed, count) as staging, self.database.transaction() as statement:
-                for sql in self._merge(staging) if exists else self._promote(staging):
-                    statement.execute(sql)
+            with self._staged(changed, count) as staging:
+                self.database.execute(*(self._merge(staging) if exists else self._promote(staging)))
         return count
 
+    @property
+    def _key(self) -> list[str]:
+        return [column.name for column in self.columns[: self.key_width]]
+
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        first, *_ = names = [column.name for column in self.columns]
+        digest = f"shiftright(xxhash64({', '.join(f'{n}, isnull({n})' for n in names)}), 1)"
+        return rows.selectExpr(*names, f"{digest} AS digest", f"length({first}) AS key_length")
+
     @contextmanager
     def _staged(self, rows: DataFrame, count: int) -> Iterator[str]:
         """The name of a temporary table that holds each row exactly once.
@@ -171,14 +200,22 @@ class DatabaseTable:
             f'INSERT INTO {target} SELECT * FROM "{staging}"',
         ]
 
+    def _refill(self, staging: str) -> list[str]:
+        target = f'"{self.name}"'
+        return [f"DELETE FROM {target}", f'INSERT INTO {target} SELECT * FROM "{staging}"']
+
     def _promote(self, staging: str) -> list[str]:
         rename = 'RENAME TABLE "{}"' if self.database.is_derby else 'ALTER TABLE "{}" RENAME'
-        return [f'{rename.format(staging)} TO "{self.name}"']
+        return [f'{rename.format(staging)} TO "{self.name}"', *map(self._index, self.indexes)]
+
+    def _index(self, columns: Sequence[str]) -> str:
+        listed = ", ".join(f'"{column}"' for column in columns)
+        return f'CREATE INDEX "{"_".join([self.name, *columns])}" ON "{self.name}" ({listed})'
 
     def _primary_key(self) -> list[str]:
         """Derby ignores trailing spaces, so there the key's length has to tell such keys apart."""
-        key = f'"{self.columns[0].name}"'
-        return [key, '"key_length"'] if self.database.is_derby else [key]
+        key = [f'"{name}"' for name in self._key]
+        return [*key, '"key_length"'] if self.database.is_derby else key
 
     def _exists(self) -> bool:
         with self.database.transaction() as statement:
