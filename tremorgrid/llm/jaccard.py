@@ -14,6 +14,7 @@ hashes, and only within a pair of documents can a collision matter.
 """
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -37,7 +38,10 @@ from tremorgrid.llm.words import AT_WHITE_SPACE, Words, utf8_texts
 from tremorgrid.scratch import materialize, materialize_counted
 
 SETS_PER_BLOCK = 128
+# Shingles are counted in one hash range for this much text, which bounds the memory of a task.
+TEXT_BYTES_PER_RANGE = 8 << 20
 
+_POSTING = ["shingle", "doc_id", "n_shingles"]
 _SHINGLES_PER_BLOCK = 500_000
 _LISTS_PER_SCAN = 4096
 # Shuffling one signature costs about as much as scanning this many list entries inside a task.
@@ -147,41 +151,80 @@ def _census(texts: DataFrame, rule: Similarity) -> DataFrame:
     Only a slice of the hash range is counted, twice as wide as a proof needs. A document that
     this does not clear goes through the whole join, so no link is lost.
     """
+    (text_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     loners = (
-        _shingle_sets(texts, rule, share=2 * (100 - rule.percent) / 100)
-        .selectExpr("key.doc_id", "n_shingles", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(*map(F.expr, ("count(*) AS holders", "max(doc_id) doc_id", "max(n_shingles) size")))
-        .where("holders = 1")
-        .groupBy("doc_id", F.col("size").alias("n_shingles"))
-        .count()
-        .where(f"count > {rule.slack}")
+        _sliced_postings(texts, rule, ranges=text_bytes // TEXT_BYTES_PER_RANGE + 1)
+        .groupBy("hash_range")
+        .applyInArrow(_own_shingle_counts, "doc_id bigint, n_shingles bigint, own bigint")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.expr("sum(own) AS own"))
+        .where(f"own > {rule.slack}")
     )
     return (
         texts.selectExpr("key.doc_id", "1 AS rows")
-        .unionByName(loners.drop("count"), allowMissingColumns=True)
+        .unionByName(loners.drop("own"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.expr("if(sum(rows) = 1, max(n_shingles), NULL) AS n_shingles"))
     )
 
 
-def _shingle_sets(texts: DataFrame, rule: Similarity, share: float = 1.0) -> DataFrame:
-    """Each set's size and fingerprint, and its `shingles` in the lowest `share` of all hashes."""
-    highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
+def _sliced_postings(texts: DataFrame, rule: Similarity, ranges: int) -> DataFrame:
+    """The merged postings of the counted slice, as one row of arrays per batch and hash range."""
+    highest = 2**64 * 2 * (100 - rule.percent) // 100
+
+    def post(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = _sets_of(batch["text"], rule)
+        sizes = np.array([len(own) for own in sets], np.int64)
+        shingles = np.concatenate(sets)
+        in_slice = shingles <= np.uint64(highest)
+        holders = np.repeat(np.arange(len(sets)), sizes)[in_slice]
+        columns = [shingles[in_slice].view(np.int64), batch["doc_id"].take(holders), sizes[holders]]
+        postings = _merged([pa.record_batch(columns, names=_POSTING)])
+        numbers = postings["shingle"].to_numpy().view(np.uint64) // np.uint64(highest // ranges + 1)
+        numbers, lengths = np.unique(numbers.astype(np.int64), return_counts=True)
+        lists = (list_array(lengths, column) for column in postings.columns)
+        return pa.record_batch([numbers, *lists], names=["hash_range", *_POSTING])
+
+    schema = ", ".join(["hash_range bigint", *(f"{name} array<bigint>" for name in _POSTING)])
+    return map_texts(texts.select("key.doc_id", "text"), post, schema)
+
+
+def _merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One posting per shingle, in unsigned order. That of a shared shingle has `n_shingles` 0."""
+    postings = pa.concat_batches(parts)
+    shingles = postings["shingle"].to_numpy().view(np.uint64)
+    _, firsts, holders = np.unique(shingles, return_index=True, return_counts=True)
+    shingle, doc_id, sizes = postings.take(firsts).columns
+    return pa.record_batch([shingle, doc_id, sizes.to_numpy() * (holders == 1)], names=_POSTING)
+
+
+def _own_shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, how many shingles of one hash range no other has.
+
+    Postings are merged as they arrive, so a frequent shingle takes no more memory than a rare one.
+    """
+    parts = []
+    for batch in batches:
+        parts.append(pa.record_batch([batch[name].flatten() for name in _POSTING], names=_POSTING))
+        if sum(map(len, parts)) > 2 * len(parts[0]):
+            parts = [_merged(parts)]
+    own = pa.table(_merged(parts)).filter(pc.field("n_shingles") > 0)
+    counts = own.group_by(["doc_id", "n_shingles"], use_threads=False).aggregate([([], "count_all")])
+    yield from counts.rename_columns({"count_all": "own"}).to_batches()
+
+
+def _shingle_sets(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Each set's size, fingerprint and `shingles`."""
 
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(utf8_texts(batch["text"]), AT_WHITE_SPACE)
-        is_start = (words.left >= rule.shingle_words) | (words.position == 0)
-        hashes = words.shingles(rule.shingle_words)[is_start]
-        bounds = np.searchsorted(words.text[is_start], np.arange(len(batch) + 1))
-        sets = [_sorted_set(hashes[start:stop]) for start, stop in pairwise(bounds)]
-        listed = [own[: own.searchsorted(highest, "right")].view(np.int64) for own in sets]
+        sets = _sets_of(batch["text"], rule)
+        sizes = [len(own) for own in sets]
         return pa.record_batch(
             {
                 "key": batch["key"],
-                "n_shingles": [len(own) for own in sets],
+                "n_shingles": sizes,
                 "fingerprint": [hashlib.sha256(own).digest()[:16] for own in sets],
-                "shingles": list_array([len(own) for own in listed], np.concatenate(listed)),
+                "shingles": list_array(sizes, np.concatenate(sets).view(np.int64)),
             }
         )
 
@@ -189,6 +232,14 @@ def _shingle_sets(texts: DataFrame, rule: Similarity, share: float = 1.0) -> Dat
     return map_texts(texts, shingle, f"key {DOCUMENT_KEY_TYPE}, {columns}")
 
 
+def _sets_of(texts: pa.Array, rule: Similarity) -> list[np.ndarray]:
+    words = Words(utf8_texts(texts), AT_WHITE_SPACE)
+    is_start = (words.left >= rule.shingle_words) | (words.position == 0)
+    hashes = words.shingles(rule.shingle_words)[is_start]
+    bounds = np.searchsorted(words.text[is_start], np.arange(len(texts) + 1))
+    return [_sorted_set(hashes[start:stop]) for start, stop in pairwise(bounds)]
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
