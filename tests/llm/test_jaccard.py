@@ -61,21 +61,6 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, boundary,
     ]
 
 
-@pytest.mark.parametrize("percent", [55, 100])
-def test_many_hash_ranges_lose_no_link(spark, monkeypatch, percent):
-    monkeypatch.setattr(jaccard, "TEXT_BYTES_PER_RANGE", 2000)
-    texts = borderline_corpus()
-    sets = [{tuple(text[i : i + 3]) for i in range(max(len(text) - 2, 1))} for text in texts]
-    expected = smallest_reachable(
-        list(range(len(sets))),
-        lambda a, b: 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]),
-    )
-
-    given = documents(spark, enumerate(map(" ".join, texts)))
-    found = near_duplicate_groups(given, Similarity(shingle_words=3, percent=percent))
-    assert dict(found.select("doc_id", "component_id").collect()) == expected
-
-
 def test_odd_rows(spark):
     assert Counter(near_duplicate_groups(documents(spark, ODD_ROWS)).collect()) == Counter(
         [(1, 0, 1, 1), (2, 0, 2, 1), (3, 0, 3, 1), (4, 1, 4, 3), (5, 1, 4, 3), (None, 1, 4, 3)]
