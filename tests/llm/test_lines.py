@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -20,6 +21,12 @@ def edit_distance(one, other):
     return row[-1]
 
 
+@cache
+def is_alike(one, other):
+    allowed = max(len(one), len(other)) // 5
+    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+
+
 def simhashes(spark, texts):
     vocabulary = sorted({(word,) for text in texts for word in text.split()})
     hashes = dict(spark.createDataFrame(vocabulary).selectExpr("_1", "xxhash64(_1)").collect())
@@ -65,11 +72,9 @@ def test_kept_lines_equal_those_of_comparing_all_pairs(spark, monkeypatch, crowd
         copies = [edited(draws, original, draws.randint(0, 2)) for _ in range(40)]
         texts += map(" ".join, [*copies, original[::-1], original[3:] + original[:3], original * 2])
     draws.shuffle(texts)
-    hashes = simhashes(spark, texts)
 
     def is_linked(a, b):
-        close = (hashes[a] ^ hashes[b]).bit_count() <= 3
-        return close and 5 * edit_distance(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b]))
+        return is_alike(texts[a], texts[b])
 
     kept = sorted(set(smallest_reachable(list(range(len(texts))), is_linked).values()))
     given = documents(spark, [(i, "\n".join(texts[i : i + 4])) for i in range(0, len(texts), 4)])
@@ -78,12 +83,30 @@ def test_kept_lines_equal_those_of_comparing_all_pairs(spark, monkeypatch, crowd
     assert 20 < len(kept) < len(set(texts)) - 10
 
 
+def test_alike_copies_are_removed_at_every_length(spark):
+    # Made-up lines: long ones with changed words, and short ones with every fifth letter corrupted.
+    draws, pairs = random.Random(15), []
+    for length in (5, 8, 12, 19, 30, 50, 90) * 10:
+        words = made_up_words(draws, length)
+        copy = edited(draws, words, draws.choice((1, length // 5)))
+        pairs.append((" ".join(words), " ".join(copy)))
+    for length in range(5, 32):
+        for typo in ("", "0"):
+            line = "".join(draws.choices("abcdefghijklmnopqrstuvwxyzéß語", k=length))
+            pairs.append((line, "".join(typo if i % 5 == 4 else c for i, c in enumerate(line))))
+    pairs = [pair for pair in pairs if is_alike(*pair)]
+
+    found = dedup_lines(documents(spark, list(enumerate(map("\n".join, pairs)))))
+    assert [row.text for row in sorted(found.collect())] == [line for line, _ in pairs]
+    assert len(pairs) > 100
+
+
 def test_odd_rows(spark):
     long_line = " ".join(made_up_words(random.Random(14), 100_000))
     before_and_after = [
         (None, "hello world\nno id", "no id", 1),
         (1, "Hello, World!\r\n\n---\nÉté\nhello  world\n", "Hello, World!\r\n\n---\nÉté\n", 1),
-        (2, "---\néTÉ\n\nhello world 2", "---\n\nhello world 2", 1),
+        (2, "---\néTÉ\n\nhello world 2", "---\n", 2),
         (3, "HELLO WORLD", "", 1),
         (4, None, None, 0),
         (5, "", "", 0),
@@ -91,6 +114,7 @@ def test_odd_rows(spark):
         (7, f"{long_line} x\nend", "end", 1),
         (8, "one id", "one id", 0),
         (8, "two texts", "two texts", 0),
+        (9, "hello world 3456", "hello world 3456", 0),
     ]
     given = documents(spark, [row[:2] for row in before_and_after * 2])
     found = dedup_lines(given.selectExpr("*", "'old' AS lines_removed"))

@@ -1,10 +1,14 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with DataFrame functions only.
 
-A line is normalised to its lower-case words and gets a 64-bit SimHash (Charikar, 2002). Two
-hashes that differ in few bits agree on whole blocks of bits, so an equi-join on blocks finds
-every such pair (Manku, Jain and Das Sarma, 2007). Edit distance confirms a pair, and each
-connected group of lines keeps its first occurrence. The joins move hashes; texts are looked up
-only for the lines that have a candidate.
+A line is normalised to its lower-case words. Edit distance decides whether two lines are alike,
+and each connected group of lines keeps its first occurrence. Two lines are compared if either
+of two equi-joins brings them together:
+
+- They share an anchor: a run of characters, chosen by its hash, at places that the allowed edits
+  can align. At 80 percent this finds every alike pair of lines under 32 characters. Longer lines
+  can be missed if their edits lie so densely throughout that hardly any run is left intact.
+- Their 64-bit SimHashes (Charikar, 2002) differ in few bits, and so agree on whole blocks of bits
+  (Manku, Jain and Das Sarma, 2007). This serves lines too repetitive to have many anchors.
 """
 
 import math
@@ -24,6 +28,7 @@ from tremorgrid.llm.frames import (
     with_neutral_names,
 )
 from tremorgrid.llm.linking import linked_groups
+from tremorgrid.operators.graphs import with_component
 from tremorgrid.scratch import materialize, materialize_counted, materialize_observed
 from tremorgrid.session import overridden, use_all_cores
 
@@ -43,13 +48,22 @@ _MAX_BYTES_FOR_NARROW_LANES = 16_000
 # Keys are made so long that a bucket holds no more unrelated lines than this, on average.
 _CHANCE_LINES_PER_BUCKET = 64
 _STRETCH_WORDS = (12, 200)
+_MAX_CHARS_COMPARED_AT_ONCE = 1000
+# An anchor's width by the least length of the longer line. The first three widths are those that
+# editing a fifth of the line must leave intact. Unrelated lines seldom share the wider ones.
+_ANCHOR_WIDTHS = {0: 2, 10: 3, 20: 4, 32: 8, 56: 12, 128: 14}
+_ANCHORS_PER_LINE = 28
+# Lines are read in pieces, so that the row of each run does not carry the whole of a long line.
+_STARTS_PER_PIECE = 1024
+# Bucket sizes are estimated from one entry in so many. A prime keeps out of step with repeats.
+_CENSUS_STEP = 17
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Two lines link if their hashes differ in `max_bits` at most and their texts are alike.
+    """Two lines are alike if their edit distance leaves `percent` of the longer one's characters.
 
-    They are alike if their edit distance leaves `percent` of the longer one's characters.
+    Lines whose SimHashes differ in `max_bits` at most are compared even if they share no anchor.
     """
 
     max_bits: int = 3
@@ -183,50 +197,139 @@ def _later_variants(
     documents: DataFrame, lines: DataFrame, count: int, rule: LineSimilarity
 ) -> DataFrame:
     """The first place of each distinct line that is connected with an earlier one."""
-    members, member_count = materialize_counted(_bucket_members(lines, count, rule))
-    candidates = broadcast_if_small(members.select("node.*"), member_count)
-    wanted, wanted_count = materialize_counted(
-        lines.join(candidates, _NODE, "semi").select(F.struct(*_NODE).alias("node"), "first.*")
-    )
-    per_candidate = partial(broadcast_if_small, count=wanted_count)
+    firsts = lines.select(F.struct(*_NODE).alias("node"), "first.*")
     texts = materialize(
-        _lines(_texts(documents).join(per_candidate(wanted), "key", "semi"))
-        .join(per_candidate(wanted), ["key", "line_no"])
-        .select("node", F.array_join(_words("line"), " ").alias("text"))
+        _lines(_texts(documents))
+        .join(broadcast_if_small(firsts, count), ["key", "line_no"])
+        .select("node.*", F.array_join(_words("line"), " ").alias("text"))
     )
-    confirmed = partial(_confirmed, texts=texts, percent=rule.percent)
-    groups = linked_groups(
-        members,
-        all_links=lambda cells: confirmed(_unconnected_pairs(cells, rule.max_bits)),
-        likely_links=lambda cells: confirmed(_nearest_pairs(cells, rule.max_bits)),
-        in_jvm=True,
+    in_census = f"start % {_CENSUS_STEP} = pmod(digest, {_CENSUS_STEP})"
+    crowded = lookup_table(
+        _bucket_entries(texts, count, rule, in_census)
+        .groupBy("bucket")
+        .count()
+        .where(f"count * {_CENSUS_STEP} > {MAX_UNCROWDED_LINES}")
+        .drop("count")
     )
-    places = wanted.join(per_candidate(groups), "node")
+    entries = _bucket_entries(texts, count, rule)
+    sparse_links = _sparse_links(entries.join(crowded, "bucket", "anti"), texts, rule)
+    crowd_links = _crowd_links(entries.join(crowded, "bucket", "semi"), texts, rule)
+    links = materialize(sparse_links.union(crowd_links))
+    linked = links.selectExpr("explode(array(one, other)) AS node").distinct()
+    groups, linked_count = materialize_counted(with_component(linked, "node", links, in_jvm=True))
+    per_linked = partial(broadcast_if_small, count=linked_count)
+    places = firsts.join(per_linked(groups), "node")
     places = places.selectExpr("component", "struct(key, line_no) AS place")
     kept = places.groupBy("component").agg(F.expr("min(place) AS place"))
-    return places.join(per_candidate(kept), "place", "anti").select("place")
+    return places.join(per_linked(kept), "place", "anti").select("place")
 
 
-def _bucket_members(lines: DataFrame, count: int, rule: LineSimilarity) -> DataFrame:
-    """The lines that have a close hash in their bucket, and all those of crowded buckets."""
+def _bucket_entries(
+    texts: DataFrame, count: int, rule: LineSimilarity, only: str = "true"
+) -> DataFrame:
+    """A `bucket` for each anchor of a line with its `start`, and for each block of its `bits`."""
+    texts = use_all_cores(texts).selectExpr("*", "length(text) AS length")
     keys = ", ".join(f"xxhash64({mask}L, simhash & {mask}L)" for mask in rule.key_masks(count))
-    keyed = lines.select(_NODE).selectExpr("*", f"explode(array({keys})) AS bucket")
-    crowded = lookup_table(
-        keyed.groupBy("bucket").count().where(f"count > {MAX_UNCROWDED_LINES}").drop("count")
+    blocks = texts.selectExpr(
+        f"explode(array({keys})) AS bucket", "digest", "length", "0 AS start", "simhash AS bits"
+    )
+    anchors = _anchors(texts, rule.percent, only).selectExpr("*", "0L AS bits")
+    return anchors.unionByName(blocks.where(only))
+
+
+def _anchors(texts: DataFrame, percent: int, only: str) -> DataFrame:
+    """The first and last run of characters of each line, and the runs with the lowest hashes.
+
+    A pair meets at the width of its longer line, so a line has anchors of every width up to that
+    of the longest line it can be alike.
+    """
+    limits = [*list(_ANCHOR_WIDTHS)[1:], 1 << 31]
+    widths = ", ".join(
+        f"if(length < {limit} AND length * 100L >= {least * percent}, {width}, NULL)"
+        for (least, width), limit in zip(_ANCHOR_WIDTHS.items(), limits, strict=True)
     )
-    sparse = keyed.join(crowded, "bucket", "anti")
-    is_close = f"""own.bucket = other.bucket
-        AND bit_count(own.simhash ^ other.simhash) <= {rule.max_bits}
-        AND own.digest != other.digest"""
+    piece = f"substring(chars, 4 * skipped + 1, 4 * ({_STARTS_PER_PIECE} + width - 1))"
+    is_low = f"shiftrightunsigned(bucket, 32) * (length - width + 1) < {_ANCHORS_PER_LINE << 32}L"
     return (
-        sparse.alias("own")
-        .join(sparse.alias("other"), F.expr(is_close), "semi")
-        .unionByName(keyed.join(crowded, "bucket", "semi"))
-        .selectExpr("bucket", "struct(simhash, digest) AS node", f"1 / {LINES_PER_BLOCK} AS load")
+        texts.selectExpr("*", f"explode(array({widths})) AS width")
+        .where("width <= length")
+        # With four bytes for each character, a run is cut out without scanning the text before it.
+        .selectExpr("digest", "width", "encode(text, 'UTF-32') AS chars")
+        .selectExpr("*", "shiftright(length(chars), 2) AS length")
+        .selectExpr("*", f"explode(sequence(0, length - width, {_STARTS_PER_PIECE})) AS skipped")
+        .selectExpr("digest", "length", "width", "skipped", f"{piece} AS piece")
+        .selectExpr("*", "explode(sequence(0, shiftright(length(piece), 2) - width)) AS step")
+        .selectExpr("*", "skipped + step AS start")
+        .where(only)
+        .selectExpr("*", "xxhash64(substring(piece, 4 * step + 1, 4 * width)) AS bucket")
+        .where(f"start = 0 OR start = length - width OR {is_low}")
+        .select("bucket", "digest", "length", "start")
+    )
+
+
+def _bucket_members(entries: DataFrame) -> DataFrame:
+    """Each line of a bucket once, with the `earliest` and `latest` start of its anchor."""
+    return entries.groupBy("bucket", "digest", "length", "bits").agg(
+        F.expr("min(start) AS earliest"), F.expr("max(start) AS latest")
+    )
+
+
+def _is_candidate(rule: LineSimilarity) -> str:
+    """Whether members `a` and `b` of a bucket have close bits, and anchors that can be aligned.
+
+    Aligning them takes an edit for each character that one line has more before them, or after.
+    """
+    allowed = _allowed_edits("greatest(a.length, b.length)", rule.percent)
+    return f"""bit_count(a.bits ^ b.bits) <= {rule.max_bits}
+        AND abs(a.length - b.length) <= {allowed}
+        AND 2L * (a.earliest - b.latest) <= a.length - b.length + {allowed}
+        AND 2L * (a.latest - b.earliest) >= a.length - b.length - {allowed}"""
+
+
+def _allowed_edits(length: str, percent: int) -> str:
+    return f"int({length} * {100 - percent}L DIV 100)"
+
+
+def _sparse_links(entries: DataFrame, texts: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """The links in buckets that are small enough to list their pairs."""
+    members = entries.repartition("bucket").selectExpr("*", "start AS earliest", "start AS latest")
+    pairs = materialize(
+        members.alias("a")
+        .join(members.alias("b").hint("merge"), "bucket")
+        .where(f"a.digest < b.digest AND {_is_candidate(rule)}")
+        .selectExpr("a.digest AS one_digest", "b.digest AS other_digest")
+        .distinct()
+    )
+    wanted = pairs.selectExpr("explode(array(one_digest, other_digest)) AS digest").distinct()
+    return _confirmed(pairs, texts.join(lookup_table(wanted), "digest", "semi"), rule).selectExpr(
+        "one_node AS one", "other_node AS other"
+    )
+
+
+def _crowd_links(entries: DataFrame, texts: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """Enough links to connect the alike lines of crowded buckets."""
+    members, count = materialize_counted(_bucket_members(entries))
+    wanted = broadcast_if_small(members.select("digest"), count)
+    texts, text_count = materialize_counted(texts.join(wanted, "digest", "semi"))
+    nodes = texts.select("digest", F.struct(*_NODE).alias("node"))
+    if not count:
+        return nodes.selectExpr("node AS one", "node AS other")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _confirmed(pairs.distinct(), texts, rule).select("one", "other")
+
+    groups = linked_groups(
+        members.join(broadcast_if_small(nodes, text_count), "digest").selectExpr(
+            "bucket", "node", f"1 / {LINES_PER_BLOCK} AS load"
+        ),
+        lambda cells: links(_unconnected_pairs(cells, broadcast_if_small(members, count), rule)),
+        likely_links=lambda cells: links(_nearest_pairs(cells)),
+        in_jvm=True,
     )
+    return groups.where("node != component").selectExpr("node AS one", "component AS other")
 
 
-def _nearest_pairs(cells: DataFrame, max_bits: int) -> DataFrame:
+def _nearest_pairs(cells: DataFrame) -> DataFrame:
     """Each line with the one before it in its cell whose hash is nearest."""
     nearest = """transform(nodes, (own, i) -> array_min(transform(slice(nodes, 1, i), earlier ->
         named_struct('bits', bit_count(own.simhash ^ earlier.simhash), 'one', earlier, 'other', own)
@@ -235,36 +338,40 @@ def _nearest_pairs(cells: DataFrame, max_bits: int) -> DataFrame:
         cells.groupBy("bucket", "cell")
         .agg(F.expr("sort_array(collect_list(node)) AS nodes"))
         .selectExpr(f"inline({nearest})")
-        .where(f"bits <= {max_bits}")
-        .selectExpr("one", "other", "one AS one_node", "other AS other_node")
+        .where("bits IS NOT NULL")
+        .selectExpr("one", "other", "one.digest AS one_digest", "other.digest AS other_digest")
     )
 
 
-def _unconnected_pairs(cells: DataFrame, max_bits: int) -> DataFrame:
-    """The pairs of a cell that have close hashes, and are not yet in one component."""
-    one, other = (cells.toDF("bucket", "cell", f"{end}_node", end) for end in ("one", "other"))
+def _unconnected_pairs(cells: DataFrame, members: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """The candidate pairs of a cell that are not yet in one component."""
+    placed = cells.withColumn("digest", F.col("node.digest")).join(members, ["bucket", "digest"])
     return (
-        one.join(other, ["bucket", "cell"])
-        .where(f"bit_count(one_node.simhash ^ other_node.simhash) <= {max_bits} AND one < other")
-        .drop("bucket", "cell")
+        placed.alias("a")
+        .join(placed.alias("b"), ["bucket", "cell"])
+        .where(f"a.digest < b.digest AND {_is_candidate(rule)} AND a.component != b.component")
+        .select("a.component", "b.component", "a.digest", "b.digest")
+        .toDF("one", "other", "one_digest", "other_digest")
     )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The links (one, other) of the pairs whose normalised texts are alike.
+def _confirmed(pairs: DataFrame, texts: DataFrame, rule: LineSimilarity) -> DataFrame:
+    """The pairs whose normalised texts are alike, with the node of each end.
 
     Edit distance takes quadratic time. Editing stretch by stretch takes linear time and can only
-    need more edits, so the whole lines are compared only if that does not confirm the pair.
+    need more edits, so long lines are compared whole only if that does not confirm the pair.
     """
-    pairs = pairs.distinct()
     for end in ("one", "other"):
-        pairs = pairs.join(texts.toDF(f"{end}_node", f"{end}_text"), f"{end}_node")
-    allowed = f"int(greatest(length(one_text), length(other_text)) * {100 - percent}L DIV 100)"
+        named = texts.select("digest", F.struct(*_NODE), "text")
+        named = named.toDF(f"{end}_digest", f"{end}_node", f"{end}_text")
+        pairs = pairs.join(named.hint("merge"), f"{end}_digest")
+    longer = "greatest(length(one_text), length(other_text))"
+    allowed = _allowed_edits(longer, rule.percent)
     by_stretch = (f"{_stretchwise_edits(words)} <= {allowed}" for words in _STRETCH_WORDS)
     return pairs.where(f"""CASE
         WHEN abs(length(one_text) - length(other_text)) > {allowed} THEN false
-        WHEN {" OR ".join(by_stretch)} THEN true
-        ELSE levenshtein(one_text, other_text, {allowed}) >= 0 END""").select("one", "other")
+        WHEN {longer} > {_MAX_CHARS_COMPARED_AT_ONCE} AND ({" OR ".join(by_stretch)}) THEN true
+        ELSE levenshtein(one_text, other_text, {allowed}) >= 0 END""")
 
 
 def _stretchwise_edits(words: int) -> str:
