@@ -172,3 +172,21 @@ def test_a_long_ring_is_thinned_in_stretches_that_join_up(spark, monkeypatch):
     assert all(one != other for one, other in combinations(path, 2)) and path[-1] == 1499
     assert all(brute_force.is_shortcut(circle, *step, 0.01) for step in pairwise(path))
     assert len(path) < 30
+
+
+def test_rings_shared_among_tasks_keep_the_fewest_vertices_possible(spark, monkeypatch):
+    draws = random.Random(7)
+    rings = [outline[0][0] for outline in brute_force.scribbles(draws, 60, 5, max_vertices=14)]
+    for size in (40, 300, 900):
+        radii = [30 + draws.uniform(-1, 1) for _ in range(size)]
+        turns = [math.tau * n / size for n in range(size)]
+        rings.append([(r * math.cos(t), r * math.sin(t)) for r, t in zip(radii, turns)])
+    in_one_piece = kept_positions(spark, rings, 1.33)
+
+    monkeypatch.setattr(simplify, "MAX_STRETCH", 7)
+    shared = kept_positions(spark, rings, 1.33)
+
+    assert list(map(len, shared)) == list(map(len, in_one_piece))
+    for line, path in zip(rings, shared, strict=True):
+        assert (path[0], path[-1]) == (0, len(line) - 1)
+        assert all(brute_force.is_shortcut(line, *step, 1.33) for step in pairwise(path))

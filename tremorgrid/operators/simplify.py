@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorgrid.operators.edges import ring_rows
+from tremorgrid.session import core_count
 
-# Shortcuts are first sought within stretches of this many edges, as that takes quadratic work.
+# Seeking shortcuts takes quadratic work, so a ring of more edges is shared among tasks.
 MAX_STRETCH = 4096
 
 _MIN_VERTICES = 4
 _BLOCK_CELLS = 1 << 18
+_FIRST_REACH = 64
 
 
 def simplified_vertices(outlines: DataFrame, key: str, tolerance: float) -> DataFrame:
@@ -23,48 +25,118 @@ def simplified_vertices(outlines: DataFrame, key: str, tolerance: float) -> Data
     """
     ring = (key, "polygon_no", "ring_no")
     thin = F.arrow_udf(lambda lines: _thin_lines(lines, tolerance), "array<int>")
+    rings, is_long = ring_rows(outlines, key), F.size("ring") > MAX_STRETCH + 1
     return (
-        ring_rows(outlines, key)
+        rings.where(~is_long)
         .select("*", F.explode(thin("ring")).alias("no"))
+        .unionByName(_thin_long_rings(rings.where(is_long), ring, tolerance))
         .selectExpr(*ring, "no AS vertex_no", "ring[no].x AS lon", "ring[no].y AS lat")
     )
 
 
+def _thin_long_rings(rings: DataFrame, keys: tuple[str, ...], tolerance: float) -> DataFrame:
+    """A row for each kept vertex `no`. Only the search for the shortest path is made ring by ring.
+
+    Each stretch is a row of its own, and follows the rays from its vertices along the whole ring.
+    """
+
+    def rays(lines: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        found = [
+            _stretch_rays(_points(line.values), start.as_py(), stop.as_py(), tolerance)
+            for line, start, stop in zip(lines, starts, stops, strict=True)
+        ]
+        return pa.array(found, pa.list_(pa.list_(pa.int64())))
+
+    def paths(sizes: pa.Array, forward: pa.Array, backward: pa.Array) -> pa.Array:
+        found = [
+            _path_along_rays(size.as_py(), *(np.sort(way.values.to_numpy()) for way in ways))
+            for size, *ways in zip(sizes, forward, backward, strict=True)
+        ]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    path = F.arrow_udf(paths, "array<int>")(F.size("ring"), "forward", "backward")
+    return (
+        rings.selectExpr("*", f"explode(sequence(0, size(ring) - 1, {MAX_STRETCH})) AS start")
+        .selectExpr("*", f"least(start + {MAX_STRETCH}, size(ring)) AS stop")
+        .repartition(core_count(rings.sparkSession), *keys, "start")
+        .withColumn("rays", F.arrow_udf(rays, "array<array<bigint>>")("ring", "start", "stop"))
+        .selectExpr(*keys, "rays", "if(start = 0, ring, NULL) AS ring")
+        .groupBy(*keys)
+        .agg(
+            F.expr("first(ring, true) AS ring"),
+            F.expr("flatten(collect_set(rays[0])) AS forward"),
+            F.expr("flatten(collect_set(rays[1])) AS backward"),
+        )
+        .select(*keys, "ring", F.explode(path).alias("no"))
+    )
+
+
+def _points(vertices: pa.Array) -> np.ndarray:
+    x, y = (axis.to_numpy() for axis in vertices.flatten())
+    return x + 1j * y
+
+
 def _thin_lines(lines: pa.Array, tolerance: float) -> pa.Array:
     """Lines with the same number of vertices are stacked, to find their shortcuts in one go."""
-    x, y = (axis.to_numpy() for axis in lines.flatten().flatten())
-    points = x + 1j * y
+    points = _points(lines.flatten())
     sizes = lines.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
     kept = [range(size) for size in sizes]
-    is_long = sizes > MAX_STRETCH + 1
-    for size in np.unique(sizes[(sizes > _MIN_VERTICES) & ~is_long]).tolist():
+    for size in np.unique(sizes[sizes > _MIN_VERTICES]).tolist():
         alike = np.flatnonzero(sizes == size)
         height = max(1, _BLOCK_CELLS // size**2)
         for stack in np.split(alike, range(height, len(alike), height)):
             shortcuts = _shortcuts(points[starts[stack, None] + np.arange(size)], tolerance)
             for line_no, allowed in zip(stack, shortcuts, strict=True):
                 kept[line_no] = _shortest_path(allowed, _MIN_VERTICES)
-    for line_no in np.flatnonzero(is_long):
-        kept[line_no] = _thin_long_line(points[starts[line_no] :][: sizes[line_no]], tolerance)
     return pa.array([list(path) for path in kept], pa.list_(pa.int32()))
 
 
-def _thin_long_line(line: np.ndarray, tolerance: float) -> list[int]:
-    """Thin each stretch, then drop every vertex that a shortcut across stretches can replace."""
-    path = [0]
-    for start in range(0, len(line) - 1, MAX_STRETCH):
-        (allowed,) = _shortcuts(line[None, start : start + MAX_STRETCH + 1], tolerance)
-        path += [start + no for no in _shortest_path(allowed, 2 if start else _MIN_VERTICES)[1:]]
-    at = 1
-    while at < len(path) - 1 and len(path) > _MIN_VERTICES:
-        offsets = line[path[at - 1] : path[at + 1] + 1] - line[path[at - 1]]
-        along = np.clip((offsets / offsets[-1]).real, 0, 1) if offsets[-1] else 0
-        if np.abs(offsets - along * offsets[-1]).max() < tolerance:
-            del path[at]
-        else:
-            at += 1
-    return path
+def _stretch_rays(line: np.ndarray, start: int, stop: int, tolerance: float) -> list[np.ndarray]:
+    """The `_ray_runs` of a stretch, along the line and along the reversed line."""
+    backward = _ray_runs(line[::-1], len(line) - stop, len(line) - start, tolerance)
+    return [_ray_runs(line, start, stop, tolerance), backward]
+
+
+def _ray_runs(line: np.ndarray, start: int, stop: int, tolerance: float) -> np.ndarray:
+    """Some rows of `_rays_pass_near`, as the cells i * (size + 1) + j at which the value flips.
+
+    The line is followed until no vertex of a block has any direction left, or to its end.
+    """
+    flips, top, reach = [], start, _FIRST_REACH
+    while top < stop:
+        rows = min(max(1, _BLOCK_CELLS // reach), reach // 4, stop - top)
+        passes, is_open = _first_rays(line[None, top : top + reach], rows, tolerance)
+        if is_open[..., -1].any() and top + reach < len(line):
+            reach *= 2
+            continue
+        i, j = np.nonzero(np.diff(passes[0], axis=1, prepend=False, append=False))
+        flips.append((top + i) * (len(line) + 1) + top + j)
+        top, reach = top + rows, int(is_open.sum(axis=2).max()) + _FIRST_REACH
+    return np.concatenate(flips)
+
+
+def _path_along_rays(size: int, forward: np.ndarray, backward: np.ndarray) -> list[int]:
+    """The shortest path of `_MIN_VERTICES` or more, over the shortcuts that both rays allow.
+
+    `fewest[n, j]` counts the edges of the shortest path to vertex j that has at least n.
+    """
+    fewest = np.full((_MIN_VERTICES, size), size)
+    fewest[0, 0] = 0
+    previous = np.zeros_like(fewest)
+    for last in range(1, size):
+        row = (size - 1 - last) * (size + 1)
+        runs = backward[slice(*np.searchsorted(backward, [row, row + size + 1]))] - row
+        firsts = size - 1 - np.concatenate([np.arange(*run) for run in runs.reshape(-1, 2)])[::-1]
+        firsts = firsts[np.searchsorted(forward, firsts * (size + 1) + last, "right") & 1 == 1]
+        for least in range(_MIN_VERTICES):
+            before = fewest[max(least - 1, 0)]
+            previous[least, last] = first = firsts[before[firsts].argmin()]
+            fewest[least, last] = before[first] + 1
+    path = [size - 1]
+    while path[-1]:
+        path.append(int(previous[max(_MIN_VERTICES - len(path), 0), path[-1]]))
+    return path[::-1]
 
 
 def _shortcuts(lines: np.ndarray, tolerance: float) -> np.ndarray:
@@ -82,23 +154,26 @@ def _rays_pass_near(lines: np.ndarray, tolerance: float) -> np.ndarray:
     passes = np.zeros((count, size, size), dtype=bool)
     rows = max(1, _BLOCK_CELLS // lines.size)
     for top in range(0, size - 1, rows):
-        offsets = lines[:, None, top:] - lines[:, top : top + rows, None]
-        distances = np.abs(offsets)
-        is_later = np.triu(np.ones(offsets.shape[1:], dtype=bool), 1)
-        binds = is_later & (distances > tolerance)
-        heading = np.take_along_axis(offsets, binds.argmax(axis=2)[..., None], axis=2)
-        angles = np.angle(offsets * heading.conj())
-        widths = np.arcsin(tolerance * (1 - 1e-9) / np.maximum(distances, tolerance))
-        widths[~binds] = np.inf
-        low = np.maximum.accumulate(angles - widths, axis=2)
-        high = np.minimum.accumulate(angles + widths, axis=2)
-        has_direction = (distances > 0) | np.isinf(low)
-        passes[:, top : top + rows, top:] = (
-            is_later & has_direction & (low <= angles) & (angles <= high)
-        )
+        passes[:, top : top + rows, top:], _ = _first_rays(lines[:, top:], rows, tolerance)
     return passes
 
 
+def _first_rays(lines: np.ndarray, rows: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first `rows` rows of `_rays_pass_near`, and whether any direction is left at vertex j."""
+    offsets = lines[:, None, :] - lines[:, :rows, None]
+    distances = np.abs(offsets)
+    is_later = np.triu(np.ones(offsets.shape[1:], dtype=bool), 1)
+    binds = is_later & (distances > tolerance)
+    heading = np.take_along_axis(offsets, binds.argmax(axis=2)[..., None], axis=2)
+    angles = np.angle(offsets * heading.conj())
+    widths = np.arcsin(tolerance * (1 - 1e-9) / np.maximum(distances, tolerance))
+    widths[~binds] = np.inf
+    low = np.maximum.accumulate(angles - widths, axis=2)
+    high = np.minimum.accumulate(angles + widths, axis=2)
+    has_direction = (distances > 0) | np.isinf(low)
+    return is_later & has_direction & (low <= angles) & (angles <= high), low <= high
+
+
 def _shortest_path(allowed: np.ndarray, min_vertices: int) -> list[int]:
     """Breadth-first from the first vertex to the last, visiting at least `min_vertices`."""
     last = len(allowed) - 1
