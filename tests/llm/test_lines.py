@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -142,3 +143,18 @@ def test_the_corpus_loses_its_repeats_and_little_else(spark, data_dir):
     assert len(rows) == len(texts)
     assert len(before) - len(after) == sum(row.lines_removed for row in rows)
     assert set(after) <= set(before) and len(after) == len(set(after)) > 0.95 * len(set(before))
+
+
+def test_no_shuffle_files_pile_up(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = (f for root in disk.localDirsString() for f in Path(root).glob("*/shuffle_*"))
+        return {file.name.split("_")[1] for file in files}
+
+    before = shuffles()
+    found = dedup_lines(documents(spark, [(1, "hello world"), (2, "hello world 2")]))
+
+    # Files are removed in the background, so those of the last step may still be there.
+    assert len(shuffles() - before) <= 3
+    assert [row.text for row in sorted(found.collect())] == ["hello world", ""]
