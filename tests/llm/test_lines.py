@@ -158,3 +158,26 @@ def test_no_shuffle_files_pile_up(spark):
     # Files are removed in the background, so those of the last step may still be there.
     assert len(shuffles() - before) <= 3
     assert [row.text for row in sorted(found.collect())] == ["hello world", ""]
+
+
+def test_pairs_are_confirmed_in_parts_up_to_the_last_allowed_edit(spark, monkeypatch):
+    # Made-up lines. Each copy is shifted by all the edits that are allowed, or by one more.
+    draws, pairs, parts = random.Random(17), [], {}
+    for length in (200, 400, 800):
+        for extra in (length // 4, length // 4 + 1):
+            one, two, three = ("".join(draws.choices("abcdefghé語𐐨", k=length)) for _ in range(3))
+            pairs += [(one, "0" * extra + one), (two + "0" * extra, two)]
+            pairs.append(("0" * (length // 9) + three, three + "1" * (length // 9)))
+    in_parts = lines._in_parts
+
+    def watched(rows, key, count, step):
+        parts[key] = count
+        return in_parts(rows, key, count, step)
+
+    monkeypatch.setattr(lines, "MIN_BYTES_PER_PART", 1)
+    monkeypatch.setattr(lines, "_in_parts", watched)
+    found = dedup_lines(documents(spark, list(enumerate(map("\n".join, pairs)))))
+
+    expected = [int(is_alike(*pair)) for pair in pairs]
+    assert [row.lines_removed for row in sorted(found.collect())] == expected
+    assert 0 < sum(expected) < len(pairs) and min(parts["bucket"], parts["one_digest"]) > 1
