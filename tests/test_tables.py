@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from tests.build import box, county, rows, table
 from tremorgrid.operators.quality import Checks, ConstraintError
 from tremorgrid.scratch import materialize_counted, scratch_path, scratch_scope
+from tremorgrid.session import overridden
 from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import CENTROID_VIEW, Warehouse
 
@@ -123,3 +124,30 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
         scoped = Path(scratch_path(spark, "test"))
         assert scoped.is_dir()
     assert kept.is_dir() and not scoped.exists()
+
+
+@pytest.mark.parametrize("adopted", [False, True])
+def test_the_rows_that_an_upsert_keeps_are_not_shuffled_by_key(spark, tmp_path, adopted):
+    plans = []
+
+    class Watched(Table):
+        def _write(self, written):
+            plans.append(written._jdf.queryExecution().executedPlan().toString())
+            return super()._write(written)
+
+    def numbers(*bounds, value):
+        return spark.range(*bounds).selectExpr("nullif(id div 2, 0) AS id", f"'{value}' AS value")
+
+    stored, news = numbers(0, 900, 1, 2, value="old"), numbers(0, 999, 14, value="new")
+    keyed = Watched(spark, str(tmp_path / "table"), key=["id"], partition="id % 2")
+    if adopted:
+        stored.write.parquet(str(tmp_path / "existing"))
+        keyed.adopt(str(tmp_path / "existing"), stored.schema)
+    else:
+        keyed.replace(stored)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keyed.upsert(news)
+
+    staying = stored.where("id IS NULL OR id % 7 != 0")
+    assert rows(keyed.read()) == rows(staying.union(news))
+    assert "hashpartitioning(id" not in plans[-1]

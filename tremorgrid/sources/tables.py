@@ -19,10 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorgrid.operators.quality import Checks, enforce, require_columns
-from tremorgrid.scratch import materialize, scratch_scope
+from tremorgrid.scratch import materialize, materialize_counted, scratch_scope
 from tremorgrid.session import prepare
 from tremorgrid.storage import Storage, quick_listing, write_parquet
 
+# A mark has one bit for each of 64 consecutive rows of a file. This many take about 150 MB.
+MAX_BROADCAST_MARKS = 2_000_000
+
+_MARK_KEY = ["_file", "_run"]
+_POSITION = (
+    "xxhash64(_metadata.file_path) AS _file",
+    "_metadata.row_index div 64 AS _run",
+    "shiftleft(1L, int(_metadata.row_index % 64)) AS _bit",
+)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -41,6 +51,22 @@ class Manifest:
         return [folder for folder, no in numbers.items() if not no or int(no) in partitions]
 
 
+@dataclass(frozen=True)
+class _Marks:
+    rows: DataFrame
+    count: int
+
+    def pick(self, stored: DataFrame, marked: bool) -> DataFrame:
+        """Either the marked rows of a scan, or all the others."""
+        join = "broadcast" if self.count <= MAX_BROADCAST_MARKS else "merge"
+        return (
+            stored.selectExpr("*", *_POSITION)
+            .join(self.rows.drop("_part").hint(join), _MARK_KEY, "left")
+            .where(F.expr("(coalesce(_bits, 0) & _bit) != 0") == marked)
+            .drop(*_MARK_KEY, "_bit", "_bits")
+        )
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at `path`.
@@ -118,8 +144,10 @@ class Table:
         if self.key and kept:
             keys = rows.select(*self.key)
             keys = keys if remove is None else keys.union(remove.select(*self.key))
-            touched = self._touched_folders(current, rows, keys)
-            others = self._scan(touched, schema, current.defaults).join(keys, [*self.key], "anti")
+            marks = self._marks(self._scan(kept, schema, current.defaults), keys)
+            touched = self._touched_folders(current, rows, marks)
+            others = self._scan(touched, schema, current.defaults)
+            others = marks.pick(others, marked=False) if touched else others
             rows = others.unionByName(rows, allowMissingColumns=True)
             kept = sorted(set(kept) - set(touched))
         self._publish(current, schema, [*kept, *self._write(rows)], batch_id)
@@ -165,12 +193,25 @@ class Table:
         if self.on_publish:
             self.on_publish()
 
-    def _touched_folders(self, current: Manifest, rows: DataFrame, keys: DataFrame) -> list[str]:
+    def _marks(self, stored: DataFrame, keys: DataFrame) -> _Marks:
+        """Where in their files the `stored` rows with these keys lie, and in which partition.
+
+        Unlike the keys, the marks stay small enough to broadcast however many rows they name.
+        """
+        part = self._part_sql if self.partition else "0 AS _part"
+        marks, count = materialize_counted(
+            stored.selectExpr("*", *_POSITION, part)
+            .join(keys.select(*self.key).distinct(), [*self.key], "semi")
+            .groupBy(_MARK_KEY)
+            .agg(F.expr("bit_or(_bit) AS _bits"), F.expr("min(_part) AS _part"))
+        )
+        return _Marks(marks, count)
+
+    def _touched_folders(self, current: Manifest, rows: DataFrame, marks: _Marks) -> list[str]:
         """Where the new rows belong, and where the rows that they replace lie now."""
         if current.folders_with(()) == current.folders:
             return current.folders
-        replaced = self.read().join(keys, [*self.key], "semi")
-        numbers = replaced.selectExpr(self._part_sql).union(rows.selectExpr(self._part_sql))
+        numbers = marks.rows.select("_part").union(rows.selectExpr(self._part_sql))
         return current.folders_with({number for (number,) in numbers.distinct().collect()})
 
     @property
