@@ -151,3 +151,15 @@ def test_the_rows_that_an_upsert_keeps_are_not_shuffled_by_key(spark, tmp_path,
     staying = stored.where("id IS NULL OR id % 7 != 0")
     assert rows(keyed.read()) == rows(staying.union(news))
     assert "hashpartitioning(id" not in plans[-1]
+
+
+def test_rows_are_read_by_key_without_shuffling_them(keyed, pairs):
+    wanted = pairs((63, None), (63, None), (64, None), (None, None), (999, None))
+    keyed.create_if_absent("id bigint, value string")
+    assert rows(keyed.read_keys(wanted)) == []
+    keyed.replace(pairs(*((no, f"v{no}") for no in range(200))).coalesce(1))
+
+    found = keyed.read_keys(wanted)
+
+    assert rows(found) == [(63, "v63"), (64, "v64")]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
