@@ -105,3 +105,20 @@ def test_only_outlines_with_meeting_or_misplaced_rings_are_doubted(spark):
     invalid = [[[shell], [lake]], [[lake, shell]], [[shell]] * 2, [[bow_tie]]]
     found = doubtful_outlines(zones(spark, valid + invalid), "zone_id")
     assert rows(found, "zone_id") == [(3,), (4,), (5,), (6,)]
+
+
+def test_a_burst_does_not_make_lone_events_search_at_every_scale(spark, monkeypatch):
+    burst = [quake(f"b{no:04d}", time_utc=NOW + no * HOUR / 1000) for no in range(1000)]
+    lone = [quake(f"l{no:04d}", 10.0 + no % 50, 10.0 + no // 50) for no in range(2000)]
+    original, searches = families._pairs, []
+
+    def watched(orphans, *arguments):
+        searches.append(orphans.count())
+        return original(orphans, *arguments)
+
+    monkeypatch.setattr(families, "_pairs", watched)
+    found = families.parent_ids(table(spark, "quakes", burst + lone))
+
+    chain = [(f"b{no:04d}", f"b{no - 1:04d}") for no in range(1, 1000)]
+    assert rows(found.where("parent_id IS NOT NULL")) == chain
+    assert len(searches) > 2 and sum(searches) < 3100

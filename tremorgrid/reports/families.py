@@ -2,6 +2,7 @@
 
 Where events are dense, nearly all of them find their parent a moment earlier. So the search begins
 with a window short enough to hold few events, and widens only for those still without a parent.
+Each event begins with the window that suits its own surroundings, so few need more than one.
 """
 
 from collections.abc import Iterator
@@ -32,8 +33,11 @@ _TO_FARTHEST_CORNER = "greatest({v} - min_{v}, max_{v} - {v})"
 
 
 class _Scale(NamedTuple):
+    """`starters` are the events whose search begins with these buckets."""
+
     buckets: Buckets
     crowds: DataFrame | None
+    starters: DataFrame
 
 
 def families(quakes: DataFrame, max_age: timedelta = WEEK, max_km: float = 10.0) -> DataFrame:
@@ -67,29 +71,32 @@ def _parents(events: DataFrame, max_age: int, reach: float) -> DataFrame:
         events.groupBy(_TRAITS).agg(F.expr("min(quake_id) AS quake_id")).select("*", *position())
     )
     scales = list(_ever_finer_scales(candidates, max_age, reach))
-    orphans, found = candidates.drop("quake_id"), []
-    searched, finer = 0, scales[-1]
+    left_over, found, finer = [], [], scales[-1]
     for scale in reversed(scales):
         window = min(scale.buckets.period, max_age)
+        orphans = reduce(DataFrame.unionByName, left_over, scale.starters)
         parents = (
-            _pairs(orphans, candidates, range(-window, -searched), reach, scale.buckets, finer)
+            _pairs(orphans, candidates, window, reach, scale.buckets, finer)
             .where("parent_mag >= mag")
             .groupBy(_TRAITS)
             .agg(F.expr("min(struct(-parent_t, parent_quake_id)).parent_quake_id AS parent_id"))
         )
         if window < max_age:
             parents = materialize(parents)
-            orphans = materialize(orphans.join(parents, _TRAITS, "anti"))
+            orphans = orphans.join(parents, _TRAITS, "anti")
+            left_over = [materialize(orphans.withColumn("searched", F.expr(f"{window}L")))]
         found.append(parents)
-        searched, finer = window, scale
+        finer = scale
     return reduce(DataFrame.union, found)
 
 
 def _ever_finer_scales(events: DataFrame, max_age: int, reach: float) -> Iterator[_Scale]:
     """Down to one whose only crowds, if it has any, are events of a single instant."""
     buckets = Buckets(1 << (max_age - 1).bit_length(), 2 * reach)
-    while buckets.period:
-        crowds, found = materialize_observed(
+    waiting = events.drop("quake_id").selectExpr("*", "0L AS searched")
+    is_crowd = f"members > {MAX_EVENTS_PER_BUCKET}"
+    while True:
+        busy, found = materialize_observed(
             events.groupBy(buckets.key().alias("crowd"))
             .agg(
                 F.expr("count(*) AS members"),
@@ -97,30 +104,38 @@ def _ever_finer_scales(events: DataFrame, max_age: int, reach: float) -> Iterato
                 F.expr("max(t) AS max_t"),
                 *(F.expr(f"min({v}) AS {v}") for v in AXES),
             )
-            .where(f"members > {MAX_EVENTS_PER_BUCKET}"),
-            crowds=F.count("*"),
-            divisible=F.expr("any(t < max_t)"),
+            .where(f"members * {_WINDOW_GROWTH} > {MAX_EVENTS_PER_BUCKET}"),
+            crowds=F.expr(f"count_if({is_crowd})"),
+            divisible=F.expr(f"any({is_crowd} AND t < max_t)"),
         )
-        yield _Scale(buckets, crowds if found["crowds"] else None)
-        if not found["divisible"]:
+        crowds = busy.where(is_crowd) if found["crowds"] else None
+        if not found["divisible"] or buckets.period < _WINDOW_GROWTH:
+            yield _Scale(buckets, crowds, waiting)
             return
+        placed = materialize(
+            waiting.join(busy.select("crowd"), buckets.key() == F.col("crowd"), "left").selectExpr(
+                *waiting.columns, "crowd IS NOT NULL AS is_busy"
+            )
+        )
+        yield _Scale(buckets, crowds, placed.where("NOT is_busy").drop("is_busy"))
+        waiting = placed.where("is_busy").drop("is_busy")
         buckets = Buckets(buckets.period // _WINDOW_GROWTH, buckets.size)
 
 
 def _pairs(
     orphans: DataFrame,
     candidates: DataFrame,
-    offsets: range,
+    window: int,
     reach: float,
     buckets: Buckets,
     finer: _Scale,
 ) -> DataFrame:
-    """Each orphan with candidates, as parent_*, within reach and these offsets in time.
+    """Each orphan with candidates, as parent_*, in reach and in its unsearched part of `window`.
 
     The crowds of the finer scale are taken out of their buckets and searched box by box. An
     orphan asks for a crowd only if it could hold the parent, so no burst is paired with itself.
     """
-    earliest, latest = f"t + {offsets[0]}", f"t + {offsets[-1]}"
+    earliest, latest = f"t - {window}", "t - searched - 1"
     as_parent = [f"{name} AS parent_{name}" for name in candidates.columns]
 
     def paired(asking: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -128,7 +143,7 @@ def _pairs(
         is_near = f"{chord_sql('', 'parent_')} <= {reach!r}d"
         return pairs.where(f"parent_t BETWEEN {earliest} AND {latest} AND {is_near}")
 
-    probes = buckets.around(orphans, offsets, reach)
+    probes = buckets.around(orphans, range(-window, 0), reach)
     placed = candidates.withColumn("bucket", buckets.key())
     if finer.crowds is None:
         return paired(probes, placed, "bucket")
