@@ -112,3 +112,29 @@ def test_source_health_counts_a_redelivered_row_only_as_delivered(run, warehouse
         ("net", NOW, 3, 2, 1, 1, 0, 25 * 3_600_000),
         ("net", LATER, 1, 1, 0, 0, 1, -23 * 3_600_000),
     ]
+
+
+def test_an_event_of_several_days_counts_once_with_no_ids_held_per_window(
+    run, warehouse, monkeypatch
+):
+    reported = [("a", 5, 3.0), ("b", 5, 3.5), ("a", 19, 4.0), ("a", 0, 5.0), ("a", 32, 2.5)]
+    updates = [
+        update(no, quake_id, time_utc=NOW + day * DAY, mag=mag)
+        for no, (quake_id, day, mag) in enumerate(reported)
+    ]
+    upsert, plans = Table.upsert, []
+
+    def watched(self, written):
+        plans.append(written._jdf.queryExecution().optimizedPlan().toString())
+        upsert(self, written)
+
+    monkeypatch.setattr(Table, "upsert", watched)
+    run(counties.track_window_counts, updates[:3], updates[3:])
+
+    found = rows(counties.window_counts(warehouse).read(), "window_start", "quake_count", "max_mag")
+    windows = {start: [r for r in reported if 0 <= r[1] - start < 14] for start in range(-13, 33)}
+    assert found == [
+        (NOW + start * DAY, len({r[0] for r in inside}), max(r[2] for r in inside))
+        for start, inside in windows.items()
+    ]
+    assert plans and not any("count(distinct" in plan for plan in plans)

@@ -92,7 +92,8 @@ def track_window_counts(stream: Stream, rule: ScoreRule = STANDARD_RULE) -> Stre
 
     Nothing is retracted and nothing is dropped as late. The state is a table with one row per
     county, event and day for which it was reported, and a batch counts again only the windows
-    that its own reports fall in.
+    that its own reports fall in. An event counts on its first day within a window, so the state
+    is summed up by county and day before it is spread over the windows.
     """
     warehouse, days = stream.warehouse, rule.lookback_days
     index = county_index(warehouse.counties.read())
@@ -102,6 +103,8 @@ def track_window_counts(stream: Stream, rule: ScoreRule = STANDARD_RULE) -> Stre
     window_counts(warehouse).create_if_absent(_WINDOW_SCHEMA)
     strongest = F.expr("max(mag) AS mag")
     first_days = f"explode(sequence(day - {days - 1}, day)) AS first_day"
+    previous_day = "lag(day) OVER (PARTITION BY county_fips, quake_id ORDER BY day)"
+    counts_after = f"greatest({previous_day}, day - {days}) AS counts_after"
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         reports = index.containing(update_reports(updates).where(rule.is_strong()))
@@ -115,6 +118,9 @@ def track_window_counts(stream: Stream, rule: ScoreRule = STANDARD_RULE) -> Stre
         changed = news.select("county_fips", "day").distinct().selectExpr("county_fips", first_days)
         window_counts(warehouse).upsert(
             state.read(weeks)
+            .selectExpr("*", counts_after)
+            .groupBy("county_fips", "day", "counts_after")
+            .agg(F.expr("count(*) AS quakes"), strongest)
             .selectExpr("*", first_days)
             .join(changed.distinct(), ["county_fips", "first_day"])
             .groupBy(
@@ -122,7 +128,10 @@ def track_window_counts(stream: Stream, rule: ScoreRule = STANDARD_RULE) -> Stre
                 F.expr(f"timestamp_micros(first_day * {micros(DAY)}) AS window_start"),
                 F.expr(f"timestamp_micros((first_day + {days}) * {micros(DAY)}) AS window_end"),
             )
-            .agg(F.expr("count(DISTINCT quake_id) AS quake_count"), F.expr("max(mag) AS max_mag"))
+            .agg(
+                F.expr("coalesce(sum(if(first_day > counts_after, quakes, 0)), 0) AS quake_count"),
+                F.expr("max(mag) AS max_mag"),
+            )
         )
 
     return stream.start("window_counts", stream.read("quake_updates"), handle)
