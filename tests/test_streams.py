@@ -7,6 +7,7 @@ import pytest
 from tests.build import NOW, box, county, feature, poll, quake, rows, table, update
 from tremorgrid.functions.times import DAY, HOUR
 from tremorgrid.plans.ingest import poll_log
+from tremorgrid.session import core_count
 from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import with_point
 from tremorgrid.streaming import counties, ingest, notices
@@ -138,3 +139,19 @@ def test_an_event_of_several_days_counts_once_with_no_ids_held_per_window(
         for start, inside in windows.items()
     ]
     assert plans and not any("count(distinct" in plan for plan in plans)
+
+
+def test_many_small_responses_are_read_by_few_tasks(spark, warehouse, tmp_path, monkeypatch):
+    landing, count, batches = tmp_path / "landing", 100 * core_count(spark), []
+    landing.mkdir()
+    for no in range(count):
+        (landing / f"{no}_0.geojson").write_text(poll(no, [feature(f"q{no}")])["body"])
+
+    def watched(_, items):
+        batches.append((items.count(), len(items.inputFiles())))
+
+    monkeypatch.setattr(ingest, "ingest_items", watched)
+    ingest.upsert_feed(Stream(warehouse, str(landing))).awaitTermination()
+
+    ((items, tasks),) = batches
+    assert items == count and tasks <= 2 * core_count(spark)
