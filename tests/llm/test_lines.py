@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, given_rows, made_up_words, smallest_reachable
 from tremorgrid.llm import lines
@@ -181,3 +182,23 @@ def test_pairs_are_confirmed_in_parts_up_to_the_last_allowed_edit(spark, monkeyp
     expected = [int(is_alike(*pair)) for pair in pairs]
     assert [row.lines_removed for row in sorted(found.collect())] == expected
     assert 0 < sum(expected) < len(pairs) and min(parts["bucket"], parts["one_digest"]) > 1
+
+
+def test_no_table_of_lines_or_pairs_is_broadcast(spark, monkeypatch):
+    # Made-up lines: a crowd of variants, lines with one variant each, and a copy of them all.
+    draws, sizes = random.Random(18), []
+    common = made_up_words(draws, 30)
+    originals = [made_up_words(draws, 30) for _ in range(300)]
+    variants = [edited(draws, words, 1) for words in [*originals, *[common] * 600]]
+    first, second = ("\n".join(map(" ".join, part)) for part in ([common, *originals], variants))
+    broadcast = F.broadcast
+
+    def watched(rows):
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", watched)
+    found = dedup_lines(documents(spark, list(enumerate([first, second, first, second]))))
+
+    assert [row.text for row in sorted(found.collect())] == [first, "", "", ""]
+    assert 4 < max(sizes) < 100

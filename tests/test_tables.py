@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.build import box, county, rows, table
 from tremorgrid.operators.quality import Checks, ConstraintError
-from tremorgrid.scratch import materialize_counted, scratch_path, scratch_scope
+from tremorgrid.scratch import kept_briefly, materialize_counted, scratch_path, scratch_scope
 from tremorgrid.session import overridden
 from tremorgrid.sources.tables import Table
 from tremorgrid.sources.warehouse import CENTROID_VIEW, Warehouse
@@ -163,3 +163,12 @@ def test_rows_are_read_by_key_without_shuffling_them(keyed, pairs):
 
     assert rows(found) == [(63, "v63"), (64, "v64")]
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_briefly_kept_step_loses_its_folders_and_the_block_keeps_its_own(spark):
+    with scratch_scope():
+        with kept_briefly(lambda: Path(scratch_path(spark, "test"))) as brief:
+            own = Path(scratch_path(spark, "test"))
+            assert brief.is_dir()
+        assert own.is_dir() and not brief.exists()
+    assert not own.exists()
