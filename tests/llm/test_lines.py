@@ -202,3 +202,47 @@ def test_no_table_of_lines_or_pairs_is_broadcast(spark, monkeypatch):
 
     assert [row.text for row in sorted(found.collect())] == [first, "", "", ""]
     assert 4 < max(sizes) < 100
+
+
+def test_variants_of_a_line_are_not_all_compared_with_each_other(spark, monkeypatch):
+    # Made-up lines: too few variants to crowd a bucket, though they make 1,770 pairs.
+    draws, compared = random.Random(19), []
+    words = made_up_words(draws, 60)
+    texts = [" ".join(edited(draws, words, 1)) for _ in range(60)]
+    in_parts = lines._in_parts
+
+    def watched(rows, key, count, step):
+        if key == "one_digest":
+            compared.append(rows.count())
+        return in_parts(rows, key, count, step)
+
+    monkeypatch.setattr(lines, "_in_parts", watched)
+    found = dedup_lines(documents(spark, [(1, "\n".join(texts))]))
+
+    assert [row.text for row in found.collect()] == texts[:1]
+    assert 0 < sum(compared) < 2 * len(texts)
+
+
+@pytest.mark.parametrize(
+    "letters, charset, char_bytes",
+    [("abcdefghéÿ", "ISO-8859-1", 1), ("abcdefgš語𐐨", "UTF-32", 4)],
+)
+def test_lost_runs_rule_out_unrelated_lines_and_no_alike_ones(spark, letters, charset, char_bytes):
+    # Made-up lines, with copies that are corrupted at random, at even steps, or shifted.
+    draws, rows = random.Random(20), []
+    for length in (200, 201, 333, 639, 640, 900) * 3:
+        line, unrelated = ("".join(draws.choices(letters, k=length)) for _ in range(2))
+        copies = ["0" * 40 + line, line + "0" * 41, line[20:] + "0" * 20, "0" * 20 + line[:-20]]
+        for rate in (0.05, 0.2, 0.9):
+            typos = (draws.choice(("", "0", c + "0")) if draws.random() < rate else c for c in line)
+            copies.append("".join(typos))
+        for typo in ("", "0", "00"):
+            copies.append("".join(typo if i % 5 == 4 else c for i, c in enumerate(line)))
+        rows += [(line, copy, int(edit_distance(line, copy)), False) for copy in copies]
+        rows.append((line, unrelated, length // 5, True))
+
+    pairs = spark.createDataFrame(
+        rows, "one_text string, other_text string, edits int, is_far boolean"
+    ).selectExpr("*", "length(one_text) AS one_length", "length(other_text) AS other_length")
+    found = pairs.selectExpr(lines._loses_too_many_runs("edits", charset, char_bytes))
+    assert [is_far for (is_far,) in found.collect()] == [row[-1] for row in rows]
