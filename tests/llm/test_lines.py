@@ -246,3 +246,66 @@ def test_lost_runs_rule_out_unrelated_lines_and_no_alike_ones(spark, letters, ch
     ).selectExpr("*", "length(one_text) AS one_length", "length(other_text) AS other_length")
     found = pairs.selectExpr(lines._loses_too_many_runs("edits", charset, char_bytes))
     assert [is_far for (is_far,) in found.collect()] == [row[-1] for row in rows]
+
+
+def lines_with_one_opening(draws, count):
+    """Made-up lines of one length that begin alike and are otherwise unrelated."""
+    return ["as was said before " + "".join(draws.choices("abcdefgé", k=60)) for _ in range(count)]
+
+
+def test_pairs_of_lines_that_only_share_a_phrase_are_not_shuffled(spark, monkeypatch):
+    texts, shuffled = lines_with_one_opening(random.Random(21), 400), []
+    in_parts = lines._in_parts
+
+    def watched(rows, key, count, step):
+        shuffled.append(rows.count())
+        return in_parts(rows, key, count, step)
+
+    monkeypatch.setattr(lines, "_in_parts", watched)
+    checkpoints = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(checkpoints.glob("tremorgrid-*"))
+    found = dedup_lines(documents(spark, list(enumerate(texts))))
+
+    assert [row.text for row in sorted(found.collect())] == texts
+    assert max(shuffled) < 50 * len(texts)
+    assert len(set(checkpoints.glob("tremorgrid-*")) - before) == 1
+
+
+@pytest.mark.parametrize("crowded_from", [4, 256])
+def test_no_link_depends_on_the_likely_pairs(spark, monkeypatch, crowded_from):
+    # Made-up copies with all the edits that are allowed, or one more, everywhere but at the start.
+    texts = lines_with_one_opening(random.Random(22), 40)
+    for line, first in zip(list(texts), [19, 15] * 20):
+        texts.append("".join("0" if i >= first and i % 4 == 3 else c for i, c in enumerate(line)))
+    likely_pairs = lines._likely_pairs
+    monkeypatch.setattr(lines, "_likely_pairs", lambda *given: likely_pairs(*given).limit(1))
+    monkeypatch.setattr(lines, "MAX_UNCROWDED_LINES", crowded_from)
+    monkeypatch.setattr(lines, "LINES_PER_COPIED_BLOCK", 8)
+
+    found = dedup_lines(documents(spark, list(enumerate(texts))))
+
+    expected = [0] * 40 + [int(is_alike(*pair)) for pair in zip(texts, texts[40:])]
+    assert [row.lines_removed for row in sorted(found.collect())] == expected
+    assert sum(expected) == 20
+
+
+def test_tallies_rule_out_other_letters_and_no_alike_lines(spark):
+    # Made-up lines, some with counts on both sides of 256.
+    rows = [
+        ("a" * 100, "a" * 80 + "é" * 20, True),
+        ("a" * 100, "a" * 79 + "é" * 21, False),
+        ("a" * 100, "a" * 80, True),
+        ("a" * 100, "a" * 79 + "𐐨", False),
+        ("a " * 260, "a " * 250, True),
+        ("語" * 3000, "語" * 2400 + "a" * 600, True),
+    ]
+    texts = [(i, end, row[end]) for i, row in enumerate(rows) for end in (0, 1)]
+    entries = (
+        spark.createDataFrame(texts, "pair int, side int, text string")
+        .selectExpr("*", "length(text) AS length", "0L AS bits", "0 AS start")
+        .withColumns(lines._tally([*"a é𐐨bcdefghijklmnopqrstuvw語"]))
+    )
+    is_candidate = lines._is_candidate(LineSimilarity(), ("a.", "b."), ("start", "start"))
+    pairs = entries.alias("a").join(entries.alias("b"), "pair").where("a.side < b.side")
+    found = sorted(pairs.selectExpr("pair", is_candidate).collect())
+    assert [row[1] for row in found] == [row[2] for row in rows]
