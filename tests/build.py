@@ -29,6 +29,12 @@ def rows(frame, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def readers(frames, source):
+    """Those of the DataFrames that read any file of `source`."""
+    files = set(source.inputFiles())
+    return [frame for frame in frames if files & set(frame.inputFiles())]
+
+
 def quake(quake_id, lon=1.0, lat=1.0, **other):
     event = {"quake_id": quake_id, "time_utc": NOW, "mag": 3.0, "lon": lon, "lat": lat}
     return {**event, "ingested_at": NOW, "updated_at": NOW, "source_name": "net", **other}

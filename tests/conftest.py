@@ -2,6 +2,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import duckdb_over
 from tremorgrid.cli import ready_made_queries
@@ -34,6 +35,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that get written during the test, as tables or as intermediate results."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", "sf0.01"))

@@ -165,6 +165,25 @@ def test_rows_are_read_by_key_without_shuffling_them(keyed, pairs):
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("overtaken", [False, True])
+def test_positions_replace_the_same_rows_as_keys(spark, tmp_path, pairs, overtaken):
+    by_length = Table(spark, str(tmp_path / "table"), key=["id"], partition="length(value)")
+    stored = pairs((1, "a"), (1, "bb"), (2, "c"), (3, None), (None, "d"))
+    by_length.replace(stored)
+    version = by_length.version()
+    found = by_length.read_keys(pairs((1, None), (2, None), (None, None)), with_position=True)
+    if overtaken:
+        by_length.replace(stored)
+
+    revised = found.where("id = 1").replace("a", "moved")
+    news = revised.unionByName(pairs((4, "e"), (None, "f")), allowMissingColumns=True)
+    by_length.upsert(news, remove=found.where("id = 2"), read_version=version)
+
+    expected = [(None, "d"), (None, "f"), (1, "bb"), (1, "moved"), (3, None), (4, "e")]
+    assert rows(by_length.read()) == expected
+    assert spark.read.parquet(*by_length.read().inputFiles()).columns == ["id", "value"]
+
+
 def test_a_briefly_kept_step_loses_its_folders_and_the_block_keeps_its_own(spark):
     with scratch_scope():
         with kept_briefly(lambda: Path(scratch_path(spark, "test"))) as brief:
