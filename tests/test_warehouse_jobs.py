@@ -7,13 +7,26 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.build import NOW, box, county, feature, geojson_file, poll, quake, rows, table, update
+from tests.build import (
+    NOW,
+    box,
+    county,
+    feature,
+    geojson_file,
+    poll,
+    quake,
+    readers,
+    rows,
+    table,
+    update,
+)
 from tremorgrid import cli
 from tremorgrid.functions.times import DAY, HOUR, WEEK
 from tremorgrid.operators import sequences
 from tremorgrid.operators.quality import ConstraintError
 from tremorgrid.plans import data_tests, etl, history, layers, publish
 from tremorgrid.reports import geography
+from tremorgrid.scratch import materialize
 from tremorgrid.sources.database import Database
 from tremorgrid.sources.warehouse import AUDIT_COLUMNS, with_point
 
@@ -129,6 +142,41 @@ def test_refreshed_silver_equals_a_rebuild(spark, warehouse, stock):
     assert rows(layers.read_silver(warehouse)) == refreshed
 
 
+def test_reassigning_searches_silver_once_and_takes_odd_rows(spark, warehouse, tmp_path, written):
+    def store(lon):
+        events = [quake("left", lon=1.0), quake("revised", lon=lon), quake("idle", lon=5.0)]
+        warehouse.quakes.replace(with_point(table(spark, "quakes", events)))
+
+    def release(name, *outlines):
+        counties = table(spark, "counties", outlines)
+        counties.write.parquet(str(tmp_path / name))
+        warehouse.counties.adopt(str(tmp_path / name), counties.schema)
+
+    west, east, _ = COUNTIES
+    store(lon=5.0)
+    release("old", west, county("03001", [box(0, 0, 2, 2)]), east, east)
+    layers.build_silver(warehouse)
+    silver = layers.read_silver(warehouse)
+    store(lon=6.0)
+    release("new", {**west, "county_name": None}, east, east)
+    names = ("left", "revised", "revised", "idle", "unknown", None)
+    reports = materialize(table(spark, "quakes", map(quake, names)))
+
+    changes = layers.reassign(warehouse, reports)
+
+    assert changes.columns == ["change_type", *layers.EVENT_COLUMNS, *layers.COUNTY_COLUMNS]
+    assert set(rows(changes, "quake_id", "county_fips", "change_type")) == {
+        ("left", "03001", "delete"),
+        ("revised", "01002", "update"),
+    }
+    refreshed = rows(layers.read_silver(warehouse).drop("geom"))
+    layers.build_silver(warehouse)
+    assert rows(layers.read_silver(warehouse).drop("geom")) == refreshed
+    assert rows(layers.reassign(warehouse, table(spark, "quakes", []))) == []
+    # One pass over silver compares the reported events, and one copies the rows that stay.
+    assert len(readers(written, silver)) == 2 and len(readers(written, reports)) == 1
+
+
 def test_silver_lookups_skip_most_stored_rows(spark, warehouse):
     corners = [(x, y) for x in range(10) for y in range(5)]
     grid = [county(f"{x:02d}{y:03d}", [box(x, y, x + 1, y + 1)]) for x, y in corners]
