@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.build import box, county, rows, table
+from tests.build import box, county, readers, rows, table
 from tremorgrid.operators.quality import Checks, ConstraintError
 from tremorgrid.scratch import kept_briefly, materialize_counted, scratch_path, scratch_scope
 from tremorgrid.session import overridden
@@ -165,6 +165,18 @@ def test_rows_are_read_by_key_without_shuffling_them(keyed, pairs):
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_read_by_key_opens_only_the_partitions_with_a_match(spark, tmp_path, pairs):
+    by_length = Table(spark, str(tmp_path / "table"), key=["id"], partition="length(value)")
+    by_length.replace(pairs((1, None), (1, "a"), (2, "b"), (3, "cc"), (None, "ddd")))
+
+    found = by_length.read_keys(pairs((1, None), (1, None), (None, None), (9, None)))
+    nothing = by_length.read_keys(pairs())
+
+    assert rows(found) == [(1, None), (1, "a")]
+    assert rows(nothing) == [] and nothing.dtypes == found.dtypes
+    assert not readers([found, nothing], by_length.read({2, 3}))
+
+
 @pytest.mark.parametrize("overtaken", [False, True])
 def test_positions_replace_the_same_rows_as_keys(spark, tmp_path, pairs, overtaken):
     by_length = Table(spark, str(tmp_path / "table"), key=["id"], partition="length(value)")

stream_feed_upsert: read only the weeks that hold a reported event

Symptom: Each batch read every stored event in full, raw feature included, to merge those that its polls mention.
Evidence: The key search already knew the weeks of its matches, but the read after it opened all of bronze. On 600,000 events the second batch's merge read 993,269 rows.
Fix: Table.read_keys opens only the partitions with a match, in the version that it searched, so this read no longer grows with the weeks that a batch leaves alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 812 s, shuffle 3.53 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 3.57 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3429 -> 2560 s, shuffle 21.17 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 25.18 -> 21.55 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 890 -> 809 s, shuffle 3.53 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 3.57 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -101,17 +101,19 @@ class Table:
 
         With `partitions`, the files that hold only other partitions are not even listed.
         """
-        manifest = self._latest()
-        if manifest is None:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        folders = manifest.folders if partitions is None else manifest.folders_with(partitions)
-        return self._scan(folders, StructType.fromJson(manifest.schema), manifest.defaults)
+        return self._read(self._latest(), partitions)
 
     def read_keys(self, keys: DataFrame, with_position: bool = False) -> DataFrame:
-        """The current rows with one of these keys. Of the other rows only the key is shuffled."""
-        found = self.with_position(self.read())
-        if self._latest().folders:
-            found = self._marks(mentioned_in(found, keys, self.key)).pick(found, marked=True)
+        """The current rows with one of these keys. Of the other rows only the key is shuffled.
+
+        Whole rows are read only from the partitions in which a key was found.
+        """
+        manifest = self._latest()
+        found = self.with_position(self._read(manifest))
+        if manifest.folders:
+            marks = self._marks(mentioned_in(found, keys, self.key))
+            nearby = self.with_position(self._read(manifest, marks.partitions))
+            found = marks.pick(nearby, marked=True)
         return found if with_position else found.drop(*POSITION)
 
     def with_position(self, stored: DataFrame) -> DataFrame:
@@ -214,6 +216,14 @@ class Table:
         path = self._storage.last_match(f"{self.path}/manifests/*.json")
         return Manifest(**json.loads(self._storage.read_text(path))) if path else None
 
+    def _read(
+        self, manifest: Manifest | None, partitions: Container[int] | None = None
+    ) -> DataFrame:
+        if manifest is None:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        folders = manifest.folders if partitions is None else manifest.folders_with(partitions)
+        return self._scan(folders, StructType.fromJson(manifest.schema), manifest.defaults)
+
     def _publish(
         self,
         previous: Manifest | None,
